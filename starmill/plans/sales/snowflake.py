@@ -1,0 +1,207 @@
+"""Installing the snowflake sales warehouse, from the operational tables or from bulk files."""
+
+import datetime
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starmill.functions.dates import date_key
+from starmill.operators.constraints import require_none
+from starmill.operators.joins import look_up, union_all
+from starmill.operators.numbering import number_lines, with_serial_key
+from starmill.plans.currency.rates import currency_dimension, rate_fact
+from starmill.plans.people.organisation import reporting_lines
+from starmill.plans.products.descriptions import translated_descriptions
+from starmill.plans.sales import deliveries
+from starmill.plans.sales.dimensions import (
+    ORDER_DATES,
+    date_dimension,
+    department_group_dimension,
+    territory_dimension,
+)
+from starmill.plans.sales.facts import LINE_KEY
+from starmill.plans.sales.orders import LINE_AMOUNT, LINE_TOTAL, ORDER_NUMBER, REPORTING_DAY
+from starmill.plans.sales.snowflake_schema import TABLES, mining_views
+from starmill.schema import quoted, sql_text
+from starmill.scratch import materialize
+from starmill.session import in_parallel
+from starmill.sources.catalog import create_schema, load_declared, register_table
+from starmill.sources.delimited import accepted, read_records, rejected, split_by_primary_key
+from starmill.sources.tables import Sources
+from starmill.sources.warehouse import Warehouse
+
+SCHEMA = "sales_warehouse"
+_PLACE = ("salesterritorykey", "country", "stateprovince", "city")
+
+
+def install(
+    tables: Mapping[str, DataFrame], warehouse: Warehouse, schema: str = SCHEMA, as_of: datetime.date = REPORTING_DAY
+) -> DataFrame:
+    """Load every declared table, enforce all keys, and put tables and views in the catalog.
+
+    Further entries of ``tables``, such as quarantined rows, are stored in the same load. Returns one
+    row per table and view, with its numbers of columns and rows.
+    """
+    spark, declared = warehouse.spark, {table.name for table in TABLES}
+    with warehouse.load():
+        load_declared(warehouse, TABLES, tables)
+        warehouse.replace_all({name: rows for name, rows in tables.items() if name not in declared})
+    create_schema(warehouse, schema, "The snowflake sales warehouse.")
+    kinds = {}
+    for table in TABLES:
+        register_table(warehouse, schema, table)
+        kinds[table.name] = "dimension" if table.name.startswith("dim_") else "fact"
+    for view, query in mining_views(schema, as_of).items():
+        spark.sql(f"CREATE OR REPLACE VIEW {quoted(schema)}.{view} AS {query}")
+        kinds[view] = "view"
+
+    def measured(name: str) -> DataFrame:
+        rows = spark.table(f"{quoted(schema)}.{name}")
+        return rows.selectExpr(
+            f"{sql_text(name)} AS object_name",
+            f"'{kinds[name]}' AS kind",
+            f"{len(rows.columns)} AS column_count",
+            "count(*) AS row_count",
+        )
+
+    return union_all(map(measured, kinds))
+
+
+def tables_from_files(files: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Every table from its own pipe-separated deliveries. As in any bulk load, one bad record fails it."""
+    fields = {table.name: table.fields for table in TABLES}
+
+    def parse(name: str) -> DataFrame:
+        records = read_records(files[name], fields[name], deliveries.DIALECT)
+        faults = rejected(records).select("file_path", "record_no", "reject_reason")
+        require_none(faults, f"The files of {name} have bad records")
+        return accepted(records)
+
+    return in_parallel(files[TABLES[0].name].sparkSession, parse, fields)
+
+
+def tables_from_sources(sources: Sources) -> dict[str, DataFrame]:
+    """Every table derived from the operational ones, plus the rows that had to be left out."""
+    groups = (_sales_tables, _product_tables, _dated_tables, _staff_tables)
+    built = in_parallel(sources.spark, lambda build: build(sources), groups)
+    return {name: rows for tables in built.values() for name, rows in tables.items()}
+
+
+def sales_warehouse_install(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, schema: str = SCHEMA
+) -> DataFrame:
+    """Build the whole snowflake under its keys, define its five mining views, and list what was installed."""
+    return install(tables_from_sources(Sources(spark, data_dir)), Warehouse(spark, warehouse_dir), schema)
+
+
+def _territory_keys(sources: Sources) -> DataFrame:
+    """Each real territory's key; the placeholder's alternate key may equal a real id."""
+    return with_serial_key(sources["territories"].select("territoryid"), "salesterritorykey", ["territoryid"])
+
+
+def _sales_tables(sources: Sources) -> dict[str, DataFrame]:
+    territories = _territory_keys(sources)
+    customers = sources["persons"].join(territories, "territoryid", "left")
+    customers = customers.selectExpr(
+        "*", "businessentityid AS customerkey", *(f"get(addresses, 0).{part} AS {part}" for part in _PLACE[1:])
+    )
+    stores = sources["partners"].where("partnertype = 'store'")
+    stores = stores.selectExpr(
+        "partnerid AS resellerkey", "partnername AS resellername", "bigint(NULL) AS salesterritorykey", *_PLACE[1:]
+    )
+    places = union_all(rows.select(*_PLACE) for rows in (customers, stores)).distinct()
+    places = with_serial_key(places, "geographykey", _PLACE)
+
+    lines = materialize(_sales_lines(sources, territories, stores))
+    internet = lines.where("onlineorderflag")
+    reasons = internet.selectExpr(*LINE_KEY, "explode(array_distinct(array_compact(salesreasons))) AS salesreasonkey")
+    return {
+        "dim_geography": places,
+        "dim_customer": look_up(customers, places, _PLACE, "geographykey"),
+        "dim_reseller": look_up(stores, places, _PLACE, "geographykey"),
+        "dim_sales_reason": reasons.select("salesreasonkey").distinct(),
+        "fact_internet_sales": internet,
+        "fact_reseller_sales": lines.where("NOT onlineorderflag"),
+        "fact_internet_sales_reason": reasons,
+        "rejected_order_lines": sources["order_details"].join(lines, "salesorderdetailid", "left_anti"),
+    }
+
+
+def _sales_lines(sources: Sources, territories: DataFrame, stores: DataFrame) -> DataFrame:
+    """The lines with a header, a product and, if sold online, a customer. Other unknown ids become null."""
+    placeholder = territories.selectExpr("count(*) + 1").scalar()
+    orders = (
+        sources["order_headers"]
+        .join(territories, "territoryid", "left")
+        .join(stores.select("resellerkey"), F.expr("storeid = resellerkey"), "left")
+    )
+    for table, column, key in (("persons", "customerid", "customerkey"), ("employees", "salespersonid", "employeekey")):
+        orders = orders.join(sources[table].selectExpr(f"businessentityid AS {key}"), F.expr(f"{column} = {key}"), "left")
+    orders = orders.where("customerkey IS NOT NULL OR NOT onlineorderflag").select(
+        "salesorderid",
+        "onlineorderflag",
+        "salesreasons",
+        "customerkey",
+        "resellerkey",
+        "employeekey",
+        F.coalesce("salesterritorykey", placeholder).alias("salesterritorykey"),
+        *(date_key(F.col(date)).alias(f"{date}key") for date in ORDER_DATES),
+    )
+    lines = number_lines(sources["order_details"], orders, "salesorderid", "salesorderdetailid", LINE_KEY[1])
+    return lines.join(sources["products"].select("productid"), "productid").selectExpr(
+        f"{ORDER_NUMBER} AS salesordernumber",
+        "salesorderlinenumber",
+        "salesorderdetailid",
+        "productid AS productkey",
+        "orderqty AS orderquantity",
+        f"{LINE_AMOUNT} AS extendedamount",
+        f"{LINE_TOTAL} AS salesamount",
+        *orders.columns[1:],
+    )
+
+
+def _product_tables(sources: Sources) -> dict[str, DataFrame]:
+    products, names = sources["products"], ("categoryname", "subcategoryname")
+    assortment = products.where("categoryname IS NOT NULL").select(*names).distinct()
+    subcategories = with_serial_key(assortment, "productsubcategorykey", names)
+    categories = with_serial_key(subcategories.select(names[0]).distinct(), "productcategorykey", names[:1])
+    descriptions = translated_descriptions(products).groupBy("productkey", "culturename")
+    return {
+        "dim_product_category": categories,
+        "dim_product_subcategory": subcategories.join(categories, "categoryname"),
+        "dim_product": look_up(products, subcategories, names, "productsubcategorykey").withColumnRenamed(
+            "productid", "productkey"
+        ),
+        "fact_product_description": descriptions.agg(F.min("productdescription").alias("productdescription")),
+    }
+
+
+def _dated_tables(sources: Sources) -> dict[str, DataFrame]:
+    rates = sources["currency_rates"]
+    currencies = currency_dimension(rates)
+    delivered, others = split_by_primary_key(deliveries.delivered_lines(sources.feed(deliveries.FEED)), LINE_KEY)
+    dates = [sources["order_headers"].select(*ORDER_DATES), rates.select("currencyratedate"), delivered.select("orderdate")]
+    return {
+        "dim_date": date_dimension(dates),
+        "dim_sales_territory": territory_dimension(sources["territories"]),
+        "dim_currency": currencies,
+        "fact_currency_rate": rate_fact(rates, currencies),
+        deliveries.FACT: delivered.withColumnsRenamed(
+            {"productkey": "senderproductid", "customerkey": "sendercustomerid"}
+        ),
+        deliveries.REJECTS: others,
+    }
+
+
+def _staff_tables(sources: Sources) -> dict[str, DataFrame]:
+    employees = sources["employees"]
+    staff = employees.join(reporting_lines(employees), "businessentityid", "left")
+    staff = staff.withColumnsRenamed({"businessentityid": "employeekey", "manager_id": "parentemployeekey"})
+    return {
+        "dim_department_group": department_group_dimension(employees),
+        "dim_employee": staff.join(_territory_keys(sources), "territoryid", "left"),
+        "fact_sales_quota": employees.where("salesquota IS NOT NULL").withColumnRenamed(
+            "businessentityid", "employeekey"
+        ),
+    }

@@ -1,0 +1,184 @@
+"""The tables, keys and mining views of the snowflake sales warehouse."""
+
+import datetime
+
+from starmill.plans.sales.facts import LINE_KEY, REASON_KEY
+from starmill.plans.sales.mining_views import BASKET_YEAR, BIKES, INCOME_GROUP, MAILING_ATTRIBUTES, MODEL_CODES
+from starmill.plans.sales.orders import MODEL
+from starmill.schema import DISCOUNTED_TOTAL, MONEY, MONEY_TOTAL, Field, ForeignKey, Table, quoted, text_fields
+from starmill.sources.tables import CURRENCY_RATES, EMPLOYEES, PERSONS, PRODUCTS
+
+# The dimension that each key column refers to, wherever it occurs. The date plays three roles.
+_KEY_OF = {
+    "dim_date": "datekey",
+    "dim_currency": "currencykey",
+    "dim_sales_territory": "salesterritorykey",
+    "dim_department_group": "departmentgroupkey",
+    "dim_geography": "geographykey",
+    "dim_customer": "customerkey",
+    "dim_product_category": "productcategorykey",
+    "dim_product_subcategory": "productsubcategorykey",
+    "dim_product": "productkey",
+    "dim_employee": "employeekey",
+    "dim_reseller": "resellerkey",
+    "dim_sales_reason": "salesreasonkey",
+}
+_ROLES = ("", "parent", "order", "due", "ship")
+
+
+def _table(name: str, fields: list[Field], key: tuple[str, ...] = (), *links: ForeignKey, **rest) -> Table:
+    """A table whose foreign keys follow from its column names; a dimension's own key is its first."""
+    key = key or (fields[0].name,)
+    by_name = [
+        ForeignKey(parent, {role + column: column})
+        for parent, column in _KEY_OF.items()
+        for role in _ROLES
+        if any(field.name == role + column for field in fields) and (role or parent != name)
+    ]
+    return Table(name, fields, primary_key=key, foreign_keys=[*by_name, *links], **rest)
+
+
+def _keys(*names: str, required: bool = False) -> list[Field]:
+    return [Field(name, "bigint", required) for name in names]
+
+
+def _integers(*names: str) -> list[Field]:
+    return [Field(name, "int") for name in names]
+
+
+def _as_in(source: Table, *names: str) -> list[Field]:
+    return [field for name in names for field in source.fields if field.name == name]
+
+
+_LINE = [Field("salesordernumber"), Field("salesorderlinenumber", "int")]
+_SALE = [
+    *_LINE,
+    *_keys("salesorderdetailid", "productkey", "salesterritorykey", required=True),
+    *_integers("orderdatekey", "duedatekey", "shipdatekey", "orderquantity"),
+    Field("extendedamount", MONEY_TOTAL, comment="Quantity times unit price."),
+    Field("salesamount", DISCOUNTED_TOTAL, comment="The extended amount after discount."),
+]
+_PERIODS = ("dayofweek", "calendarmonth", "calendarquarter", "calendaryear", "fiscalquarter", "fiscalyear")
+
+TABLES = [
+    _table(
+        "dim_date", [*_integers("datekey"), Field("fulldate", "date"), *_integers(*_PERIODS)], unique=[["fulldate"]]
+    ),
+    _table(
+        "dim_currency",
+        [*_keys("currencykey"), *text_fields("currencyalternatekey", "currencyname")],
+        unique=[["currencyalternatekey"]],
+    ),
+    _table(
+        "dim_sales_territory",
+        [
+            *_keys("salesterritorykey", "salesterritoryalternatekey"),
+            *text_fields("salesterritoryregion", "salesterritorycountry", "salesterritorygroup"),
+        ],
+    ),
+    _table(
+        "dim_department_group",
+        [*_keys("departmentgroupkey", "parentdepartmentgroupkey"), Field("departmentgroupname")],
+    ),
+    _table(
+        "dim_geography",
+        [*_keys("geographykey", "salesterritorykey"), *text_fields("country", "stateprovince", "city")],
+    ),
+    _table(
+        "dim_customer",
+        [*_keys("customerkey", "geographykey"), *_as_in(PERSONS, "birthdate", *MAILING_ATTRIBUTES)],
+    ),
+    _table("dim_product_category", [*_keys("productcategorykey"), Field("categoryname", required=True)]),
+    _table(
+        "dim_product_subcategory",
+        [*_keys("productsubcategorykey", "productcategorykey", required=True), Field("subcategoryname")],
+    ),
+    _table(
+        "dim_product",
+        [
+            *_keys("productkey", "productsubcategorykey"),
+            *_as_in(PRODUCTS, "productnumber", "productname", "modelname", "standardcost", "listprice"),
+        ],
+    ),
+    _table(
+        "dim_employee",
+        [
+            *_keys("employeekey", "parentemployeekey", "salesterritorykey"),
+            *_as_in(EMPLOYEES, "loginid", "jobtitle", "hiredate", "salespersonflag"),
+        ],
+    ),
+    _table("dim_reseller", [*_keys("resellerkey", "geographykey"), Field("resellername", required=True)]),
+    _table("dim_sales_reason", _integers("salesreasonkey")),
+    _table("fact_internet_sales", [*_SALE, *_keys("customerkey", required=True)], LINE_KEY),
+    _table("fact_reseller_sales", [*_SALE, *_keys("resellerkey", "employeekey")], LINE_KEY),
+    _table(
+        "fact_internet_sales_reason",
+        [*_LINE, *_integers("salesreasonkey")],
+        REASON_KEY,
+        ForeignKey("fact_internet_sales", {column: column for column in LINE_KEY}),
+    ),
+    _table(
+        "fact_delivered_sales",
+        [
+            *_LINE,
+            *_keys("senderproductid", "sendercustomerid"),
+            *_integers("orderdatekey", "orderquantity"),
+            Field("extendedamount", MONEY),
+        ],
+        LINE_KEY,
+        comment="Lines delivered as files; their product and customer ids are the sender's own.",
+    ),
+    _table(
+        "fact_currency_rate",
+        [
+            *_keys("currencyrateid", "currencykey", required=True),
+            *_integers("datekey"),
+            *_as_in(CURRENCY_RATES, "averagerate", "endofdayrate"),
+        ],
+    ),
+    _table(
+        "fact_product_description",
+        [*_keys("productkey"), *text_fields("culturename", "productdescription")],
+        ("productkey", "culturename"),
+    ),
+    _table("fact_sales_quota", [*_keys("employeekey"), *_as_in(EMPLOYEES, "salesquota")]),
+]
+
+
+def mining_views(schema: str, as_of: datetime.date) -> dict[str, str]:
+    """The definitions of the five mining views over the tables in ``schema``, in order of creation."""
+    home = quoted(schema)
+    codes = ", ".join(f"'{model}', '{code}'" for model, code in MODEL_CODES.items())
+    tracked = ", ".join(f"'{model}'" for model in MODEL_CODES)
+    birthday_ahead = f"month(birthdate) * 100 + day(birthdate) > {as_of.month * 100 + as_of.day}"
+    return {
+        "mining_prep": f"""
+            SELECT salesordernumber AS ordernumber, salesorderlinenumber AS linenumber, categoryname,
+                   {MODEL} AS model, customerkey AS customerid, salesterritorygroup AS region,
+                   {as_of.year} - year(birthdate) - int({birthday_ahead}) AS age,
+                   {INCOME_GROUP} AS incomegroup, calendaryear, fiscalyear, calendarmonth,
+                   orderquantity AS quantity, extendedamount AS amount
+            FROM {home}.fact_internet_sales
+            JOIN {home}.dim_date ON datekey = orderdatekey
+            JOIN {home}.dim_product USING (productkey)
+            JOIN {home}.dim_product_subcategory USING (productsubcategorykey)
+            JOIN {home}.dim_product_category USING (productcategorykey)
+            JOIN {home}.dim_customer USING (customerkey)
+            JOIN {home}.dim_geography AS place USING (geographykey)
+            JOIN {home}.dim_sales_territory AS area ON area.salesterritorykey = place.salesterritorykey""",
+        "model_time_series": f"""
+            SELECT concat(map({codes})[model], ' ', region) AS modelregion,
+                   calendaryear * 100 + calendarmonth AS timeindex, calendaryear, calendarmonth,
+                   sum(quantity) AS quantity, sum(amount) AS amount
+            FROM {home}.mining_prep WHERE model IN ({tracked}) GROUP BY ALL""",
+        "target_mail": f"""
+            SELECT customerid, {", ".join(MAILING_ATTRIBUTES)}, region, age, bikebuyer
+            FROM (SELECT customerid, region, age, max(int(categoryname = '{BIKES}')) AS bikebuyer
+                  FROM {home}.mining_prep GROUP BY ALL)
+            JOIN {home}.dim_customer ON customerkey = customerid""",
+        "basket_orders": f"""
+            SELECT DISTINCT ordernumber, customerid, region, incomegroup
+            FROM {home}.mining_prep WHERE fiscalyear = {BASKET_YEAR}""",
+        "basket_lines": f"""
+            SELECT ordernumber, linenumber, model FROM {home}.mining_prep WHERE fiscalyear = {BASKET_YEAR}""",
+    }
