@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmill.cube.measures import Formula, Measure, Scoped, Summary
 from starmill.cube.star import Attribute, Star
 from starmill.operators.joins import union_all
+from starmill.schema import quoted
 
 Path = Sequence[Attribute]
 
@@ -63,10 +64,12 @@ class Cells:
                 attributes.add(source)
                 aggregates.append(f"{summary.start.format(source.alias)} AS {name}")
             elif source.table == star.fact:
-                summands[name] = summary.start.format(f"`{source.column}`")
-                aggregates.append(f"sum({name}) AS {name}")
+                factors = [star.attribute(summary.factor)] if summary.factor else []
+                attributes.update(factors)
+                summands[name] = summary.start.format(quoted(source.column))
+                aggregates.append(f"sum({' * '.join([name, *_aliases(factors)])}) AS {name}")
             else:
-                raise ValueError(f"{summary.column} is no fact column; use sum_over(single_value(...), ...)")
+                raise ValueError(f"Only fact columns add up, and {summary.column} is in {source.table}")
         facts = star.joined(attributes, summands)
         for attribute, condition in filters.items():
             facts = facts.where(condition(F.col(attribute.alias)))

@@ -39,12 +39,14 @@ class Summary(Measure):
     """A mergeable aggregate of a column, as SQL templates with ``{}`` for their argument.
 
     ``merge`` combines finer summaries. If it is a sum, ``start`` gives what a single fact adds;
-    otherwise ``start`` is the aggregate over the column's values.
+    otherwise ``start`` is the aggregate over the column's values. A sum may be weighted by the
+    column ``factor`` of any table.
     """
 
     column: str | None
     start: str
     merge: str = "sum({})"
+    factor: str | None = None
 
     @property
     def is_additive(self) -> bool:
@@ -86,9 +88,13 @@ def count(column: str | None = None) -> Measure:
     return Summary(column, "if({} IS NULL, 0L, 1L)" if column else "1L")
 
 
-def total(column: str) -> Measure:
-    """The sum of a fact column."""
-    return Summary(column, "{}")
+def total(column: str, times: str | None = None) -> Measure:
+    """The sum of a fact column, each value multiplied by the column ``times`` of any table if given.
+
+    ``total("units", times="price")`` equals ``sum_over(total("units") * single_value("price"), key)``
+    for the key of the price's table, but needs no cell per member and so is much cheaper.
+    """
+    return Summary(column, "{}", factor=times)
 
 
 def mean(column: str) -> Measure:

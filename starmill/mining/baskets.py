@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmill.operators.numbering import with_serial_key
 from starmill.schema import quoted, sql_text
+from starmill.scratch import stash
 
 # Up to this size a vocabulary travels with the plan; a larger one is joined.
 MAX_INLINE_VOCABULARY = 256
@@ -38,7 +39,7 @@ def pack_baskets(contents: DataFrame, basket: Sequence[str], wanted: DataFrame)
     Only the ``wanted`` items are packed, which bounds the size of even the largest basket. A basket
     that holds none of them stays, empty, because it still counts towards every support.
     """
-    marked = contents.join(wanted.select("item", F.col("item").alias("_wanted")), "item", "left")
+    marked = contents.join(stash(wanted.select("item")).withColumn("_wanted", F.col("item")), "item", "left")
     return marked.groupBy(*basket).agg(F.sort_array(F.collect_list("_wanted")).alias("items"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.mining.thresholds import reaches, smallest_count, wide
-from starmill.scratch import materialize
+from starmill.scratch import materialize, stash
 
 
 def frequent_items(contents: DataFrame, basket: str, min_support: float) -> DataFrame:
@@ -27,7 +27,7 @@ def frequent_itemsets(baskets: DataFrame, min_support: float) -> DataFrame:
     # MLlib rounds a floating-point product up; asking for half a basket less lands on the exact count.
     share = (smallest_count(total, min_support) - 0.5) / max(total, 1)
     found = FPGrowth(itemsCol="items", minSupport=share).fit(baskets.select("items")).freqItemsets
-    return materialize(found.selectExpr("sort_array(items) AS items", "freq AS baskets", f"{total}L AS total"))
+    return stash(found.selectExpr("sort_array(items) AS items", "freq AS baskets", f"{total}L AS total"))
 
 
 def candidate_itemsets(frequent: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def join_held(baskets: DataFrame, itemsets: DataFrame, itemset: str) -> DataFram
     members = itemsets.select(itemset, F.explode(itemset).alias("_item"))
     rarity = members.join(entries.groupBy("_item").count(), "_item", "left")
     anchors = rarity.groupBy(itemset).agg(F.min_by("_item", F.struct("count", "_item")).alias("_item"))
-    met = entries.join(itemsets.join(anchors, itemset), "_item").drop("_item")
+    met = entries.join(stash(itemsets.join(anchors, itemset)), "_item").drop("_item")
     return met.where(F.size(F.array_except(itemset, "items")) == 0)
 
 

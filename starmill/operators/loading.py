@@ -21,17 +21,24 @@ def spanned_by(batch: DataFrame, column: str) -> Column:
     return F.col(column).between(batch.select(F.min(column)).scalar(), batch.select(F.max(column)).scalar())
 
 
-def append_new(
+def not_stored(
     warehouse: Warehouse, table: str, rows: DataFrame, key: Sequence[str], among: Column | None = None
 ) -> DataFrame:
-    """Append those of ``rows``, unique on ``key``, whose key is not stored, and return them.
+    """Those of ``rows`` whose key the table lacks; all of them if it does not exist yet.
 
     ``among`` narrows the search; it must hold for every stored row that could match.
     """
-    if warehouse.exists(table):
-        stored = warehouse.read(table)
-        rows = unseen(rows, stored if among is None else stored.where(among), key)
-    return warehouse.append(table, rows)
+    if not warehouse.exists(table):
+        return rows
+    stored = warehouse.read(table)
+    return unseen(rows, stored if among is None else stored.where(among), key)
+
+
+def append_new(
+    warehouse: Warehouse, table: str, rows: DataFrame, key: Sequence[str], among: Column | None = None
+) -> DataFrame:
+    """Append those of ``rows``, unique on ``key``, that are ``not_stored``, and return them."""
+    return warehouse.append(table, not_stored(warehouse, table, rows, key, among))
 
 
 def extend_dimension(warehouse: Warehouse, table: str, members: DataFrame, key: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Operators that depend on row order, none of which puts a whole table or group in one task."""
 
 from collections.abc import Mapping, Sequence
+from decimal import Context, localcontext
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +15,8 @@ BLOCK_ROWS = 1 << 16
 # monotonically_increasing_id() keeps a row's place within its partition in the lower 33 bits.
 _PLACE_MASK = (1 << 33) - 1
 
+_MAX_DECIMAL_DIGITS = 38
+
 
 def nulls_last(order_by: Sequence[str | Column]) -> list[Column]:
     """Ascending sort keys that, unlike Spark's default, put nulls at the end."""
@@ -36,28 +39,23 @@ def number_as_stored(snapshot: DataFrame, key: str, start: int = 1) -> DataFrame
     read sees the same rows in the same places. Only one count per partition is collected.
     """
     partition = F.spark_partition_id()
-    sizes = dict(snapshot.groupBy(partition).count().collect())
-    firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
-    first_key = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})")[partition]
+    before = _totals_before(snapshot, partition, {key: F.count("*")})[key]
     place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
-    return snapshot.select((first_key + place).alias(key), "*")
+    return snapshot.select((before + place + start).alias(key), "*")
 
 
 def with_running_totals(rows: DataFrame, order_by: Sequence[str], totals: Mapping[str, str]) -> DataFrame:
     """Add running sums over the whole table; ``totals`` maps new columns to non-null summands.
 
     Each range of the total order ``order_by`` is summed on its own, and starts from the sum of
-    the ranges before it. The only step that is not parallel sees one row per range.
+    the ranges before it. Only one row per range is collected.
     """
     order = nulls_last(order_by)
     ranges = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carried = ranges.groupBy("_range").agg(
-        *(F.sum(F.sum(summand)).over(earlier).alias(name) for name, summand in totals.items())
-    )
+    sums = {name: F.sum(summand) for name, summand in totals.items()}
+    before = _totals_before(ranges, F.col("_range"), sums)
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {name: F.zeroifnull(name) + F.sum(summand).over(so_far) for name, summand in totals.items()}
-    return ranges.join(carried, "_range").withColumns(running).drop("_range")
+    return ranges.withColumns({name: before[name] + sums[name].over(so_far) for name in totals}).drop("_range")
 
 
 def number_lines(
@@ -101,22 +99,36 @@ def consecutive_pairs(
     return linked.unionByName(across).where(F.isnotnull(following)).select(group, value, following)
 
 
-def repeat_numbered(
-    rows: DataFrame, key: str, times: str, name: str, block_rows: int = BLOCK_ROWS
+def explode_range(
+    rows: DataFrame, key: Sequence[str], first: str, last: str, name: str, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """Repeat each row as often as its positive ``times`` column says, counting in ``name`` from 1.
+    """Repeat each row for every ``name`` from its ``first`` to its ``last``, or drop it if there is none.
 
-    Rows are unique on ``key``. Long runs are cut into blocks that different tasks generate.
+    Rows are unique on ``key``. A long range is cut into blocks that different tasks generate.
     """
-    firsts = F.sequence(F.lit(1), F.col(times), F.lit(block_rows))
-    last = F.least(F.col(times), F.col("_first") + (block_rows - 1))
+    starts = F.sequence(first, last, F.lit(block_rows))
+    end = F.least(last, F.col("_start") + (block_rows - 1))
     return (
-        rows.withColumn("_first", F.explode(firsts))
-        .repartition(key, "_first")
-        .withColumn(name, F.explode(F.sequence(F.col("_first"), last)))
-        .drop("_first", times)
+        rows.where(F.col(first) <= F.col(last))
+        .withColumn("_start", F.explode(starts))
+        .repartition(*key, "_start")
+        .withColumn(name, F.explode(F.sequence("_start", end)))
+        .drop("_start", first, last)
     )
 
 
+def _totals_before(rows: DataFrame, partition: Column, totals: Mapping[str, Column]) -> dict[str, Column]:
+    """For each exact aggregate of ``totals``, its value over all partitions before a row's own."""
+    summary = rows.groupBy(partition).agg(*(total.alias(name) for name, total in totals.items()))
+    by_partition = {row[0]: row for row in summary.collect()}
+    partitions = [by_partition.get(index) for index in range(max(by_partition, default=0))]
+    before = {}
+    for name, data_type in summary.dtypes[1:]:
+        with localcontext(Context(prec=_MAX_DECIMAL_DIGITS)):
+            offsets = ",".join(map(str, accumulate((row[name] if row else 0 for row in partitions), initial=0)))
+        before[name] = F.split(F.lit(offsets), ",").cast(f"array<{data_type}>")[partition]
+    return before
+
+
 def _with_block(rows: DataFrame, serial: str, block_rows: int) -> DataFrame:
     return rows.withColumn("_block", F.col(serial) - F.pmod(serial, block_rows))

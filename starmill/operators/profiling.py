@@ -24,14 +24,17 @@ def profile(rows: DataFrame) -> DataFrame:
 
 def infer_types(cells: DataFrame) -> DataFrame:
     """Profile untyped (``column_name``, ``value``) cells: each column's narrowest type and its nulls."""
+    # A failing cast is slow, so only text that looks like an integer is tried as one.
+    texts = {"bigint": r"if(value RLIKE r'\A[+-]?\d+\z', value, NULL)"}
     fits = {
-        data_type: F.expr(f"count(value) > 0 AND count({parse_sql('value', data_type)}) = count(value)")
-        for data_type in _INFERRED_TYPES
+        name: F.expr(f"count(value) > 0 AND count({parse_sql(texts.get(name, 'value'), name)}) = count(value)")
+        for name in _INFERRED_TYPES
     }
-    return cells.groupBy("column_name").agg(
+    values = cells.groupBy("column_name", "value").count()
+    return values.groupBy("column_name").agg(
         first_match(fits, "string").alias("data_type"),
-        F.count("*").alias("row_count"),
-        F.count_if(F.isnull("value")).alias("null_count"),
+        F.sum("count").alias("row_count"),
+        F.expr("sum(if(value IS NULL, count, 0)) AS null_count"),
     )
 
 

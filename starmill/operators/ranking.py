@@ -43,4 +43,6 @@ def _best_ranked(rows: DataFrame, rank: Column, value: str, count: int, within:
 
 def mark_leaders(rows: DataFrame, value: str, name: str) -> DataFrame:
     """Add the flag ``name``, true on every row whose ``value`` is the greatest of the table."""
-    return rows.withColumn(name, F.col(value) == rows.select(F.max(value)).scalar())
+    # Taking the whole row stops Spark from pruning the subquery, so both uses share one shuffle.
+    leader = rows.select(F.max_by(F.struct("*"), value)[value])
+    return rows.withColumn(name, F.col(value) == leader.scalar())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmill.operators.joins import union_all
 from starmill.operators.numbering import with_running_totals
-from starmill.scratch import materialize
+from starmill.scratch import stash
 
 # Each pass joins this often to the same table, which makes every walk four times as long.
 _HOPS_PER_PASS = 3
@@ -38,7 +38,7 @@ def find_roots(nodes: DataFrame, key: str, parent: str, weight: str) -> DataFram
         onward = union_all([*settled, walks]).toDF(*(f"next_{column}" for column in walks.columns))
         for _ in range(_HOPS_PER_PASS):
             walks = _extend(walks, onward)
-        walks = materialize(walks)
+        walks = stash(walks)
         ended, total = walks.agg(F.count("outcome"), F.count("*")).first()
         # Depths leave no gaps, so once a pass ends no walk, the open ones all run in circles.
         if ended in (0, total):

@@ -4,13 +4,11 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmill.operators.constraints import broken_constraints, require_none
 from starmill.operators.joins import look_up
-from starmill.operators.loading import append_new, extend_dimension
 from starmill.operators.numbering import with_serial_key
-from starmill.plans.medals.wins import ATHLETE, EVENT, MedalStaging, read_wins
+from starmill.plans.medals.wins import EVENT, MedalStaging
 from starmill.schema import Field, ForeignKey, Table
 from starmill.session import in_parallel
 from starmill.sources.warehouse import Warehouse
@@ -104,21 +102,6 @@ def load_star(staging: MedalStaging, warehouse: Warehouse) -> dict[str, DataFram
     return star
 
 
-def append_wins(wins: DataFrame, warehouse: Warehouse, load_no: int) -> None:
-    """Add the unseen athletes, events and wins to a growing star; stored keys never change."""
-    natural_keys = {ATHLETES.table: ATHLETE, EVENTS.table: EVENT}
-
-    def extend(table: str) -> DataFrame:
-        return extend_dimension(warehouse, table, wins.select(*natural_keys[table]), DIMENSIONS[table].key)
-
-    with warehouse.load():
-        facts = wins
-        for table, dimension in in_parallel(warehouse.spark, extend, natural_keys).items():
-            facts = facts.join(dimension, list(natural_keys[table]))
-        facts = facts.select("medal_id", ATHLETES.key, EVENTS.key, F.lit(load_no).alias("load_no"))
-        append_new(warehouse, FACT.name, facts, ["medal_id"])
-
-
 def dim_country(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build the country dimension, taking each code from the first of three sources that has one."""
     return COUNTRY.build(MedalStaging.read(spark, data_dir), Warehouse(spark, warehouse_dir).replace)
@@ -142,13 +125,3 @@ def medal_rejects(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 def medal_star_build(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild and validate the whole medal star from staging, and return its fact."""
     return load_star(MedalStaging.read(spark, data_dir), Warehouse(spark, warehouse_dir))[FACT.name]
-
-
-def medal_star_increment(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, history_before: int = 2000
-) -> DataFrame:
-    """Backfill the wins of earlier Games, then catch up with all others, and return the stored fact."""
-    warehouse, wins = Warehouse(spark, warehouse_dir), read_wins(spark, data_dir)
-    append_wins(wins.where(F.col("game_year") < history_before), warehouse, load_no=1)
-    append_wins(wins, warehouse, load_no=2)
-    return warehouse.read(FACT.name)

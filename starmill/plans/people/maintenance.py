@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starmill.operators.joins import update_from
 from starmill.operators.numbering import with_serial_key
 from starmill.operators.ranking import keep_last
-from starmill.scratch import materialize
+from starmill.scratch import stash
 from starmill.sources.tables import Sources
 from starmill.sources.warehouse import Warehouse
 
@@ -42,7 +42,7 @@ def customer_territory_update(spark: SparkSession, data_dir: str, warehouse_dir:
         "customerid AS businessentityid", "territoryid", "orderdate", "salesorderid"
     )
     latest = keep_last(orders, ["businessentityid"], ["orderdate", "salesorderid"])
-    latest = materialize(latest.select("businessentityid", "territoryid"))
+    latest = stash(latest.select("businessentityid", "territoryid"))
     persons = sources["persons"].withColumn("old_territoryid", F.col("territoryid"))
     updated = update_from(persons, latest, ["businessentityid"], "matched")
     Warehouse(spark, warehouse_dir).replace("persons", updated.drop("old_territoryid", "matched"))

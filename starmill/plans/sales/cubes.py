@@ -35,8 +35,7 @@ _QUANTITY = m.total("orderqty")
 
 def _valued_at(price: str) -> m.Measure:
     """Each product's units at one of its own prices, summed; unknown products add nothing."""
-    value = m.sum_over(_QUANTITY * m.single_value(price), "productid")
-    return m.formula(lambda total: F.zeroifnull(total).cast(DISCOUNTED_TOTAL), value)
+    return m.formula(lambda value: F.zeroifnull(value).cast(DISCOUNTED_TOTAL), m.total("orderqty", times=price))
 
 
 _INCOME, _COST = _valued_at("listprice"), _valued_at("standardcost")

@@ -1,20 +1,21 @@
 """Facts about order lines, and their incremental loads."""
 
 import datetime
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.functions.cleaning import flag
 from starmill.functions.dates import seconds_between, start_of
-from starmill.operators.loading import append_new
-from starmill.operators.numbering import repeat_numbered
+from starmill.operators.numbering import explode_range
 from starmill.plans.sales.orders import CURRENT_PERIOD_START, LINE_TOTAL, ORDER_NUMBER, TOTAL_DUE
 from starmill.schema import MONEY_TOTAL
 from starmill.sources.tables import Sources
 from starmill.sources.warehouse import Warehouse
 
-LINE_KEY = ("salesordernumber", "salesorderlinenumber")
+LINE_NUMBER = "salesorderlinenumber"
+LINE_KEY = ("salesordernumber", LINE_NUMBER)
 REASON_KEY = (*LINE_KEY, "salesreasonkey")
 REASON_FACT = "fact_sales_reason"
 ENRICHED_FACT = "fact_order_enrichment"
@@ -23,16 +24,15 @@ ENRICHED_FACT = "fact_order_enrichment"
 HIGH_VALUE_LIMIT = 8000
 
 
-def sales_reasons(headers: DataFrame, details: DataFrame) -> DataFrame:
-    """One row per numbered order line and distinct sales reason of its order."""
-    reasons = headers.selectExpr("salesorderid", "array_distinct(array_compact(salesreasons)) AS reasons")
+def order_reasons(headers: DataFrame, details: DataFrame) -> DataFrame:
+    """One row per order and distinct sales reason, with the order's number of ``lines``."""
+    reasons = headers.selectExpr("salesorderid", "explode(array_distinct(salesreasons)) AS salesreasonkey")
     orders = details.groupBy("salesorderid").agg(F.count("*").alias("lines"))
-    lines = _numbered_lines(orders.join(reasons.where("size(reasons) > 0"), "salesorderid"))
-    return lines.selectExpr(*LINE_KEY, "explode(reasons) AS salesreasonkey")
+    return orders.join(reasons.where("salesreasonkey IS NOT NULL"), "salesorderid")
 
 
-def enriched_lines(headers: DataFrame, details: DataFrame, keep_headerless: bool = True) -> DataFrame:
-    """Each numbered line with its order's mean discount, processing time and high-value flag."""
+def enriched_orders(headers: DataFrame, details: DataFrame, keep_headerless: bool = True) -> DataFrame:
+    """Each order's number of ``lines``, mean discount, processing time and high-value flag."""
     lines = F.count("*")
     orders = details.groupBy("salesorderid").agg(
         lines.alias("lines"), (F.sum("unitpricediscount").cast("double") / lines).alias("average_discount")
@@ -42,15 +42,27 @@ def enriched_lines(headers: DataFrame, details: DataFrame, keep_headerless: bool
         seconds_between(F.col("orderdate"), F.col("shipdate")).alias("processing_seconds"),
         flag(F.col("totaldue") > HIGH_VALUE_LIMIT).alias("is_high_value_order"),
     )
-    orders = orders.join(handling, "salesorderid", "left" if keep_headerless else "inner")
-    return _numbered_lines(orders).select(*LINE_KEY, "average_discount", "processing_seconds", "is_high_value_order")
+    return orders.join(handling, "salesorderid", "left" if keep_headerless else "inner")
 
 
-def _numbered_lines(orders: DataFrame) -> DataFrame:
-    """These facts take nothing from a line but its number, so lines are counted and never sorted."""
-    return repeat_numbered(orders, "salesorderid", "lines", "line").selectExpr(
-        "*", f"{ORDER_NUMBER} AS salesordernumber", "CAST(line AS int) AS salesorderlinenumber"
-    )
+def append_new_lines(
+    orders: DataFrame, warehouse: Warehouse, table: str, key: Sequence[str], among: Column | None = None
+) -> None:
+    """Append one row for each of the ``lines`` of ``orders`` whose ``key`` the table lacks.
+
+    These facts take nothing from a line but its number, and an order's stored numbers always run
+    from 1 to the highest. So orders are compared rather than lines, and no line is ever sorted.
+    ``among`` narrows the search; it must hold for every stored line of these orders.
+    """
+    run = [column for column in key if column != LINE_NUMBER]
+    values = [column for column in orders.columns if column not in ("salesorderid", "lines")]
+    orders, first = orders.withColumn("salesordernumber", F.expr(ORDER_NUMBER)), F.lit(1)
+    if warehouse.exists(table):
+        stored = warehouse.read(table) if among is None else warehouse.read(table).where(among)
+        orders = orders.join(stored.groupBy(*run).agg(F.max(LINE_NUMBER).alias("stored")), run, "left")
+        first = F.zeroifnull("stored") + 1
+    lines = explode_range(orders.withColumn("first", first), run, "first", "lines", LINE_NUMBER)
+    warehouse.append(table, lines.select("salesordernumber", F.col(LINE_NUMBER).cast("int"), *values))
 
 
 def order_line_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +92,8 @@ def sales_reason_load(
     headers, details = sources["order_headers"], sources["order_details"]
     history = headers.where(F.col("orderdate") < start_of(history_before))
     for load_no, orders in enumerate([history, headers], start=1):
-        rows = sales_reasons(orders, details).withColumn("load_no", F.lit(load_no))
-        append_new(warehouse, REASON_FACT, rows, REASON_KEY)
+        reasons = order_reasons(orders, details).withColumn("load_no", F.lit(load_no))
+        append_new_lines(reasons, warehouse, REASON_FACT, REASON_KEY)
     return warehouse.read(REASON_FACT)
 
 
@@ -95,7 +107,7 @@ def order_enrichment_load(
     sources, warehouse = Sources(spark, data_dir), Warehouse(spark, warehouse_dir)
     headers, details = sources["order_headers"], sources["order_details"]
     history = headers.where(F.col("orderdate") < start_of(history_before))
-    loads = [enriched_lines(history, details, keep_headerless=False), enriched_lines(headers, details)]
-    for load_no, rows in enumerate(loads, start=1):
-        append_new(warehouse, ENRICHED_FACT, rows.withColumn("load_no", F.lit(load_no)), LINE_KEY)
+    loads = [enriched_orders(history, details, keep_headerless=False), enriched_orders(headers, details)]
+    for load_no, orders in enumerate(loads, start=1):
+        append_new_lines(orders.withColumn("load_no", F.lit(load_no)), warehouse, ENRICHED_FACT, LINE_KEY)
     return warehouse.read(ENRICHED_FACT)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.cleaning import flag, recode
 from starmill.functions.dates import age_on, fiscal_year, in_fiscal_year
+from starmill.operators.loading import spanned_by
 from starmill.operators.numbering import number_lines
 from starmill.plans.sales.orders import LINE_AMOUNT, MODEL, ORDER_NUMBER, REPORTING_DAY
 from starmill.sources.tables import Sources
@@ -64,7 +65,8 @@ def mining_prep(spark: SparkSession, data_dir: str, as_of: datetime.date = REPOR
         "fiscalyear": fiscal_year(ordered),
         "calendarmonth": F.month(ordered),
     }
-    return _numbered_sales(sources, _orders_with_customer(sources).withColumns(derived)).selectExpr(
+    orders = _orders_with_customer(sources).withColumns(derived)
+    return _numbered_sales(sources, sources["order_details"], orders).selectExpr(
         f"{ORDER_NUMBER} AS ordernumber",
         "linenumber",
         "categoryname",
@@ -113,7 +115,9 @@ def basket_orders(spark: SparkSession, data_dir: str, year: int = BASKET_YEAR) -
 def basket_lines(spark: SparkSession, data_dir: str, year: int = BASKET_YEAR) -> DataFrame:
     """List one fiscal year's internet sales in line order, as items for association mining."""
     sources = Sources(spark, data_dir)
-    sales = _numbered_sales(sources, _orders_with_customer(sources).where(_ordered_in(year)))
+    of_year = spanned_by(_internet_orders(sources).where(_ordered_in(year)), "salesorderid")
+    orders = _orders_with_customer(sources).where(_ordered_in(year))
+    sales = _numbered_sales(sources, sources["order_details"].where(of_year), orders)
     return sales.selectExpr(f"{ORDER_NUMBER} AS ordernumber", "linenumber", "model")
 
 
@@ -140,7 +144,7 @@ def _orders_with_customer(sources: Sources) -> DataFrame:
     return _internet_orders(sources).join(_customers(sources), "customerid")
 
 
-def _numbered_sales(sources: Sources, orders: DataFrame) -> DataFrame:
+def _numbered_sales(sources: Sources, details: DataFrame, orders: DataFrame) -> DataFrame:
     """Lines are numbered before products are joined, so lines that are no sale leave gaps."""
-    lines = number_lines(sources["order_details"], orders, "salesorderid", "salesorderdetailid", "linenumber")
+    lines = number_lines(details, orders, "salesorderid", "salesorderdetailid", "linenumber")
     return lines.join(_products(sources), "productid")

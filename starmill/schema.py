@@ -16,8 +16,8 @@ def quoted(name: str) -> str:
 
 
 def sql_text(text: str) -> str:
-    """``text`` as a Spark SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """``text`` as a Spark SQL string literal, in which Spark will not substitute ``${variables}``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
 @dataclass(frozen=True)

@@ -35,3 +35,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, fixing their partitions and their order."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stash(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in the shared folder.
+
+    Use it for the side of a join whose size cannot be guessed. Spark then knows its true size, and
+    broadcasts it only if that is below ``spark.sql.autoBroadcastJoinThreshold``.
+    """
+    path = scratch_path(rows.sparkSession, "stash")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from starmill.functions.parsing import UTF8, decode, parse_sql
 from starmill.operators.joins import union_all
-from starmill.operators.ranking import keep_first
 from starmill.schema import Field, quoted, sql_text
-from starmill.scratch import materialize
+from starmill.scratch import materialize, stash
 
 FILE_ORDER = ("file_path", "record_no")
 BLOCK_RECORDS = 2048
@@ -149,10 +148,9 @@ def split_by_primary_key(records: DataFrame, key: Sequence[str]) -> tuple[DataFr
     """Each key's first acceptable record in file order, and all other records with their reason."""
     candidates = accepted(records)
     place = F.struct(*FILE_ORDER)
-    # Most keys occur once, so only the places of the repeated ones go back to the records.
-    repeated = candidates.groupBy(*key).count().where("count > 1")
-    places = candidates.select(*key, *FILE_ORDER).join(repeated, list(key), "left_semi")
-    firsts = materialize(keep_first(places, key, FILE_ORDER).select(*key, place.alias("_first")))
+    # Most keys occur once, so only the repeated ones are joined back to the records.
+    keys = candidates.groupBy(*key).agg(F.min(place).alias("_first"), F.count("*").alias("_records"))
+    firsts = stash(keys.where("_records > 1").drop("_records"))
     marked = candidates.join(firsts, list(key), "left")
     is_later = F.coalesce(place > F.col("_first"), F.lit(False))
     later = marked.where(is_later).withColumn("reject_reason", F.lit("duplicate key")).drop("_first")

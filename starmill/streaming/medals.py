@@ -5,35 +5,25 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.operators.loading import append_new, extend_dimension, spanned_by
-from starmill.plans.medals.wins import ATHLETE, MedalStaging
-from starmill.scratch import materialize
+from starmill.operators.loading import spanned_by
+from starmill.plans.medals.increments import ATHLETES, WINS, append_wins
+from starmill.plans.medals.wins import MedalStaging
 from starmill.sources.tables import Sources
 from starmill.sources.warehouse import Warehouse
 from starmill.streaming.batches import catch_up
 
-ATHLETES = "live_athletes"
-WINS = "live_medal_wins"
-
-
-def load_wins(wins: DataFrame, warehouse: Warehouse) -> None:
-    """Store a batch's unseen athletes under the next free keys, and then its unseen wins."""
-    wins = materialize(wins.select("medal_id", *ATHLETE, "game_year", "medal_type"))
-    athletes = extend_dimension(warehouse, ATHLETES, wins.select(*ATHLETE), "athlete_id")
-    facts = wins.join(athletes, list(ATHLETE)).drop(*ATHLETE)
-    append_new(warehouse, WINS, facts, ["medal_id"], among=spanned_by(wins, "medal_id"))
-
 
 def stream_medal_star(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Add arriving results to the athlete dimension and the fact, and return each athlete's career."""
+    """Add arriving results to the growing medal star, and return each athlete's career."""
     warehouse, staging = Warehouse(spark, warehouse_dir), MedalStaging.read(spark, data_dir)
     results = Sources(spark, data_dir).stream("medal_results", files_per_batch)
     results = results.drop("participant_type", "participant_title", "athlete_url")
 
     def load(batch: DataFrame, target: Warehouse) -> None:
-        load_wins(replace(staging, medal_results=batch).wins(), target)
+        wins = replace(staging, medal_results=batch).wins()
+        append_wins(wins, target, load_no=len(target.folders(WINS)) + 1, among=spanned_by(batch, "medal_id"))
 
     careers = catch_up(results, load, warehouse, WINS).groupBy("athlete_id")
     careers = careers.agg(

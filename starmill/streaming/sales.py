@@ -7,7 +7,7 @@ from starmill.operators.joins import union_all
 from starmill.operators.loading import KeyedTable, append_new, spanned_by
 from starmill.operators.ranking import keep_last
 from starmill.plans.sales import deliveries
-from starmill.plans.sales.facts import LINE_KEY, REASON_KEY, sales_reasons
+from starmill.plans.sales.facts import LINE_KEY, REASON_KEY, append_new_lines, order_reasons
 from starmill.plans.sales.orders import ORDER_NUMBER
 from starmill.schema import MONEY_TOTAL
 from starmill.sources.delimited import FILE_ORDER, accepted, rejected
@@ -23,9 +23,9 @@ DAILY_TOTALS = "live_daily_sales"
 
 def load_reasons(headers: DataFrame, details: DataFrame, warehouse: Warehouse) -> None:
     """Append the unstored (order, line, reason) triples of a batch of headers."""
-    rows = sales_reasons(headers, details.where(spanned_by(headers, "salesorderid")))
+    reasons = order_reasons(headers, details.where(spanned_by(headers, "salesorderid")))
     numbers = headers.selectExpr(f"{ORDER_NUMBER} AS salesordernumber")
-    append_new(warehouse, REASONS, rows, REASON_KEY, among=spanned_by(numbers, "salesordernumber"))
+    append_new_lines(reasons, warehouse, REASONS, REASON_KEY, among=spanned_by(numbers, "salesordernumber"))
 
 
 def load_sales_files(files: DataFrame, warehouse: Warehouse) -> None:

@@ -6,8 +6,8 @@ import pytest
 
 from starmill.session import build_session
 from starmill.sources.warehouse import Warehouse
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support.oddities import with_oddities
+from tests.support.tables import copy_sources
 
 
 @pytest.fixture(scope="session")
@@ -40,6 +40,36 @@ def large_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def odd_data(spark, medium_data, tmp_path_factory):
+    return copy_sources(medium_data, tmp_path_factory.mktemp("odd"), with_oddities)
+
+
+@pytest.fixture(scope="session")
+def empty_data(spark, small_data, tmp_path_factory):
+    return copy_sources(small_data, tmp_path_factory.mktemp("empty"), lambda table, rows: [])
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    earlier = {}
+
+    def change(settings):
+        for name, value in settings.items():
+            earlier.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    change(dict(earlier))
+
+
+@pytest.fixture
+def many_partitions(configure):
+    """Keep small shuffles spread over all partitions, as large ones are."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -1,7 +1,7 @@
 """Building small data folders, row by row."""
 
 import datetime
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from pathlib import Path
 
 import pyarrow as pa
@@ -34,3 +34,14 @@ def deliver(data_dir: Path, feed: str, files: Mapping[str, bytes | str], day: in
         for name, content in files.items()
     )
     return add_rows(data_dir, "export_files", rows)
+
+
+def read_source(data_dir: str, table: str) -> pa.Table:
+    return pq.read_table(f"{data_dir}/{table}.parquet")
+
+
+def copy_sources(source_dir: str, data_dir: Path, change: Callable[[str, list[dict]], list[dict]]) -> str:
+    """Copy all source tables, passing the rows of each through ``change``, and return the new folder."""
+    for table in SOURCE_TABLES:
+        add_rows(data_dir, table, change(table, read_source(source_dir, table).to_pylist()))
+    return str(data_dir)

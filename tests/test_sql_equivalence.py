@@ -99,6 +99,8 @@ STATED_IN_SQL = {
 }
 
 
+@pytest.mark.parametrize("data", ["medium_data", "odd_data", "empty_data"])
 @pytest.mark.parametrize("job", STATED_IN_SQL, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(spark, medium_data, job):
-    assert_matches_sql(job(spark, medium_data), STATED_IN_SQL[job], medium_data)
+def test_job_matches_its_sql(spark, request, job, data):
+    data_dir = request.getfixturevalue(data)
+    assert_matches_sql(job(spark, data_dir), STATED_IN_SQL[job], data_dir)
