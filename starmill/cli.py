@@ -7,10 +7,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from starmill import streaming
-from starmill.plans import currency, insights, medals, operational, people, products, quality, retail, sales
+from starmill.plans import currency, insights, medals, operational, people, products, quality, retail, sales, snowflake
 from starmill.session import build_session
 
-SUBJECTS = (medals, retail, sales, currency, people, products, operational, quality, insights, streaming)
+SUBJECTS = (medals, retail, sales, snowflake, currency, people, products, operational, quality, insights, streaming)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -126,7 +126,7 @@ def count_distinct(*columns: str) -> Measure:
     return Scoped(count(), columns, count_members, as_levels=False)
 
 
-def approximate_distinct(column: str, precision: int = 14) -> Measure:
+def approximate_distinct(column: str, precision: int = 13) -> Measure:
     """A HyperLogLog estimate of the distinct values, from sketches of 2 ** ``precision`` registers.
 
     Its standard error is about 1.04 / sqrt(registers), and small counts are all but exact.

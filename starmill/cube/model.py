@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,7 @@ from pyspark.sql.types import NumericType, StringType
 from starmill.cube import measures as m
 from starmill.cube.cells import Cells, Path
 from starmill.cube.star import Attribute, Star
+from starmill.operators.grouping import group_by_each
 from starmill.operators.joins import union_all
 from starmill.schema import quoted, sql_text
 
@@ -94,24 +96,16 @@ class Cube:
 
         A member is a path from the top, so one name under two parents counts twice.
         """
-        paths = {
-            (hierarchy, depth): path[:depth]
-            for hierarchy, path in self._hierarchy_paths().items()
-            for depth in range(1, len(path) + 1)
-        }
-        grains = {frozenset(path) for path in paths.values()}
-        attributes = sorted(frozenset().union(*grains))
-        facts = self.star.joined(attributes, {})
-        sets = [[attribute.alias for attribute in sorted(grain)] for grain in grains]
-        members = facts.groupingSets(sorted(sets), *(attribute.alias for attribute in attributes))
-
-        def entry(hierarchy: str, depth: int, path: Path) -> str:
-            grain = sum(1 << bit for bit, attribute in enumerate(attributes[::-1]) if attribute not in path)
-            return f"{sql_text(hierarchy)}, {depth}, {sql_text(path[-1].column)}, count_if(grain = {grain})"
-
-        entries = ", ".join(entry(*level, path) for level, path in paths.items())
-        return members.agg(F.grouping_id().alias("grain")).selectExpr(
-            f"stack({len(paths)}, {entries}) AS (hierarchy, level_no, level_name, members)"
+        paths, groupings, entries = self._hierarchy_paths(), {}, []
+        for hierarchy, path in paths.items():
+            for depth, level in enumerate(path, start=1):
+                columns = sorted(attribute.alias for attribute in path[:depth])
+                groupings[str(columns)] = columns
+                members = f"count_if(grain = {sql_text(str(columns))})"
+                entries.append(f"{sql_text(hierarchy)}, {depth}, {sql_text(level.column)}, {members}")
+        facts = self.star.joined(chain.from_iterable(paths.values()))
+        return group_by_each(facts, groupings, "grain").selectExpr(
+            f"stack({len(entries)}, {', '.join(entries)}) AS (hierarchy, level_no, level_name, members)"
         )
 
     def _answer(
@@ -177,7 +171,7 @@ def _cell_columns(paths: Mapping[str, Sequence[Attribute]], subtotals: bool) ->
     depths, levels = [], []
     for i, (hierarchy, path) in enumerate(paths.items()):
         prefix = f"{hierarchy.lower()}_"
-        depths.append(f"depth_{i} AS {quoted(f'{prefix}depth' if len(paths) > 1 else 'depth')}")
+        depths.append(f"depth_{i} AS {quoted(prefix + 'depth' if len(paths) > 1 else 'depth')}")
         for j, (_, column) in enumerate(path):
             levels.append(f"level_{i}_{j} AS {quoted(prefix + column if uses[column] > 1 else column)}")
     return depths + levels if subtotals else levels

@@ -80,14 +80,14 @@ class Star:
             copy.tables[table] = override_rows(self.tables[table], rows, self.keys[table])
         return copy
 
-    def joined(self, attributes: Iterable[Attribute], summands: Mapping[str, str]) -> DataFrame:
+    def joined(self, attributes: Iterable[Attribute], summands: Mapping[str, str] | None = None) -> DataFrame:
         """The facts with ``attributes`` under their aliases, and the named SQL ``summands``.
 
         Only tables on the way to an attribute are joined. Because summands are only ever added up,
         facts that agree in all else are merged before the fact's last link is followed, which
         shrinks that join and flattens its hot keys.
         """
-        attributes = set(attributes)
+        attributes, summands = set(attributes), summands or {}
         links = self._links_to({attribute.table for attribute in attributes})
         last_from_fact = next((link for link in reversed(links) if link.parent == self.fact), None)
 

@@ -24,7 +24,7 @@ def frequent_itemsets(baskets: DataFrame, min_support: float) -> DataFrame:
     The baskets are read several times, so materialize them first if they are costly to compute.
     """
     total = baskets.count()
-    # MLlib rounds a floating-point product up; asking for half a basket less lands on the exact count.
+    # MLlib takes the ceiling of a floating-point product; half a basket less lands on the exact count.
     share = (smallest_count(total, min_support) - 0.5) / max(total, 1)
     found = FPGrowth(itemsCol="items", minSupport=share).fit(baskets.select("items")).freqItemsets
     return stash(found.selectExpr("sort_array(items) AS items", "freq AS baskets", f"{total}L AS total"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmill.operators.joins import union_all
 from starmill.schema import Table, quoted, sql_text
+from starmill.session import in_parallel
 
 EXAMPLES_SHOWN = 5
 
@@ -56,17 +57,25 @@ def failed_checks(rows: DataFrame, checks: Mapping[str, str]) -> DataFrame:
     return named.where("rule_name IS NOT NULL")
 
 
-def broken_constraints(declared: Iterable[Table], tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``table_name``, ``constraint_name`` and ``violations`` for every declared rule that is broken."""
-    findings = [
-        finding.selectExpr(f"{sql_text(table.name)} AS table_name", "constraint_name", "violations")
-        for table in declared
-        for finding in _findings(table, tables)
-    ]
-    totals = union_all(findings).groupBy("table_name", "constraint_name")
+def broken_constraints(table: Table, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``constraint_name`` and ``violations`` for each declared rule of ``table`` that its rows break.
+
+    ``tables`` holds the rows of that table and of its parents, by name.
+    """
+    totals = union_all(_findings(table, tables)).groupBy("constraint_name")
     return totals.agg(F.sum("violations").alias("violations")).where("violations > 0")
 
 
+def enforce(declared: Sequence[Table], tables: Mapping[str, DataFrame]) -> None:
+    """Check all declared tables side by side, and raise ``ConstraintViolation`` if one breaks a rule."""
+    constrained = {table.name: table for table in declared if table.has_constraints}
+
+    def check(name: str) -> None:
+        require_none(broken_constraints(constrained[name], tables), f"{name} breaks its constraints")
+
+    in_parallel(tables[declared[0].name].sparkSession, check, constrained)
+
+
 def _findings(table: Table, tables: Mapping[str, DataFrame]) -> Iterable[DataFrame]:
     """For each constraint of ``table``, rows of ``constraint_name`` and a number of ``violations``."""
     rows = tables[table.name]
@@ -74,10 +83,8 @@ def _findings(table: Table, tables: Mapping[str, DataFrame]) -> Iterable[DataFra
     def named(kind: str, columns: Iterable[str]) -> str:
         return sql_text(f"{kind}({', '.join(columns)})") + " AS constraint_name"
 
-    required = [field.name for field in table.fields if field.required or field.name in table.primary_key]
-    limits = {field.name: field.max_length for field in table.fields if field.max_length}
-    if required or limits:
-        yield domain_violations(rows, required, limits).selectExpr(
+    if table.required or table.max_lengths:
+        yield domain_violations(rows, table.required, table.max_lengths).selectExpr(
             "concat(rule_name, '(', column_name, ')') AS constraint_name", "violations"
         )
     for key in filter(None, [table.primary_key, *table.unique]):

@@ -16,7 +16,12 @@ from starmill.operators.ranking import keep_last
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that a table lacks is null on its rows."""
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+    tables = list(tables)
+    if len(tables) <= 1:
+        return tables[0]
+    # Every union analyses both of its sides, so halving is much faster than adding one at a time.
+    middle = len(tables) // 2
+    return union_all(tables[:middle]).unionByName(union_all(tables[middle:]), allowMissingColumns=True)
 
 
 def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

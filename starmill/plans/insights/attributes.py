@@ -62,7 +62,9 @@ def frequent_itemsets(
     )
 
 
-def rules_by_lift(spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT, min_lift: float = 1) -> DataFrame:
+def rules_by_lift(
+    spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT, min_lift: float = 1
+) -> DataFrame:
     """Mine the rules between customer attribute values that occur together at least as often as by chance."""
     frequent = itemsets.frequent_itemsets(customer_baskets(spark, data_dir), min_support)
     return as_report(association_rules(frequent, min_lift=min_lift), ITEM_SEPARATOR)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starmill.mining.forecasting import MONTHS_PER_YEAR, forecast_monthly
 from starmill.mining.propensity import fit_propensity, with_score
-from starmill.plans.sales.mining_views import model_time_series, online_buyers
+from starmill.plans.sales.mining_views import monthly_bike_sales, online_buyers
 from starmill.scratch import materialize
 from starmill.sources.tables import Sources
 from starmill.sources.warehouse import Warehouse
@@ -18,7 +18,7 @@ BUYER_MODEL = "models/bike_buyer"
 # Each number is near 0 for a typical customer, which is how an unknown one is treated.
 BUYER_NUMBERS = {
     "generation": "(year(birthdate) - 1970) / 10",
-    "income": "ln(greatest(yearlyincome, 1000) / 50000) * nvl2(yearlyincome, 1, NULL)",
+    "income": "ln(if(yearlyincome < 1000, 1000, yearlyincome) / 50000)",
     "children": "totalchildren - 1",
     "cars": "numbercarsowned - 1",
 }
@@ -68,7 +68,7 @@ def model_sales_forecast(
     spark: SparkSession, data_dir: str, start: datetime.date = datetime.date(2014, 7, 1), months: int = 6
 ) -> DataFrame:
     """Forecast the monthly units of each model code and region from ``start`` on, beside the actual ones."""
-    history = model_time_series(spark, data_dir).selectExpr(
+    history = monthly_bike_sales(Sources(spark, data_dir), tracked_by="modelname").selectExpr(
         "modelregion", f"calendaryear * {MONTHS_PER_YEAR} + calendarmonth - 1 AS month", "quantity"
     )
     history = materialize(history)

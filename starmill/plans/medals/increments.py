@@ -23,7 +23,8 @@ def append_wins(wins: DataFrame, warehouse: Warehouse, load_no: int, among: Colu
     ``among`` narrows the search for stored wins; it must hold for every one that is in ``wins``.
     """
     attributes = ("game_year", "medal_type")
-    wins = stash(not_stored(warehouse, WINS, wins.select("medal_id", *ATHLETE, *EVENT, *attributes), ["medal_id"], among))
+    wins = wins.select("medal_id", *ATHLETE, *EVENT, *attributes)
+    wins = stash(not_stored(warehouse, WINS, wins, ["medal_id"], among))
 
     def extend(table: str) -> DataFrame:
         return extend_dimension(warehouse, table, wins.select(*_NATURAL_KEYS[table]), _KEYS[table])

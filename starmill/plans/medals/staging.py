@@ -1,7 +1,6 @@
 """Loading delivered medal and country files into staging tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmill.functions.parsing import parse_sql
 from starmill.operators.numbering import number_as_stored
@@ -20,7 +19,7 @@ INDICATOR_FIGURES = ("poverty_share", "output_per_head", "infant_deaths")
 
 def stage_medals(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace ``staged_medals`` with the files' records, numbered in file order, and return it."""
-    records = read_records(files.select("file_path", "file_bytes"), MEDAL_FIELDS, MEDAL_DIALECT)
+    records = read_records(files.select("file_path", "file_bytes"), MEDAL_FIELDS, MEDAL_DIALECT, in_file_order=True)
     tables = {
         "staged_medals": number_as_stored(accepted(records), "medal_id"),
         "rejected_medal_records": rejected(records),

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmill.operators.constraints import broken_constraints, require_none
+from starmill.operators.constraints import enforce
 from starmill.operators.joins import look_up
 from starmill.operators.numbering import with_serial_key
 from starmill.plans.medals.wins import EVENT, MedalStaging
@@ -97,7 +97,7 @@ def load_star(staging: MedalStaging, warehouse: Warehouse) -> dict[str, DataFram
     dimensions = [Table(table, [], primary_key=[dimension.key]) for table, dimension in DIMENSIONS.items()]
     with warehouse.load():
         star = build_star(staging, warehouse.replace)
-        require_none(broken_constraints([*dimensions, FACT], star), "The medal star breaks its keys")
+        enforce([FACT, *dimensions], star)
         warehouse.replace(REJECTS, staging.rejects())
     return star
 

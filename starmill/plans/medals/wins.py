@@ -6,12 +6,12 @@ name, a discipline, an event and a medal type. Text always compares exactly.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.functions.cleaning import recode
+from starmill.functions.cleaning import junk_to_null, recode
 from starmill.operators.joins import first_available
 from starmill.sources.tables import Sources
 
@@ -22,8 +22,9 @@ TEAM_EVENT = "Team Event"
 ATHLETE = ("gender", "athlete_full_name")
 EVENT = ("discipline_title", "event_title")
 
-# Results without a real name carry a placeholder such as '- -'.
-_HAS_ATHLETE = "athlete_full_name IS NOT NULL AND NOT startswith(athlete_full_name, '- ')"
+# Results without a real name carry junk such as '- -'.
+_JUNK_PREFIX = "- "
+_HAS_ATHLETE = f"athlete_full_name IS NOT NULL AND NOT startswith(athlete_full_name, '{_JUNK_PREFIX}')"
 _HAS_EVENT = "discipline_title IS NOT NULL AND event_title IS NOT NULL"
 _HAS_MEDAL_TYPE = "medal_type IS NOT NULL"
 
@@ -43,6 +44,11 @@ class MedalStaging:
         medals = sources["medal_results"] if medal_results is None else medal_results
         return cls(medals, sources["games_hosts"], sources["country_sources"])
 
+    def with_placeholder_athlete(self) -> MedalStaging:
+        """The same tables, but medals without a usable name go to an athlete 'Team Event' and so count."""
+        name = F.coalesce(junk_to_null(F.col("athlete_full_name"), f"^{_JUNK_PREFIX}"), F.lit(TEAM_EVENT))
+        return replace(self, medal_results=self.medal_results.withColumn("athlete_full_name", name))
+
     def games(self) -> DataFrame:
         """One row per Games."""
         return self.games_hosts.select("game_slug", "game_location", "game_season", "game_year").distinct()

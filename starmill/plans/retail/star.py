@@ -22,7 +22,8 @@ class Feed(NamedTuple):
 
     def records(self, sources: Sources) -> DataFrame:
         """All records with their key; a rejected record uses up its number too."""
-        return number_as_stored(read_records(sources.feed(self.name), self.fields, Dialect()), self.key)
+        records = read_records(sources.feed(self.name), self.fields, Dialect(), in_file_order=True)
+        return number_as_stored(records, self.key)
 
     def members(self, sources: Sources) -> DataFrame:
         """A dimension's members. Facts refer to them by position, so one with a bad value stays."""

@@ -19,7 +19,6 @@ from starmill.plans.sales.mining_views import (
     target_mail,
 )
 from starmill.plans.sales.reports import fiscal_sales, fiscal_sales_pivot, sales_breakdown, territory_staffing
-from starmill.plans.sales.snowflake import sales_warehouse_install
 
 __all__ = [
     "basket_lines",
@@ -41,7 +40,6 @@ __all__ = [
     "sales_breakdown",
     "sales_reason_load",
     "sales_territory_load",
-    "sales_warehouse_install",
     "target_mail",
     "territory_staffing",
     "warehouse_file_load",

@@ -56,6 +56,21 @@ def online_buyers(sources: Sources) -> DataFrame:
     return _customers(sources).join(buyers, "customerid")
 
 
+def monthly_bike_sales(sources: Sources, tracked_by: str = "model") -> DataFrame:
+    """Monthly totals per model code and region, of the products whose column ``tracked_by`` has a code."""
+    bikes = _products(sources).where(F.col(tracked_by).isin(list(MODEL_CODES)))
+    bikes = bikes.select("productid", recode(F.col(tracked_by), MODEL_CODES).alias("code"))
+    sales = sources["order_details"].join(bikes, "productid").join(_internet_orders(sources), "salesorderid")
+    year, month = F.year("orderdate"), F.month("orderdate")
+    cells = sales.join(_customers(sources), "customerid").groupBy(
+        F.concat_ws(" ", "code", "region").alias("modelregion"),
+        (year * 100 + month).alias("timeindex"),
+        year.alias("calendaryear"),
+        month.alias("calendarmonth"),
+    )
+    return cells.agg(F.sum("orderqty").alias("quantity"), F.sum(F.expr(LINE_AMOUNT)).alias("amount"))
+
+
 def mining_prep(spark: SparkSession, data_dir: str, as_of: datetime.date = REPORTING_DAY) -> DataFrame:
     """Flatten internet sales lines with their product, customer and calendar attributes."""
     sources, ordered = Sources(spark, data_dir), F.col("orderdate")
@@ -85,17 +100,7 @@ def mining_prep(spark: SparkSession, data_dir: str, as_of: datetime.date = REPOR
 
 def model_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum quantity and amount per bicycle model code, region and month."""
-    sources = Sources(spark, data_dir)
-    bikes = _products(sources).where(F.col("model").isin(list(MODEL_CODES)))
-    bikes = bikes.select("productid", recode(F.col("model"), MODEL_CODES).alias("code"))
-    sales = sources["order_details"].join(bikes, "productid").join(_orders_with_customer(sources), "salesorderid")
-    year, month = F.year("orderdate"), F.month("orderdate")
-    return sales.groupBy(
-        F.concat_ws(" ", "code", "region").alias("modelregion"),
-        (year * 100 + month).alias("timeindex"),
-        year.alias("calendaryear"),
-        month.alias("calendarmonth"),
-    ).agg(F.sum("orderqty").alias("quantity"), F.sum(F.expr(LINE_AMOUNT)).alias("amount"))
+    return monthly_bike_sales(Sources(spark, data_dir))
 
 
 def target_mail(spark: SparkSession, data_dir: str, as_of: datetime.date = REPORTING_DAY) -> DataFrame:
@@ -127,7 +132,7 @@ def _ordered_in(year: int) -> Column:
 
 def _products(sources: Sources) -> DataFrame:
     sellable = sources["products"].where("categoryname IS NOT NULL")
-    return sellable.selectExpr("productid", "categoryname", f"{MODEL} AS model")
+    return sellable.selectExpr("productid", "categoryname", "modelname", f"{MODEL} AS model")
 
 
 def _customers(sources: Sources) -> DataFrame:

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.functions.cleaning import recode
 from starmill.functions.dates import fiscal_year
+from starmill.operators.grouping import group_by_each
 from starmill.operators.joins import full_outer_lookup
 from starmill.plans.sales.orders import LINE_TOTAL
 from starmill.schema import MONEY_TOTAL
@@ -28,13 +28,7 @@ def sales_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = F.sum("sales").alias("sales")
     orders = sources["order_details"].groupBy("salesorderid").agg(F.sum(F.expr(LINE_TOTAL)).alias("sales"))
     orders = orders.join(sources["order_headers"].where("NOT onlineorderflag"), "salesorderid")
-    names = {
-        sum(1 << bit for bit, party in enumerate(reversed(_PARTIES)) if party not in used): name
-        for name, used in BREAKDOWNS.items()
-    }
-    cells = orders.groupBy(*_PARTIES).agg(sales).groupingSets(list(BREAKDOWNS.values()), *_PARTIES)
-    cells = cells.agg(recode(F.grouping_id(), names).alias("breakdown"), sales)
-    return cells.select("breakdown", *_PARTIES, "sales")
+    return group_by_each(orders.groupBy(*_PARTIES).agg(sales), BREAKDOWNS, "breakdown", sales)
 
 
 def territory_staffing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,0 +1,165 @@
+"""The rows of the snowflake's tables, from bulk files or derived from the operational tables."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starmill.functions.dates import date_key
+from starmill.operators.constraints import require_none
+from starmill.operators.joins import look_up, union_all
+from starmill.operators.numbering import number_lines, with_serial_key
+from starmill.plans.currency.rates import currency_dimension, rate_fact
+from starmill.plans.people.organisation import reporting_lines
+from starmill.plans.products.descriptions import translated_descriptions
+from starmill.plans.sales import deliveries
+from starmill.plans.sales.dimensions import ORDER_DATES, date_dimension, department_group_dimension, territory_dimension
+from starmill.plans.sales.facts import LINE_KEY, LINE_NUMBER
+from starmill.plans.sales.orders import LINE_AMOUNT, LINE_TOTAL, ORDER_NUMBER
+from starmill.plans.snowflake.design import TABLES
+from starmill.schema import Table
+from starmill.scratch import stash
+from starmill.session import in_parallel
+from starmill.sources.delimited import FILE_ORDER, accepted, read_records, rejected, split_by_primary_key
+from starmill.sources.tables import Sources
+
+Tables = dict[str, DataFrame]
+
+_LOCALITY = ("country", "stateprovince", "city")
+_PLACE = ("salesterritorykey", *_LOCALITY)
+
+
+def tables_from_files(files: Mapping[str, DataFrame], declared: Sequence[Table] = TABLES) -> Tables:
+    """Every table from its own pipe-separated deliveries. As in any bulk load, one bad record fails it."""
+    fields = {table.name: table.fields for table in declared}
+
+    def parse(name: str) -> DataFrame:
+        records = read_records(files[name], fields[name], deliveries.DIALECT)
+        require_none(rejected(records).select(*FILE_ORDER, "reject_reason"), f"The files of {name} have bad records")
+        return accepted(records)
+
+    return in_parallel(files[declared[0].name].sparkSession, parse, fields)
+
+
+def tables_from_sources(sources: Sources) -> Tables:
+    """Every table derived from the operational ones, plus tables of the rows that had to be left out."""
+    subjects = (_trade_tables, _product_tables, _dated_tables, _staff_tables)
+    built = in_parallel(sources.spark, lambda build: build(sources), subjects)
+    return {name: rows for tables in built.values() for name, rows in tables.items()}
+
+
+def _territory_keys(sources: Sources) -> DataFrame:
+    """Each real territory's key. The dimension cannot serve, as its placeholder may repeat a real id."""
+    return stash(with_serial_key(sources["territories"].select("territoryid"), "salesterritorykey", ["territoryid"]))
+
+
+def _trade_tables(sources: Sources) -> Tables:
+    """Who buys, where they are, and what they bought. A customer lives at their first address."""
+    territories = _territory_keys(sources)
+    home = (f"get(addresses, 0).{part} AS {part}" for part in _LOCALITY)
+    customers = sources["persons"].selectExpr("*", "businessentityid AS customerkey", *home)
+    customers = customers.join(territories, "territoryid", "left")
+    stores = sources["partners"].where("partnertype = 'store'")
+    stores = stores.selectExpr(
+        "partnerid AS resellerkey", "partnername AS resellername", "bigint(NULL) AS salesterritorykey", *_LOCALITY
+    )
+    places = union_all(rows.select(*_PLACE) for rows in (customers, stores)).distinct()
+    places = with_serial_key(places, "geographykey", _PLACE)
+
+    lines = stash(_keyed_lines(sources, _keyed_orders(sources, territories, stores)))
+    online = lines.where("onlineorderflag")
+    reasons = online.selectExpr(*LINE_KEY, "explode(array_distinct(array_compact(salesreasons))) AS salesreasonkey")
+    return {
+        "dim_geography": places,
+        "dim_customer": look_up(customers, places, _PLACE, "geographykey"),
+        "dim_reseller": look_up(stores, places, _PLACE, "geographykey"),
+        "dim_sales_reason": reasons.select("salesreasonkey").distinct(),
+        "fact_internet_sales": online,
+        "fact_reseller_sales": lines.where("NOT onlineorderflag"),
+        "fact_internet_sales_reason": reasons,
+        "rejected_order_lines": sources["order_details"].join(lines, "salesorderdetailid", "left_anti"),
+    }
+
+
+def _keyed_orders(sources: Sources, territories: DataFrame, stores: DataFrame) -> DataFrame:
+    """Headers with warehouse keys. An internet order needs its customer; other unknown ids become null."""
+    customers = sources["persons"].selectExpr("businessentityid AS customerkey")
+    employees = sources["employees"].selectExpr("businessentityid AS employeekey")
+    placeholder_territory = territories.selectExpr("count(*) + 1").scalar()
+    return (
+        sources["order_headers"]
+        .join(territories, "territoryid", "left")
+        .join(stores.select("resellerkey"), F.expr("storeid = resellerkey"), "left")
+        .join(employees, F.expr("salespersonid = employeekey"), "left")
+        .join(customers, F.expr("customerid = customerkey"), "left")
+        .where("customerkey IS NOT NULL OR NOT onlineorderflag")
+        .select(
+            "salesorderid",
+            "onlineorderflag",
+            "salesreasons",
+            "customerkey",
+            "resellerkey",
+            "employeekey",
+            F.coalesce("salesterritorykey", placeholder_territory).alias("salesterritorykey"),
+            *(date_key(F.col(date)).alias(f"{date}key") for date in ORDER_DATES),
+        )
+    )
+
+
+def _keyed_lines(sources: Sources, orders: DataFrame) -> DataFrame:
+    """The numbered lines of ``orders`` that have a known product."""
+    lines = number_lines(sources["order_details"], orders, "salesorderid", "salesorderdetailid", LINE_NUMBER)
+    return lines.join(sources["products"].select("productid"), "productid").selectExpr(
+        f"{ORDER_NUMBER} AS salesordernumber",
+        LINE_NUMBER,
+        "salesorderdetailid",
+        "productid AS productkey",
+        "orderqty AS orderquantity",
+        f"{LINE_AMOUNT} AS extendedamount",
+        f"{LINE_TOTAL} AS salesamount",
+        *orders.drop("salesorderid").columns,
+    )
+
+
+def _product_tables(sources: Sources) -> Tables:
+    """The product hierarchy. Where descriptions clash on their key, the smallest is kept."""
+    products, names = sources["products"], ("categoryname", "subcategoryname")
+    assortment = products.where("categoryname IS NOT NULL").select(*names).distinct()
+    subcategories = with_serial_key(assortment, "productsubcategorykey", names)
+    categories = with_serial_key(assortment.select("categoryname").distinct(), "productcategorykey", ["categoryname"])
+    placed = look_up(products, subcategories, names, "productsubcategorykey")
+    descriptions = translated_descriptions(products).groupBy("productkey", "culturename")
+    return {
+        "dim_product_category": categories,
+        "dim_product_subcategory": subcategories.join(categories, "categoryname"),
+        "dim_product": placed.withColumnRenamed("productid", "productkey"),
+        "fact_product_description": descriptions.agg(F.min("productdescription").alias("productdescription")),
+    }
+
+
+def _dated_tables(sources: Sources) -> Tables:
+    """Currency rates, delivered sales, and a calendar that covers them and all orders."""
+    rates = sources["currency_rates"]
+    currencies = currency_dimension(rates)
+    delivered, others = split_by_primary_key(deliveries.delivered_lines(sources.feed(deliveries.FEED)), LINE_KEY)
+    senders_ids = {"productkey": "senderproductid", "customerkey": "sendercustomerid"}
+    order_dates = sources["order_headers"].select(*ORDER_DATES)
+    return {
+        "dim_date": date_dimension([order_dates, rates.select("currencyratedate"), delivered.select("orderdate")]),
+        "dim_currency": currencies,
+        "fact_currency_rate": rate_fact(rates, currencies),
+        deliveries.FACT: delivered.withColumnsRenamed(senders_ids),
+        deliveries.REJECTS: others,
+    }
+
+
+def _staff_tables(sources: Sources) -> Tables:
+    """The organisation: employees under their managers, their groups, territories and quotas."""
+    employees, as_key = sources["employees"], {"businessentityid": "employeekey", "manager_id": "parentemployeekey"}
+    staff = employees.join(reporting_lines(employees), "businessentityid", "left")
+    return {
+        "dim_department_group": department_group_dimension(employees),
+        "dim_sales_territory": territory_dimension(sources["territories"]),
+        "dim_employee": staff.join(_territory_keys(sources), "territoryid", "left").withColumnsRenamed(as_key),
+        "fact_sales_quota": employees.where("salesquota IS NOT NULL").withColumnsRenamed(as_key),
+    }

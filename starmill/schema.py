@@ -46,7 +46,7 @@ class ForeignKey:
 
 @dataclass(frozen=True)
 class Table:
-    """A table's columns and keys."""
+    """A table's columns, keys and ``checks``, which are named SQL conditions on a row."""
 
     name: str
     fields: Sequence[Field]
@@ -60,6 +60,18 @@ class Table:
     def columns(self) -> list[str]:
         return [column.name for column in self.fields]
 
+    @property
+    def required(self) -> list[str]:
+        return [column.name for column in self.fields if column.required or column.name in self.primary_key]
+
+    @property
+    def max_lengths(self) -> dict[str, int]:
+        return {column.name: column.max_length for column in self.fields if column.max_length}
+
+    @property
+    def has_constraints(self) -> bool:
+        return any([self.required, self.max_lengths, self.primary_key, self.unique, self.foreign_keys, self.checks])
+
     @property
     def ddl(self) -> str:
         """The schema in the form that Spark's readers accept."""

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmill.operators.constraints import broken_constraints, require_none
+from starmill.operators.constraints import enforce
 from starmill.schema import Field, Table, quoted, sql_text
 from starmill.sources.warehouse import Warehouse
 
@@ -23,14 +23,16 @@ def conform(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
 
 def load_declared(
-    warehouse: Warehouse, declared: Sequence[Table], sources: Mapping[str, DataFrame]
+    warehouse: Warehouse, declared: Sequence[Table], contents: Mapping[str, DataFrame]
 ) -> dict[str, DataFrame]:
-    """Replace the declared tables from ``sources``, publishing none unless all constraints hold."""
+    """Replace the declared tables with ``contents``, publishing none unless all constraints hold.
+
+    Entries of ``contents`` without a declaration, such as quarantined rows, are stored as they are.
+    """
+    conformed = {table.name: conform(contents[table.name], table.fields) for table in declared}
     with warehouse.load():
-        stored = warehouse.replace_all(
-            {table.name: conform(sources[table.name], table.fields) for table in declared}
-        )
-        require_none(broken_constraints(declared, stored), "The loaded tables break their constraints")
+        stored = warehouse.replace_all({**contents, **conformed})
+        enforce(declared, stored)
     return stored
 
 

@@ -70,23 +70,25 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def split_records(texts: DataFrame, pattern: Column, block_records: int = BLOCK_RECORDS) -> DataFrame:
+def split_records(texts: DataFrame, pattern: Column, in_file_order: bool = False) -> DataFrame:
     """Replace each file's ``text`` with its rows of ``record_no``, from 1, and ``record``.
 
-    The task that reads a file only cuts it into blocks of ``block_records`` records. The blocks are
-    sorted across the cluster and split there, so records come out in file order, and their numbers
-    follow from that of their block. Text after the last whole record is dropped.
+    The task that reads a file only cuts it into blocks of ``BLOCK_RECORDS`` records. The blocks are
+    spread over the cluster and split there, and a record's number follows from that of its block.
+    Text after the last whole record is dropped. ``in_file_order`` sorts the blocks, and so the
+    records, by (file_path, record_no), at the price of reading the files twice.
     """
     kept = [column for column in texts.columns if column != "text"]
-    block = F.concat(F.lit(r"\G(?:"), pattern, F.lit(f"){{1,{block_records}}}+"))
-    cut = F.posexplode(F.regexp_extract_all("text", block, 0)).alias("_block_no", "_block")
-    blocks = texts.select(*kept, cut).orderBy("file_path", "_block_no")
+    block = F.concat(F.lit(r"\G(?:"), pattern, F.lit(f"){{1,{BLOCK_RECORDS}}}+"))
+    blocks = texts.select(*kept, F.posexplode(F.regexp_extract_all("text", block, 0)).alias("_block_no", "_block"))
+    spread = blocks.orderBy if in_file_order else blocks.repartition
     split = F.posexplode(F.regexp_extract_all("_block", pattern, 1)).alias("_index", "record")
-    record_no = F.col("_block_no").cast("bigint") * block_records + F.col("_index") + 1
-    return blocks.select(*kept, "_block_no", split).select(*kept, record_no.alias("record_no"), "record")
+    record_no = F.col("_block_no").cast("bigint") * BLOCK_RECORDS + F.col("_index") + 1
+    records = spread("file_path", "_block_no").select(*kept, "_block_no", split)
+    return records.select(*kept, record_no.alias("record_no"), "record")
 
 
-def read_fields(files: DataFrame, dialect: Dialect) -> DataFrame:
+def read_fields(files: DataFrame, dialect: Dialect, in_file_order: bool = False) -> DataFrame:
     """Each file's records after any header: ``record_no``, ``record`` and the array ``fields``.
 
     If the dialect has a header, its names come with every record as the array ``header``.
@@ -95,7 +97,7 @@ def read_fields(files: DataFrame, dialect: Dialect) -> DataFrame:
     if dialect.header:
         first_record = F.regexp_extract("text", dialect.record_pattern, 1)
         texts = texts.withColumn("header", first_record).withColumn("header", dialect.split(F.col("header")))
-    records = split_records(texts, F.lit(dialect.record_pattern))
+    records = split_records(texts, F.lit(dialect.record_pattern), in_file_order)
     if dialect.header:
         records = records.withColumn("record_no", F.col("record_no") - 1).where("record_no > 0")
     return records.withColumn("fields", dialect.split(F.col("record")))
@@ -108,8 +110,8 @@ def read_cells(files: DataFrame, dialect: Dialect) -> DataFrame:
     return read_fields(files, dialect).selectExpr(*FILE_ORDER, cells)
 
 
-def read_records(files: DataFrame, fields: Sequence[Field], dialect: Dialect) -> DataFrame:
-    """Parse files into the declared ``fields``; materialized, in (file_path, record_no) order.
+def read_records(files: DataFrame, fields: Sequence[Field], dialect: Dialect, in_file_order: bool = False) -> DataFrame:
+    """Parse files into the declared ``fields``, and materialize them for the several uses of a load.
 
     Every record gives a row. If it has the wrong number of fields, or one that is missing, too long
     or unparsable, then ``reject_reason`` says so and ``record`` keeps its text.
@@ -121,7 +123,7 @@ def read_records(files: DataFrame, fields: Sequence[Field], dialect: Dialect) ->
     ]
     values = [f"{parse_sql(quoted(field.name), field.type)} AS {quoted(field.name)}" for field in fields]
     records = (
-        read_fields(files, dialect)
+        read_fields(files, dialect, in_file_order)
         .selectExpr(*kept, "record", "size(fields) AS _field_count", *texts)
         .selectExpr(*kept, *values, f"{_reject_reason_sql(fields)} AS reject_reason", "record")
         .withColumn("record", F.when(F.isnotnull("reject_reason"), F.col("record")))

@@ -14,12 +14,14 @@ class Folder:
     def path(self, relative: str) -> str:
         return f"{self.root}/{relative}"
 
+    def exists(self, relative: str) -> bool:
+        return self._files.exists(self._as_path(self.path(relative)))
+
     def names(self, relative: str) -> list[str]:
         """The sorted names in a subfolder; none if it does not exist."""
-        path = self._as_path(self.path(relative))
-        if not self._files.exists(path):
+        if not self.exists(relative):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(path))
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._as_path(self.path(relative))))
 
     def size(self, relative: str) -> int:
         """The bytes below a subfolder."""

@@ -27,7 +27,7 @@ def read_export_records(texts: DataFrame) -> DataFrame:
     """
     marked = F.col("marked")
     texts = texts.withColumn("marked", F.substring_index("text", "\n", 1).contains(FIELD_MARK))
-    records = split_records(texts, F.when(marked, _MARKED_RECORD).otherwise(LINE))
+    records = split_records(texts, F.when(marked, _MARKED_RECORD).otherwise(LINE), in_file_order=True)
     by_marks = F.split(F.replace("record", F.lit("\r\n"), F.lit(r"\n")), re.escape(FIELD_MARK))
     by_tabs = F.split(F.regexp_replace("record", rf"{re.escape(RECORD_MARK)}\z", ""), "\t")
     fields = F.transform(F.when(marked, by_marks).otherwise(by_tabs), _field_value)

@@ -31,6 +31,7 @@ class Warehouse:
         self.spark = spark
         self.folder = Folder(spark, root or scratch_path(spark, "warehouse"))
         self._open_load: str | None = None
+        self._published: set[str] = set()
         self._schemas: dict[str, StructType] = {}
 
     @contextmanager
@@ -64,6 +65,10 @@ class Warehouse:
             rows = rows.to(stored.schema)
         return self._write(table, rows, _APPEND)
 
+    def compact(self, table: str) -> DataFrame:
+        """Rewrite a table that many small appends have left in many folders."""
+        return self.replace(table, self.read(table))
+
     def exists(self, table: str) -> bool:
         return bool(self.folders(table))
 
@@ -76,18 +81,11 @@ class Warehouse:
 
     def folders(self, table: str) -> list[str]:
         """The folders that make up the table, oldest first."""
-        visible = {*self.folder.names(_PUBLISHED), self._open_load}
-        current: list[str] = []
-        for name in self._writes(table):
-            _, mode, load = name.split("-")
-            if load in visible:
-                current = [name] if mode == _REPLACE else [*current, name]
-        return [self.folder.path(f"{table}/{name}") for name in current]
+        return [self.folder.path(write) for write in self._current_writes(table)]
 
     def folder_sizes(self, table: str) -> list[int]:
         """The bytes in each of the table's folders."""
-        names = (folder.rpartition("/")[2] for folder in self.folders(table))
-        return [self.folder.size(f"{table}/{name}") for name in names]
+        return [self.folder.size(write) for write in self._current_writes(table)]
 
     def unused_folders(self, table: str) -> list[str]:
         """What replaced and failed loads left behind, for a retention job to clear between loads."""
@@ -104,6 +102,21 @@ class Warehouse:
     def _writes(self, table: str) -> list[str]:
         return [name for name in self.folder.names(table) if name[0].isdigit()]
 
+    def _current_writes(self, table: str) -> list[str]:
+        current = []
+        for name in reversed(self._writes(table)):
+            _, mode, load = name.split("-")
+            if self._is_visible(load):
+                current.append(f"{table}/{name}")
+                if mode == _REPLACE:
+                    break
+        return current[::-1]
+
+    def _is_visible(self, load: str) -> bool:
+        if load not in self._published and self.folder.exists(f"{_PUBLISHED}/{load}"):
+            self._published.add(load)
+        return load in self._published or load == self._open_load
+
     def _write(self, table: str, rows: DataFrame, mode: str) -> DataFrame:
         with self.load():
             folder = self.new_folder(table, mode)

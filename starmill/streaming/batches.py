@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmill.sources.warehouse import Warehouse
 
-BatchLoader = Callable[[DataFrame, Warehouse], None]
+# Takes a batch and its number, from 1.
+BatchLoader = Callable[[DataFrame, int], None]
 
 
 def start_loading(
@@ -19,9 +20,9 @@ def start_loading(
     The query ends when it has caught up, unless ``every`` names an interval such as '1 minute'.
     """
 
-    def load_batch(batch: DataFrame, _: int) -> None:
+    def load_batch(batch: DataFrame, batch_id: int) -> None:
         with warehouse.load():
-            load(batch, warehouse)
+            load(batch, batch_id + 1)
 
     writer = stream.writeStream.foreachBatch(load_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
@@ -33,5 +34,5 @@ def catch_up(stream: DataFrame, load: BatchLoader, warehouse: Warehouse, table:
     start_loading(stream, load, warehouse, table).awaitTermination()
     if not warehouse.exists(table):
         with warehouse.load():
-            load(warehouse.spark.createDataFrame([], stream.schema), warehouse)
+            load(warehouse.spark.createDataFrame([], stream.schema), 1)
     return warehouse.read(table)

@@ -21,9 +21,9 @@ def stream_medal_star(
     results = Sources(spark, data_dir).stream("medal_results", files_per_batch)
     results = results.drop("participant_type", "participant_title", "athlete_url")
 
-    def load(batch: DataFrame, target: Warehouse) -> None:
+    def load(batch: DataFrame, batch_no: int) -> None:
         wins = replace(staging, medal_results=batch).wins()
-        append_wins(wins, target, load_no=len(target.folders(WINS)) + 1, among=spanned_by(batch, "medal_id"))
+        append_wins(wins, warehouse, batch_no, among=spanned_by(batch, "medal_id"))
 
     careers = catch_up(results, load, warehouse, WINS).groupBy("athlete_id")
     careers = careers.agg(

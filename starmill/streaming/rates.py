@@ -40,5 +40,5 @@ def stream_rate_upsert(
     """Fold arriving quotes into each day's closing rate and quote count, and return that table."""
     warehouse = Warehouse(spark, warehouse_dir)
     quotes = Sources(spark, data_dir).stream("currency_rates", files_per_batch).select(*QUOTE_COLUMNS)
-    catch_up(quotes, load_quotes, warehouse, CLOSING_RATES)
+    catch_up(quotes, lambda batch, _: load_quotes(batch, warehouse), warehouse, CLOSING_RATES)
     return closing_rates(warehouse).read().select(*DAY_KEY, "currencyrateid", *RATES, "quotes")

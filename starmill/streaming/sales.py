@@ -62,18 +62,16 @@ def stream_sales_reason_load(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Add the sales reasons of arriving order headers to the stored bridge fact, and return it."""
-    sources = Sources(spark, data_dir)
+    sources, warehouse = Sources(spark, data_dir), Warehouse(spark, warehouse_dir)
     headers = sources.stream("order_headers", files_per_batch).select("salesorderid", "salesreasons")
-
-    def load(batch: DataFrame, warehouse: Warehouse) -> None:
-        load_reasons(batch, sources["order_details"], warehouse)
-
-    return catch_up(headers, load, Warehouse(spark, warehouse_dir), REASONS)
+    details = sources["order_details"]
+    return catch_up(headers, lambda batch, _: load_reasons(batch, details, warehouse), warehouse, REASONS)
 
 
 def stream_file_intake(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep daily sales totals current as files arrive, letting later deliveries correct earlier lines."""
+    warehouse = Warehouse(spark, warehouse_dir)
     files = files_of_feed(Sources(spark, data_dir).stream("export_files", files_per_batch), deliveries.FEED)
-    return catch_up(files, load_sales_files, Warehouse(spark, warehouse_dir), DAILY_TOTALS)
+    return catch_up(files, lambda batch, _: load_sales_files(batch, warehouse), warehouse, DAILY_TOTALS)

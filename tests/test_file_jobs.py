@@ -139,8 +139,8 @@ def exports_dir(request, spark, large_data, tmp_path):
 
 
 def test_legacy_exports_convert_to_files_that_read_back(spark, exports_dir, warehouse):
-    texts = {file["file_path"]: file["file_bytes"].decode("cp1252") for file in files.deliveries(exports_dir, "address")}
-    skipped = []
+    addresses = files.deliveries(exports_dir, "address")
+    texts, skipped = {file["file_path"]: file["file_bytes"].decode("cp1252") for file in addresses}, []
     for file in files.deliveries(exports_dir, "legacy"):
         if file["file_bytes"].startswith(b"\xff\xfe"):
             texts[file["file_path"]] = file["file_bytes"].decode("utf-16")

@@ -9,16 +9,13 @@ import pytest
 
 from starmill.operators.constraints import ConstraintViolation
 from starmill.plans import currency, medals, operational, people, products, quality, retail, sales
-from starmill.plans.sales import snowflake
-from starmill.plans.sales import sql as sales_sql
-from starmill.plans.sales.snowflake_schema import TABLES
+from starmill.plans.currency.rates import currency_dimension
+from starmill.plans.medals.wins import MedalStaging
 from starmill.schema import Field, Table
 from starmill.sources import catalog
-from starmill.sources.delimited import read_folder
 from starmill.sources.folders import Folder
 from starmill.sources.tables import Sources
-from starmill.sources.warehouse import Warehouse
-from tests.support.compare import assert_matches_sql, assert_rows, rows_of
+from tests.support.compare import assert_rows, rows_of
 from tests.support.tables import add_rows
 
 # Each job with the number of loads that it publishes.
@@ -74,6 +71,20 @@ def test_every_medal_is_in_the_fact_or_in_quarantine(spark, odd_data, warehouse)
     assert_rows(stored, Sources(spark, odd_data)["medal_results"].select("medal_id").collect())
 
 
+def test_placeholder_athlete_lets_nameless_medals_count(spark, odd_data):
+    staging = MedalStaging.read(spark, odd_data)
+    only_nameless = staging.rejects().where("NOT (no_country OR no_event OR no_games OR no_medal_type)")
+    rescued = staging.with_placeholder_athlete().wins().where("athlete_full_name = 'Team Event'")
+    assert_rows(rescued.select("medal_id"), only_nameless.select("medal_id").collect())
+
+
+@pytest.mark.parametrize(("ignore_case", "codes"), [(False, "CBA"), (True, "ACB")])
+def test_currency_keys_follow_the_chosen_order_of_names(spark, ignore_case, codes):
+    names = [("A", "crown"), ("B", "Mark"), ("C", "Ducat"), ("C", "ducat"), ("D", None)]
+    members = currency_dimension(spark.createDataFrame(names, ["tocurrencycode", "tocurrencyname"]), ignore_case)
+    assert_rows(members.drop("currencyname"), enumerate(codes, start=1))
+
+
 def test_orders_are_accepted_or_quarantined_whole(spark, medium_data, warehouse):
     outcomes = quality.validated_order_load(spark, medium_data, warehouse.folder.root)
     outcome = dict(outcomes.drop("line_count").collect())
@@ -143,47 +154,3 @@ def test_declared_load_fills_defaults_and_refuses_a_repeated_key(spark, warehous
     with pytest.raises(ConstraintViolation, match=r"unique\(id\)"):
         catalog.load_declared(warehouse, [table], {"t": spark.range(2).selectExpr("5 AS id")})
     assert_rows(warehouse.read("t"), [(0, "new")])
-
-
-@pytest.fixture(scope="module")
-def installed(spark, odd_data):
-    warehouse = Warehouse(spark)
-    return warehouse, rows_of(sales.sales_warehouse_install(spark, odd_data, warehouse.folder.root, "snow"))
-
-
-@pytest.mark.parametrize(
-    ("view", "sql"),
-    {
-        "mining_prep": sales_sql.FLAT_INTERNET_SALES,
-        "model_time_series": sales_sql.MODEL_TIME_SERIES,
-        "target_mail": sales_sql.MAILING_TARGETS,
-        "basket_orders": sales_sql.BASKET_ORDERS,
-        "basket_lines": sales_sql.BASKET_LINES,
-    }.items(),
-    ids=lambda value: value if value.isidentifier() else "sql",
-)
-def test_snowflake_views_agree_with_the_operational_tables(spark, odd_data, installed, view, sql):
-    assert_matches_sql(spark.table(f"snow.{view}"), sql, odd_data)
-
-
-def test_snowflake_accounts_for_every_order_line(spark, odd_data, installed):
-    warehouse, summary = installed
-    assert all(spark.table(f"snow.{name}").count() == rows > 0 for name, _, _, rows in summary)
-    lines = sum(
-        warehouse.read(table).count() for table in ("fact_internet_sales", "fact_reseller_sales", "rejected_order_lines")
-    )
-    assert lines == Sources(spark, odd_data)["order_details"].count()
-
-
-def test_snowflake_installs_again_from_its_own_bulk_files(spark, small_data, warehouse, tmp_path):
-    first = Warehouse(spark)
-    summary = sales.sales_warehouse_install(spark, small_data, first.folder.root, "first").collect()
-    for table in TABLES:
-        options = {"sep": "|", "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-        first.read(table.name).write.options(**options).csv(f"{tmp_path}/{table.name}")
-    files = {table.name: read_folder(spark, f"{tmp_path}/{table.name}") for table in TABLES}
-    tables = snowflake.tables_from_files(files)
-    assert_rows(snowflake.install(tables, warehouse, "second"), summary)
-    assert_rows(spark.table("second.mining_prep"), spark.table("first.mining_prep").collect())
-    with pytest.raises(ConstraintViolation, match=r"foreign_key\(productkey\)"):
-        snowflake.install({**tables, "dim_product": tables["dim_product"].limit(1)}, warehouse, "second")

@@ -80,9 +80,9 @@ def test_declared_constraints_are_all_checked(scores):
         foreign_keys=[ForeignKey("scores", {"id": "score"})],
         checks={"low": "score < 5"},
     )
-    broken = constraints.broken_constraints([table], {"scores": scores})
+    broken = constraints.broken_constraints(table, {"scores": scores})
     expected = {"not_null(team)": 2, "unique(team, score)": 2, "foreign_key(id)": 2, "low": 2}
-    assert_rows(broken.drop("table_name"), expected.items())
+    assert_rows(broken, expected.items())
     with pytest.raises(constraints.ConstraintViolation, match="Broken"):
         constraints.require_none(broken, "Broken")
 

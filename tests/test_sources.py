@@ -34,7 +34,7 @@ def test_large_file_splits_like_the_csv_module(spark, many_partitions, separator
     records = [chance.choices(AWKWARD, k=chance.randrange(1, 5)) for _ in range(3 * delimited.BLOCK_RECORDS)]
     csv.writer(text, delimiter=separator, lineterminator=line_end).writerows([["a", "b,\n"], *records])
     files = as_files(spark, text.getvalue().removesuffix(line_end))
-    read = delimited.read_fields(files, delimited.Dialect(separator, header=True))
+    read = delimited.read_fields(files, delimited.Dialect(separator, header=True), in_file_order=True)
     rows = read.select("record_no", "fields", "header", F.spark_partition_id()).collect()
     assert [row[:3] for row in rows] == [(n, fields, ["a", "b,\n"]) for n, fields in enumerate(records, start=1)]
     assert len({row[3] for row in rows}) > 1
@@ -43,7 +43,7 @@ def test_large_file_splits_like_the_csv_module(spark, many_partitions, separator
 def test_stray_quotes_blank_lines_and_huge_fields(spark):
     huge = 'x"\n' * 200_000
     files = as_files(spark, 'a"b,c\n\n5",d\n"open,e\nf\n', "", '"' + huge.replace('"', '""') + '"')
-    fields = [row.fields for row in delimited.read_fields(files, delimited.Dialect()).collect()]
+    fields = [row.fields for row in delimited.read_fields(files, delimited.Dialect(), in_file_order=True).collect()]
     assert fields == [['a"b', "c"], [""], ['5"', "d"], ['"open', "e"], ["f"], [huge]]
 
 

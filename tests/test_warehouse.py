@@ -25,6 +25,8 @@ def test_append_matches_columns_by_name(spark, warehouse):
     warehouse.append("t", spark.sql("SELECT 1L AS a, 'x' AS b"))
     warehouse.append("t", spark.sql("SELECT 'y' AS b, 2 AS a"))
     assert_rows(reopened(warehouse).read("t"), [(1, "x"), (2, "y")])
+    assert_rows(warehouse.compact("t"), [(1, "x"), (2, "y")])
+    assert len(warehouse.folders("t")) == 1
     with pytest.raises(ValueError, match="columns"):
         warehouse.append("t", spark.sql("SELECT 3 AS a"))
 
