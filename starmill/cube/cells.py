@@ -1,6 +1,7 @@
 """Aggregating a star's facts into the cells of a cube."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from starmill.operators.joins import union_all
 from starmill.schema import quoted
 
 Path = Sequence[Attribute]
+Scope = frozenset[Attribute]
+Filters = Sequence[tuple[Attribute, Callable[[Column], Column]]]
 
 
 class Cells:
@@ -26,18 +29,23 @@ class Cells:
         star: Star,
         paths: Sequence[Path],
         measures: Sequence[Measure],
-        filters: Mapping[Attribute, Callable[[Column], Column]],
+        filters: Filters,
         subtotals: bool,
         scope_paths: Callable[[Scoped], Sequence[Path]],
     ):
         self._paths, self._subtotals, self._scope_paths = paths, subtotals, scope_paths
-        self._names: dict[Measure, str] = {}
-        self._name_inputs(measures)
+        self._names = {item: f"measure_{index}" for index, item in enumerate(_all_inputs(measures))}
         self._summaries = {item: name for item, name in self._names.items() if isinstance(item, Summary)}
-        self._merges = [f"{item.merge.format(name)} AS {name}" for item, name in self._summaries.items()]
-        self._levels = [[f"level_{i}_{j}" for j in range(len(path))] for i, path in enumerate(paths)]
+        self._scopes = {item: Scope(chain(*scope_paths(item))) for item in self._names if isinstance(item, Scoped)}
+        self._merges = [F.expr(f"{item.merge.format(name)} AS {name}") for item, name in self._summaries.items()]
+        self._depths = [f"depth_{i}" for i in range(len(paths))]
+        self._levels = {
+            f"level_{i}_{j}": f"if(depth_{i} > {j}, {attribute.alias}, NULL)"
+            for i, path in enumerate(paths)
+            for j, attribute in enumerate(path)
+        }
         self._finest = self._summarize_facts(star, filters)
-        self.rows = self._evaluate(measures, frozenset())
+        self.rows = self._evaluate(measures, Scope())
 
     def value(self, measure: Measure) -> Column:
         """The measure as an expression over ``rows``."""
@@ -45,19 +53,9 @@ class Cells:
             return measure.combine(*map(self.value, measure.operands))
         return F.col(self._names[measure])
 
-    def _name_inputs(self, measures: Iterable[Measure]) -> None:
-        for item in _inputs(measures):
-            self._names.setdefault(item, f"measure_{len(self._names)}")
-            if isinstance(item, Scoped):
-                self._name_inputs([item.inner])
-
-    def _scope(self, measure: Scoped) -> frozenset[Attribute]:
-        return frozenset(attribute for path in self._scope_paths(measure) for attribute in path)
-
-    def _summarize_facts(self, star: Star, filters: Mapping[Attribute, Callable[[Column], Column]]) -> DataFrame:
-        grain = {attribute for path in self._paths for attribute in path}
-        grain.update(*(self._scope(item) for item in self._names if isinstance(item, Scoped)))
-        attributes, summands, aggregates = grain | set(filters), {}, []
+    def _summarize_facts(self, star: Star, filters: Filters) -> DataFrame:
+        grain = set(chain(*self._paths, *self._scopes.values()))
+        attributes, summands, aggregates = grain | {attribute for attribute, _ in filters}, {}, []
         for summary, name in self._summaries.items():
             source = star.attribute(summary.column) if summary.column else Attribute(star.fact, "")
             if not summary.is_additive:
@@ -71,50 +69,55 @@ class Cells:
             else:
                 raise ValueError(f"Only fact columns add up, and {summary.column} is in {source.table}")
         facts = star.joined(attributes, summands)
-        for attribute, condition in filters.items():
+        for attribute, condition in filters:
             facts = facts.where(condition(F.col(attribute.alias)))
         return facts.groupBy(*_aliases(grain)).agg(*map(F.expr, aggregates))
 
-    def _evaluate(self, measures: Iterable[Measure], scope: frozenset[Attribute]) -> DataFrame:
-        """One row per cell and member of ``scope``, with all summaries and the scoped inputs."""
-        by_scope: dict[frozenset[Attribute], list[Scoped]] = {}
-        for item in _inputs(measures):
-            if isinstance(item, Scoped):
-                by_scope.setdefault(scope | self._scope(item), []).append(item)
-        if not by_scope:
-            return self._merge_summaries(scope)
-        keys = [*(f"depth_{i}" for i in range(len(self._paths))), *sum(self._levels, []), *_aliases(scope)]
-        parts = [
-            self._evaluate([item.inner for item in items], finer)
-            .groupBy(*keys)
-            .agg(*map(F.expr, self._merges), *map(self._reduce, items))
-            for finer, items in by_scope.items()
-        ]
+    def _evaluate(self, measures: Iterable[Measure], scope: Scope) -> DataFrame:
+        """One row per cell and member of ``scope``, with all summaries and the scoped inputs of ``measures``."""
+        keys = [*self._depths, *self._levels, *_aliases(scope)]
+        scoped = [item for item in _inputs(measures) if isinstance(item, Scoped)]
+        if not scoped:
+            return self._in_every_cell(scope).groupBy(*keys).agg(*self._merges)
+        parts = []
+        for finer in dict.fromkeys(scope | self._scopes[item] for item in scoped):
+            items = [item for item in scoped if scope | self._scopes[item] == finer]
+            members = self._evaluate([item.inner for item in items], finer)
+            parts.append(members.groupBy(*keys).agg(*self._merges, *map(self._reduce, items)))
         if len(parts) == 1:
             return parts[0]
-        names = [*self._summaries.values(), *(self._names[item] for item in sum(by_scope.values(), []))]
+        names = [self._names[item] for item in (*self._summaries, *scoped)]
         return union_all(parts).groupBy(*keys).agg(*(F.expr(f"any_value({n}, true) AS {n}") for n in names))
 
     def _reduce(self, measure: Scoped) -> Column:
         members = (F.col(path[-1].alias) for path in self._scope_paths(measure))
         return measure.reduce(self.value(measure.inner), *members).alias(self._names[measure])
 
-    def _merge_summaries(self, scope: frozenset[Attribute]) -> DataFrame:
-        """Levels are grouped as copies, so that rolling one up leaves the same column in ``scope`` whole."""
-        copies, columns, groups = ["*"], [*_aliases(scope), *self._merges], _aliases(scope)
-        for index, (path, levels) in enumerate(zip(self._paths, self._levels, strict=True)):
-            copies += [f"{attribute.alias} AS {level}" for attribute, level in zip(path, levels, strict=True)]
-            rolled_up = "".join(f" - grouping({level})" for level in levels) if self._subtotals else ""
-            columns += [f"{len(levels)}{rolled_up} AS depth_{index}", *levels]
-            groups += [f"ROLLUP({', '.join(levels)})"] if self._subtotals else levels
-        group_by = f"GROUP BY {', '.join(groups)}" if groups else ""
-        query = f"SELECT {', '.join(columns)} FROM {{summaries}} {group_by}"
-        return self._finest.sparkSession.sql(query, summaries=self._finest.selectExpr(*copies))
+    def _in_every_cell(self, scope: Scope) -> DataFrame:
+        """The summaries, repeated for each cell that they count in."""
+        rows = self._finest
+        if self._subtotals and scope:
+            rows = rows.groupBy(*_aliases(scope.union(*self._paths))).agg(*self._merges)
+            if any(item.many_members and own <= scope for item, own in self._scopes.items()):
+                # ROLLUP would shuffle every repeat. An explode keeps a member's repeats in its own task,
+                # and by now even a hot member has only one row per finest cell.
+                rows = rows.repartition(*_aliases(scope))
+        for depth, path in zip(self._depths, self._paths, strict=True):
+            depths = f"explode(sequence(0, {len(path)}))" if self._subtotals else len(path)
+            rows = rows.selectExpr("*", f"{depths} AS {depth}")
+        return rows.selectExpr("*", *(f"{level} AS {name}" for name, level in self._levels.items()))
 
 
 def _inputs(measures: Iterable[Measure]) -> list[Measure]:
     return list(dict.fromkeys(item for measure in measures for item in measure.inputs()))
 
 
+def _all_inputs(measures: Iterable[Measure]) -> list[Measure]:
+    """The inputs of ``measures``, and those of every measure within a scope."""
+    inputs = _inputs(measures)
+    inner = [item.inner for item in inputs if isinstance(item, Scoped)]
+    return list(dict.fromkeys(inputs + _all_inputs(inner))) if inner else inputs
+
+
 def _aliases(attributes: Iterable[Attribute]) -> list[str]:
     return [attribute.alias for attribute in sorted(attributes)]

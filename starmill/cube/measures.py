@@ -33,6 +33,9 @@ class Measure:
     def __truediv__(self, other: Measure | float) -> Measure:
         return _arithmetic(F.try_divide, self, other)
 
+    __radd__ = __add__
+    __rmul__ = __mul__
+
 
 @dataclass(frozen=True)
 class Summary(Measure):
@@ -64,6 +67,7 @@ class Scoped(Measure):
     scope: tuple[str, ...]
     reduce: Callable[..., Column]
     as_levels: bool = True
+    many_members: bool = False
 
 
 @dataclass(frozen=True)
@@ -117,13 +121,17 @@ def single_value(column: str) -> Measure:
     return formula(lambda low, high: F.when(low == high, low), minimum(column), maximum(column))
 
 
-def count_distinct(*columns: str) -> Measure:
-    """The exact number of distinct combinations of ``columns`` that have no null."""
+def count_distinct(*columns: str, many_members: bool = False) -> Measure:
+    """The exact number of distinct combinations of ``columns`` that have no null.
+
+    Set ``many_members`` if there are enough combinations to keep the cluster busy, as with people.
+    Subtotals then shuffle each combination once, rather than once for every depth.
+    """
 
     def count_members(_: Column, *members: Column) -> Column:
         return F.count_if(F.least(F.lit(True), *(F.isnotnull(member) for member in members)))
 
-    return Scoped(count(), columns, count_members, as_levels=False)
+    return Scoped(count(), columns, count_members, as_levels=False, many_members=many_members)
 
 
 def approximate_distinct(column: str, precision: int = 13) -> Measure:

@@ -120,7 +120,7 @@ class Cube:
             star,
             list(paths.values()),
             [self.measures[name] for name in measures],
-            {self._level_or_column(name)[-1]: _condition(wanted) for name, wanted in where.items()},
+            [(self._level_or_column(name)[-1], _condition(wanted)) for name, wanted in where.items()],
             subtotals,
             self._scope_paths,
         )

@@ -90,28 +90,29 @@ class Star:
         attributes, summands = set(attributes), summands or {}
         links = self._links_to({attribute.table for attribute in attributes})
         last_from_fact = next((link for link in reversed(links) if link.parent == self.fact), None)
-
-        def needed(remaining: Sequence[Link], tables: Sequence[str]) -> list[Attribute]:
-            keys = {attribute for link in remaining for pair in link.pairs for attribute in pair}
-            return sorted(attribute for attribute in attributes | keys if attribute.table in tables)
-
-        def aliased(table: str, *extra: str) -> DataFrame:
-            columns = (f"{quoted(wanted.column)} AS {wanted.alias}" for wanted in needed(links, [table]))
-            return self.tables[table].selectExpr(*columns, *extra)
-
-        rows = aliased(self.fact, *(f"{summand} AS {name}" for name, summand in summands.items()))
+        needed, reached = attributes | _keys_of(links), {self.fact}
+        rows = self._select(self.fact, needed, *(f"{summand} AS {name}" for name, summand in summands.items()))
         for index, link in enumerate(links):
             if link is last_from_fact and summands:
-                grain = needed(links[index:], [self.fact, *(done.table for done in links[:index])])
-                sums = (F.expr(f"sum({name}) AS {name}") for name in summands)
-                rows = rows.groupBy(*(attribute.alias for attribute in grain)).agg(*sums)
+                still_needed = sorted(attributes | _keys_of(links[index:]))
+                grain = (attribute.alias for attribute in still_needed if attribute.table in reached)
+                rows = rows.groupBy(*grain).agg(*(F.sum(name).alias(name) for name in summands))
             condition = " AND ".join(f"{left.alias} = {right.alias}" for left, right in link.pairs)
-            rows = rows.join(aliased(link.table), F.expr(condition), "left")
+            rows = rows.join(self._select(link.table, needed), F.expr(condition), "left")
+            reached.add(link.table)
         return rows
 
+    def _select(self, table: str, attributes: set[Attribute], *others: str) -> DataFrame:
+        own = (attribute for attribute in sorted(attributes) if attribute.table == table)
+        return self.tables[table].selectExpr(*(f"{quoted(each.column)} AS {each.alias}" for each in own), *others)
+
     def _links_to(self, tables: set[str]) -> list[Link]:
         """The links that lead to ``tables``, in the order of their declaration."""
         for link in reversed(self.links.values()):
             if link.table in tables:
                 tables = tables | {link.parent}
         return [link for link in self.links.values() if link.table in tables]
+
+
+def _keys_of(links: Iterable[Link]) -> set[Attribute]:
+    return {attribute for link in links for pair in link.pairs for attribute in pair}

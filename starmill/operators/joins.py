@@ -24,11 +24,14 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return union_all(tables[:middle]).unionByName(union_all(tables[middle:]), allowMissingColumns=True)
 
 
-def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key is not stored. Null equals null, so a rerun finds nothing new."""
-    known = stored.select(*key).toDF(*(f"_stored_{column}" for column in key))
-    same_key = reduce(and_, (F.equal_null(column, f"_stored_{column}") for column in key))
-    return rows.join(known, same_key, "left_anti")
+def seen(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``other``. Null equals null."""
+    return _join_null_safe(rows, other.select(*key), key, "left_semi")
+
+
+def unseen(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur in ``other``. Null equals null, so a rerun finds nothing new."""
+    return _join_null_safe(rows, other.select(*key), key, "left_anti")
 
 
 def look_up(rows: DataFrame, members: DataFrame, on: Sequence[str] | Mapping[str, str], key: str) -> DataFrame:
@@ -38,9 +41,7 @@ def look_up(rows: DataFrame, members: DataFrame, on: Sequence[str] | Mapping[str
     in it. Members must be unique on it, so that no row is multiplied; ``keyed`` makes them so.
     """
     names = dict(on) if isinstance(on, Mapping) else {column: column for column in on}
-    members = members.select(key, *names.values()).toDF(key, *(f"_member_{column}" for column in names))
-    same_member = reduce(and_, (F.equal_null(column, f"_member_{column}") for column in names))
-    return rows.join(members, same_member, "left").drop(*members.columns[1:])
+    return _join_null_safe(rows, members.select(key, *names.values()).toDF(key, *names), list(names), "left")
 
 
 def first_available(sources: Sequence[DataFrame], key: str, value: str) -> DataFrame:
@@ -103,3 +104,9 @@ def keyed(
     typed = rows.withColumns({name: F.col(name).cast(type_) for name, type_ in (types or {}).items()})
     filled = {name: F.coalesce(name, F.lit(value)) for name, value in (defaults or {}).items()}
     return keep_last(typed.withColumns(filled), key, order_by)
+
+
+def _join_null_safe(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    names = {column: f"_other_{column}" for column in key}
+    same_key = reduce(and_, (F.equal_null(left, right) for left, right in names.items()))
+    return rows.join(other.withColumnsRenamed(names), same_key, how).drop(*names.values())

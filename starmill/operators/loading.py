@@ -2,23 +2,32 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.constraints import duplicate_keys, require_none
-from starmill.operators.joins import unseen
+from starmill.operators.joins import seen, unseen
 from starmill.operators.numbering import nulls_last, with_serial_key
 from starmill.operators.ranking import keep_last
+from starmill.scratch import stash
 from starmill.sources.warehouse import Warehouse
 
 
-def spanned_by(batch: DataFrame, column: str) -> Column:
-    """A filter for the range that ``column`` covers in ``batch``.
+def spanned_by(batch: DataFrame, *columns: str) -> Column:
+    """A filter for the ranges that ``columns`` cover in ``batch``.
 
-    It reaches the Parquet scan, so a small batch reads only its own part of a large table.
+    The limits are fetched as constants, because only those reach the Parquet scan. A small batch
+    then reads only its own part of a large table that is roughly in the order of such a column.
     """
-    return F.col(column).between(batch.select(F.min(column)).scalar(), batch.select(F.max(column)).scalar())
+    limits = batch.agg(*(F.array(F.min(name), F.max(name)).cast("array<string>") for name in columns)).first()
+    ranges = (
+        F.col(name).between(*(F.lit(limit).cast(batch.schema[name].dataType) for limit in pair))
+        for name, pair in zip(columns, limits, strict=True)
+    )
+    return reduce(and_, ranges)
 
 
 def not_stored(
@@ -49,7 +58,8 @@ def extend_dimension(warehouse: Warehouse, table: str, members: DataFrame, key:
     members, last_key = members.distinct(), 0
     if warehouse.exists(table):
         stored = warehouse.read(table)
-        members = unseen(members, stored, members.columns)
+        # A small batch can be broadcast to pick out its stored members, so the dimension is not shuffled.
+        members = unseen(members, seen(stored, members, members.columns), members.columns)
         last_key = stored.agg(F.max(key)).first()[0] or 0
     warehouse.append(table, with_serial_key(members, key, members.columns, start=last_key + 1))
     return warehouse.read(table)
@@ -83,8 +93,8 @@ class KeyedTable:
         """The current rows, or just those whose key occurs in ``matching``."""
         rows = self.warehouse.read(self.name)
         if matching is not None:
-            wanted = matching.select(*self.key).distinct()
-            rows = rows.join(wanted, list(self.key), "left_semi").select(*rows.columns)
+            wanted = stash(matching.select(*self.key).distinct())
+            rows = seen(rows.where(spanned_by(wanted, *self.key)), wanted, self.key)
         is_merged = len(self.warehouse.folders(self.name)) == 1
         return rows if is_merged else keep_last(rows, self.key, self.version)
 

@@ -20,7 +20,7 @@ HIERARCHIES = {
 }
 
 _MEDALS = m.count()
-_ATHLETE_NAMES = m.count_distinct("athlete_full_name")
+_ATHLETE_NAMES = m.count_distinct("athlete_full_name", many_members=True)
 
 MEASURES = {
     "total_medals": _MEDALS,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmill.operators.constraints import enforce
 from starmill.operators.joins import look_up
 from starmill.operators.numbering import with_serial_key
-from starmill.plans.medals.wins import EVENT, MedalStaging
+from starmill.plans.medals.wins import EVENT, REJECT_FLAGS, MedalStaging
 from starmill.schema import Field, ForeignKey, Table
 from starmill.session import in_parallel
 from starmill.sources.warehouse import Warehouse
@@ -119,7 +119,8 @@ def dim_event(spark: SparkSession, data_dir: str, warehouse_dir: str | None = No
 
 def medal_rejects(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the staged medals that cannot enter the fact, with every lookup that fails."""
-    return Warehouse(spark, warehouse_dir).replace(REJECTS, MedalStaging.read(spark, data_dir).rejects())
+    stored = Warehouse(spark, warehouse_dir).replace(REJECTS, MedalStaging.read(spark, data_dir).rejects())
+    return stored.select("medal_id", *REJECT_FLAGS, "slug_year")
 
 
 def medal_star_build(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -28,6 +28,14 @@ _HAS_ATHLETE = f"athlete_full_name IS NOT NULL AND NOT startswith(athlete_full_n
 _HAS_EVENT = "discipline_title IS NOT NULL AND event_title IS NOT NULL"
 _HAS_MEDAL_TYPE = "medal_type IS NOT NULL"
 
+REJECT_FLAGS = {
+    "no_country": "listed_name IS NULL",
+    "no_athlete": f"NOT ({_HAS_ATHLETE})",
+    "no_event": f"NOT ({_HAS_EVENT})",
+    "no_games": "game_slug IS NULL",
+    "no_medal_type": f"NOT ({_HAS_MEDAL_TYPE})",
+}
+
 
 @dataclass(frozen=True)
 class MedalStaging:
@@ -84,22 +92,15 @@ class MedalStaging:
         """The other staged rows, with a flag per failed lookup and the year that ends their slug."""
         countries = self.countries().selectExpr("country_name AS listed_name")
         games = self.games_hosts.select("game_slug").distinct()
-        flags = {
-            "no_country": "listed_name IS NULL",
-            "no_athlete": f"NOT ({_HAS_ATHLETE})",
-            "no_event": f"NOT ({_HAS_EVENT})",
-            "no_games": "game_slug IS NULL",
-            "no_medal_type": f"NOT ({_HAS_MEDAL_TYPE})",
-        }
         return (
             self.medal_results.join(countries, F.expr("country_name = listed_name"), "left")
             .join(games, F.expr("slug_game = game_slug"), "left")
             .selectExpr(
-                "medal_id",
-                *(f"{test} AS {name}" for name, test in flags.items()),
-                r"try_cast(regexp_extract(slug_game, r'(\d{4})\z') AS int) AS slug_year",
+                *self.medal_results.columns,
+                *(f"{test} AS {name}" for name, test in REJECT_FLAGS.items()),
+                r"CAST(nullif(regexp_extract(slug_game, r'(\d{4})\z'), '') AS int) AS slug_year",
             )
-            .where(" OR ".join(flags))
+            .where(" OR ".join(REJECT_FLAGS))
         )
 
     def _source(self, name: str) -> DataFrame:

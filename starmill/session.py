@@ -16,7 +16,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One load generates more classes than the default cache holds, and a stream repeats it per batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every column triples the time to build a wide plan.
+    # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -105,7 +105,11 @@ PRODUCTS = Table(
     "products",
     [
         Field("productid", "bigint", comment="Identifies the product."),
-        *text_fields("productname", "productnumber", "modelname", "categoryname", "subcategoryname"),
+        Field("productname", comment="Display name; several products may share it."),
+        Field("productnumber", comment="Article number."),
+        Field("modelname", comment="The design that it is a variant of."),
+        Field("categoryname", comment="Top level of the assortment."),
+        Field("subcategoryname", comment="Second level of the assortment."),
         Field("standardcost", MONEY, comment="Cost of making one unit."),
         Field("listprice", MONEY, comment="Catalog price of one unit."),
         Field("productline", comment="S, T, M or R, padded with a space."),
@@ -113,7 +117,7 @@ PRODUCTS = Table(
         Field("sellenddate", LOCAL_TIME, comment="When it went off sale, if it has."),
         Field("assemblyid", "bigint", comment="The product that it is built into."),
         Field("perassemblyqty", "int", comment="How many go into that product."),
-        Field("descriptions", "array<struct<cultureid string, description string>>"),
+        Field("descriptions", "array<struct<cultureid string, description string>>", comment="Texts by language."),
         Field("catalogdescription", comment="Catalog entry, as XML."),
         Field("instructions", comment="Manufacturing steps, as XML."),
     ],
@@ -126,22 +130,28 @@ PERSONS = Table(
     [
         Field("businessentityid", "bigint", comment="Identifies the person."),
         Field("persontype", comment="IN: customer; SC, VC, GC: contacts; EM, SP: staff."),
-        *text_fields("title", "firstname", "middlename", "lastname", "suffix"),
+        Field("title", comment="Form of address."),
+        Field("firstname", comment="Given name."),
+        Field("middlename", comment="Further given names or initials."),
+        Field("lastname", comment="Family name."),
+        Field("suffix", comment="What follows the family name."),
         Field("emailpromotion", "int", comment="Which advertising the person accepts, 0 to 2."),
         Field("territoryid", "bigint", comment="The person's sales territory."),
         Field("partnerid", "bigint", comment="The store or vendor whose contact the person is."),
         Field("contacttype", comment="The person's role at that partner."),
-        Field("birthdate", "date"),
-        *text_fields("gender", "maritalstatus"),
-        Field("yearlyincome", MONEY),
-        Field("totalchildren", "int"),
-        *text_fields("education", "occupation"),
-        Field("houseownerflag", "boolean"),
-        Field("numbercarsowned", "int"),
-        Field("commutedistance"),
+        Field("birthdate", "date", comment="Day of birth."),
+        Field("gender", comment="F or M."),
+        Field("maritalstatus", comment="M: married; S: single."),
+        Field("yearlyincome", MONEY, comment="Income per year."),
+        Field("totalchildren", "int", comment="Children, at home or not."),
+        Field("education", comment="Highest qualification."),
+        Field("occupation", comment="Kind of work."),
+        Field("houseownerflag", "boolean", comment="True if the person owns their home."),
+        Field("numbercarsowned", "int", comment="Cars in the household."),
+        Field("commutedistance", comment="Way to work, as a range."),
         Field("addresses", _ADDRESSES, comment="Postal addresses."),
-        Field("phones", "array<struct<phonenumber string, phonenumbertype string>>"),
-        Field("emails", "array<string>"),
+        Field("phones", "array<struct<phonenumber string, phonenumbertype string>>", comment="Telephone numbers."),
+        Field("emails", "array<string>", comment="E-mail addresses."),
         Field("additionalcontactinfo", comment="Further ways to reach the person, as XML."),
         Field("demographics", comment="The household's questionnaire, as XML."),
     ],
@@ -155,8 +165,8 @@ EMPLOYEES = Table(
         Field("businessentityid", "bigint", comment="The employee's id as a person."),
         Field("loginid", comment="Account name."),
         Field("org", comment="Place in the organisation, as a hex hierarchy id; null for the root."),
-        Field("jobtitle"),
-        Field("hiredate", "date"),
+        Field("jobtitle", comment="Name of the post."),
+        Field("hiredate", "date", comment="First day of employment."),
         Field("vacationhours", "smallint", comment="Holiday balance."),
         Field("sickleavehours", "smallint", comment="Sick leave balance."),
         Field("salespersonflag", "boolean", comment="True for salespeople."),
@@ -174,9 +184,11 @@ PARTNERS = Table(
     [
         Field("partnerid", "bigint", comment="Identifies the partner."),
         Field("partnertype", comment="store or vendor."),
-        Field("partnername"),
+        Field("partnername", comment="Trading name; the branches of a chain share it."),
         Field("salespersonid", "bigint", comment="The employee who looks after the partner."),
-        *text_fields("city", "stateprovince", "country"),
+        Field("city", comment="The city where it trades."),
+        Field("stateprovince", comment="That city's state."),
+        Field("country", comment="That city's country."),
         Field("addresses", _ADDRESSES, comment="Postal addresses."),
         Field("demographics", comment="A store's questionnaire, as XML."),
     ],
@@ -188,7 +200,8 @@ TERRITORIES = Table(
     "territories",
     [
         Field("territoryid", "bigint", comment="Identifies the territory."),
-        *text_fields("territoryname", "countryregioncode"),
+        Field("territoryname", comment="Display name."),
+        Field("countryregioncode", comment="Two-letter code of its country."),
         Field("territorygroup", comment="The part of the world that it belongs to."),
     ],
     primary_key=["territoryid"],

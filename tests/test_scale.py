@@ -58,6 +58,11 @@ def test_filters_and_projections_reach_the_scans(spark, small_data, plan_of):
     plan = plan_of(sales.cube_slice_units(spark, small_data))
     assert "EqualTo(gender,F)" in plan and "territories" not in plan and "demographics" not in plan
     assert "GreaterThanOrEqual(orderdate,2012-07-01" in plan_of(sales.basket_orders(spark, small_data))
+    assert "LessThanOrEqual(salesorderid," in plan_of(sales.basket_lines(spark, small_data))
+
+
+def test_rank_limit_is_applied_before_the_shuffle(spark, small_data, plan_of):
+    assert re.search("WindowGroupLimit .* Partial", plan_of(medals.hosting_impact(spark, small_data)))
 
 
 @pytest.mark.parametrize("job", [people.resume_summary, people.resume_employment, products.manufacturing_steps])

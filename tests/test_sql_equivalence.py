@@ -3,7 +3,8 @@
 import pytest
 
 from starmill import streaming
-from starmill.plans import currency, insights, medals, operational, people, products, quality, sales
+from starmill.cli import jobs
+from starmill.plans import currency, insights, medals, operational, people, products, quality, sales, snowflake
 from starmill.plans.currency import sql as currency_sql
 from starmill.plans.insights import sql as insights_sql
 from starmill.plans.medals import sql as medals_sql
@@ -104,3 +105,14 @@ STATED_IN_SQL = {
 def test_job_matches_its_sql(spark, request, job, data):
     data_dir = request.getfixturevalue(data)
     assert_matches_sql(job(spark, data_dir), STATED_IN_SQL[job], data_dir)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [job for job in jobs().values() if job not in STATED_IN_SQL and job is not insights.bike_buyer_model],
+    ids=lambda job: job.__name__,
+)
+def test_job_without_sql_accepts_empty_tables(spark, empty_data, job):
+    result = job(spark, empty_data)
+    describes_tables = job in (quality.table_profile, snowflake.sales_warehouse_install)
+    assert result.isEmpty() != describes_tables

@@ -41,7 +41,7 @@ def test_batches_and_restarts_do_not_change_the_result(spark, odd_data, tmp_path
             publish(folder, marker)
         raise RuntimeError("made-up stop")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up stop"):
         patch.setattr(Folder, "touch", stop)
         job(spark, data_dir, target, files_per_batch=1)
     resumed = job(spark, data_dir, target, files_per_batch=1)
