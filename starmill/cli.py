@@ -1,8 +1,10 @@
 """The command line: list the jobs, or run one."""
 
 import argparse
+import datetime
 import inspect
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -19,27 +21,57 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="starmill", description="Build and analyse dimensional warehouses.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="describe the jobs")
-    run = commands.add_parser("run", help="run one job")
-    run.add_argument("job", choices=jobs(), metavar="JOB")
-    run.add_argument("--data", required=True, help="folder of the source tables")
-    run.add_argument("--warehouse", help="folder of the stored tables, for a job that stores any")
-    run.add_argument("--output", help="new folder for the result as Parquet; without it, the first rows are shown")
-    run.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    parser = _parser()
     options = parser.parse_args(arguments)
-
     if options.command == "list":
         for name, job in jobs().items():
             print(f"{name:<30}{inspect.getdoc(job).splitlines()[0]}")
         return
+
     job = jobs()[options.job]
-    if options.warehouse and "warehouse_dir" not in inspect.signature(job).parameters:
-        parser.error(f"{options.job} stores no tables, so it takes no --warehouse")
-    location = {"warehouse_dir": options.warehouse} if options.warehouse else {}
-    result = job(build_session(options.master), options.data, **location)
+    given = dict(options.set) | ({"warehouse_dir": options.warehouse} if options.warehouse else {})
+    try:
+        parameters = _parameters(job, given)
+    except ValueError as error:
+        parser.error(str(error))
+    result = job(build_session(options.master, dict(options.conf)), options.data, **parameters)
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(truncate=False)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="starmill", description="Build and analyse dimensional warehouses.")
+    commands = parser.add_subparsers(dest="command", required=True)
+    commands.add_parser("list", help="describe the jobs")
+    run = commands.add_parser("run", help="run one job")
+    run.add_argument("job", choices=jobs(), metavar="JOB")
+    run.add_argument("--data", required=True, help="folder of the source tables")
+    run.add_argument("--warehouse", help="folder of the stored tables, for a job that stores any")
+    run.add_argument("--output", help="new folder for the result as Parquet; without it, the first rows are shown")
+    run.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    repeatable = {"action": "append", "default": [], "type": _assignment, "metavar": "NAME=VALUE"}
+    run.add_argument("--set", help="a parameter of the job: text, an ISO date, or else JSON", **repeatable)
+    run.add_argument("--conf", help="a Spark setting, which overrides the recommended one", **repeatable)
+    return parser
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+def _parameters(job: Callable[..., DataFrame], given: Mapping[str, str]) -> dict[str, object]:
+    """Read each value as the kind of thing that the parameter's default is."""
+    declared = inspect.signature(job).parameters.values()
+    defaults = {each.name: each.default for each in declared if each.default is not each.empty}
+    parameters = {}
+    for name, text in given.items():
+        if name not in defaults:
+            raise ValueError(f"{job.__name__} takes no {name}; its parameters are {list(defaults)}")
+        if isinstance(defaults[name], datetime.date):
+            parameters[name] = type(defaults[name]).fromisoformat(text)
+        else:
+            parameters[name] = text if isinstance(defaults[name], str | None) else json.loads(text)
+    return parameters

@@ -50,6 +50,23 @@ def append_new(
     return warehouse.append(table, not_stored(warehouse, table, rows, key, among))
 
 
+def backfill_and_catch_up(
+    warehouse: Warehouse, table: str, load: Callable[[DataFrame, int], None], history: DataFrame, everything: DataFrame
+) -> DataFrame:
+    """Bring an append-only table up to date, and return it.
+
+    ``load(rows, load_no)`` appends whatever the table lacks, under that number in its column
+    ``load_no``. A new table first gets ``history`` as load 1, which stays even if the rest fails.
+    """
+    last_load = 1
+    if warehouse.exists(table):
+        last_load = warehouse.read(table).agg(F.max("load_no")).first()[0] or last_load
+    else:
+        load(history, last_load)
+    load(everything, last_load + 1)
+    return warehouse.read(table)
+
+
 def extend_dimension(warehouse: Warehouse, table: str, members: DataFrame, key: str) -> DataFrame:
     """Store the unseen ``members`` under the next free surrogate keys and return the dimension.
 

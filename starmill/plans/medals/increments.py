@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.operators.loading import extend_dimension, not_stored
+from starmill.operators.loading import backfill_and_catch_up, extend_dimension, not_stored
 from starmill.plans.medals.wins import ATHLETE, EVENT, read_wins
 from starmill.scratch import stash
 from starmill.session import in_parallel
@@ -41,6 +41,9 @@ def medal_star_increment(
 ) -> DataFrame:
     """Backfill the wins of earlier Games, then catch up with all others, and return the stored keys."""
     warehouse, wins = Warehouse(spark, warehouse_dir), read_wins(spark, data_dir)
-    append_wins(wins.where(F.col("game_year") < history_before), warehouse, load_no=1)
-    append_wins(wins, warehouse, load_no=2)
-    return warehouse.read(WINS).select("medal_id", *_KEYS.values(), "load_no")
+    history = wins.where(F.col("game_year") < history_before)
+
+    def load(rows: DataFrame, load_no: int) -> None:
+        append_wins(rows, warehouse, load_no)
+
+    return backfill_and_catch_up(warehouse, WINS, load, history, wins).select("medal_id", *_KEYS.values(), "load_no")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.cleaning import flag
 from starmill.functions.dates import seconds_between, start_of
+from starmill.operators.loading import backfill_and_catch_up
 from starmill.operators.numbering import explode_range
 from starmill.plans.sales.orders import CURRENT_PERIOD_START, LINE_TOTAL, ORDER_NUMBER, TOTAL_DUE
 from starmill.schema import MONEY_TOTAL
@@ -91,10 +92,12 @@ def sales_reason_load(
     sources, warehouse = Sources(spark, data_dir), Warehouse(spark, warehouse_dir)
     headers, details = sources["order_headers"], sources["order_details"]
     history = headers.where(F.col("orderdate") < start_of(history_before))
-    for load_no, orders in enumerate([history, headers], start=1):
+
+    def load(orders: DataFrame, load_no: int) -> None:
         reasons = order_reasons(orders, details).withColumn("load_no", F.lit(load_no))
         append_new_lines(reasons, warehouse, REASON_FACT, REASON_KEY)
-    return warehouse.read(REASON_FACT)
+
+    return backfill_and_catch_up(warehouse, REASON_FACT, load, history, headers)
 
 
 def order_enrichment_load(
@@ -107,7 +110,9 @@ def order_enrichment_load(
     sources, warehouse = Sources(spark, data_dir), Warehouse(spark, warehouse_dir)
     headers, details = sources["order_headers"], sources["order_details"]
     history = headers.where(F.col("orderdate") < start_of(history_before))
-    loads = [enriched_orders(history, details, keep_headerless=False), enriched_orders(headers, details)]
-    for load_no, orders in enumerate(loads, start=1):
+    earlier = enriched_orders(history, details, keep_headerless=False)
+
+    def load(orders: DataFrame, load_no: int) -> None:
         append_new_lines(orders.withColumn("load_no", F.lit(load_no)), warehouse, ENRICHED_FACT, LINE_KEY)
-    return warehouse.read(ENRICHED_FACT)
+
+    return backfill_and_catch_up(warehouse, ENRICHED_FACT, load, earlier, enriched_orders(headers, details))

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.dates import date_key
+from starmill.functions.dates import date_key, fiscal_year
 from starmill.operators.constraints import require_none
 from starmill.operators.joins import look_up, union_all
 from starmill.operators.numbering import number_lines, with_serial_key
@@ -102,6 +102,7 @@ def _keyed_orders(sources: Sources, territories: DataFrame, stores: DataFrame) -
             "employeekey",
             F.coalesce("salesterritorykey", placeholder_territory).alias("salesterritorykey"),
             *(date_key(F.col(date)).alias(f"{date}key") for date in ORDER_DATES),
+            fiscal_year(F.col("orderdate")).alias("orderfiscalyear"),
         )
     )
 

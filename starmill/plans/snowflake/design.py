@@ -25,6 +25,9 @@ _KEY_OF = {
 }
 _ROLES = ("", "parent", "order", "due", "ship")
 
+_LINE = [Field("salesordernumber"), Field("salesorderlinenumber", "int")]
+_PERIODS = ("dayofweek", "calendarmonth", "calendarquarter", "calendaryear", "fiscalquarter", "fiscalyear")
+
 
 def _table(name: str, fields: list[Field], key: tuple[str, ...] = (), *links: ForeignKey, **rest) -> Table:
     """A table whose foreign keys follow from its column names; a dimension's own key is its first."""
@@ -50,15 +53,19 @@ def _as_in(source: Table, *names: str) -> list[Field]:
     return [field for name in names for field in source.fields if field.name == name]
 
 
-_LINE = [Field("salesordernumber"), Field("salesorderlinenumber", "int")]
-_SALE = [
-    *_LINE,
-    *_keys("salesorderdetailid", "productkey", "salesterritorykey", required=True),
-    *_integers("orderdatekey", "duedatekey", "shipdatekey", "orderquantity"),
-    Field("extendedamount", MONEY_TOTAL, comment="Quantity times unit price."),
-    Field("salesamount", DISCOUNTED_TOTAL, comment="The extended amount after discount."),
-]
-_PERIODS = ("dayofweek", "calendarmonth", "calendarquarter", "calendaryear", "fiscalquarter", "fiscalyear")
+def _sales_fact(name: str, buyer: list[Field]) -> Table:
+    """Sales are partitioned by fiscal year, so the basket views read only their own."""
+    fields = [
+        *_LINE,
+        *_keys("salesorderdetailid", "productkey", "salesterritorykey", required=True),
+        *buyer,
+        *_integers("orderdatekey", "duedatekey", "shipdatekey", "orderquantity"),
+        Field("extendedamount", MONEY_TOTAL, comment="Quantity times unit price."),
+        Field("salesamount", DISCOUNTED_TOTAL, comment="The extended amount after discount."),
+        *_integers("orderfiscalyear"),
+    ]
+    return _table(name, fields, LINE_KEY, partition_by=["orderfiscalyear"])
+
 
 TABLES = [
     _table(
@@ -109,8 +116,8 @@ TABLES = [
     ),
     _table("dim_reseller", [*_keys("resellerkey", "geographykey"), Field("resellername", required=True)]),
     _table("dim_sales_reason", _integers("salesreasonkey")),
-    _table("fact_internet_sales", [*_SALE, *_keys("customerkey", required=True)], LINE_KEY),
-    _table("fact_reseller_sales", [*_SALE, *_keys("resellerkey", "employeekey")], LINE_KEY),
+    _sales_fact("fact_internet_sales", _keys("customerkey", required=True)),
+    _sales_fact("fact_reseller_sales", _keys("resellerkey", "employeekey")),
     _table(
         "fact_internet_sales_reason",
         [*_LINE, *_integers("salesreasonkey")],
@@ -156,7 +163,7 @@ def mining_views(schema: str, as_of: datetime.date) -> dict[str, str]:
             SELECT salesordernumber AS ordernumber, salesorderlinenumber AS linenumber, categoryname,
                    {MODEL} AS model, customerkey AS customerid, salesterritorygroup AS region,
                    {as_of.year} - year(birthdate) - int({birthday_ahead}) AS age,
-                   {INCOME_GROUP} AS incomegroup, calendaryear, fiscalyear, calendarmonth,
+                   {INCOME_GROUP} AS incomegroup, calendaryear, orderfiscalyear AS fiscalyear, calendarmonth,
                    orderquantity AS quantity, extendedamount AS amount
             FROM {home}.fact_internet_sales
             JOIN {home}.dim_date ON datekey = orderdatekey

@@ -54,6 +54,7 @@ class Table:
     unique: Sequence[Sequence[str]] = ()
     foreign_keys: Sequence[ForeignKey] = ()
     checks: Mapping[str, str] = field(default_factory=dict)
+    partition_by: Sequence[str] = ()
     comment: str | None = None
 
     @property

@@ -30,8 +30,9 @@ def load_declared(
     Entries of ``contents`` without a declaration, such as quarantined rows, are stored as they are.
     """
     conformed = {table.name: conform(contents[table.name], table.fields) for table in declared}
+    partitioning = {table.name: table.partition_by for table in declared}
     with warehouse.load():
-        stored = warehouse.replace_all({**contents, **conformed})
+        stored = warehouse.replace_all({**contents, **conformed}, partitioning)
         enforce(declared, stored)
     return stored
 
@@ -57,10 +58,13 @@ def register_table(warehouse: Warehouse, schema: str, table: Table) -> str:
         f"{quoted(field.name)} {field.stored_type}{_comment(field.comment)}" for field in table.fields
     )
     (folder,) = warehouse.folders(table.name)
+    partitions = f" PARTITIONED BY ({', '.join(map(quoted, table.partition_by))})" if table.partition_by else ""
     spark.sql(
-        f"CREATE TABLE {name} ({columns}) USING parquet{_comment(table.comment)} "
+        f"CREATE TABLE {name} ({columns}) USING parquet{partitions}{_comment(table.comment)} "
         f"LOCATION {sql_text(folder)} TBLPROPERTIES ({_key_properties(table)})"
     )
+    if partitions:
+        spark.catalog.recoverPartitions(name)
     return name
 
 

@@ -1,7 +1,7 @@
 """A folder of Parquet tables whose loads appear whole or not at all."""
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,14 +47,20 @@ class Warehouse:
         finally:
             self._open_load = None
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Replace the table's schema and rows, and return them as stored."""
-        return self._write(table, rows, _REPLACE)
+    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Replace the table's schema and rows, and return them as stored; partition columns come last."""
+        return self._write(table, rows, _REPLACE, partition_by)
 
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    def replace_all(
+        self, tables: Mapping[str, DataFrame], partition_by: Mapping[str, Sequence[str]] | None = None
+    ) -> dict[str, DataFrame]:
         """Replace several tables in one load, writing them side by side."""
+
+        def replace(table: str) -> DataFrame:
+            return self.replace(table, tables[table], (partition_by or {}).get(table, ()))
+
         with self.load():
-            return in_parallel(self.spark, lambda table: self.replace(table, tables[table]), tables)
+            return in_parallel(self.spark, replace, tables)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows, matching their columns by name, and return the added rows as stored."""
@@ -65,9 +71,9 @@ class Warehouse:
             rows = rows.to(stored.schema)
         return self._write(table, rows, _APPEND)
 
-    def compact(self, table: str) -> DataFrame:
+    def compact(self, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Rewrite a table that many small appends have left in many folders."""
-        return self.replace(table, self.read(table))
+        return self.replace(table, self.read(table), partition_by)
 
     def exists(self, table: str) -> bool:
         return bool(self.folders(table))
@@ -77,7 +83,7 @@ class Warehouse:
         folders = self.folders(table)
         if not folders:
             raise LookupError(f"No table {table} in {self.folder.root}")
-        return self._read(folders)
+        return self._read(*folders)
 
     def folders(self, table: str) -> list[str]:
         """The folders that make up the table, oldest first."""
@@ -117,15 +123,17 @@ class Warehouse:
             self._published.add(load)
         return load in self._published or load == self._open_load
 
-    def _write(self, table: str, rows: DataFrame, mode: str) -> DataFrame:
+    def _write(self, table: str, rows: DataFrame, mode: str, partition_by: Sequence[str] = ()) -> DataFrame:
         with self.load():
             folder = self.new_folder(table, mode)
-            rows.write.parquet(folder)
+            rows.write.parquet(folder, partitionBy=list(partition_by) or None)
         self._schemas[folder] = rows.schema
-        return self._read([folder])
-
-    def _read(self, folders: list[str]) -> DataFrame:
-        """Folders never change, so remembering a schema saves the job that would infer it."""
-        if folders[0] not in self._schemas:
-            self._schemas[folders[0]] = self.spark.read.parquet(folders[0]).schema
-        return self.spark.read.schema(self._schemas[folders[0]]).parquet(*folders)
+        return self._read(folder)
+
+    def _read(self, first: str, *appended: str) -> DataFrame:
+        # Folders never change, so remembering a schema saves the job that would infer it.
+        if first not in self._schemas:
+            self._schemas[first] = self.spark.read.parquet(first).schema
+        reader = self.spark.read.schema(self._schemas[first])
+        # Only the first folder can be partitioned, and one scan cannot mix layouts.
+        return reader.parquet(first).unionByName(reader.parquet(*appended)) if appended else reader.parquet(first)

@@ -12,13 +12,15 @@ from pyspark.sql.types import StructType
 from starmill.sources.tables import SOURCE_TABLES
 
 
-def add_rows(data_dir: Path, table: str, rows: Iterable[Mapping] | pa.Table) -> str:
+def add_rows(data_dir: Path, table: str, rows: Iterable[Mapping]) -> str:
     """Add one file to a source table and return the data folder. Omitted columns are null."""
-    if not isinstance(rows, pa.Table):
-        rows = pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(SOURCE_TABLES[table].ddl)))
+    schema = to_arrow_schema(StructType.fromDDL(SOURCE_TABLES[table].ddl))
     folder = data_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, folder / f"part-{len(list(folder.iterdir())):05d}.parquet")
+    # A running stream must never see a file that is half written.
+    part = folder / f"part-{len(list(folder.iterdir())):05d}.parquet"
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / "_arriving")
+    (folder / "_arriving").rename(part)
     return str(data_dir)
 
 

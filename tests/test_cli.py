@@ -3,6 +3,7 @@
 import pytest
 
 from starmill.cli import jobs, main
+from starmill.operators.constraints import ConstraintViolation
 from starmill.plans.medals.sql import ATHLETE_DIMENSION
 from tests.support.compare import assert_matches_sql
 
@@ -25,3 +26,13 @@ def test_report_is_shown_and_takes_no_warehouse(spark, small_data, capsys):
     assert "top_discipline" in capsys.readouterr().out
     with pytest.raises(SystemExit):
         main(["run", "cube_top_discipline", "--data", small_data, "--warehouse", "anywhere"])
+
+
+def test_parameters_are_read_like_their_defaults(spark, small_data, capsys):
+    main(["run", "cube_adhoc_query", "--data", small_data, "--set", 'measures=["top_model"]', "--set", "levels=[]"])
+    assert "top_model" in capsys.readouterr().out
+    main(["run", "top_discipline_in_region", "--data", small_data, "--set", "region=Nowhere"])
+    assert "true" not in capsys.readouterr().out
+    main(["run", "target_mail", "--data", small_data, "--set", "as_of=2020-01-31"])
+    with pytest.raises(ConstraintViolation):
+        main(["run", "check_rules", "--data", small_data, "--set", "strict=true"])

@@ -53,7 +53,7 @@ def test_stopped_and_repeated_runs_equal_one_clean_run(spark, small_data, tmp_pa
         assert_rows(job(spark, small_data, str(tmp_path)), expected)
 
 
-def test_lines_added_to_a_loaded_order_are_appended(spark, tmp_path, warehouse):
+def test_lines_added_to_a_loaded_order_come_with_the_next_load(spark, tmp_path, warehouse):
     header = {"salesorderid": 7, "orderdate": datetime.datetime(2014, 5, 1), "salesreasons": [3, None, 3]}
     data_dir = add_rows(tmp_path, "order_headers", [header])
     for line, discount in enumerate(["0.1", "0.3"]):
@@ -61,8 +61,8 @@ def test_lines_added_to_a_loaded_order_are_appended(spark, tmp_path, warehouse):
         add_rows(tmp_path, "order_details", [detail])
         reasons = sales.sales_reason_load(spark, data_dir, warehouse.folder.root)
         enriched = sales.order_enrichment_load(spark, data_dir, warehouse.folder.root)
-    assert_rows(reasons, [("SO7", 1, 3, 2), ("SO7", 2, 3, 2)])
-    assert_rows(enriched, [("SO7", 1, 0.1, None, 0, 2), ("SO7", 2, 0.2, None, 0, 2)])
+    assert_rows(reasons, [("SO7", 1, 3, 2), ("SO7", 2, 3, 3)])
+    assert_rows(enriched, [("SO7", 1, 0.1, None, 0, 2), ("SO7", 2, 0.2, None, 0, 3)])
 
 
 def test_every_medal_is_in_the_fact_or_in_quarantine(spark, odd_data, warehouse):

@@ -79,3 +79,11 @@ def test_exact_bin_limits_are_order_statistics(spark, size):
     rows = spark.createDataFrame([(value,) for value in [None, *values]], "x int")
     expected = [values[-(-size * step // 3) - 1] if values else None for step in (1, 2)]
     assert exact_bin_limits(rows, "x", 3) == expected
+
+
+def test_keys_survive_the_loss_of_all_shuffle_output(spark):
+    numbered = with_serial_key(spark.range(500).repartition(5).selectExpr("id", "id % 2 AS tied"), "key", ["tied"])
+    before = numbered.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert numbered.collect() == before

@@ -1,5 +1,7 @@
 """The installed snowflake warehouse agrees with the tables that it was built from."""
 
+import re
+
 import pytest
 
 from starmill.operators.constraints import ConstraintViolation
@@ -55,3 +57,9 @@ def test_snowflake_installs_again_from_its_own_bulk_files(spark, small_data, war
     assert_rows(spark.table("second.mining_prep"), spark.table("first.mining_prep").collect())
     with pytest.raises(ConstraintViolation, match=r"foreign_key\(productkey\)"):
         install({**tables, "dim_product": tables["dim_product"].limit(1)}, warehouse, "second")
+
+
+def test_basket_views_read_one_fiscal_year(spark, installed, configure, capsys):
+    configure({"spark.sql.maxMetadataStringLength": "5000"})
+    spark.table("snow.basket_lines").explain()
+    assert re.search(r"PartitionFilters: \[[^]]*orderfiscalyear#\d+ = 2013", capsys.readouterr().out)

@@ -8,6 +8,8 @@ from pyspark.errors import StreamingQueryException
 from starmill import streaming
 from starmill.plans.medals.increments import ATHLETES, WINS
 from starmill.sources.folders import Folder
+from starmill.sources.tables import Sources
+from starmill.streaming.batches import start_loading
 from tests.support.compare import assert_rows, rows_of
 from tests.support.tables import add_rows, copy_sources, deliver, read_source
 
@@ -72,3 +74,15 @@ def test_correction_moves_a_line_and_an_older_delivery_does_not(spark, tmp_path,
 def test_stream_without_any_file_has_an_empty_table(spark, tmp_path):
     (tmp_path / "currency_rates.parquet").mkdir()
     assert streaming.stream_rate_upsert(spark, str(tmp_path)).isEmpty()
+
+
+def test_stream_with_an_interval_keeps_running(spark, tmp_path, warehouse):
+    stream = Sources(spark, add_rows(tmp_path, "territories", [])).stream("territories")
+    query = start_loading(stream, lambda batch, _: warehouse.append("t", batch), warehouse, "t", every="1 second")
+    try:
+        for count in (1, 2):
+            add_rows(tmp_path, "territories", [{"territoryid": count}])
+            query.processAllAvailable()
+            assert warehouse.read("t").count() == count
+    finally:
+        query.stop()

@@ -84,3 +84,9 @@ def test_view_is_stale_until_refreshed_and_survives_a_failed_refresh(spark, ware
     with pytest.raises(ConstraintViolation):
         view.refresh()
     assert_rows(view.read(), [(0,), (1,), (2,)])
+
+
+def test_partitioned_table_takes_appends(spark, warehouse):
+    warehouse.replace("t", spark.sql("SELECT 2013 AS year, 'a' AS name"), partition_by=["year"])
+    reopened(warehouse).append("t", spark.sql("SELECT 2014 AS year, 'b' AS name"))
+    assert_rows(reopened(warehouse).read("t"), [("a", 2013), ("b", 2014)])
