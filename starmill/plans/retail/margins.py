@@ -10,7 +10,7 @@ from starmill.cube import Cube, Star
 from starmill.cube import measures as m
 from starmill.functions.cleaning import recode
 from starmill.plans.retail.star import CUSTOMERS, PRODUCTS, SALES, STORES, load_retail_star
-from starmill.schema import MONEY_TOTAL, Field
+from starmill.schema import Field
 from starmill.sources.delimited import Dialect, accepted, read_records
 from starmill.sources.tables import Sources
 from starmill.sources.warehouse import Warehouse
@@ -69,9 +69,5 @@ def retail_sales_summary(spark: SparkSession, data_dir: str, warehouse_dir: str
     )
     cube = Cube(star)
     cube.hierarchies |= {"Store": ["country", "state", "city", "storename"], "Customer": ["gender"]}
-    cube.measures |= {
-        "quantity": _QUANTITY,
-        "sales": m.formula(lambda total: total.cast(MONEY_TOTAL), m.total("salestotalcost")),
-        "margin": _MARGIN,
-    }
+    cube.measures |= {"quantity": _QUANTITY, "sales": m.total("salestotalcost"), "margin": _MARGIN}
     return cube.query(list(cube.measures), ["storename", "gender"], subtotals=True)

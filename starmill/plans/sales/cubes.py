@@ -90,10 +90,7 @@ def cube_auto_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     cube.hierarchies["Assortment"] = HIERARCHIES["Assortment"]
     for id_column in ("salesorderid", "productid"):
         del cube.measures[f"{id_column}_sum"], cube.measures[f"{id_column}_mean"]
-    cells = cube.query(list(cube.measures), ["subcategoryname"])
-    return cells.withColumns(
-        {name: F.col(name).cast("decimal(38,4)") for name in ("unitprice_sum", "unitpricediscount_sum")}
-    )
+    return cube.query(list(cube.measures), ["subcategoryname"])
 
 
 def cube_slice_units(spark: SparkSession, data_dir: str, gender: str = "F") -> DataFrame:

@@ -1,8 +1,8 @@
 """The rows of the snowflake's tables, from bulk files or derived from the operational tables."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.functions.dates import date_key, fiscal_year
@@ -20,7 +20,15 @@ from starmill.plans.snowflake.design import TABLES
 from starmill.schema import Table
 from starmill.scratch import stash
 from starmill.session import in_parallel
-from starmill.sources.delimited import FILE_ORDER, accepted, read_records, rejected, split_by_primary_key
+from starmill.sources.delimited import (
+    FILE_ORDER,
+    accepted,
+    read_folder,
+    read_large_files,
+    read_records,
+    rejected,
+    split_by_primary_key,
+)
 from starmill.sources.tables import Sources
 
 Tables = dict[str, DataFrame]
@@ -29,16 +37,24 @@ _LOCALITY = ("country", "stateprovince", "city")
 _PLACE = ("salesterritorykey", *_LOCALITY)
 
 
-def tables_from_files(files: Mapping[str, DataFrame], declared: Sequence[Table] = TABLES) -> Tables:
-    """Every table from its own pipe-separated deliveries. As in any bulk load, one bad record fails it."""
+def tables_from_files(
+    spark: SparkSession, folder: str, multiline: bool = False, declared: Sequence[Table] = TABLES
+) -> Tables:
+    """Every table from the pipe-separated files in its subfolder. One bad record fails the bulk load.
+
+    Files may have any size, unless ``multiline`` allows line breaks in quotes, which limits them to 2 GB.
+    """
     fields = {table.name: table.fields for table in declared}
 
     def parse(name: str) -> DataFrame:
-        records = read_records(files[name], fields[name], deliveries.DIALECT)
+        if multiline:
+            records = read_records(read_folder(spark, f"{folder}/{name}"), fields[name], deliveries.DIALECT)
+        else:
+            records = read_large_files(spark, f"{folder}/{name}", fields[name], deliveries.DIALECT)
         require_none(rejected(records).select(*FILE_ORDER, "reject_reason"), f"The files of {name} have bad records")
         return accepted(records)
 
-    return in_parallel(files[declared[0].name].sparkSession, parse, fields)
+    return in_parallel(spark, parse, fields)
 
 
 def tables_from_sources(sources: Sources) -> Tables:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmill.operators.joins import union_all
 from starmill.plans.sales.orders import REPORTING_DAY
-from starmill.plans.snowflake.contents import tables_from_sources
+from starmill.plans.snowflake.contents import tables_from_files, tables_from_sources
 from starmill.plans.snowflake.design import TABLES, mining_views
 from starmill.schema import Table, quoted, sql_text
 from starmill.sources.catalog import create_schema, load_declared, register_table
@@ -50,7 +50,15 @@ def install(
 
 
 def sales_warehouse_install(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, schema: str = SCHEMA
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    schema: str = SCHEMA,
+    from_bulk_files: bool = False,
 ) -> DataFrame:
-    """Build the whole snowflake under its keys, define its five mining views, and list what was installed."""
-    return install(tables_from_sources(Sources(spark, data_dir)), Warehouse(spark, warehouse_dir), schema)
+    """Build the whole snowflake under its keys, define its five mining views, and list what was installed.
+
+    With ``from_bulk_files``, ``data_dir`` holds a folder of pipe-separated files for each table.
+    """
+    contents = tables_from_files(spark, data_dir) if from_bulk_files else tables_from_sources(Sources(spark, data_dir))
+    return install(contents, Warehouse(spark, warehouse_dir), schema)

@@ -9,7 +9,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmill.functions.parsing import UTF8, decode, parse_sql
@@ -63,7 +63,7 @@ class Dialect:
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files below ``folder`` as deliveries. Spark limits each to 2 GB."""
+    """The files below ``folder`` as deliveries. Spark limits each to 2 GB; see ``read_large_files``."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     return files.selectExpr(
         "path AS file_path", "CAST(modificationTime AS timestamp_ntz) AS delivered_at", "content AS file_bytes"
@@ -116,19 +116,29 @@ def read_records(files: DataFrame, fields: Sequence[Field], dialect: Dialect, in
     Every record gives a row. If it has the wrong number of fields, or one that is missing, too long
     or unparsable, then ``reject_reason`` says so and ``record`` keeps its text.
     """
-    kept = [column for column in files.columns if column != "file_bytes"] + ["record_no"]
-    texts = [
-        f"{dialect.value_sql(f'get(fields, {index})')} AS {quoted(field.name)}"
-        for index, field in enumerate(fields)
-    ]
-    values = [f"{parse_sql(quoted(field.name), field.type)} AS {quoted(field.name)}" for field in fields]
-    records = (
-        read_fields(files, dialect, in_file_order)
-        .selectExpr(*kept, "record", "size(fields) AS _field_count", *texts)
-        .selectExpr(*kept, *values, f"{_reject_reason_sql(fields)} AS reject_reason", "record")
-        .withColumn("record", F.when(F.isnotnull("reject_reason"), F.col("record")))
+    return materialize(_parse(read_fields(files, dialect, in_file_order).drop("header"), fields, dialect))
+
+
+def read_large_files(spark: SparkSession, folder: str, fields: Sequence[Field], dialect: Dialect) -> DataFrame:
+    """As ``read_records``, for a folder of UTF-8 files of any size that have one record per line.
+
+    Spark reads each file in parallel splits. A record's number is its place in its split plus the
+    number of lines in the file's earlier splits.
+    """
+    if dialect.encoding != UTF8:
+        raise ValueError("Only UTF-8 files can be read in splits")
+    lines = spark.read.text(folder, recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path",
+        "_metadata.file_block_start AS _split",
+        "monotonically_increasing_id() AS _line",
+        "value AS record",
     )
-    return materialize(records)
+    records = materialize(_parse(lines.withColumn("fields", dialect.split(F.col("record"))), fields, dialect))
+    so_far = F.sum(F.count("*")).over(Window.partitionBy("file_path").orderBy("_split"))
+    shifts = stash(records.groupBy("file_path", "_split").agg((so_far - F.max("_line")).alias("_shift")))
+    record_no = F.col("_line") + F.col("_shift") - int(dialect.header)
+    numbered = records.join(shifts, ["file_path", "_split"]).withColumn("_line", record_no).where("_line > 0")
+    return numbered.withColumnRenamed("_line", "record_no").drop("_split", "_shift")
 
 
 def reject(records: DataFrame, reason: Column) -> DataFrame:
@@ -159,6 +169,18 @@ def split_by_primary_key(records: DataFrame, key: Sequence[str]) -> tuple[DataFr
     return marked.where(~is_later).select(*candidates.columns), union_all([rejected(records), later])
 
 
+def _parse(records: DataFrame, fields: Sequence[Field], dialect: Dialect) -> DataFrame:
+    """Replace the array ``fields`` with typed columns and a ``reject_reason``."""
+    kept = [column for column in records.columns if column not in ("record", "fields")]
+    texts = (f"{dialect.value_sql(f'get(fields, {i})')} AS {quoted(field.name)}" for i, field in enumerate(fields))
+    values = (f"{parse_sql(quoted(field.name), field.type)} AS {quoted(field.name)}" for field in fields)
+    return (
+        records.selectExpr(*kept, "record", "size(fields) AS _field_count", *texts)
+        .selectExpr(*kept, *values, f"{_reject_reason_sql(fields)} AS reject_reason", "record")
+        .withColumn("record", F.when(F.isnotnull("reject_reason"), F.col("record")))
+    )
+
+
 def _reject_reason_sql(fields: Sequence[Field]) -> str:
     faults = {f"_field_count != {len(fields)}": "wrong field count"}
     for field in fields:

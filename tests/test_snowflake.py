@@ -10,7 +10,6 @@ from starmill.plans.snowflake import sales_warehouse_install
 from starmill.plans.snowflake.contents import tables_from_files
 from starmill.plans.snowflake.design import TABLES
 from starmill.plans.snowflake.installation import install
-from starmill.sources.delimited import read_folder
 from starmill.sources.tables import Sources
 from starmill.sources.warehouse import Warehouse
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
@@ -51,10 +50,10 @@ def test_snowflake_installs_again_from_its_own_bulk_files(spark, small_data, war
     for table in TABLES:
         options = {"sep": "|", "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
         first.read(table.name).write.options(**options).csv(f"{tmp_path}/{table.name}")
-    files = {table.name: read_folder(spark, f"{tmp_path}/{table.name}") for table in TABLES}
-    tables = tables_from_files(files)
-    assert_rows(install(tables, warehouse, "second"), summary)
+    again = sales_warehouse_install(spark, str(tmp_path), warehouse.folder.root, "second", from_bulk_files=True)
+    assert_rows(again, summary)
     assert_rows(spark.table("second.mining_prep"), spark.table("first.mining_prep").collect())
+    tables = tables_from_files(spark, str(tmp_path), multiline=True)
     with pytest.raises(ConstraintViolation, match=r"foreign_key\(productkey\)"):
         install({**tables, "dim_product": tables["dim_product"].limit(1)}, warehouse, "second")
 

@@ -62,6 +62,18 @@ def test_folder_of_real_files_is_a_delivery(spark, tmp_path):
     assert_rows(delimited.rejected(records).select("record", "reject_reason"), [("2,too long", "overlong name")])
 
 
+def test_files_read_in_splits_equal_files_read_whole(spark, tmp_path, configure):
+    for name, count in {"a": 3000, "b": 7, "c": 0}.items():
+        lines = (f'{n},"{name},{n}"' if n % 50 else "" for n in range(count))
+        (tmp_path / name).write_text("\r\n".join(["id,name", *lines]))
+    configure({"spark.sql.files.maxPartitionBytes": "4k"})
+    fields, dialect = [Field("id", "int"), Field("name")], delimited.Dialect(header=True)
+    in_splits = delimited.read_large_files(spark, str(tmp_path), fields, dialect)
+    whole = delimited.read_records(delimited.read_folder(spark, str(tmp_path)), fields, dialect)
+    assert_rows(in_splits, whole.drop("delivered_at").collect())
+    assert in_splits.select(F.spark_partition_id()).distinct().count() > 8
+
+
 def test_csv_export_keeps_every_value(spark, warehouse):
     moment = datetime.datetime(2014, 3, 9, 2, 30, 0, 123456)
     rows = [(text, Decimal("-0.0001"), moment, text) for text in AWKWARD] + [(None, None, None, None)]
