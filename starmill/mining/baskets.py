@@ -14,23 +14,17 @@ MAX_INLINE_VOCABULARY = 256
 
 
 def row_items(columns: Sequence[str], qualify: bool = True) -> Column:
-    """A row's values in ``columns`` as a basket; see ``cell_items``."""
-    cells = ", ".join(
-        f"struct({sql_text(name)} AS column_name, CAST({quoted(name)} AS string) AS value)" for name in columns
-    )
-    return cell_items(F.expr(f"array({cells})"), qualify)
-
-
-def cell_items(cells: Column, qualify: bool = True) -> Column:
-    """An array of (``column_name``, ``value``) as a basket of 'column=value'; a null gives no item.
+    """A row's values in ``columns`` as a basket of 'column=value'; a null gives no item.
 
     Without ``qualify`` the items are the bare values, so equal values of different columns merge.
     """
+    items = (f"concat({sql_text(f'{name}=' if qualify else '')}, string({quoted(name)}))" for name in columns)
+    return _as_basket(F.array(*map(F.expr, items)))
 
-    def item(cell: Column) -> Column:
-        return F.concat(cell["column_name"], F.lit("="), cell["value"]) if qualify else cell["value"]
 
-    return F.sort_array(F.array_distinct(F.array_compact(F.transform(cells, item))))
+def cell_items(cells: Column) -> Column:
+    """As ``row_items``, for an array of (``column_name``, ``value``)."""
+    return _as_basket(F.transform(cells, lambda cell: F.concat(cell["column_name"], F.lit("="), cell["value"])))
 
 
 def pack_baskets(contents: DataFrame, basket: Sequence[str], wanted: DataFrame) -> DataFrame:
@@ -63,3 +57,7 @@ def with_one_hot(
     vectors = entries.join(vocabulary, "item", "left").groupBy("items")
     vectors = vectors.agg(F.rpad(ones, vocabulary.count(), "0").alias("one_hot"))
     return baskets.join(vectors, "items", "left").select(*baskets.columns, "one_hot")
+
+
+def _as_basket(items: Column) -> Column:
+    return F.sort_array(F.array_distinct(F.array_compact(items)))

@@ -98,13 +98,14 @@ class KeyedTable:
     merge_share: float = 0.25
     max_batches: int = 200
 
-    def upsert(self, batch: DataFrame) -> None:
-        """Insert new keys and replace the stored rows that ``batch`` beats."""
+    def upsert(self, batch: DataFrame) -> DataFrame:
+        """Insert new keys and replace the stored rows that ``batch`` beats; return its best row per key."""
         with self.warehouse.load():
-            self.warehouse.append(self.name, keep_last(batch, self.key, self.version))
+            offered = self.warehouse.append(self.name, keep_last(batch, self.key, self.version))
             merged, *batches = self.warehouse.folder_sizes(self.name)
             if sum(batches) > merged * self.merge_share or len(batches) > self.max_batches:
                 self.warehouse.replace(self.name, self.read())
+        return offered
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or just those whose key occurs in ``matching``."""

@@ -8,7 +8,7 @@ from starmill.mining.baskets import cell_items, fit_vocabulary, row_items, with_
 from starmill.mining.rules import as_report, association_rules
 from starmill.mining.thresholds import reaches, wide
 from starmill.operators.profiling import infer_types
-from starmill.scratch import materialize
+from starmill.scratch import stash
 from starmill.sources.delimited import Dialect, read_cells
 from starmill.sources.tables import Sources
 from starmill.sources.warehouse import Warehouse
@@ -83,10 +83,10 @@ def bank_rule_mining(
     min_confidence: float = 0.7,
 ) -> DataFrame:
     """From bank customer files to their strong rules. The files' column profile is stored on the way."""
-    records = materialize(_bank_records(spark, data_dir))
-    Warehouse(spark, warehouse_dir).replace("bank_column_profile", infer_types(records.selectExpr("inline(cells)")))
     attributes = F.filter("cells", lambda cell: cell["column_name"] != "id")
-    frequent = itemsets.frequent_itemsets(records.select(cell_items(attributes).alias("items")), min_support)
+    records = stash(_bank_records(spark, data_dir).withColumn("items", cell_items(attributes)))
+    Warehouse(spark, warehouse_dir).replace("bank_column_profile", infer_types(records.selectExpr("inline(cells)")))
+    frequent = itemsets.frequent_itemsets(records, min_support)
     return as_report(association_rules(frequent, min_confidence), ", ").selectExpr(
         "antecedents",
         "consequents",

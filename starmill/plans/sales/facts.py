@@ -12,6 +12,7 @@ from starmill.operators.loading import backfill_and_catch_up
 from starmill.operators.numbering import explode_range
 from starmill.plans.sales.orders import CURRENT_PERIOD_START, LINE_TOTAL, ORDER_NUMBER, TOTAL_DUE
 from starmill.schema import MONEY_TOTAL
+from starmill.scratch import stash
 from starmill.sources.tables import Sources
 from starmill.sources.warehouse import Warehouse
 
@@ -73,7 +74,7 @@ def order_line_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         "salesorderid", f"{TOTAL_DUE} - zeroifnull(totaldue) AS difference"
     )
     # Orders that add up need no join, which usually leaves few enough to broadcast.
-    lines = sources["order_details"].join(differences.where("difference != 0"), "salesorderid", "left")
+    lines = sources["order_details"].join(stash(differences.where("difference != 0")), "salesorderid", "left")
     return lines.selectExpr(
         "salesorderdetailid",
         "salesorderid",

@@ -10,6 +10,7 @@ from starmill.plans.sales import deliveries
 from starmill.plans.sales.facts import LINE_KEY, REASON_KEY, append_new_lines, order_reasons
 from starmill.plans.sales.orders import ORDER_NUMBER
 from starmill.schema import MONEY_TOTAL
+from starmill.scratch import stash
 from starmill.sources.delimited import FILE_ORDER, accepted, rejected
 from starmill.sources.tables import Sources, files_of_feed
 from starmill.sources.warehouse import Warehouse
@@ -37,16 +38,14 @@ def load_sales_files(files: DataFrame, warehouse: Warehouse) -> None:
     records = deliveries.delivered_lines(files)
     append_new(warehouse, REJECTS, rejected(records), FILE_ORDER)
     table = KeyedTable(warehouse, LINES, LINE_KEY, version=["delivered_at", *FILE_ORDER])
-    arrived = accepted(records)
-    versions, changes = [arrived], []
     if warehouse.exists(LINES):
-        earlier = table.read(matching=arrived)
-        versions.append(earlier)
-        changes += [warehouse.read(DAILY_TOTALS), _as_totals(earlier, sign=-1)]
-    changes.append(_as_totals(keep_last(union_all(versions), table.key, table.version), sign=1))
+        earlier = stash(table.read(matching=accepted(records)))
+        current = keep_last(earlier.unionByName(table.upsert(accepted(records))), table.key, table.version)
+        changes = [warehouse.read(DAILY_TOTALS), _as_totals(earlier, sign=-1), _as_totals(current, sign=1)]
+    else:
+        changes = [_as_totals(table.upsert(accepted(records)), sign=1)]
     sums = (F.sum(column).alias(column) for column in ("line_count", "quantity", "amount"))
     warehouse.replace(DAILY_TOTALS, union_all(changes).groupBy("orderdatekey").agg(*sums).where("line_count > 0"))
-    table.upsert(arrived)
 
 
 def _as_totals(lines: DataFrame, sign: int) -> DataFrame:
