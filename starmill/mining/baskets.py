@@ -56,7 +56,8 @@ def with_one_hot(
     ones = F.aggregate(positions, F.lit(""), lambda text, at: F.concat(F.rpad(text, at - 1, "0"), F.lit("1")))
     vectors = entries.join(vocabulary, "item", "left").groupBy("items")
     vectors = vectors.agg(F.rpad(ones, vocabulary.count(), "0").alias("one_hot"))
-    return baskets.join(vectors, "items", "left").select(*baskets.columns, "one_hot")
+    # Spark cannot split a hot basket in a join to an aggregate, but it can in a join to a stored table.
+    return baskets.join(stash(vectors), "items", "left").select(*baskets.columns, "one_hot")
 
 
 def _as_basket(items: Column) -> Column:

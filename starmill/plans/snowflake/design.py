@@ -1,6 +1,7 @@
 """The tables, keys and mining views of the snowflake sales warehouse."""
 
 import datetime
+from collections.abc import Iterator
 
 from starmill.plans.sales.facts import LINE_KEY, REASON_KEY
 from starmill.plans.sales.mining_views import BASKET_YEAR, BIKES, INCOME_GROUP, MAILING_ATTRIBUTES, MODEL_CODES
@@ -29,16 +30,19 @@ _LINE = [Field("salesordernumber"), Field("salesorderlinenumber", "int")]
 _PERIODS = ("dayofweek", "calendarmonth", "calendarquarter", "calendaryear", "fiscalquarter", "fiscalyear")
 
 
-def _table(name: str, fields: list[Field], key: tuple[str, ...] = (), *links: ForeignKey, **rest) -> Table:
-    """A table whose foreign keys follow from its column names; a dimension's own key is its first."""
-    key = key or (fields[0].name,)
-    by_name = [
-        ForeignKey(parent, {role + column: column})
-        for parent, column in _KEY_OF.items()
-        for role in _ROLES
-        if any(field.name == role + column for field in fields) and (role or parent != name)
-    ]
-    return Table(name, fields, primary_key=key, foreign_keys=[*by_name, *links], **rest)
+def _table(name: str, fields: list[Field], key: tuple[str, ...] = (), *links: ForeignKey, **options) -> Table:
+    """A table keyed by its first column unless ``key`` is given; ``links`` add to its dimension links."""
+    foreign_keys = [*_dimension_links(name, {field.name for field in fields}), *links]
+    return Table(name, fields, primary_key=key or (fields[0].name,), foreign_keys=foreign_keys, **options)
+
+
+def _dimension_links(table: str, columns: set[str]) -> Iterator[ForeignKey]:
+    """A column named like a dimension's key, perhaps after a role, refers to that dimension."""
+    for dimension, key in _KEY_OF.items():
+        for role in _ROLES:
+            is_own_key = dimension == table and not role
+            if role + key in columns and not is_own_key:
+                yield ForeignKey(dimension, {role + key: key})
 
 
 def _keys(*names: str, required: bool = False) -> list[Field]:

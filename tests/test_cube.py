@@ -87,6 +87,14 @@ def test_every_kind_of_measure_in_one_query(cube):
     )
 
 
+def test_distinct_subtotals_are_the_same_however_members_are_spread(cube, many_partitions):
+    cube.measures = {"few": m.count_distinct("buyer"), "many": m.count_distinct("buyer", many_members=True)}
+    cube.measures["doubled"] = 2 * cube.measures["many"]
+    expected = [(0, None, 2, 2, 4), (1, None, 0, 0, 0), (1, "North", 2, 2, 4), (1, "South", 1, 1, 2)]
+    assert_rows(cube.query(list(cube.measures), ["state"], subtotals=True), expected)
+    assert_rows(cube.query(["few"], ["state"], subtotals=True), [row[:3] for row in expected])
+
+
 def test_tie_goes_to_the_smallest_member(cube):
     cube.measures["best"] = m.top_member(m.total("units"), "Store.city")
     assert_rows(cube.query(["best"]), [("Ash",)])

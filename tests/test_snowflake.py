@@ -62,3 +62,13 @@ def test_basket_views_read_one_fiscal_year(spark, installed, configure, capsys):
     configure({"spark.sql.maxMetadataStringLength": "5000"})
     spark.table("snow.basket_lines").explain()
     assert re.search(r"PartitionFilters: \[[^]]*orderfiscalyear#\d+ = 2013", capsys.readouterr().out)
+
+
+def test_foreign_keys_follow_from_column_names():
+    links = {table.name: {(link.parent, *link.on) for link in table.foreign_keys} for table in TABLES}
+    assert dict(links["dim_employee"]) == {
+        "dim_employee": "parentemployeekey",
+        "dim_sales_territory": "salesterritorykey",
+    }
+    assert {("dim_date", f"{role}datekey") for role in ("order", "due", "ship")} < links["fact_internet_sales"]
+    assert links["dim_date"] == set()
