@@ -1,6 +1,7 @@
 """Shredding XML columns into typed columns and rows, with one ``from_xml`` call per document."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,9 +20,14 @@ _OPTIONS = {
     "columnNameOfCorruptRecord": _MALFORMED,
 }
 
-# Spark stops reading at the root's closing tag and would overlook whatever follows it.
-_NOT_CONTENT = r"(?:\s++|<\?.*?\?>|<!--.*?-->|<![^>]*+>)*+"
-_ENDS_WITH_ROOT = rf"(?s)\A{_NOT_CONTENT}<([^\s/>]++)(?:.*</\1\s*>|[^<]*/>){_NOT_CONTENT}\z"
+_QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
+_REMARK = r"<\?.*?\?>|<!--.*?-->"
+_NOT_CONTENT = rf"(?:\s++|{_REMARK})*+"
+_DOCTYPE = rf"""<!DOCTYPE(?:[^>\["']++|{_QUOTED}|\[(?:{_REMARK}|{_QUOTED}|[^\]])*+\])*+>"""
+_PROLOG = rf"(?s)\A\uFEFF?({_NOT_CONTENT})(?:{_DOCTYPE}{_NOT_CONTENT})?+"
+_ROOT_WITH_CONTENT = rf"{_PROLOG}<([^\s/>!]++)(.*)</\2\s*>{_NOT_CONTENT}\z"
+_EMPTY_ROOT = rf"""{_PROLOG}(<(?:[^<>"'/]++|{_QUOTED})++/>){_NOT_CONTENT}\z"""
+_CDATA = r"(<!\[CDATA\[.*?\]\]>)"
 
 
 @dataclass(frozen=True)
@@ -57,7 +63,7 @@ def shred(rows: DataFrame, document: str, fields: Sequence[XmlField], *nested: X
     """Replace the XML column ``document`` with ``fields``, whose paths start at the root element.
 
     Each of ``nested`` unnests the children of the level before it; their positions come before all
-    fields. Namespace prefixes are ignored, and case matters only under ``spark.sql.caseSensitive``.
+    fields. Namespace prefixes are ignored, and so is a document type declaration. Case matters.
     A null or malformed document has null fields and no nested rows.
     """
     kept = [quoted(column) for column in rows.columns if column != document]
@@ -82,7 +88,34 @@ def _parse(document: Column, fields: Sequence[XmlField], nested: Sequence[XmlRow
         above = [*above, level.element]
         paths += [above + field.steps for field in level.fields] or [[*above, _TEXT]]
     schema = ", ".join([*_members_ddl(paths), f"{quoted(_MALFORMED)} string"])
-    return F.from_xml(F.when(document.rlike(_ENDS_WITH_ROOT), document), schema, _OPTIONS)
+    names = {step.removesuffix(_FIRST_ONLY) for path in paths for step in path} - {_TEXT}
+    return F.from_xml(_without_lookalikes(_single_rooted(document), names), schema, _OPTIONS)
+
+
+def _single_rooted(document: Column) -> Column:
+    """The document without byte-order mark and DOCTYPE, in a form that parses only if nothing follows its root.
+
+    Spark stops reading where the root closes. With the first and last tag renamed, a root that closes any
+    earlier leaves tags that do not match.
+    """
+    renamed = F.regexp_replace(document, rf"{_ROOT_WITH_CONTENT}|\A.*", "$1<whole.document$3</whole.document>")
+    return F.when(document.rlike(_EMPTY_ROOT), F.regexp_extract(document, _EMPTY_ROOT, 2)).otherwise(renamed)
+
+
+def _without_lookalikes(document: Column, names: set[str]) -> Column:
+    """Write twice each name that is a wanted one only in another case, which Spark would take for it."""
+
+    def lookalike(wanted: Iterable[str], ending: str) -> str:
+        choices = "|".join(map(re.escape, sorted(wanted)))
+        return rf"(?!(?:{choices}){ending})((?iu:{choices}))(?={ending})"
+
+    prefix, value = r"(?:[^\s<>/:=]++:)?", rf"\s*=\s*{_QUOTED}"
+    elements = lookalike((name for name in names if not name.startswith("@")), r"[\s/>]")
+    document = F.regexp_replace(document, rf"(?s)(?=<)(?:{_CDATA}|(</?{prefix}){elements})", "$1$2$3$3")
+    if attributes := [name[1:] for name in names if name.startswith("@")]:
+        in_tag = rf"(?:<[^\s<>/!?]++|\G(?!\A){value})(?:\s++[^\s<>=]++{value})*?\s++{prefix}"
+        document = F.regexp_replace(document, rf"(?s){_CDATA}|({in_tag})" + lookalike(attributes, r"\s*="), "$1$2$3$3")
+    return document
 
 
 def _members_ddl(paths: Sequence[Sequence[str]]) -> list[str]:

@@ -148,16 +148,38 @@ def test_manufacturing_steps(spark, large_data):
         ('<!-- <note> --><r><a/><a k="n/a"> <b>inner</b> after <b/> more</a></r><!-- end -->', ("after", None, None)),
         ("<r><a><![CDATA[1 < 2]]></a></r>", ("1 < 2", "1 < 2", None)),
         ("<r><other><a>elsewhere</a></other><a>𠀋𠀋𠀋𠀋𠀋𠀋</a></r>", ("𠀋" * 6, "𠀋" * 5, None)),
+        ('<r xmlns:p="urn:a"><A k="1">x</A><p:A/><a K="2" p:K="3" k="7">y</a></r>', ("y", "y", 7)),
+        ('<r><a k="7" K="2"><![CDATA[<A K="1">]]></a></r>', ('<A K="1">', "<A K=", 7)),
+        ('<r><a j=\' K="1"\'>set K="2"></a></r>', ('set K="2">', "set K", None)),
+        ('<!DOCTYPE r [<!ELEMENT r ANY><!-- ]> --><!ENTITY e "]>">]><r><a>x</a></r>', ("x", "x", None)),
+        ('\ufeff<?xml version="1.0"?><!DOCTYPE r SYSTEM "r.dtd"><r><r/><a>x</a></r >', ("x", "x", None)),
         ("<r/>", (None, None, None)),
         (None, (None, None, None)),
         ("<r><a>whole</a><a>cut", (None, None, None)),
         ("<r><a>whole</a><b></r>", (None, None, None)),
         ("<r><a>whole</a></r>trailing", (None, None, None)),
+        ("<r><a>one</a></r><r><a>two</a></r>", (None, None, None)),
+        ("<r><a>whole</a></r> junk </r>", (None, None, None)),
+        ("<r><a>whole</a></r><!DOCTYPE r>", (None, None, None)),
+        ("<r><a>mixed</A></r>", (None, None, None)),
+        ("", (None, None, None)),
     ],
 )
-def test_field_takes_the_first_text_directly_at_its_path(spark, document, expected):
+@pytest.mark.parametrize("case_sensitive", ["true", "false"])
+def test_field_takes_the_first_text_directly_at_its_path(spark, configure, case_sensitive, document, expected):
+    configure({"spark.sql.caseSensitive": case_sensitive})
     fields = [XmlField("any", "a"), XmlField("first", "a[1]", max_length=5), XmlField("key", "a/@k", "int")]
-    assert rows_of(shred(spark.createDataFrame([(document,)], "doc string"), "doc", fields)) == [expected]
+    assert rows_of(shred(spark.sql("SELECT string(?) AS doc", [document]), "doc", fields)) == [expected]
+
+
+def test_elements_in_another_case_add_no_rows(spark):
+    rows = spark.sql("SELECT '<r><E><a>0</a></E><e><a>1</a></e></r>' AS doc")
+    assert rows_of(shred(rows, "doc", [], XmlRows("e", "entry_no", [XmlField("a", "a", "int")]))) == [(1, 1)]
+
+
+def test_root_without_content_keeps_its_attributes(spark):
+    rows = spark.sql("""SELECT '<!DOCTYPE r><r K="1" k="a/>b"/><!-- end -->' AS doc""")
+    assert rows_of(shred(rows, "doc", [XmlField("key", "@k")])) == [("a/>b",)]
 
 
 def test_missing_field_is_null_in_its_own_row(spark):
