@@ -5,13 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmill.operators.joins import look_up
 from starmill.operators.numbering import with_serial_key
 from starmill.schema import quoted, sql_text
 from starmill.scratch import stash
 
-# Up to this size a vocabulary travels with the plan; a larger one is joined.
-MAX_INLINE_VOCABULARY = 256
-
 
 def row_items(columns: Sequence[str], qualify: bool = True) -> Column:
     """A row's values in ``columns`` as a basket of 'column=value'; a null gives no item.
@@ -42,22 +40,18 @@ def fit_vocabulary(baskets: DataFrame) -> DataFrame:
     return with_serial_key(baskets.select(F.explode("items").alias("item")).distinct(), "position", ["item"])
 
 
-def with_one_hot(
-    baskets: DataFrame, vocabulary: DataFrame, max_inline: int = MAX_INLINE_VOCABULARY
-) -> DataFrame:
-    """Add ``one_hot``: a '1' or '0' for each item of the vocabulary. Unknown items are ignored."""
-    head = vocabulary.orderBy("position").take(max_inline + 1)
-    if len(head) <= max_inline:
-        items = ", ".join(sql_text(row["item"]) for row in head)
-        flags = f"transform(CAST(array({items}) AS array<string>), item -> if(array_contains(items, item), 1, 0))"
-        return baskets.withColumn("one_hot", F.array_join(F.expr(flags), ""))
+def with_one_hot(baskets: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Add ``one_hot``: a '1' or '0' for each item of the vocabulary.
+
+    Each distinct basket is encoded once. Unknown items are ignored, and a null basket is an empty one.
+    """
     entries = baskets.select("items").distinct().withColumn("item", F.explode_outer("items"))
     positions = F.sort_array(F.collect_list("position"))
     ones = F.aggregate(positions, F.lit(""), lambda text, at: F.concat(F.rpad(text, at - 1, "0"), F.lit("1")))
     vectors = entries.join(vocabulary, "item", "left").groupBy("items")
     vectors = vectors.agg(F.rpad(ones, vocabulary.count(), "0").alias("one_hot"))
     # Spark cannot split a hot basket in a join to an aggregate, but it can in a join to a stored table.
-    return baskets.join(stash(vectors), "items", "left").select(*baskets.columns, "one_hot")
+    return look_up(baskets, stash(vectors), ["items"], "one_hot")
 
 
 def _as_basket(items: Column) -> Column:

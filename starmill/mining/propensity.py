@@ -1,5 +1,6 @@
 """A model of how likely a customer is to buy, learned from their attributes."""
 
+import warnings
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -10,19 +11,32 @@ from pyspark.sql import DataFrame
 
 from starmill.schema import quoted
 
-HASHED_FEATURES = 1 << 12
-RIDGE_PENALTY = 0.02
-MAX_ITERATIONS = 25
+# What a model says of everyone if it had no case to learn from.
+UNINFORMED_SCORE = 0.5
+
+
+class NotConverged(UserWarning):
+    """A fit used up its iterations while it was still improving."""
 
 
 def fit_propensity(
-    cases: DataFrame, label: str, numbers: Mapping[str, str], categories: Sequence[str]
+    cases: DataFrame,
+    label: str,
+    numbers: Mapping[str, str],
+    categories: Sequence[str],
+    hashed_features: int = 1 << 12,
+    max_iterations: int = 100,
+    ridge_penalty: float = 0.02,
 ) -> PipelineModel:
     """Fit a logistic regression of the 0/1 ``label``; ``numbers`` names numeric SQL expressions.
 
-    Categories are hashed, so unseen values need no care, and each number has a marker for being
-    null. The pipeline holds this preparation too, so a saved model scores raw rows.
+    Categories are hashed to ``hashed_features`` columns, which should far outnumber their values; unseen
+    values then need no care. Each number has a marker for being null. The pipeline holds this preparation
+    too, so a saved model scores raw rows. A fit that reaches ``max_iterations`` warns with ``NotConverged``.
+    Without any cases, the model scores everyone ``UNINFORMED_SCORE``.
     """
+    if cases.isEmpty():
+        return PipelineModel([SQLTransformer(statement=f"SELECT *, {UNINFORMED_SCORE}D AS _prior FROM __THIS__")])
     features = {f"_{name}": f"CAST({quoted(name)} AS string)" for name in categories}
     for name, number in numbers.items():
         features[f"_{name}"] = f"CAST({number} AS double)"
@@ -30,14 +44,17 @@ def fit_propensity(
     columns = ", ".join(f"{feature} AS {quoted(name)}" for name, feature in features.items())
     stages = [
         SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
-        FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES),
-        LogisticRegression(
-            labelCol=label, family="binomial", regParam=RIDGE_PENALTY, maxIter=MAX_ITERATIONS, tol=1e-4
-        ),
+        FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=hashed_features),
+        LogisticRegression(labelCol=label, family="binomial", regParam=ridge_penalty, maxIter=max_iterations, tol=1e-4),
     ]
-    return Pipeline(stages=stages).fit(cases)
+    model = Pipeline(stages=stages).fit(cases)
+    if model.stages[-1].summary.totalIterations >= max_iterations:
+        warnings.warn(f"The model of {label} has not converged in {max_iterations} iterations", NotConverged, 2)
+    return model
 
 
 def with_score(model: PipelineModel, cases: DataFrame) -> DataFrame:
     """Add ``score``: the model's probability that the label is 1."""
-    return model.transform(cases).select(*cases.columns, vector_to_array("probability")[1].alias("score"))
+    scored = model.transform(cases)
+    score = scored["_prior"] if "_prior" in scored.columns else vector_to_array("probability")[1]
+    return scored.select(*cases.columns, score.alias("score"))

@@ -17,7 +17,7 @@ from starmill.mining.thresholds import reaches, wide
 from starmill.operators.numbering import consecutive_pairs
 from starmill.plans.insights.attributes import ITEM_SEPARATOR
 from starmill.plans.sales.orders import CURRENT_PERIOD_START, MODEL
-from starmill.scratch import materialize
+from starmill.scratch import materialize, stash
 from starmill.sources.tables import Sources
 
 ORDER = "salesorderid"
@@ -34,8 +34,10 @@ def frequent_models(spark: SparkSession, data_dir: str, min_support: float = MIN
 def candidate_itemsets(spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT) -> DataFrame:
     """List the sets of models whose smaller subsets are all frequent, and whether they are frequent too."""
     baskets = _baskets(_contents(spark, data_dir), min_support)
-    candidates = materialize(itemsets.candidate_itemsets(itemsets.frequent_itemsets(baskets, min_support)))
-    return itemsets.itemset_support(baskets, candidates).select(
+    frequent = itemsets.frequent_itemsets(baskets, min_support)
+    uncounted = stash(itemsets.candidate_itemsets(frequent).join(frequent, "items", "left_anti"))
+    counted = itemsets.itemset_support(baskets, uncounted).unionByName(frequent.where("size(items) > 1"))
+    return counted.select(
         F.array_join("items", ITEM_SEPARATOR).alias("itemset"),
         F.size("items").alias("item_count"),
         "baskets",
@@ -85,7 +87,7 @@ def order_sequence_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     steps = consecutive_pairs(lines, ORDER, "salesorderdetailid", "model", "next_model")
     pairs = steps.groupBy("model", "next_model").agg(F.count("*").alias("transitions"))
     totals = pairs.groupBy("model").agg(F.sum("transitions").alias("total"))
-    return pairs.join(totals, "model").selectExpr(*pairs.columns, "transitions / total AS probability")
+    return pairs.join(stash(totals), "model").selectExpr(*pairs.columns, "transitions / total AS probability")
 
 
 def _lines(sources: Sources) -> DataFrame:

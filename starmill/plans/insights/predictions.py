@@ -34,11 +34,17 @@ BUYER_CATEGORIES = (
 
 
 def bike_buyer_model(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, hold_out_every: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    hold_out_every: int = 5,
+    hashed_features: int = 1 << 12,
+    max_iterations: int = 100,
 ) -> DataFrame:
     """Learn from their attributes which online customers buy bikes, keep the model, and score them all.
 
     Customers marked ``is_holdout`` take no part in training, so their scores show its real quality.
+    ``hashed_features`` and ``max_iterations`` are those of ``fit_propensity``.
     """
     buyers = online_buyers(Sources(spark, data_dir)).select(
         "customerid",
@@ -51,7 +57,8 @@ def bike_buyer_model(
         *BUYER_CATEGORIES,
     )
     buyers = materialize(buyers)
-    model = fit_propensity(buyers.where("NOT is_holdout"), "bikebuyer", BUYER_NUMBERS, BUYER_CATEGORIES)
+    cases = buyers.where("NOT is_holdout")
+    model = fit_propensity(cases, "bikebuyer", BUYER_NUMBERS, BUYER_CATEGORIES, hashed_features, max_iterations)
     warehouse = Warehouse(spark, warehouse_dir)
     with warehouse.load():
         model.save(warehouse.new_folder(BUYER_MODEL))

@@ -10,6 +10,7 @@ import pytest
 from starmill.mining import baskets as encoding
 from starmill.mining import itemsets
 from starmill.mining.forecasting import forecast_monthly
+from starmill.mining.propensity import NotConverged
 from starmill.mining.rules import association_rules
 from starmill.plans import insights, medals
 from starmill.plans.insights.predictions import score_prospects
@@ -70,11 +71,11 @@ def test_bare_items_merge_equal_values_of_different_columns(spark):
     assert (qualified, bare) == (["car=YES", "children=2", "loan=YES"], ["2", "YES"])
 
 
-@pytest.mark.parametrize("max_inline", [0, 256])
-def test_one_hot_is_the_same_for_small_and_large_vocabularies(spark, max_inline):
+def test_one_hot_of_empty_unknown_and_null_baskets(spark):
     vocabulary = encoding.fit_vocabulary(as_baskets(spark, GROCERIES))
-    encoded = encoding.with_one_hot(as_baskets(spark, ["", "b", "b", "ad", "cz"]), vocabulary, max_inline)
-    assert_rows(encoded.select("one_hot"), [("0000",), ("0100",), ("0100",), ("1001",), ("0010",)])
+    baskets = as_baskets(spark, ["", "b", "b", "ad", "cz"]).select("items").union(spark.sql("SELECT NULL"))
+    encoded = encoding.with_one_hot(baskets, vocabulary)
+    assert_rows(encoded.select("one_hot"), [("0000",), ("0100",), ("0100",), ("1001",), ("0010",), ("0000",)])
 
 
 def test_estimated_athletes_are_close_to_the_exact_counts(spark, large_data):
@@ -97,6 +98,7 @@ def test_estimated_deciles_are_within_their_rank_error(spark, request, data):
         assert below <= (decile / 10 + 0.001) * size and up_to >= (decile / 10 - 0.001) * size
 
 
+@pytest.mark.filterwarnings("error::starmill.mining.propensity.NotConverged")
 def test_buyer_model_ranks_held_out_buyers_first_and_is_kept(spark, large_data, warehouse):
     scored = insights.bike_buyer_model(spark, large_data, warehouse.folder.root)
     labels = f"SELECT customerid, bikebuyer, customerid % 5 = 0 FROM ({MAILING_TARGETS})"
@@ -122,6 +124,17 @@ def test_held_out_purchases_do_not_affect_scores(spark, odd_data, tmp_path):
     assert scores[0] == pytest.approx(scores[1], abs=1e-6)
 
 
+def test_buyer_model_without_training_rows_keeps_a_constant_prior(spark, small_data, warehouse):
+    scored = insights.bike_buyer_model(spark, small_data, warehouse.folder.root, hold_out_every=1)
+    for rows in (scored, score_prospects(Sources(spark, small_data)["persons"], warehouse)):
+        assert_rows(rows.select("score").distinct(), [(0.5,)])
+
+
+def test_a_fit_that_runs_out_of_iterations_says_so(spark, medium_data):
+    with pytest.warns(NotConverged):
+        insights.bike_buyer_model(spark, medium_data, hashed_features=256, max_iterations=1)
+
+
 def test_forecast_beats_the_monthly_mean_on_held_out_months(spark, large_data):
     earlier, actual = Counter(), defaultdict(int)
     for series, month, _, _, quantity, _ in database(large_data).sql(MODEL_TIME_SERIES).fetchall():
