@@ -47,6 +47,16 @@ class Cells:
         self._finest = self._summarize_facts(star, filters)
         self.rows = self._evaluate(measures, Scope())
 
+    def rows_with_total(self) -> DataFrame:
+        """``rows``, with a grand total even if there are no facts."""
+        blank = self.rows.sparkSession.range(1).selectExpr(*(f"0 AS {depth}" for depth in self._depths))
+        values = (
+            f"coalesce(any_value({name}, true), {'0L' if item.is_count else 'NULL'}) AS {name}"
+            for item, name in self._names.items()
+            if name in self.rows.columns
+        )
+        return union_all([self.rows, blank]).groupBy(*self._depths, *self._levels).agg(*map(F.expr, values))
+
     def value(self, measure: Measure) -> Column:
         """The measure as an expression over ``rows``."""
         if isinstance(measure, Formula):

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 class Measure:
     """Base of all measures."""
 
+    # Whether the measure is 0, rather than null, where there are no facts.
+    is_count = False
+
     def inputs(self) -> Iterator[Measure]:
         """The summaries and scoped measures that its value is computed from, within one cell."""
         yield self
@@ -50,6 +53,7 @@ class Summary(Measure):
     start: str
     merge: str = "sum({})"
     factor: str | None = None
+    is_count: bool = False
 
     @property
     def is_additive(self) -> bool:
@@ -68,6 +72,7 @@ class Scoped(Measure):
     reduce: Callable[..., Column]
     as_levels: bool = True
     many_members: bool = False
+    is_count: bool = False
 
 
 @dataclass(frozen=True)
@@ -89,7 +94,7 @@ def formula(combine: Callable[..., Column], *operands: Measure) -> Measure:
 
 def count(column: str | None = None) -> Measure:
     """The number of facts, or of those in which a fact column is not null."""
-    return Summary(column, "if({} IS NULL, 0L, 1L)" if column else "1L")
+    return Summary(column, "if({} IS NULL, 0L, 1L)" if column else "1L", is_count=True)
 
 
 def total(column: str, times: str | None = None) -> Measure:
@@ -131,7 +136,7 @@ def count_distinct(*columns: str, many_members: bool = False) -> Measure:
     def count_members(_: Column, *members: Column) -> Column:
         return F.count_if(F.least(F.lit(True), *(F.isnotnull(member) for member in members)))
 
-    return Scoped(count(), columns, count_members, as_levels=False, many_members=many_members)
+    return Scoped(count(), columns, count_members, as_levels=False, many_members=many_members, is_count=True)
 
 
 def approximate_distinct(column: str, precision: int = 13) -> Measure:
@@ -141,7 +146,7 @@ def approximate_distinct(column: str, precision: int = 13) -> Measure:
     """
     hashed = "if({0} IS NULL, NULL, xxhash64({0}))"
     sketch = Summary(column, f"hll_sketch_agg({hashed}, {precision})", "hll_union_agg({})")
-    return formula(F.hll_sketch_estimate, sketch)
+    return formula(lambda merged: F.zeroifnull(F.hll_sketch_estimate(merged)), sketch)
 
 
 def sum_over(measure: Measure, *scope: str) -> Measure:
@@ -151,7 +156,7 @@ def sum_over(measure: Measure, *scope: str) -> Measure:
 
 def distinct_over(measure: Measure, *scope: str) -> Measure:
     """Evaluate ``measure`` for each member of ``scope`` in the cell, and count the distinct results."""
-    return Scoped(measure, scope, lambda value, *_: F.count_distinct(value))
+    return Scoped(measure, scope, lambda value, *_: F.count_distinct(value), is_count=True)
 
 
 def max_over(measure: Measure, *scope: str) -> Measure:

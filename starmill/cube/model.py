@@ -60,6 +60,7 @@ class Cube:
         where: Mapping[str, Any] | None = None,
         subtotals: bool = False,
         scenarios: Sequence[str] = (),
+        always_total: bool = False,
     ) -> DataFrame:
         """One row per cell that has facts, with the levels and then the measures as columns.
 
@@ -69,15 +70,16 @@ class Cube:
         ``subtotals`` adds every coarser cell up to the grand total. Levels that are rolled up are
         null, and ``depth`` (``<hierarchy>_depth`` if there are several) counts those that are not.
         With ``scenarios`` each is answered in turn, and named in a first column ``scenario``.
+        ``always_total`` gives the grand total even without facts: its counts are then 0, and its sums null.
         """
+        if always_total and levels and not subtotals:
+            raise ValueError("A query by levels has a grand total only with subtotals")
+        question = (measures, levels, where or {}, subtotals, always_total)
         if not scenarios:
-            return self._answer(self.star, measures, levels, where or {}, subtotals)
+            return self._answer(self.star, *question)
         stars = {name: self.star.with_overrides(self.scenarios[name]) for name in scenarios}
         return union_all(
-            self._answer(star, measures, levels, where or {}, subtotals).select(
-                F.lit(name).alias("scenario"), "*"
-            )
-            for name, star in stars.items()
+            self._answer(star, *question).select(F.lit(name).alias("scenario"), "*") for name, star in stars.items()
         )
 
     def describe(self) -> DataFrame:
@@ -109,7 +111,13 @@ class Cube:
         )
 
     def _answer(
-        self, star: Star, measures: Sequence[str], levels: Sequence[str], where: Mapping[str, Any], subtotals: bool
+        self,
+        star: Star,
+        measures: Sequence[str],
+        levels: Sequence[str],
+        where: Mapping[str, Any],
+        subtotals: bool,
+        always_total: bool,
     ) -> DataFrame:
         if not measures:
             raise ValueError("A query needs at least one measure")
@@ -125,7 +133,8 @@ class Cube:
             self._scope_paths,
         )
         values = (cells.value(self.measures[name]).alias(name) for name in measures)
-        return cells.rows.select(*map(F.expr, _cell_columns(paths, subtotals)), *values)
+        rows = cells.rows_with_total() if always_total else cells.rows
+        return rows.select(*map(F.expr, _cell_columns(paths, subtotals)), *values)
 
     def _hierarchy_paths(self) -> dict[str, Path]:
         return {name: tuple(map(self.star.attribute, levels)) for name, levels in self.hierarchies.items()}

@@ -13,11 +13,11 @@ _NUMBER = r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *"
 _DAY = r"\d{4}-\d\d-\d\d"
 _UUID = r"\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}"
 
-# Types whose plain cast accepts too much ('2014' as a date, 'NaN' or '1f' as a number), each with
+# Types whose plain cast accepts too much ('2014' as a date, 'NaN', '1f' or '1e400' as a number), each with
 # the form that its text must have and the conversion of such text.
 _STRICT_FORMS = {
-    "double": (_NUMBER, "try_cast({} AS double)"),
-    "float": (_NUMBER, "try_cast({} AS float)"),
+    "double": (_NUMBER, "if(abs(try_cast({0} AS double)) < double('inf'), try_cast({0} AS double), NULL)"),
+    "float": (_NUMBER, "if(abs(try_cast({0} AS float)) < float('inf'), try_cast({0} AS float), NULL)"),
     "boolean": ("0|1|true|false", "try_cast({} AS boolean)"),
     "date": (_DAY + "Z?", "try_cast(left({}, 10) AS date)"),
     LOCAL_TIME: (_DAY + r"([ T]\d\d:\d\d:\d\d(\.\d+)?)?", "try_cast({} AS timestamp_ntz)"),
@@ -48,6 +48,12 @@ def has_byte_order_mark(content: Column, encoding: str) -> Column:
     return F.substring(content, 1, len(mark)) == F.lit(mark)
 
 
+def is_valid_utf16(content: Column) -> Column:
+    """Whether ``decode`` can read the bytes as UTF-16LE: every surrogate has its partner."""
+    units = r"(?s)\A(?:.[^\xD8-\xDF]|.[\xD8-\xDB].[\xDC-\xDF])*+\z"
+    return F.decode(_whole_utf16_characters(content), "iso-8859-1").rlike(units)
+
+
 def decode(content: Column, encoding: str) -> Column:
     """The text of a file's bytes, without any byte-order mark."""
     if encoding == WINDOWS_1252:

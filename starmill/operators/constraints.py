@@ -49,6 +49,18 @@ def orphans(children: DataFrame, parents: DataFrame, on: Mapping[str, str]) -> D
     return _filled(children, on).join(parents.select(*on.values()).toDF(*on), list(on), "left_anti")
 
 
+def key_text(columns: Iterable[str]) -> str:
+    """SQL for a key of any types as one text, which is null if any of its columns is."""
+    *leading, last = (f"string({quoted(column)})" for column in columns)
+    return "concat(" + "".join(f"length({text}), ':', {text}, " for text in leading) + f"{last})"
+
+
+def key_values(rows: DataFrame, keys: Mapping[str, Iterable[str]], *kept: str) -> DataFrame:
+    """``rule`` and ``value`` for each of the named ``keys`` that a row fills, so one scan serves them all."""
+    entries = ", ".join(f"{sql_text(name)}, {key_text(columns)}" for name, columns in keys.items())
+    return rows.selectExpr(*kept, f"stack({len(keys)}, {entries}) AS (rule, value)").where("value IS NOT NULL")
+
+
 def failed_checks(rows: DataFrame, checks: Mapping[str, str]) -> DataFrame:
     """Each row once per SQL condition that is false for it, named in ``rule_name``. Null passes."""
     failures = ", ".join(f"if(NOT ({rule}), {sql_text(name)}, NULL)" for name, rule in checks.items())
@@ -79,20 +91,18 @@ def enforce(declared: Sequence[Table], tables: Mapping[str, DataFrame]) -> None:
 def _findings(table: Table, tables: Mapping[str, DataFrame]) -> Iterable[DataFrame]:
     """For each constraint of ``table``, rows of ``constraint_name`` and a number of ``violations``."""
     rows = tables[table.name]
-
-    def named(kind: str, columns: Iterable[str]) -> str:
-        return sql_text(f"{kind}({', '.join(columns)})") + " AS constraint_name"
-
     if table.required or table.max_lengths:
         yield domain_violations(rows, table.required, table.max_lengths).selectExpr(
             "concat(rule_name, '(', column_name, ')') AS constraint_name", "violations"
         )
     for key in filter(None, [table.primary_key, *table.unique]):
-        yield duplicate_keys(rows, key).selectExpr(named("unique", key), "occurrences AS violations")
-    for link in table.foreign_keys:
-        used = rows.groupBy(*link.on).agg(F.count("*").alias("violations"))
-        missing = orphans(used, tables[link.parent], link.on)
-        yield missing.selectExpr(named("foreign_key", link.on), "violations")
+        name = sql_text(f"unique({', '.join(key)})")
+        yield duplicate_keys(rows, key).selectExpr(f"{name} AS constraint_name", "occurrences AS violations")
+    if links := {f"foreign_key({', '.join(link.on)})": link for link in table.foreign_keys}:
+        used = key_values(rows, {name: link.on for name, link in links.items()}).groupBy("rule", "value").count()
+        known = union_all(key_values(tables[link.parent], {name: link.on.values()}) for name, link in links.items())
+        missing = used.join(known, ["rule", "value"], "left_anti")
+        yield missing.selectExpr("rule AS constraint_name", "count AS violations")
     if table.checks:
         yield failed_checks(rows, table.checks).selectExpr("rule_name AS constraint_name", "1L AS violations")
 

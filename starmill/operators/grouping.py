@@ -6,14 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.cleaning import recode
+from starmill.operators.joins import union_all
 from starmill.schema import quoted
 
 
 def group_by_each(rows: DataFrame, groupings: Mapping[str, Sequence[str]], label: str, *values: Column) -> DataFrame:
     """Aggregate by each of the distinct ``groupings``, whose name goes in the first column, ``label``.
 
-    Columns that a grouping does not use are null on its rows.
+    Columns that a grouping does not use are null on its rows. A grouping by nothing has its one row even
+    if there are no ``rows``.
     """
+    totals = [rows.agg(F.lit(name).alias(label), *values) for name, grouping in groupings.items() if not grouping]
+    groupings = {name: grouping for name, grouping in groupings.items() if grouping}
+    if not groupings:
+        return union_all(totals)
     columns = list(dict.fromkeys(column for grouping in groupings.values() for column in grouping))
     # grouping_id() has one bit per column, the last one lowest, which is set if the column is unused.
     names = {
@@ -22,4 +28,4 @@ def group_by_each(rows: DataFrame, groupings: Mapping[str, Sequence[str]], label
     }
     groups = rows.groupingSets([list(grouping) for grouping in groupings.values()], *columns)
     cells = groups.agg(recode(F.grouping_id(), names).alias(label), *values)
-    return cells.select(label, *(quoted(column) for column in cells.columns if column != label))
+    return union_all([cells.select(label, *(quoted(column) for column in cells.columns if column != label)), *totals])

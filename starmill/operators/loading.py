@@ -2,34 +2,19 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.constraints import duplicate_keys, require_none
-from starmill.operators.joins import seen, unseen
+from starmill.operators.joins import seen, union_all, unseen
 from starmill.operators.numbering import nulls_last, with_serial_key
+from starmill.operators.pruning import spanned_by
 from starmill.operators.ranking import keep_last
 from starmill.scratch import stash
 from starmill.sources.warehouse import Warehouse
 
 
-def spanned_by(batch: DataFrame, *columns: str) -> Column:
-    """A filter for the ranges that ``columns`` cover in ``batch``.
-
-    The limits are fetched as constants, because only those reach the Parquet scan. A small batch
-    then reads only its own part of a large table that is roughly in the order of such a column.
-    """
-    limits = batch.agg(*(F.array(F.min(name), F.max(name)).cast("array<string>") for name in columns)).first()
-    ranges = (
-        F.col(name).between(*(F.lit(limit).cast(batch.schema[name].dataType) for limit in pair))
-        for name, pair in zip(columns, limits, strict=True)
-    )
-    return reduce(and_, ranges)
-
-
 def not_stored(
     warehouse: Warehouse, table: str, rows: DataFrame, key: Sequence[str], among: Column | None = None
 ) -> DataFrame:
@@ -44,10 +29,14 @@ def not_stored(
 
 
 def append_new(
-    warehouse: Warehouse, table: str, rows: DataFrame, key: Sequence[str], among: Column | None = None
+    warehouse: Warehouse, table: str, rows: DataFrame, key: Sequence[str], cluster_by: str | None = None
 ) -> DataFrame:
-    """Append those of ``rows``, unique on ``key``, that are ``not_stored``, and return them."""
-    return warehouse.append(table, not_stored(warehouse, table, rows, key, among))
+    """Append those of ``rows``, unique on ``key``, that are ``not_stored``, and return them.
+
+    With ``cluster_by``, one of the key's columns, only the stored rows near those of the batch are read.
+    """
+    among = spanned_by(rows, cluster_by) if cluster_by and warehouse.exists(table) else None
+    return warehouse.append(table, not_stored(warehouse, table, rows, key, among), cluster_by)
 
 
 def backfill_and_catch_up(
@@ -67,19 +56,28 @@ def backfill_and_catch_up(
     return warehouse.read(table)
 
 
-def extend_dimension(warehouse: Warehouse, table: str, members: DataFrame, key: str) -> DataFrame:
-    """Store the unseen ``members`` under the next free surrogate keys and return the dimension.
+def extend_dimension(
+    warehouse: Warehouse, table: str, members: DataFrame, key: str, natural_key: Sequence[str] = ()
+) -> DataFrame:
+    """Store the unseen ``members`` under the next free surrogate keys, and return all given ones with theirs.
 
-    All columns of ``members`` form the natural key, and new ones are numbered in their order.
+    New members are numbered in the order of ``natural_key``, by default all columns; other columns must
+    follow from it, and stay as first stored. The dimension is clustered by the natural key's last column,
+    and its highest key is kept beside it, so a batch reads only the pages that could hold its members.
     """
-    members, last_key = members.distinct(), 0
-    if warehouse.exists(table):
-        stored = warehouse.read(table)
-        # A small batch can be broadcast to pick out its stored members, so the dimension is not shuffled.
-        members = unseen(members, seen(stored, members, members.columns), members.columns)
-        last_key = stored.agg(F.max(key)).first()[0] or 0
-    warehouse.append(table, with_serial_key(members, key, members.columns, start=last_key + 1))
-    return warehouse.read(table)
+    members, natural_key = members.distinct(), list(natural_key or members.columns)
+    counter, cluster_by = f"_last_keys/{table}", natural_key[-1]
+    with warehouse.load():
+        known, last_key = [], 0
+        if warehouse.exists(table):
+            stored = warehouse.read(table)
+            known = [stash(seen(stored.where(spanned_by(members, cluster_by)), members, natural_key))]
+            members = unseen(members, known[0], natural_key)
+            highest = warehouse.read(counter) if warehouse.exists(counter) else stored.agg(F.max(key))
+            last_key = highest.first()[0] or 0
+        added = warehouse.append(table, with_serial_key(members, key, natural_key, last_key + 1), cluster_by)
+        warehouse.replace(counter, added.agg((F.count("*") + last_key).alias(key)))
+    return union_all([added, *known])
 
 
 @dataclass(frozen=True)
@@ -87,8 +85,9 @@ class KeyedTable:
     """A stored table with one row per non-null ``key``, in which the greatest ``version`` wins.
 
     A small batch is stored beside the table and resolved on reading. The table is rewritten only
-    once such batches reach ``merge_share`` of its size, or number more than ``max_batches``, so
-    the cost of an upsert follows the size of the batch and not that of the table.
+    once such batches reach ``merge_share`` of its size, so the cost of an upsert follows the size of
+    the batch and not that of the table. So does the cost of reading a batch's keys back, if the table is
+    clustered by a column of the key in which a batch has few runs of values, such as a date.
     """
 
     warehouse: Warehouse
@@ -96,15 +95,15 @@ class KeyedTable:
     key: Sequence[str]
     version: Sequence[str]
     merge_share: float = 0.25
-    max_batches: int = 200
+    cluster_by: str | None = None
 
     def upsert(self, batch: DataFrame) -> DataFrame:
         """Insert new keys and replace the stored rows that ``batch`` beats; return its best row per key."""
         with self.warehouse.load():
-            offered = self.warehouse.append(self.name, keep_last(batch, self.key, self.version))
+            offered = self.warehouse.append(self.name, keep_last(batch, self.key, self.version), self.cluster_by)
             merged, *batches = self.warehouse.folder_sizes(self.name)
-            if sum(batches) > merged * self.merge_share or len(batches) > self.max_batches:
-                self.warehouse.replace(self.name, self.read())
+            if sum(batches) > merged * self.merge_share:
+                self.warehouse.replace(self.name, self.read(), cluster_by=self.cluster_by)
         return offered
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
@@ -112,7 +111,8 @@ class KeyedTable:
         rows = self.warehouse.read(self.name)
         if matching is not None:
             wanted = stash(matching.select(*self.key).distinct())
-            rows = seen(rows.where(spanned_by(wanted, *self.key)), wanted, self.key)
+            nearby = rows.where(spanned_by(wanted, self.cluster_by)) if self.cluster_by else rows
+            rows = seen(nearby, wanted, self.key)
         is_merged = len(self.warehouse.folders(self.name)) == 1
         return rows if is_merged else keep_last(rows, self.key, self.version)
 

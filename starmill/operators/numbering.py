@@ -59,25 +59,36 @@ def with_running_totals(rows: DataFrame, order_by: Sequence[str], totals: Mappin
 
 
 def number_lines(
-    lines: DataFrame, headers: DataFrame, group: str, serial: str, name: str, block_rows: int = BLOCK_ROWS
+    lines: DataFrame,
+    headers: DataFrame,
+    group: str,
+    serial: str,
+    name: str,
+    block_rows: int = BLOCK_ROWS,
+    summed: Sequence[str] = (),
 ) -> DataFrame:
     """Join lines to their header on ``group`` and number each group's lines from 1 by ``serial``.
 
     ``serial`` is a unique integer, so a run of ``block_rows`` ids holds at most that many lines.
-    Lines are numbered within such blocks, and each block is given its header and the number of
-    lines before it. A group of any size is therefore spread over the cluster.
+    Each such block is given its header and the number of lines before it, and lines are numbered
+    within their block. A group of any size is therefore spread over the cluster.
+
+    Each non-null column of ``summed`` gets ``<column>_so_far``, its sum over the group up to and
+    including the line, and ``<column>_total``.
     """
     blocked = _with_block(lines, serial, block_rows)
-    earlier = Window.partitionBy(group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocked.groupBy(group, "_block").agg(F.sum(F.count("*")).over(earlier).alias("_before"))
-    place = F.row_number().over(Window.partitionBy(group, "_block").orderBy(serial))
-    return (
-        blocked.repartition(group, "_block")
-        .withColumn(name, place)
-        .join(blocks.join(headers, group), [group, "_block"])
-        .withColumn(name, (F.zeroifnull("_before") + F.col(name)).cast("int"))
-        .drop("_block", "_before")
-    )
+    across = Window.partitionBy(group).orderBy("_block")
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+    whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = Window.partitionBy(group, "_block").orderBy(serial).rowsBetween(Window.unboundedPreceding, 0)
+    offsets = [F.sum(F.count("*")).over(earlier).alias("_before")]
+    running = {name: (F.zeroifnull("_before") + F.row_number().over(so_far)).cast("int")}
+    for column in summed:
+        offsets.append(F.sum(F.sum(column)).over(earlier).alias(f"{column}_so_far"))
+        offsets.append(F.sum(F.sum(column)).over(whole).alias(f"{column}_total"))
+        running[f"{column}_so_far"] = F.zeroifnull(f"{column}_so_far") + F.sum(column).over(so_far)
+    blocks = blocked.groupBy(group, "_block").agg(*offsets).join(headers, group)
+    return blocked.join(blocks, [group, "_block"]).withColumns(running).drop("_block", "_before")
 
 
 def consecutive_pairs(

@@ -1,5 +1,7 @@
 """Describing and comparing whole tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,13 +24,13 @@ def profile(rows: DataFrame) -> DataFrame:
     )
 
 
-def infer_types(cells: DataFrame) -> DataFrame:
-    """Profile untyped (``column_name``, ``value``) cells: each column's narrowest type and its nulls."""
+def infer_types(cells: DataFrame, types: Sequence[str] = _INFERRED_TYPES) -> DataFrame:
+    """Profile untyped (``column_name``, ``value``) cells: each column's narrowest of ``types``, and its nulls."""
     # A failing cast is slow, so only text that looks like an integer is tried as one.
     texts = {"bigint": r"if(value RLIKE r'\A[+-]?\d+\z', value, NULL)"}
     fits = {
         name: F.expr(f"count(value) > 0 AND count({parse_sql(texts.get(name, 'value'), name)}) = count(value)")
-        for name in _INFERRED_TYPES
+        for name in types
     }
     values = cells.groupBy("column_name", "value").count()
     return values.groupBy("column_name").agg(

@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmill.schema import quoted
+
 
 def keep_first(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Per key, the row that is smallest in ``order_by``, where null is the smallest value."""
@@ -20,9 +22,9 @@ def _keep_one(
     rows: DataFrame, key: Sequence[str], order_by: Sequence[str], pick: Callable[[Column, Column], Column]
 ) -> DataFrame:
     """An aggregate rather than a window, so a hot key shrinks to one row per task before the shuffle."""
-    others = [column for column in rows.columns if column not in key]
-    winners = rows.groupBy(*key).agg(pick(F.struct(*others), F.struct(*order_by)).alias("_row"))
-    return winners.select(*key, "_row.*").select(*rows.columns)
+    others = [quoted(column) for column in rows.columns if column not in key]
+    winners = rows.groupBy(*map(quoted, key)).agg(pick(F.struct(*others), F.struct(*order_by)).alias("_row"))
+    return winners.select("*", "_row.*").select(*map(quoted, rows.columns))
 
 
 def top_with_ties(rows: DataFrame, value: str, count: int, within: Sequence[str]) -> DataFrame:

@@ -98,3 +98,34 @@ def _with_parents(nodes: DataFrame, code: str, label: str) -> DataFrame:
     families = with_running_totals(entries, ["_depth", code], {"_family": "_head"})
     heads = families.where("_head = 1").select("_family", F.col(label).alias("parent"))
     return families.where("_child = 1").join(heads, "_family", "left")
+
+
+def ring_members(links: DataFrame) -> DataFrame:
+    """Each ``node`` that the ``links`` (``node``, ``ancestor``), at most one per node, lead back to.
+
+    Jumps are doubled until the places where they land stop thinning out. Only rings are then left.
+    """
+    jumps, landings = links.select("node", "ancestor", F.lit(1).alias("factor")), None
+    while True:
+        jumps = stash(_chained(jumps, jumps))
+        earlier, landings = landings, jumps.agg(F.count_distinct("ancestor")).first()[0]
+        if landings in (0, earlier):
+            return jumps.select(F.col("ancestor").alias("node")).distinct()
+
+
+def ancestry(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Each ``node`` with every ``ancestor``, itself included, and ``factor`` multiplied along the way.
+
+    ``links`` has these three columns, at most one row per node, and no ring. Every pass doubles the reach.
+    """
+    paths = nodes.select("node", F.col("node").alias("ancestor"), F.lit(1).alias("factor"))
+    jumps = stash(links)
+    while not jumps.isEmpty():
+        paths = paths.unionByName(stash(_chained(paths, jumps)))
+        jumps = stash(_chained(jumps, jumps))
+    return paths
+
+
+def _chained(paths: DataFrame, jumps: DataFrame) -> DataFrame:
+    onward = jumps.selectExpr("node AS ancestor", "ancestor AS beyond", "factor AS further")
+    return paths.join(onward, "ancestor").selectExpr("node", "beyond AS ancestor", "factor * further AS factor")

@@ -2,6 +2,7 @@
 
 from starmill.plans.insights.attributes import (
     bank_column_profile,
+    bank_keyed_load,
     bank_rule_mining,
     basket_vocabulary,
     frequent_itemsets,
@@ -22,6 +23,7 @@ from starmill.plans.insights.predictions import bike_buyer_model, model_sales_fo
 __all__ = [
     "approx_bin_limits",
     "bank_column_profile",
+    "bank_keyed_load",
     "bank_rule_mining",
     "basket_recommendations",
     "basket_vocabulary",

@@ -1,5 +1,7 @@
 """Associations between attribute values, where each customer is a basket of 'column=value' items."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from starmill.mining.thresholds import reaches, wide
 from starmill.operators.profiling import infer_types
 from starmill.scratch import stash
 from starmill.sources.delimited import Dialect, read_cells
+from starmill.sources.inferred import read_keyed
 from starmill.sources.tables import Sources
 from starmill.sources.warehouse import Warehouse
 
@@ -26,6 +29,9 @@ CUSTOMER_ATTRIBUTES = (
 ITEM_SEPARATOR = " | "
 MIN_SUPPORT = 0.2
 
+BANK_TYPES = {"age": "int"}
+BANK_DEFAULTS = {"age": 0}
+
 
 def customer_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """One basket per person, empty if all their attributes are null."""
@@ -75,6 +81,25 @@ def bank_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_types(_bank_records(spark, data_dir).selectExpr("inline(cells)"))
 
 
+def bank_keyed_load(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    key: Sequence[str] = ("id",),
+    types: Mapping[str, str] = BANK_TYPES,
+    defaults: Mapping[str, object] = BANK_DEFAULTS,
+    column_names: Sequence[str] = (),
+) -> DataFrame:
+    """Replace the keyed table of bank customers from files without a schema, inferring the types not given.
+
+    With ``column_names``, the files are taken to have no header.
+    """
+    files, dialect = Sources(spark, data_dir).feed("bank"), Dialect(header=not column_names)
+    customers, rejects = read_keyed(files, dialect, key, types, defaults, column_names)
+    tables = {"bank_customers": customers, "rejected_bank_records": rejects}
+    return Warehouse(spark, warehouse_dir).replace_all(tables)["bank_customers"]
+
+
 def bank_rule_mining(
     spark: SparkSession,
     data_dir: str,
@@ -82,10 +107,12 @@ def bank_rule_mining(
     min_support: float = MIN_SUPPORT,
     min_confidence: float = 0.7,
 ) -> DataFrame:
-    """From bank customer files to their strong rules. The files' column profile is stored on the way."""
+    """From bank customer files to their strong rules, storing their column profile and garbled records on the way."""
     attributes = F.filter("cells", lambda cell: cell["column_name"] != "id")
-    records = stash(_bank_records(spark, data_dir).withColumn("items", cell_items(attributes)))
-    Warehouse(spark, warehouse_dir).replace("bank_column_profile", infer_types(records.selectExpr("inline(cells)")))
+    read = stash(_bank_records(spark, data_dir).withColumn("items", cell_items(attributes)))
+    records = read.where("NOT garbled")
+    profile, garbled = infer_types(records.selectExpr("inline(cells)")), read.where("garbled").drop("garbled", "items")
+    Warehouse(spark, warehouse_dir).replace_all({"bank_column_profile": profile, "garbled_bank_records": garbled})
     frequent = itemsets.frequent_itemsets(records, min_support)
     return as_report(association_rules(frequent, min_confidence), ", ").selectExpr(
         "antecedents",
@@ -98,4 +125,4 @@ def bank_rule_mining(
 
 
 def _bank_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_cells(Sources(spark, data_dir).feed("bank"), Dialect(header=True)).select("cells")
+    return read_cells(Sources(spark, data_dir).feed("bank"), Dialect(header=True))

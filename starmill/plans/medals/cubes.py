@@ -9,7 +9,8 @@ from starmill.cube import Cube, Star
 from starmill.cube import measures as m
 from starmill.functions.cleaning import first_match
 from starmill.plans.medals.star import DIMENSIONS, FACT
-from starmill.plans.medals.wins import ATHLETE, EVENT, read_wins
+from starmill.plans.medals.stored import read_wins
+from starmill.plans.medals.wins import ATHLETE, EVENT
 
 HIERARCHIES = {
     "Athlete": ATHLETE,
@@ -44,8 +45,8 @@ def medal_cube(star: Star) -> Cube:
     return cube
 
 
-def staged_cube(spark: SparkSession, data_dir: str) -> Cube:
-    """The medal cube straight over staging, for questions that need no surrogate keys."""
+def wins_cube(spark: SparkSession, data_dir: str) -> Cube:
+    """The medal cube over the wins in ``data_dir``: staged tables, or a warehouse with a medal star."""
     return medal_cube(Star("win", read_wins(spark, data_dir), key=["medal_id"]))
 
 
@@ -53,29 +54,28 @@ def stored_star_cube(tables: Mapping[str, DataFrame]) -> Cube:
     """The medal cube over the six tables of a built star."""
     star = Star(FACT.name, tables[FACT.name], key=["medal_win_id"])
     for table, dimension in DIMENSIONS.items():
-        as_in_wins = {stored: name for name, stored in dimension.natural_key.items()}
-        star.link(table, tables[table].withColumnsRenamed(as_in_wins), on=dimension.key)
+        star.link(table, dimension.named_as_in_wins(tables[table]), on=dimension.key)
     return medal_cube(star)
 
 
 def cube_top_discipline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the discipline with the most medals in each region, beside the region's total."""
-    return staged_cube(spark, data_dir).query(["top_discipline", "total_medals"], ["region"])
+    return wins_cube(spark, data_dir).query(["top_discipline", "total_medals"], ["region"])
 
 
 def cube_top_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the country with the most medals in each discipline, with its count and the total."""
-    return staged_cube(spark, data_dir).query(["top_country", "top_medals", "total_medals"], ["discipline_title"])
+    return wins_cube(spark, data_dir).query(["top_country", "top_medals", "total_medals"], ["discipline_title"])
 
 
 def cube_level_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the levels of the medal cube, each with its number of members."""
-    return staged_cube(spark, data_dir).count_members()
+    return wins_cube(spark, data_dir).count_members()
 
 
 def cube_medal_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count medals, athletes, events and medal types at every depth of country, time and discipline."""
-    return staged_cube(spark, data_dir).query(
+    return wins_cube(spark, data_dir).query(
         ["total_medals", "athlete_names", "event_count", "medal_types"],
         ["country_name", "game_year", "discipline_title"],
         subtotals=True,
@@ -84,14 +84,14 @@ def cube_medal_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cube_scoped_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region and season, add up each discipline's athletes and count the countries' distinct tallies."""
-    return staged_cube(spark, data_dir).query(
+    return wins_cube(spark, data_dir).query(
         ["total_medals", "athlete_names", "names_by_discipline", "distinct_tallies"], ["region", "game_season"]
     )
 
 
 def approx_cube_athletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate distinct athlete names by country and discipline; subtotals merge the cells' sketches."""
-    cube = staged_cube(spark, data_dir)
+    cube = wins_cube(spark, data_dir)
     cube.hierarchies["Country"] = ["country_name"]
     cube.measures["athlete_names"] = m.approximate_distinct("athlete_full_name")
     levels, measures = ["country_name", "discipline_title"], ["total_medals", "athlete_names"]

@@ -1,49 +1,111 @@
 """A medal star that grows load by load, and in which a key never changes once it is given."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmill.operators.joins import look_up
 from starmill.operators.loading import backfill_and_catch_up, extend_dimension, not_stored
-from starmill.plans.medals.wins import ATHLETE, EVENT, read_wins
+from starmill.plans.medals.wins import ATHLETE, EVENT, TEAM_EVENT, MedalStaging
 from starmill.scratch import stash
 from starmill.session import in_parallel
 from starmill.sources.warehouse import Warehouse
 
+
+class GrowingDimension(NamedTuple):
+    """A surrogate key, the columns of a win that name a member, and those that describe it."""
+
+    key: str
+    natural_key: Sequence[str]
+    attributes: Sequence[str] = ()
+
+
 ATHLETES = "growing_dim_athlete"
-EVENTS = "growing_dim_event"
+COUNTRIES = "growing_dim_country"
+HOSTS = "growing_dim_host"
+DIMENSIONS = {
+    ATHLETES: GrowingDimension("athlete_id", ATHLETE),
+    "growing_dim_event": GrowingDimension("event_id", EVENT),
+    COUNTRIES: GrowingDimension("country_id", ["country_name"], ["region"]),
+    "growing_dim_time": GrowingDimension("time_id", ["game_year", "game_season"]),
+    HOSTS: GrowingDimension("host_id", ["game_slug"], ["game_location"]),
+}
 WINS = "growing_fact_medal_wins"
-
-_KEYS = {ATHLETES: "athlete_id", EVENTS: "event_id"}
-_NATURAL_KEYS = {ATHLETES: ATHLETE, EVENTS: EVENT}
+REJECTS = "growing_rejected_medals"
+MEDAL_TABLE = "medal_table"
 
 
 def append_wins(wins: DataFrame, warehouse: Warehouse, load_no: int, among: Column | None = None) -> None:
-    """Store the unseen wins, after their unseen athletes and events, in one load.
+    """Store the unseen wins, after the unseen members of their five dimensions, in one load.
 
     ``among`` narrows the search for stored wins; it must hold for every one that is in ``wins``.
     """
-    attributes = ("game_year", "medal_type")
-    wins = wins.select("medal_id", *ATHLETE, *EVENT, *attributes)
-    wins = stash(not_stored(warehouse, WINS, wins, ["medal_id"], among))
+    described = [column for each in DIMENSIONS.values() for column in (*each.natural_key, *each.attributes)]
+    wins = stash(not_stored(warehouse, WINS, wins.select("medal_id", "medal_type", *described), ["medal_id"], among))
 
     def extend(table: str) -> DataFrame:
-        return extend_dimension(warehouse, table, wins.select(*_NATURAL_KEYS[table]), _KEYS[table])
+        key, natural_key, attributes = DIMENSIONS[table]
+        return extend_dimension(warehouse, table, wins.select(*natural_key, *attributes), key, natural_key)
 
     with warehouse.load():
         facts = wins.withColumn("load_no", F.lit(load_no))
-        for table, dimension in in_parallel(warehouse.spark, extend, _KEYS).items():
-            facts = facts.join(dimension, list(_NATURAL_KEYS[table]))
-        warehouse.append(WINS, facts.select("medal_id", *_KEYS.values(), *attributes, "load_no"))
+        for table, members in in_parallel(warehouse.spark, extend, DIMENSIONS).items():
+            facts = look_up(facts, members, DIMENSIONS[table].natural_key, DIMENSIONS[table].key)
+        keys = (dimension.key for dimension in DIMENSIONS.values())
+        warehouse.append(WINS, facts.select("medal_id", *keys, "game_year", "medal_type", "load_no"), "medal_id")
+
+
+def medal_table(warehouse: Warehouse) -> DataFrame:
+    """Each country's medals and place at each Games, from the growing star alone."""
+    placeholders = warehouse.read(ATHLETES).where(F.col("athlete_full_name") == TEAM_EVENT)
+    wins = warehouse.read(WINS).join(stash(placeholders), "athlete_id", "left")
+    tallies = wins.groupBy("host_id", "country_id", "game_year").agg(
+        F.count("*").alias("total_medals"),
+        *(F.count_if(F.col("medal_type") == metal.upper()).alias(metal) for metal in ("gold", "silver", "bronze")),
+        F.count("athlete_full_name").alias("placeholder_medals"),
+    )
+    named = tallies.join(warehouse.read(HOSTS), "host_id").join(warehouse.read(COUNTRIES), "country_id")
+    place = F.rank().over(Window.partitionBy("host_id").orderBy(F.desc("total_medals")))
+    return named.select("game_slug", "country_name", "game_year", "region", *tallies.columns[3:], place.alias("place"))
 
 
 def medal_star_increment(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, history_before: int = 2000
 ) -> DataFrame:
     """Backfill the wins of earlier Games, then catch up with all others, and return the stored keys."""
-    warehouse, wins = Warehouse(spark, warehouse_dir), read_wins(spark, data_dir)
+    warehouse, wins = Warehouse(spark, warehouse_dir), MedalStaging.read(spark, data_dir).wins()
     history = wins.where(F.col("game_year") < history_before)
 
     def load(rows: DataFrame, load_no: int) -> None:
         append_wins(rows, warehouse, load_no)
 
-    return backfill_and_catch_up(warehouse, WINS, load, history, wins).select("medal_id", *_KEYS.values(), "load_no")
+    stored = backfill_and_catch_up(warehouse, WINS, load, history, wins)
+    return stored.select("medal_id", "athlete_id", "event_id", "load_no")
+
+
+def medal_table_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    history_before: int = 2000,
+    placeholder_athlete: bool = True,
+) -> DataFrame:
+    """Grow the medal star, and after each load rewrite the medal table of every Games from it.
+
+    With ``placeholder_athlete``, medals without a name count under the athlete 'Team Event'. Otherwise they
+    are quarantined, like all medals that are no wins.
+    """
+    warehouse, staging = Warehouse(spark, warehouse_dir), MedalStaging.read(spark, data_dir)
+    if placeholder_athlete:
+        staging = staging.with_placeholder_athlete(for_junk_names=False)
+
+    def load(rows: DataFrame, load_no: int) -> None:
+        with warehouse.load():
+            append_wins(rows, warehouse, load_no)
+            warehouse.replace_all({MEDAL_TABLE: medal_table(warehouse), REJECTS: staging.rejects()})
+
+    wins = staging.wins()
+    backfill_and_catch_up(warehouse, WINS, load, wins.where(F.col("game_year") < history_before), wins)
+    return warehouse.read(MEDAL_TABLE)

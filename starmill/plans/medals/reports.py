@@ -1,4 +1,4 @@
-"""Standing reports on medal wins."""
+"""Standing reports on medal wins. ``data_dir`` holds the staged tables, or is a warehouse with a medal star."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmill.operators.ranking import latest_periods, mark_leaders, top_with_ties
-from starmill.plans.medals.wins import ATHLETE, EVENT, TEAM_EVENT, read_wins
+from starmill.plans.medals.stored import read_wins
+from starmill.plans.medals.wins import ATHLETE, EVENT, TEAM_EVENT
 
 # A host that is spelled unlike its country does not match; align such names before staging.
 _AT_HOME = "country_name = game_location"

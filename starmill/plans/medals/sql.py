@@ -197,3 +197,17 @@ SELECT region, country_name, count(*) AS country_medals,
        (sum(count(*)) OVER (PARTITION BY region))::BIGINT AS region_medals,
        (rank() OVER (PARTITION BY region ORDER BY count(*) DESC))::INTEGER AS region_rank
 FROM wins GROUP BY 1, 2"""
+
+MEDAL_TABLE = """
+WITH listed AS (SELECT country_name, min(region) AS region FROM country_sources WHERE source_name = 'list' GROUP BY 1),
+named AS (SELECT *, coalesce(athlete_full_name, 'Team Event') AS athlete FROM medal_results)
+SELECT game_slug, country_name, game_year, region, count(*) AS total_medals,
+       count(*) FILTER (medal_type = 'GOLD') AS gold, count(*) FILTER (medal_type = 'SILVER') AS silver,
+       count(*) FILTER (medal_type = 'BRONZE') AS bronze,
+       count(*) FILTER (athlete = 'Team Event') AS placeholder_medals,
+       rank() OVER (PARTITION BY game_slug ORDER BY count(*) DESC)::INTEGER AS place
+FROM named JOIN listed USING (country_name)
+JOIN (SELECT DISTINCT game_slug, game_year FROM games_hosts) ON game_slug = slug_game
+WHERE NOT starts_with(athlete, '- ') AND discipline_title IS NOT NULL AND event_title IS NOT NULL
+      AND medal_type IS NOT NULL
+GROUP BY game_slug, country_name, game_year, region"""

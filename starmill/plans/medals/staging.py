@@ -1,11 +1,14 @@
 """Loading delivered medal and country files into staging tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmill.functions.parsing import parse_sql
 from starmill.operators.numbering import number_as_stored
 from starmill.schema import MONEY, Field, text_fields
-from starmill.sources.delimited import FILE_ORDER, Dialect, accepted, read_records, rejected
+from starmill.sources.delimited import FILE_ORDER, Dialect, accepted, read_records, reject, rejected
 from starmill.sources.tables import MEDAL_FIELDS, Sources
 from starmill.sources.warehouse import Warehouse
 
@@ -16,6 +19,9 @@ INDICATOR_DIALECT = Dialect(header=True, trim=True, null_markers=("..", "no data
 INDICATOR_LABELS = ("time_code", "country_name", "country_code")
 INDICATOR_FIGURES = ("poverty_share", "output_per_head", "infant_deaths")
 
+POPULATION_YEARS = range(1980, 2029)
+MILLIONS = "decimal(10,4)"
+
 
 def stage_medals(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace ``staged_medals`` with the files' records, numbered in file order, and return it."""
@@ -47,6 +53,50 @@ def stage_indicators(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     return warehouse.replace_all(tables)["staged_indicators"]
 
 
+def stage_population(files: DataFrame, warehouse: Warehouse, years: Sequence[int] = POPULATION_YEARS) -> DataFrame:
+    """Replace ``staged_population``, which has a column per year, and ``population``, which has a row per year.
+
+    A record needs a country and at least one filled year. A figure that is neither a number that fits nor
+    a marker for a missing one becomes null and is a ``bad_value``. Returns the long table.
+    """
+    columns = {year: f"population_{year}" for year in years}
+    fields = [Field("country_name", required=True), *text_fields(*columns.values())]
+    records = read_records(files.select("file_path", "file_bytes"), fields, Dialect(header=True, trim=True))
+    records = reject(records, F.when(F.coalesce(*columns.values()).isNull(), "no figures"))
+
+    def number(text: str) -> str:
+        # Rounding looks no further than the fifth decimal place, and a cast refuses very long text.
+        digits = rf"regexp_replace({text}, r'(?<=\.\d{{5}})\d+', '')"
+        return rf"if({text} RLIKE r'\A-?(\d+\.?\d*|\.\d+)\z', try_cast({digits} AS {MILLIONS}), NULL)"
+
+    figures = accepted(records).selectExpr(
+        *FILE_ORDER,
+        "country_name",
+        f"array({', '.join(map(INDICATOR_DIALECT.value_sql, columns.values()))}) AS texts",
+        f"transform(texts, text -> {number('text')}) AS numbers",
+    )
+    all_years = f"array({', '.join(map(str, years))})"
+    wide = figures.selectExpr(
+        *FILE_ORDER,
+        "country_name",
+        *(f"numbers[{index}] AS {column}" for index, column in enumerate(columns.values())),
+        f"filter({all_years}, (year, index) -> texts[index] IS NOT NULL AND numbers[index] IS NULL) AS bad_years",
+    )
+    pairs = ", ".join(f"{year}, {column}" for year, column in columns.items())
+    with warehouse.load():
+        tables = warehouse.replace_all({"staged_population": wide, "rejected_population_records": rejected(records)})
+        long = tables["staged_population"].selectExpr(
+            *FILE_ORDER, "country_name", "bad_years", f"stack({len(columns)}, {pairs}) AS (report_year, population)"
+        )
+        flagged = long.withColumn("bad_value", F.expr("array_contains(bad_years, report_year)"))
+        return warehouse.replace("population", flagged.drop("bad_years"))
+
+
+def population_file_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Stage the population files, which have a column per year, and unpivot them to country and year."""
+    return stage_population(Sources(spark, data_dir)["population_files"], Warehouse(spark, warehouse_dir))
+
+
 def medal_file_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Stage the delivered medal files with serial ids, quarantining records of the wrong width."""
     return stage_medals(Sources(spark, data_dir).feed("medals"), Warehouse(spark, warehouse_dir))

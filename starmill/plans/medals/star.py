@@ -10,6 +10,7 @@ from starmill.operators.joins import look_up
 from starmill.operators.numbering import with_serial_key
 from starmill.plans.medals.wins import EVENT, REJECT_FLAGS, MedalStaging
 from starmill.schema import Field, ForeignKey, Table
+from starmill.scratch import stash
 from starmill.session import in_parallel
 from starmill.sources.warehouse import Warehouse
 
@@ -31,6 +32,10 @@ class Dimension:
         """Number the members, store them and return them."""
         return store(self.table, with_serial_key(self.members(staging), self.key, self.order_by))
 
+    def named_as_in_wins(self, members: DataFrame) -> DataFrame:
+        """Stored members under the column names that wins have."""
+        return members.withColumnsRenamed({stored: name for name, stored in self.natural_key.items()})
+
 
 COUNTRY = Dimension(
     "dim_country",
@@ -88,7 +93,8 @@ def build_star(staging: MedalStaging, store: Store) -> dict[str, DataFrame]:
     star = in_parallel(wins.sparkSession, lambda table: DIMENSIONS[table].build(staging, store), DIMENSIONS)
     for table, dimension in DIMENSIONS.items():
         wins = look_up(wins, star[table], dimension.natural_key, dimension.key)
-    facts = with_serial_key(wins.select(*FACT.columns[1:]), "medal_win_id", ["medal_id"])
+    # A sort samples its input first, which would repeat the lookups unless their result is stored.
+    facts = with_serial_key(stash(wins.select(*FACT.columns[1:])), "medal_win_id", ["medal_id"])
     return {**star, FACT.name: store(FACT.name, facts)}
 
 
@@ -123,6 +129,14 @@ def medal_rejects(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     return stored.select("medal_id", *REJECT_FLAGS, "slug_year")
 
 
-def medal_star_build(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rebuild and validate the whole medal star from staging, and return its fact."""
-    return load_star(MedalStaging.read(spark, data_dir), Warehouse(spark, warehouse_dir))[FACT.name]
+def medal_star_build(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, placeholder_athlete: bool = False
+) -> DataFrame:
+    """Rebuild and validate the whole medal star from staging, and return its fact.
+
+    With ``placeholder_athlete``, medals without a name count under the athlete 'Team Event'.
+    """
+    staging = MedalStaging.read(spark, data_dir)
+    if placeholder_athlete:
+        staging = staging.with_placeholder_athlete(for_junk_names=False)
+    return load_star(staging, Warehouse(spark, warehouse_dir))[FACT.name]

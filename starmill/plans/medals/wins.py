@@ -52,9 +52,10 @@ class MedalStaging:
         medals = sources["medal_results"] if medal_results is None else medal_results
         return cls(medals, sources["games_hosts"], sources["country_sources"])
 
-    def with_placeholder_athlete(self) -> MedalStaging:
-        """The same tables, but medals without a usable name go to an athlete 'Team Event' and so count."""
-        name = F.coalesce(junk_to_null(F.col("athlete_full_name"), f"^{_JUNK_PREFIX}"), F.lit(TEAM_EVENT))
+    def with_placeholder_athlete(self, for_junk_names: bool = True) -> MedalStaging:
+        """The same tables, but medals without a name, or with junk for one, count under an athlete 'Team Event'."""
+        name = F.col("athlete_full_name")
+        name = F.coalesce(junk_to_null(name, f"^{_JUNK_PREFIX}") if for_junk_names else name, F.lit(TEAM_EVENT))
         return replace(self, medal_results=self.medal_results.withColumn("athlete_full_name", name))
 
     def games(self) -> DataFrame:
@@ -108,8 +109,3 @@ class MedalStaging:
 
     def _with_gender(self) -> DataFrame:
         return self.medal_results.withColumn("gender", recode(F.col("event_gender"), GENDERS, TEAM_EVENT))
-
-
-def read_wins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wins among the medals staged in ``data_dir``."""
-    return MedalStaging.read(spark, data_dir).wins()

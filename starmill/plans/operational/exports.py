@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.functions.parsing import UTF16LE, WINDOWS_1252, decode, has_byte_order_mark
+from starmill.functions.parsing import UTF16LE, WINDOWS_1252, decode, has_byte_order_mark, is_valid_utf16
 from starmill.schema import LOCAL_TIME, UUID, Field, sql_text
 from starmill.scratch import materialize
 from starmill.sources.catalog import conform
@@ -55,17 +55,18 @@ def address_export_load(
 def legacy_export_convert(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Convert address and legacy exports to UTF-8 tab-separated files, and return one row per field.
 
-    A legacy file without a byte-order mark has an unknown encoding; it is listed in
-    ``skipped_exports`` and not converted.
+    A legacy file without a byte-order mark, or with bytes that are no UTF-16, is not converted. It is
+    listed in ``skipped_exports`` with its reason.
     """
     sources, warehouse = Sources(spark, data_dir), Warehouse(spark, warehouse_dir)
     content = F.col("file_bytes")
-    legacy, is_marked = sources.feed("legacy"), has_byte_order_mark(content, UTF16LE)
-    texts = legacy.where(is_marked).select("file_path", decode(content, UTF16LE).alias("text"))
+    fault = F.when(~has_byte_order_mark(content, UTF16LE), "no byte-order mark")
+    legacy = sources.feed("legacy").withColumn("skip_reason", fault.when(~is_valid_utf16(content), "invalid UTF-16"))
+    texts = legacy.where("skip_reason IS NULL").select("file_path", decode(content, UTF16LE).alias("text"))
     texts = texts.union(sources.feed("address").select("file_path", decode(content, WINDOWS_1252)))
     records = materialize(read_export_records(texts))
     with warehouse.load():
         write_tab_separated(records, warehouse.new_folder("tsv/exports"))
-        warehouse.replace("skipped_exports", legacy.where(~is_marked).drop("file_bytes"))
+        warehouse.replace("skipped_exports", legacy.where("skip_reason IS NOT NULL").drop("file_bytes"))
     fields = records.selectExpr(*FILE_ORDER, "posexplode(fields) AS (index, field_value)")
     return fields.selectExpr(*FILE_ORDER, "index + 1 AS field_no", "field_value")

@@ -54,6 +54,7 @@ def retail_margin_report(
         where={PRODUCTS.key: F.isnotnull},
         subtotals=True,
         scenarios=list(cube.scenarios),
+        always_total=True,
     )
     return cells.where("depth != 1").drop("depth")
 

@@ -1,5 +1,6 @@
 """The sales warehouse: its dimensions, facts, cube and views."""
 
+from starmill.plans.sales.channels import sales_fact_load
 from starmill.plans.sales.cubes import (
     cube_adhoc_query,
     cube_auto_measures,
@@ -38,6 +39,7 @@ __all__ = [
     "order_enrichment_load",
     "order_line_totals",
     "sales_breakdown",
+    "sales_fact_load",
     "sales_reason_load",
     "sales_territory_load",
     "target_mail",

@@ -45,8 +45,8 @@ MEASURES = {
     "sales": m.total("linetotal"),
     "line_count": m.count(),
     "mean_discount": m.mean("unitpricediscount"),
-    "order_count": m.count_distinct("salesorderid"),
-    "customers": m.count_distinct("customerid"),
+    "order_count": m.count_distinct("salesorderid", many_members=True),
+    "customers": m.count_distinct("customerid", many_members=True),
     "listprice": m.single_value("listprice"),
     "productline": m.single_value("productline"),
     "income": _INCOME,
@@ -102,9 +102,8 @@ def cube_slice_units(spark: SparkSession, data_dir: str, gender: str = "F") -> D
 
 def cube_store_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll store sales up from the store through city, state and country to the grand total."""
-    return sales_cube(Sources(spark, data_dir)).query(
-        ["quantity", "sales", "order_count", "customers"], ["partnername"], where=STORE_SALES, subtotals=True
-    )
+    cube, measures = sales_cube(Sources(spark, data_dir)), ["quantity", "sales", "order_count", "customers"]
+    return cube.query(measures, ["partnername"], where=STORE_SALES, subtotals=True, always_total=True)
 
 
 def cube_single_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,9 +117,8 @@ def cube_margin_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare income, cost and margin by territory group and category with those at lower bike costs."""
     cube = sales_cube(Sources(spark, data_dir))
     cube.hierarchies["Market"] = ["territorygroup", "categoryname"]
-    return cube.query(
-        ["income", "cost", "margin"], ["Market.categoryname"], subtotals=True, scenarios=list(cube.scenarios)
-    )
+    measures, levels = ["income", "cost", "margin"], ["Market.categoryname"]
+    return cube.query(measures, levels, subtotals=True, scenarios=list(cube.scenarios), always_total=True)
 
 
 def cube_adhoc_query(

@@ -54,7 +54,8 @@ def append_new_lines(
 
     These facts take nothing from a line but its number, and an order's stored numbers always run
     from 1 to the highest. So orders are compared rather than lines, and no line is ever sorted.
-    ``among`` narrows the search; it must hold for every stored line of these orders.
+    ``among`` narrows the search, and must hold for every stored line of these orders. With it, the table
+    is clustered by order number.
     """
     run = [column for column in key if column != LINE_NUMBER]
     values = [column for column in orders.columns if column not in ("salesorderid", "lines")]
@@ -64,7 +65,8 @@ def append_new_lines(
         orders = orders.join(stored.groupBy(*run).agg(F.max(LINE_NUMBER).alias("stored")), run, "left")
         first = F.zeroifnull("stored") + 1
     lines = explode_range(orders.withColumn("first", first), run, "first", "lines", LINE_NUMBER)
-    warehouse.append(table, lines.select("salesordernumber", F.col(LINE_NUMBER).cast("int"), *values))
+    lines = lines.select("salesordernumber", F.col(LINE_NUMBER).cast("int"), *values)
+    warehouse.append(table, lines, None if among is None else "salesordernumber")
 
 
 def order_line_totals(spark: SparkSession, data_dir: str) -> DataFrame:

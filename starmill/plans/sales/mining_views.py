@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from starmill.functions.cleaning import flag, recode
 from starmill.functions.dates import age_on, fiscal_year, in_fiscal_year
-from starmill.operators.loading import spanned_by
 from starmill.operators.numbering import number_lines
+from starmill.operators.pruning import spanned_by
 from starmill.plans.sales.orders import LINE_AMOUNT, MODEL, ORDER_NUMBER, REPORTING_DAY
 from starmill.sources.tables import Sources
 

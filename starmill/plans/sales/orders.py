@@ -8,6 +8,7 @@ ORDER_NUMBER = "concat('SO', salesorderid)"
 LINE_TOTAL = """CAST(
     CAST(unitprice * orderqty AS decimal(24,4)) * CAST(1 - unitpricediscount AS decimal(13,4))
     AS decimal(38,8))"""
+LINE_DISCOUNT = "CAST(unitprice * orderqty AS decimal(24,4)) * CAST(unitpricediscount AS decimal(13,4))"
 
 LINE_AMOUNT = "CAST(unitprice * orderqty AS decimal(38,4))"
 TOTAL_DUE = "subtotal + taxamt + freight"

@@ -101,7 +101,7 @@ SELECT (4 - bit_count(grouping(country, stateprovince, city, partnername)))::INT
        country, stateprovince, city, partnername, sum(orderqty)::BIGINT AS quantity, sum(linetotal) AS sales,
        count(DISTINCT salesorderid) AS order_count, count(DISTINCT customerid) AS customers
 FROM store_lines LEFT JOIN partners ON partnerid = storeid
-GROUP BY ROLLUP (country, stateprovince, city, partnername) HAVING count(*) > 0"""
+GROUP BY ROLLUP (country, stateprovince, city, partnername)"""
 
 AGREED_PRODUCT_VALUES = """
 SELECT (3 - bit_count(grouping(categoryname, modelname, productname)))::INTEGER AS depth,
@@ -128,7 +128,9 @@ WITH {_SCENARIO_LINES}
 SELECT scenario, (2 - bit_count(grouping(territorygroup, categoryname)))::INTEGER AS depth,
        territorygroup, categoryname, coalesce(sum(orderqty * listprice), 0)::DECIMAL(38,8) AS income,
        coalesce(sum(orderqty * unitcost), 0)::DECIMAL(38,8) AS cost, income - cost AS margin
-FROM scenario_lines GROUP BY scenario, ROLLUP (territorygroup, categoryname)"""
+FROM scenario_lines GROUP BY scenario, ROLLUP (territorygroup, categoryname)
+UNION ALL
+SELECT unnest(['Base', 'Lower actual cost']), 0, NULL, NULL, 0, 0, 0 WHERE NOT EXISTS (FROM order_details)"""
 
 STORE_MARGIN_CUBE = f"""
 WITH {_SCENARIO_LINES},
@@ -153,7 +155,7 @@ UNION ALL SELECT 'salesperson', NULL, NULL, salespersonid, sum(linetotal)
           FROM store_lines GROUP BY salespersonid
 UNION ALL SELECT 'salesperson_customer', NULL, customerid, salespersonid, sum(linetotal)
           FROM store_lines GROUP BY customerid, salespersonid
-UNION ALL SELECT 'total', NULL, NULL, NULL, sum(linetotal) FROM store_lines HAVING count(*) > 0"""
+UNION ALL SELECT 'total', NULL, NULL, NULL, sum(linetotal) FROM store_lines"""
 
 TERRITORY_STAFFING = """
 SELECT businessentityid, e.territoryid AS staff_territoryid, salesquota, t.territoryid, territoryname,

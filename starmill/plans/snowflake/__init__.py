@@ -1,5 +1,6 @@
-"""The snowflake sales warehouse as a whole: its design, its contents and its installation."""
+"""The snowflake sales warehouse: its installation from bulk files, and the analyses of what is stored."""
 
+from starmill.plans.snowflake.analyses import finance_account_rollup, inventory_month_end, warehouse_sales_cube
 from starmill.plans.snowflake.installation import sales_warehouse_install
 
-__all__ = ["sales_warehouse_install"]
+__all__ = ["finance_account_rollup", "inventory_month_end", "sales_warehouse_install", "warehouse_sales_cube"]

@@ -1,52 +1,89 @@
-"""Installing the snowflake sales warehouse in the catalog."""
+"""Installing the snowflake sales warehouse from its bulk files."""
 
 import datetime
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmill.operators.joins import union_all
+from starmill.plans.sales.mining_views import BASKET_YEAR
 from starmill.plans.sales.orders import REPORTING_DAY
-from starmill.plans.snowflake.contents import tables_from_files, tables_from_sources
-from starmill.plans.snowflake.design import TABLES, mining_views
-from starmill.schema import Table, quoted, sql_text
-from starmill.sources.catalog import create_schema, load_declared, register_table
+from starmill.plans.snowflake.layout import declared_tables
+from starmill.plans.snowflake.views import mining_views
+from starmill.schema import MONEY, MONEY_TOTAL, Table, quoted, sql_text
+from starmill.session import in_parallel
+from starmill.sources.bulk import FAULTS, screen_files, with_ancestors
+from starmill.sources.catalog import create_schema, define_view, register_table
+from starmill.sources.delimited import Dialect
 from starmill.sources.tables import Sources
 from starmill.sources.warehouse import Warehouse
 
 SCHEMA = "sales_warehouse"
+REJECTS = "rejected_snowflake_records"
+BULK_DIALECT = Dialect(separator="|")
+
+# The sales facts are stored in one folder per calendar year of the order.
+SALES_FACTS = {"internet": "factinternetsales", "reseller": "factresellersales"}
+ORDER_YEAR = "orderyear"
+
+
+def load_tables(files: DataFrame, declared: Sequence[Table], warehouse: Warehouse) -> None:
+    """Replace the declared tables and their quarantine in one load. Every record ends up in one of them."""
+    taken, rejects = screen_files(files, declared, BULK_DIALECT)
+    year = F.expr("int(orderdatekey div 10000)")
+    facts = {name: taken[name].withColumn(ORDER_YEAR, year) for name in SALES_FACTS.values() if name in taken}
+    warehouse.replace_all({**taken, **facts, REJECTS: rejects}, dict.fromkeys(facts, [ORDER_YEAR]))
 
 
 def install(
-    contents: Mapping[str, DataFrame],
+    files: DataFrame,
     warehouse: Warehouse,
     schema: str = SCHEMA,
-    declared: Sequence[Table] = TABLES,
+    fiscal_year: int = BASKET_YEAR,
     as_of: datetime.date = REPORTING_DAY,
 ) -> DataFrame:
-    """Load the ``declared`` tables from ``contents``, enforce all keys, and define the mining views.
+    """Load all tables that the layout among ``files`` declares, and publish them and the views in ``schema``.
 
-    To add subjects such as finance or inventory, extend ``declared`` and ``contents``. Returns one
-    row per table and view, with its numbers of columns and rows.
+    Returns one row per table and view, measured through the catalog: its ``row_count`` and, for a table, its
+    rejected records by fault, its ``null_cells`` and the sum of all its money values.
     """
-    spark, views = warehouse.spark, mining_views(schema, as_of)
-    load_declared(warehouse, declared, contents)
+    spark, declared = warehouse.spark, declared_tables(files)
+    load_tables(files, declared, warehouse)
     create_schema(warehouse, schema, "The snowflake sales warehouse.")
-    for table in declared:
-        register_table(warehouse, schema, table)
+    tables = {table.name: table for table in declared}
+
+    def publish(name: str) -> DataFrame:
+        table = replace(tables[name], partition_by=[ORDER_YEAR] if name in SALES_FACTS.values() else [])
+        return _stored_figures(spark.table(register_table(warehouse, schema, table)), table)
+
+    figures = list(in_parallel(spark, publish, tables).values())
+    views = mining_views(schema, fiscal_year, as_of)
     for view, query in views.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {quoted(schema)}.{view} AS {query}")
+        define_view(spark, f"{quoted(schema)}.{view}", query)
+        figures.append(spark.table(f"{quoted(schema)}.{view}").selectExpr(f"'{view}' AS name", "true AS stored"))
+    figures.append(warehouse.read(REJECTS).selectExpr("feed AS name", "fault"))
+    figures.append(spark.range(1).select(F.explode(F.lit([*tables, *views])).alias("name")))
 
-    def summary(name: str) -> DataFrame:
-        rows = spark.table(f"{quoted(schema)}.{quoted(name)}")
-        return rows.selectExpr(
-            f"{sql_text(name)} AS object_name",
-            f"{name in views} AS is_view",
-            f"{len(rows.columns)} AS column_count",
-            "count(*) AS row_count",
-        )
+    per_table = {fault: F.count_if(F.col("fault") == fault) for fault in FAULTS} | {
+        "null_cells": F.zeroifnull(F.sum("null_cells")),
+        "money_total": F.zeroifnull(F.sum("money")).cast(MONEY_TOTAL),
+    }
+    totals = union_all(figures).groupBy("name").agg(
+        F.count("stored").alias("row_count"),
+        *(F.when(F.col("name").isin(list(tables)), value).alias(name) for name, value in per_table.items()),
+    )
+    return totals.select(F.lower("name").alias("object_name"), "row_count", *per_table)
 
-    return union_all(map(summary, [*(table.name for table in declared), *views]))
+
+def stored_snowflake(spark: SparkSession, data_dir: str, warehouse_dir: str | None, needed: Sequence[str]) -> Warehouse:
+    """The warehouse installed in ``warehouse_dir``; without one, the ``needed`` tables are loaded first."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    if warehouse_dir is None:
+        files = Sources(spark, data_dir)["snowflake_files"]
+        load_tables(files, with_ancestors(declared_tables(files), needed), warehouse)
+    return warehouse
 
 
 def sales_warehouse_install(
@@ -54,11 +91,20 @@ def sales_warehouse_install(
     data_dir: str,
     warehouse_dir: str | None = None,
     schema: str = SCHEMA,
-    from_bulk_files: bool = False,
+    fiscal_year: int = BASKET_YEAR,
+    as_of: datetime.date = REPORTING_DAY,
 ) -> DataFrame:
-    """Build the whole snowflake under its keys, define its five mining views, and list what was installed.
+    """Bulk-load the whole snowflake under its keys, define its five mining views, and measure them all."""
+    files = Sources(spark, data_dir)["snowflake_files"]
+    return install(files, Warehouse(spark, warehouse_dir), schema, fiscal_year, as_of)
 
-    With ``from_bulk_files``, ``data_dir`` holds a folder of pipe-separated files for each table.
-    """
-    contents = tables_from_files(spark, data_dir) if from_bulk_files else tables_from_sources(Sources(spark, data_dir))
-    return install(contents, Warehouse(spark, warehouse_dir), schema)
+
+def _stored_figures(rows: DataFrame, table: Table) -> DataFrame:
+    nulls = " + ".join(f"int({quoted(column)} IS NULL)" for column in table.columns)
+    money = " + ".join(f"zeroifnull({quoted(field.name)})" for field in table.fields if field.type == MONEY)
+    return rows.selectExpr(
+        f"{sql_text(table.name)} AS name",
+        "true AS stored",
+        f"{nulls} AS null_cells",
+        f"CAST({money or 0} AS {MONEY_TOTAL}) AS money",
+    )

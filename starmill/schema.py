@@ -22,7 +22,10 @@ def sql_text(text: str) -> str:
 
 @dataclass(frozen=True)
 class Field:
-    """A column. ``type`` is a Spark SQL type or ``UUID``; ``default`` is a SQL expression."""
+    """A column. ``type`` is a Spark SQL type or ``UUID``, and ``default`` is a SQL expression.
+
+    ``form`` is a regular expression that a value's text in a file must match.
+    """
 
     name: str
     type: str = "string"
@@ -30,6 +33,7 @@ class Field:
     max_length: int | None = None
     default: str | None = None
     comment: str | None = None
+    form: str | None = None
 
     @property
     def stored_type(self) -> str:

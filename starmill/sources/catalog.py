@@ -1,13 +1,17 @@
 """Installing declared tables and views in the Spark catalog, where SQL users find them."""
 
+import hashlib
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.operators.constraints import enforce
 from starmill.schema import Field, Table, quoted, sql_text
+from starmill.sources.folders import Folder
 from starmill.sources.warehouse import Warehouse
 
+_PARTS = "_parts"
+
 
 def conform(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Select and cast the declared columns; defaults fill omitted columns and null values."""
@@ -38,39 +42,68 @@ def load_declared(
 
 
 def create_schema(warehouse: Warehouse, schema: str, comment: str) -> None:
-    """Create a catalog schema unless it exists."""
-    location = sql_text(warehouse.folder.path(f"_schemas/{schema}"))
-    warehouse.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)}{_comment(comment)} LOCATION {location}")
+    """Create a catalog schema, and the one for the parts of its tables, unless they exist."""
+    for name, text in {schema: comment, schema + _PARTS: f"The stored folders behind {schema}."}.items():
+        location = sql_text(warehouse.folder.path(f"_schemas/{name}"))
+        warehouse.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(name)}{_comment(text)} LOCATION {location}")
 
 
 def register_table(warehouse: Warehouse, schema: str, table: Table) -> str:
-    """Drop and create the catalog entry for a freshly replaced table, and return its full name.
+    """Publish the table as it is now stored, after any number of loads, and return its full name.
 
-    The entry is external, so dropping it removes no files. A managed table of that name would
-    lose its data, and is refused.
+    Each of its folders becomes an external table in the schema ``<schema>_parts``, and the name is a view
+    of their declared columns. The view moves to the new folders in one step, so the name is never missing.
+    Dropping an external entry removes no files. A managed table of that name would lose its data, and is refused.
     """
-    spark, name = warehouse.spark, f"{quoted(schema)}.{quoted(table.name)}"
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists and is not an external table")
+    spark, name, parts_schema = warehouse.spark, f"{quoted(schema)}.{quoted(table.name)}", quoted(schema + _PARTS)
+    kind = spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
+    if kind not in (None, "VIEW", "EXTERNAL"):
+        raise ValueError(f"{name} exists and is not an external table")
+    columns = {column: f"{quoted(column)} {data_type}" for column, data_type in warehouse.read(table.name).dtypes}
+    columns |= {field.name: columns[field.name] + _comment(field.comment) for field in table.fields}
+
+    parts = {}
+    for folder in warehouse.folders(table.name):
+        part = f"{table.name}__{hashlib.sha256(folder.encode()).hexdigest()[:16]}".lower()
+        parts[part] = f"{parts_schema}.{quoted(part)}"
+        is_partitioned = table.partition_by and Folder(spark, folder).names("", f"{table.partition_by[0]}=")
+        partitions = f" PARTITIONED BY ({', '.join(map(quoted, table.partition_by))})" if is_partitioned else ""
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {parts[part]} ({', '.join(columns.values())}) "
+            f"USING parquet{partitions} LOCATION {sql_text(folder)}"
+        )
+        if partitions:
+            spark.catalog.recoverPartitions(parts[part])
+
+    if kind == "EXTERNAL":
         spark.sql(f"DROP TABLE {name}")
-    columns = ", ".join(
-        f"{quoted(field.name)} {field.stored_type}{_comment(field.comment)}" for field in table.fields
-    )
-    (folder,) = warehouse.folders(table.name)
-    partitions = f" PARTITIONED BY ({', '.join(map(quoted, table.partition_by))})" if table.partition_by else ""
-    spark.sql(
-        f"CREATE TABLE {name} ({columns}) USING parquet{partitions}{_comment(table.comment)} "
-        f"LOCATION {sql_text(folder)} TBLPROPERTIES ({_key_properties(table)})"
-    )
-    if partitions:
-        spark.catalog.recoverPartitions(name)
+    declared = ", ".join(map(quoted, table.columns))
+    query = " UNION ALL ".join(f"SELECT {declared} FROM {part}" for part in parts.values())
+    define_view(spark, name, query, table.comment)
+    spark.sql(f"ALTER VIEW {name} SET TBLPROPERTIES ({_key_properties(table)})")
+    if kind:
+        for entry in spark.sql(f"SHOW TABLES IN {parts_schema} LIKE {sql_text(table.name + '__*')}").collect():
+            if entry.tableName.rpartition("__")[0] == table.name.lower() and entry.tableName not in parts:
+                _drop_if_external(spark, f"{parts_schema}.{quoted(entry.tableName)}")
     return name
 
 
+def define_view(spark: SparkSession, view: str, query: str, comment: str | None = None) -> None:
+    """Create a view, or change its query without a moment in which it does not exist."""
+    if spark.catalog.tableExists(view):
+        spark.sql(f"ALTER VIEW {view} AS {query}")
+    else:
+        spark.sql(f"CREATE VIEW {view}{_comment(comment)} AS {query}")
+
+
 def create_alias_view(spark: SparkSession, view: str, table: str, key: str) -> None:
     """A short name for a table, showing ``key`` as ``id`` before all of the table's columns."""
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {quoted(key)} AS id, * FROM {table}")
+    define_view(spark, view, f"SELECT {quoted(key)} AS id, * FROM {table}")
+
+
+def _drop_if_external(spark: SparkSession, table: str) -> None:
+    if spark.catalog.getTable(table).tableType == "EXTERNAL":
+        spark.sql(f"DROP TABLE {table}")
 
 
 def _comment(text: str | None) -> str:

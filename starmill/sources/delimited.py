@@ -19,6 +19,7 @@ from starmill.scratch import materialize, stash
 
 FILE_ORDER = ("file_path", "record_no")
 BLOCK_RECORDS = 2048
+GARBLED = "invalid UTF-8"
 
 # A record pattern matches one record with its terminator, and captures the record as group 1.
 LINE = r"(?!\z)((?:[^\r\n]++|\r(?!\n))*+)(?:\r?\n)?"
@@ -91,32 +92,41 @@ def split_records(texts: DataFrame, pattern: Column, in_file_order: bool = False
 def read_fields(files: DataFrame, dialect: Dialect, in_file_order: bool = False) -> DataFrame:
     """Each file's records after any header: ``record_no``, ``record`` and the array ``fields``.
 
-    If the dialect has a header, its names come with every record as the array ``header``.
+    If the dialect has a header, its names come with every record as the array ``header``. A record is
+    ``garbled`` if its file is not valid UTF-8 and it holds a replacement character.
     """
     texts = files.withColumn("text", decode(F.col("file_bytes"), dialect.encoding)).drop("file_bytes")
+    texts = texts.withColumn("garbled", ~F.is_valid_utf8("text"))
     if dialect.header:
         first_record = F.regexp_extract("text", dialect.record_pattern, 1)
         texts = texts.withColumn("header", first_record).withColumn("header", dialect.split(F.col("header")))
     records = split_records(texts, F.lit(dialect.record_pattern), in_file_order)
     if dialect.header:
         records = records.withColumn("record_no", F.col("record_no") - 1).where("record_no > 0")
-    return records.withColumn("fields", dialect.split(F.col("record")))
+    garbled = F.col("garbled") & F.col("record").contains("\N{REPLACEMENT CHARACTER}")
+    return records.withColumns({"garbled": garbled, "fields": dialect.split(F.col("record"))})
 
 
-def read_cells(files: DataFrame, dialect: Dialect) -> DataFrame:
-    """Records without a declared schema, as ``cells``: (``column_name``, ``value``) by each file's header."""
+def read_cells(files: DataFrame, dialect: Dialect, names: Sequence[str] = ()) -> DataFrame:
+    """Records without a declared schema, as ``cells`` of ``column_name`` and ``value``, and whether ``garbled``.
+
+    Columns are called by ``names`` if given, and otherwise by each file's header.
+    """
+    if not names and not dialect.header:
+        raise ValueError("Files without a header need column names")
+    header = f"array({', '.join(map(sql_text, names))})" if names else "header"
     value = dialect.value_sql("get(fields, index)")
-    cells = f"transform(header, (name, index) -> struct(name AS column_name, {value} AS value)) AS cells"
-    return read_fields(files, dialect).selectExpr(*FILE_ORDER, cells)
+    cells = f"transform({header}, (name, index) -> struct(name AS column_name, {value} AS value)) AS cells"
+    return read_fields(files, dialect).selectExpr(*FILE_ORDER, cells, "garbled")
 
 
 def read_records(files: DataFrame, fields: Sequence[Field], dialect: Dialect, in_file_order: bool = False) -> DataFrame:
     """Parse files into the declared ``fields``, and materialize them for the several uses of a load.
 
-    Every record gives a row. If it has the wrong number of fields, or one that is missing, too long
-    or unparsable, then ``reject_reason`` says so and ``record`` keeps its text.
+    Every record gives a row. If it is garbled, has the wrong number of fields, or has one that is missing,
+    too long or unparsable, then ``reject_reason`` says so and ``record`` keeps its text.
     """
-    return materialize(_parse(read_fields(files, dialect, in_file_order).drop("header"), fields, dialect))
+    return materialize(parse_fields(read_fields(files, dialect, in_file_order).drop("header"), fields, dialect))
 
 
 def read_large_files(spark: SparkSession, folder: str, fields: Sequence[Field], dialect: Dialect) -> DataFrame:
@@ -132,8 +142,9 @@ def read_large_files(spark: SparkSession, folder: str, fields: Sequence[Field],
         "_metadata.file_block_start AS _split",
         "monotonically_increasing_id() AS _line",
         "value AS record",
+        "NOT is_valid_utf8(value) AS garbled",
     )
-    records = materialize(_parse(lines.withColumn("fields", dialect.split(F.col("record"))), fields, dialect))
+    records = materialize(parse_fields(lines.withColumn("fields", dialect.split(F.col("record"))), fields, dialect))
     so_far = F.sum(F.count("*")).over(Window.partitionBy("file_path").orderBy("_split"))
     shifts = stash(records.groupBy("file_path", "_split").agg((so_far - F.max("_line")).alias("_shift")))
     record_no = F.col("_line") + F.col("_shift") - int(dialect.header)
@@ -169,26 +180,29 @@ def split_by_primary_key(records: DataFrame, key: Sequence[str]) -> tuple[DataFr
     return marked.where(~is_later).select(*candidates.columns), union_all([rejected(records), later])
 
 
-def _parse(records: DataFrame, fields: Sequence[Field], dialect: Dialect) -> DataFrame:
-    """Replace the array ``fields`` with typed columns and a ``reject_reason``."""
-    kept = [column for column in records.columns if column not in ("record", "fields")]
+def parse_fields(records: DataFrame, fields: Sequence[Field], dialect: Dialect) -> DataFrame:
+    """Replace the array ``fields`` of ``read_fields`` with typed columns and a ``reject_reason``."""
+    kept = [column for column in records.columns if column not in ("record", "fields", "garbled")]
     texts = (f"{dialect.value_sql(f'get(fields, {i})')} AS {quoted(field.name)}" for i, field in enumerate(fields))
     values = (f"{parse_sql(quoted(field.name), field.type)} AS {quoted(field.name)}" for field in fields)
     return (
-        records.selectExpr(*kept, "record", "size(fields) AS _field_count", *texts)
+        records.selectExpr(*kept, "record", "garbled AS _garbled", "size(fields) AS _field_count", *texts)
         .selectExpr(*kept, *values, f"{_reject_reason_sql(fields)} AS reject_reason", "record")
         .withColumn("record", F.when(F.isnotnull("reject_reason"), F.col("record")))
     )
 
 
 def _reject_reason_sql(fields: Sequence[Field]) -> str:
-    faults = {f"_field_count != {len(fields)}": "wrong field count"}
+    faults = {"_garbled": GARBLED, f"_field_count != {len(fields)}": "wrong field count"}
     for field in fields:
         text = quoted(field.name)
         if field.required and not field.default:
             faults[f"{text} IS NULL"] = f"missing {field.name}"
         if field.max_length:
             faults[f"length({text}) > {field.max_length}"] = f"overlong {field.name}"
+        if field.form:
+            whole = sql_text(rf"\A(?:{field.form})\z")
+            faults[f"{text} NOT RLIKE {whole}"] = f"unparsable {field.name}"
         if field.type != "string":
             unparsable = f"{text} IS NOT NULL AND {parse_sql(text, field.type)} IS NULL"
             faults[unparsable] = f"unparsable {field.name}"

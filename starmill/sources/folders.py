@@ -9,6 +9,7 @@ class Folder:
     def __init__(self, spark: SparkSession, root: str):
         self.root = root.rstrip("/")
         self._as_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._as_filter = spark._jvm.org.apache.hadoop.fs.GlobFilter
         self._files = self._as_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def path(self, relative: str) -> str:
@@ -17,11 +18,12 @@ class Folder:
     def exists(self, relative: str) -> bool:
         return self._files.exists(self._as_path(self.path(relative)))
 
-    def names(self, relative: str) -> list[str]:
-        """The sorted names in a subfolder; none if it does not exist."""
+    def names(self, relative: str, starting: str = "") -> list[str]:
+        """The sorted names in a subfolder that start with the given letters; none if it does not exist."""
         if not self.exists(relative):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._as_path(self.path(relative))))
+        entries = self._files.listStatus(self._as_path(self.path(relative)), self._as_filter(f"{starting}*"))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def size(self, relative: str) -> int:
         """The bytes below a subfolder."""

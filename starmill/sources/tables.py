@@ -1,6 +1,6 @@
 """The source tables that the jobs read: one ``<name>.parquet`` file or folder each in a data folder."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -228,6 +228,9 @@ EXPORT_FILES = Table(
     comment="One row per delivered file, with its whole content.",
 )
 
+POPULATION_FILES = replace(EXPORT_FILES, name="population_files", comment="One row per delivered population file.")
+SNOWFLAKE_FILES = replace(EXPORT_FILES, name="snowflake_files", comment="One row per bulk file of the snowflake.")
+
 SOURCE_TABLES = {
     table.name: table
     for table in (
@@ -243,6 +246,8 @@ SOURCE_TABLES = {
         TERRITORIES,
         CURRENCY_RATES,
         EXPORT_FILES,
+        POPULATION_FILES,
+        SNOWFLAKE_FILES,
     )
 }
 

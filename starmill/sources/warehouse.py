@@ -1,12 +1,15 @@
 """A folder of Parquet tables whose loads appear whole or not at all."""
 
+import math
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmill.schema import quoted
 from starmill.scratch import scratch_path
 from starmill.session import in_parallel
 from starmill.sources.folders import Folder
@@ -14,6 +17,17 @@ from starmill.sources.folders import Folder
 _PUBLISHED = "_published"
 _REPLACE = "replace"
 _APPEND = "append"
+_MERGED_FROM = "from"
+
+# Appended folders of similar size are merged once there are this many.
+FOLDERS_PER_MERGE = 8
+
+# Writes are shelved in subfolders of this many, so that finding the current ones never lists all past ones.
+WRITES_PER_SHELF = 256
+_SHELF = "shelf"
+
+# A reader skips the pages of a clustered table that its filter rules out, so these are kept small.
+CLUSTERED_PAGE_ROWS = 2048
 
 
 class Warehouse:
@@ -21,8 +35,9 @@ class Warehouse:
 
     Every write goes to a new folder, ``<table>/<number>-<replace or append>-<load>``, and counts
     once the marker ``_published/<load>`` exists. A table is its last published replacement plus the
-    appends after it. Nothing is overwritten, renamed or deleted, so a load may read the table that
-    it replaces, and one that stops half way leaves the earlier state. Use one writer at a time.
+    appends after it; a folder ``<number>-from<first>-<load>`` merges those from ``first`` on. Nothing is
+    overwritten, renamed or deleted, so a load may read the table that it replaces, and one that stops
+    half way leaves the earlier state. Use one writer at a time.
 
     Without ``root`` the warehouse is a new folder under ``spark.checkpoint.dir``.
     """
@@ -47,9 +62,11 @@ class Warehouse:
         finally:
             self._open_load = None
 
-    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(
+        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), cluster_by: str | None = None
+    ) -> DataFrame:
         """Replace the table's schema and rows, and return them as stored; partition columns come last."""
-        return self._write(table, rows, _REPLACE, partition_by)
+        return self._write(table, rows, _REPLACE, partition_by, cluster_by)
 
     def replace_all(
         self, tables: Mapping[str, DataFrame], partition_by: Mapping[str, Sequence[str]] | None = None
@@ -62,17 +79,25 @@ class Warehouse:
         with self.load():
             return in_parallel(self.spark, replace, tables)
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add rows, matching their columns by name, and return the added rows as stored."""
+    def append(self, table: str, rows: DataFrame, cluster_by: str | None = None) -> DataFrame:
+        """Add rows, matching their columns by name, and return the added rows as stored.
+
+        ``cluster_by`` sorts them within and across their files, so that a filter on that column reads
+        only its own part. Small appends are merged as they pile up: the number of folders, and the number
+        of times that a row is rewritten, both grow only with the logarithm of the table's size.
+        """
         if self.exists(table):
             stored = self.read(table)
             if set(rows.columns) != set(stored.columns):
                 raise ValueError(f"{table} has the columns {stored.columns}, not {rows.columns}")
             rows = rows.to(stored.schema)
-        return self._write(table, rows, _APPEND)
+        with self.load():
+            added = self._write(table, rows, _APPEND, cluster_by=cluster_by)
+            self._merge_appends(table, cluster_by)
+        return added
 
     def compact(self, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Rewrite a table that many small appends have left in many folders."""
+        """Rewrite the whole table into one folder."""
         return self.replace(table, self.read(table), partition_by)
 
     def exists(self, table: str) -> bool:
@@ -95,38 +120,70 @@ class Warehouse:
 
     def unused_folders(self, table: str) -> list[str]:
         """What replaced and failed loads left behind, for a retention job to clear between loads."""
-        written = (self.folder.path(f"{table}/{name}") for name in self._writes(table))
+        written = (self.folder.path(write) for shelf in self._shelves(table) for write in self._writes(table, shelf))
         return sorted(set(written).difference(self.folders(table)))
 
     def new_folder(self, table: str, mode: str = _REPLACE) -> str:
         """Within a load, the place for the table's next write, in Parquet or any other format."""
         if not self._open_load:
             raise RuntimeError("A new folder belongs to a load; ask for it inside Warehouse.load()")
-        number = 1 + max((int(name.split("-")[0]) for name in self._writes(table)), default=0)
-        return self.folder.path(f"{table}/{number:010d}-{mode}-{self._open_load}")
+        latest = next((write for shelf in self._shelves(table) for write in self._writes(table, shelf)), None)
+        number = 1 + (_name_parts(latest)[0] if latest else 0)
+        shelf = _shelf_folder(table, number // WRITES_PER_SHELF)
+        return self.folder.path(f"{shelf}/{number:010d}-{mode}-{self._open_load}")
+
+    def _shelves(self, table: str) -> list[int]:
+        """The table's shelves, newest first."""
+        later = [int(name.removeprefix(_SHELF)) for name in self.folder.names(table, starting=_SHELF)]
+        return [*reversed(later), 0]
 
-    def _writes(self, table: str) -> list[str]:
-        return [name for name in self.folder.names(table) if name[0].isdigit()]
+    def _writes(self, table: str, shelf: int) -> list[str]:
+        """The writes on one shelf, newest first."""
+        folder = _shelf_folder(table, shelf)
+        return [f"{folder}/{name}" for name in reversed(self.folder.names(folder)) if name[0].isdigit()]
 
     def _current_writes(self, table: str) -> list[str]:
-        current = []
-        for name in reversed(self._writes(table)):
-            _, mode, load = name.split("-")
-            if self._is_visible(load):
-                current.append(f"{table}/{name}")
-                if mode == _REPLACE:
-                    break
+        current, superseded_from = [], math.inf
+        for shelf in self._shelves(table):
+            if max(shelf * WRITES_PER_SHELF, 1) >= superseded_from:
+                continue
+            for write in self._writes(table, shelf):
+                number, mode, load = _name_parts(write)
+                if number < superseded_from and self._is_visible(load):
+                    current.append(write)
+                    superseded_from = _first_covered(number, mode)
         return current[::-1]
 
+    def _merge_appends(self, table: str, cluster_by: str | None) -> None:
+        """Merge the newest folders, back to the oldest that is no larger than all those after it."""
+        appends = [write for write in self._current_writes(table) if _name_parts(write)[1] != _REPLACE]
+        if len(appends) < FOLDERS_PER_MERGE:
+            return
+        sizes = [self.folder.size(write) for write in appends]
+        tail = next((appends[i:] for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), [])
+        if len(tail) >= FOLDERS_PER_MERGE:
+            first = _first_covered(*_name_parts(tail[0])[:2])
+            self._write(table, self._read(*map(self.folder.path, tail)), f"{_MERGED_FROM}{first}", (), cluster_by)
+
     def _is_visible(self, load: str) -> bool:
         if load not in self._published and self.folder.exists(f"{_PUBLISHED}/{load}"):
             self._published.add(load)
         return load in self._published or load == self._open_load
 
-    def _write(self, table: str, rows: DataFrame, mode: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    def _write(
+        self, table: str, rows: DataFrame, mode: str, partition_by: Sequence[str] = (), cluster_by: str | None = None
+    ) -> DataFrame:
+        writer = rows.write
+        if cluster_by:
+            # The hash of the row breaks ties, so that a hot value is spread over several files.
+            ordered = rows.orderBy(cluster_by, F.xxhash64(*map(quoted, rows.columns)))
+            writer = ordered.write.option("parquet.page.row.count.limit", CLUSTERED_PAGE_ROWS)
         with self.load():
             folder = self.new_folder(table, mode)
-            rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+            writer.parquet(folder, partitionBy=list(partition_by) or None)
+            if partition_by and not Folder(self.spark, folder).names("", starting=f"{partition_by[0]}="):
+                # Without rows there is no partition, and so no file that would tell a reader the schema.
+                rows.limit(0).write.parquet(folder, mode="append")
         self._schemas[folder] = rows.schema
         return self._read(folder)
 
@@ -137,3 +194,20 @@ class Warehouse:
         reader = self.spark.read.schema(self._schemas[first])
         # Only the first folder can be partitioned, and one scan cannot mix layouts.
         return reader.parquet(first).unionByName(reader.parquet(*appended)) if appended else reader.parquet(first)
+
+
+def _shelf_folder(table: str, shelf: int) -> str:
+    """The first shelf is the table's own folder."""
+    return f"{table}/{_SHELF}{shelf:08d}" if shelf else table
+
+
+def _name_parts(write: str) -> tuple[int, str, str]:
+    number, mode, load = write.rpartition("/")[2].split("-")
+    return int(number), mode, load
+
+
+def _first_covered(number: int, mode: str) -> int:
+    """The number of the oldest write whose place this one takes, or its own."""
+    if mode.startswith(_MERGED_FROM):
+        return int(mode.removeprefix(_MERGED_FROM))
+    return 0 if mode == _REPLACE else number

@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.operators.loading import spanned_by
+from starmill.operators.pruning import spanned_by
 from starmill.plans.medals.increments import ATHLETES, WINS, append_wins
 from starmill.plans.medals.wins import MedalStaging
 from starmill.sources.tables import Sources

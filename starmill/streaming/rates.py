@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.functions.dates import date_key
-from starmill.operators.loading import KeyedTable, append_new, spanned_by
+from starmill.operators.loading import KeyedTable, append_new
 from starmill.plans.currency.rates import PAIR, QUOTE_COLUMNS, QUOTE_VERSION, RATES
 from starmill.sources.tables import Sources
 from starmill.sources.warehouse import Warehouse
@@ -17,14 +17,12 @@ DAY_KEY = (*PAIR, "datekey")
 
 def closing_rates(warehouse: Warehouse) -> KeyedTable:
     """A day's row changes only with a further quote, so the number of quotes is its version."""
-    return KeyedTable(warehouse, CLOSING_RATES, DAY_KEY, version=["quotes"])
+    return KeyedTable(warehouse, CLOSING_RATES, DAY_KEY, version=["quotes"], cluster_by="datekey")
 
 
 def load_quotes(batch: DataFrame, warehouse: Warehouse) -> None:
     """Record the batch's unseen quotes, and fold just those into the rows of their days."""
-    unseen = append_new(
-        warehouse, SEEN_QUOTES, batch.distinct(), ["currencyrateid"], among=spanned_by(batch, "currencyrateid")
-    )
+    unseen = append_new(warehouse, SEEN_QUOTES, batch.distinct(), ["currencyrateid"], cluster_by="currencyrateid")
     days = unseen.withColumns({"datekey": date_key(F.col("currencyratedate")), "quotes": F.lit(1)})
     table = closing_rates(warehouse)
     if warehouse.exists(CLOSING_RATES):

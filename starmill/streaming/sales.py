@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.operators.joins import union_all
-from starmill.operators.loading import KeyedTable, append_new, spanned_by
+from starmill.operators.loading import KeyedTable, append_new
+from starmill.operators.pruning import spanned_by
 from starmill.operators.ranking import keep_last
 from starmill.plans.sales import deliveries
 from starmill.plans.sales.facts import LINE_KEY, REASON_KEY, append_new_lines, order_reasons
@@ -36,8 +37,8 @@ def load_sales_files(files: DataFrame, warehouse: Warehouse) -> None:
     work follows the size of the batch, and a replayed batch cancels out.
     """
     records = deliveries.delivered_lines(files)
-    append_new(warehouse, REJECTS, rejected(records), FILE_ORDER)
-    table = KeyedTable(warehouse, LINES, LINE_KEY, version=["delivered_at", *FILE_ORDER])
+    append_new(warehouse, REJECTS, rejected(records), FILE_ORDER, cluster_by="file_path")
+    table = KeyedTable(warehouse, LINES, LINE_KEY, version=["delivered_at", *FILE_ORDER], cluster_by="salesordernumber")
     if warehouse.exists(LINES):
         earlier = stash(table.read(matching=accepted(records)))
         current = keep_last(earlier.unionByName(table.upsert(accepted(records))), table.key, table.version)

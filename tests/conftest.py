@@ -25,19 +25,33 @@ def spark(tmp_path_factory):
     return session
 
 
+def _data_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _data_folder("sf0.1")
+
+
+@pytest.fixture(scope="session")
+def given_odd_data():
+    """The optional copy of the tables that comes with nulls and repeated rows."""
+    if not os.path.isdir(_data_folder("odd")):
+        pytest.skip("TEST_DATA_DIR has no folder 'odd'")
+    return _data_folder("odd")
 
 
 @pytest.fixture(scope="session")
@@ -47,7 +61,12 @@ def odd_data(spark, medium_data, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def empty_data(spark, small_data, tmp_path_factory):
-    return copy_sources(small_data, tmp_path_factory.mktemp("empty"), lambda table, rows: [])
+    """No rows anywhere, except for the layout that declares the snowflake."""
+
+    def only_layout(table, rows):
+        return [row for row in rows if row.get("feed") == "layout"]
+
+    return copy_sources(small_data, tmp_path_factory.mktemp("empty"), only_layout)
 
 
 @pytest.fixture

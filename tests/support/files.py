@@ -9,15 +9,17 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 
 
-def deliveries(data_dir: str, feed: str) -> list[dict]:
-    """The feed's rows of ``export_files``, in path order."""
-    rows = pq.read_table(f"{data_dir}/export_files.parquet").to_pylist()
+def deliveries(data_dir: str, feed: str, table: str = "export_files") -> list[dict]:
+    """The feed's files, in path order."""
+    rows = pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
     return sorted((row for row in rows if row["feed"] == feed), key=lambda row: row["file_path"])
 
 
-def records(data_dir: str, feed: str, header=False, encoding="utf-8", **dialect) -> Iterator[tuple[dict, int, list]]:
+def records(
+    data_dir: str, feed: str, header=False, encoding="utf-8", table="export_files", **dialect
+) -> Iterator[tuple[dict, int, list]]:
     """Each record's delivery, number and fields, with None for an empty field."""
-    for delivery in deliveries(data_dir, feed):
+    for delivery in deliveries(data_dir, feed, table):
         rows = list(csv.reader(io.StringIO(delivery["file_bytes"].decode(encoding), newline=""), **dialect))
         for number, fields in enumerate(rows[header:], start=1):
             yield delivery, number, [field or None for field in fields]

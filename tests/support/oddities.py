@@ -1,6 +1,7 @@
 """Made-up damage for the source tables: nulls, awkward text, repeats and hot keys, all on purpose."""
 
 import random
+from itertools import takewhile
 
 _NEVER_NULL = {
     "medal_results": "medal_id",
@@ -30,8 +31,8 @@ _TEXTS = ["", " ", " padded ", "a,b", 'say "hi"', "two\r\nlines", "back\\slash",
 
 def with_oddities(table: str, rows: list[dict]) -> list[dict]:
     """The rows, damaged and shuffled, but still keeping what each table guarantees."""
-    if table not in _NEVER_NULL:
-        return rows
+    if table.endswith("_files"):
+        return _damaged_files(rows, random.Random(table))
     chance, required = random.Random(table), _NEVER_NULL[table].split()
     if table in _MAY_REPEAT:
         rows = list({next(iter(row.values())): row for row in rows}.values())
@@ -43,6 +44,17 @@ def with_oddities(table: str, rows: list[dict]) -> list[dict]:
     return rows
 
 
+def _damaged_files(files: list[dict], chance: random.Random) -> list[dict]:
+    """Further deliveries: a file sent twice, one cut off after any line with junk behind it, and an empty one."""
+    further = []
+    for file in {file["feed"]: file for file in files if file["feed"] != "layout" and file["file_bytes"]}.values():
+        lines = file["file_bytes"].splitlines(keepends=True)
+        start = b"".join(takewhile(lambda line: b'"' not in line, lines[: chance.randint(1, len(lines))]))
+        for name, content in {"again": file["file_bytes"], "cut": start + b"junk\n", "empty": b""}.items():
+            further.append(file | {"file_path": f"{file['file_path']}.{name}", "file_bytes": content})
+    return chance.sample(files + further, len(files) + len(further))
+
+
 def _damaged(value: object, chance: random.Random, nullable: bool = True) -> object:
     if nullable and chance.random() < 0.05:
         return None

@@ -24,7 +24,7 @@ def add_rows(data_dir: Path, table: str, rows: Iterable[Mapping]) -> str:
     return str(data_dir)
 
 
-def deliver(data_dir: Path, feed: str, files: Mapping[str, bytes | str], day: int = 1) -> str:
+def deliver(data_dir: Path, feed: str, files: Mapping[str, bytes | str], day: int = 1, table="export_files") -> str:
     """Deliver ``files`` by name on a day of January 2024, and return the data folder."""
     rows = (
         {
@@ -35,7 +35,7 @@ def deliver(data_dir: Path, feed: str, files: Mapping[str, bytes | str], day: in
         }
         for name, content in files.items()
     )
-    return add_rows(data_dir, "export_files", rows)
+    return add_rows(data_dir, table, rows)
 
 
 def read_source(data_dir: str, table: str) -> pa.Table:

@@ -5,7 +5,7 @@ import datetime
 import re
 import uuid
 from collections import Counter, defaultdict
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
 from urllib.parse import unquote
 
@@ -282,3 +282,61 @@ def test_medal_warehouse_runs_from_files_to_report(spark, large_data, warehouse)
     for table in ("dim_country", "dim_athlete", "dim_event", "dim_time", "dim_host", "fact_medal_wins"):
         stored = warehouse.read(table)
         assert_rows(read_export(warehouse, table, stored.schema), stored.collect())
+
+
+def test_a_broken_legacy_file_is_listed_while_the_others_convert(spark, tmp_path, warehouse):
+    # Deliberately corrupted: surrogates without a partner.
+    texts = {"high": "a\ud800b", "low": "a\udc00", "good": "x\t𠀋" * 50_000}
+    contents = {name: f"\ufeff{text}".encode("utf-16le", "surrogatepass") for name, text in texts.items()}
+    fields = operational.legacy_export_convert(spark, deliver(tmp_path, "legacy", contents), warehouse.folder.root)
+    assert_rows(fields.groupBy("file_path").count(), [("legacy/good", 50_001)])
+    skipped = warehouse.read("skipped_exports").select("file_path", "skip_reason")
+    assert_rows(skipped, [("legacy/high", "invalid UTF-16"), ("legacy/low", "invalid UTF-16")])
+
+
+def population_rows(data_dir):
+    for file, number, fields in files.records(data_dir, "population", header=True, table="population_files"):
+        country, *figures = [(field or "").strip(" ") for field in fields or [None]]
+        for year, text in enumerate(figures if country and len(figures) == 49 and any(figures) else [], start=1980):
+            is_number = re.fullmatch(r"-?(\d+\.?\d*|\.\d+)", text) and abs(Decimal(text)) < Decimal("999999.99995")
+            value = Decimal(text).quantize(Decimal("0.0001"), ROUND_HALF_UP) if is_number else None
+            yield file["file_path"], number, country, year, value, not is_number and text not in ("", "..", "no data")
+
+
+@pytest.mark.parametrize("data", ["medium_data", "odd_data"])
+def test_population_files_unpivot_to_one_row_per_year(spark, request, warehouse, data):
+    data_dir = request.getfixturevalue(data)
+    expected = list(population_rows(data_dir))
+    assert_rows(medals.population_file_load(spark, data_dir, warehouse.folder.root), expected)
+    wide = warehouse.read("staged_population")
+    assert wide.count() * 49 == len(expected) and ("population_2028", "decimal(10,4)") in wide.dtypes
+
+
+def test_population_figures_at_the_limits(spark, tmp_path):
+    figures = ["999999.99994", "999999.99995", "-1.00005", ".5", "7.", "+1", "1e3", "No Data", "0." + "3" * 60]
+    lines = ["header", ",".join(["Aland", *figures, *[""] * 40]), "Bland" + ", .." * 49, "Cland" + ", " * 49]
+    data_dir = deliver(tmp_path, "population", {"a": "\n".join(lines)}, table="population_files")
+    expected = list(population_rows(data_dir))
+    assert len(expected) == 98 and sum(row[-1] for row in expected) == 4
+    assert_rows(medals.population_file_load(spark, data_dir), expected)
+
+
+def test_bank_files_load_into_a_keyed_table_with_inferred_types(spark, large_data, warehouse):
+    latest = {}
+    for _, _, (key, age, income, *others) in files.records(large_data, "bank", header=True):
+        if key and (numbers := files.typed([age, income], int, float)):
+            latest[key] = (key, numbers[0] or 0, numbers[1], *others)
+    for _ in range(2):
+        stored = insights.bank_keyed_load(spark, large_data, warehouse.folder.root)
+        assert stored.dtypes[:4] == [("id", "string"), ("age", "int"), ("income", "double"), ("area", "string")]
+        assert_rows(stored, latest.values())
+
+
+def test_keyed_load_of_files_without_a_header(spark, tmp_path, warehouse):
+    data_dir = deliver(tmp_path, "bank", {"a": "1,5,2, x\n2,old,2,y\n,7,2,z", "b": "3,,0.5,\n1,6,,X", "c": ""})
+    options = {"key": ["no"], "types": {"n": "int"}, "defaults": {"n": -1}, "column_names": ["no", "n", "a.b", "c"]}
+    stored = insights.bank_keyed_load(spark, data_dir, warehouse.folder.root, **options)
+    assert stored.dtypes == [("no", "bigint"), ("n", "int"), ("a.b", "double"), ("c", "string")]
+    assert_rows(stored, [(1, 6, None, "X"), (3, -1, 0.5, None)])
+    reasons = warehouse.read("rejected_bank_records").select("record_no", "reject_reason")
+    assert_rows(reasons, [(2, "unparsable n"), (3, "missing no")])

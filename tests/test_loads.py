@@ -23,6 +23,7 @@ RESTARTABLE = {
     medals.medal_file_load: 1,
     medals.medal_star_build: 1,
     medals.medal_star_increment: 2,
+    medals.medal_table_refresh: 2,
     medals.medal_warehouse_run: 1,
     retail.retail_star_load: 1,
     currency.currency_rate_load: 1,
@@ -71,6 +72,13 @@ def test_every_medal_is_in_the_fact_or_in_quarantine(spark, odd_data, warehouse)
     assert_rows(stored, Sources(spark, odd_data)["medal_results"].select("medal_id").collect())
 
 
+@pytest.mark.parametrize("load", [medals.medal_star_build, medals.medal_star_increment], ids=lambda job: job.__name__)
+def test_reports_from_a_stored_star_equal_those_from_staging(spark, odd_data, warehouse, load):
+    load(spark, odd_data, warehouse.folder.root)
+    for report in (medals.cube_level_catalog, medals.cube_scoped_measures, medals.hosting_impact):
+        assert_rows(report(spark, warehouse.folder.root), report(spark, odd_data).collect())
+
+
 def test_placeholder_athlete_lets_nameless_medals_count(spark, odd_data):
     staging = MedalStaging.read(spark, odd_data)
     only_nameless = staging.rejects().where("NOT (no_country OR no_event OR no_games OR no_medal_type)")

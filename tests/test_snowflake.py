@@ -1,74 +1,242 @@
-"""The installed snowflake warehouse agrees with the tables that it was built from."""
+"""The snowflake's installation and analyses, against loading the bulk files record by record."""
 
+import datetime
 import re
+from collections import Counter, defaultdict
+from decimal import Decimal
+from itertools import product
 
 import pytest
 
-from starmill.operators.constraints import ConstraintViolation
-from starmill.plans.sales import sql as sales_sql
-from starmill.plans.snowflake import sales_warehouse_install
-from starmill.plans.snowflake.contents import tables_from_files
-from starmill.plans.snowflake.design import TABLES
-from starmill.plans.snowflake.installation import install
+from starmill.plans import snowflake
+from starmill.plans.sales.mining_views import MODEL_CODES
+from starmill.plans.snowflake.installation import BULK_DIALECT, REJECTS
+from starmill.schema import Field, ForeignKey, Table
+from starmill.sources.bulk import screen_files
+from starmill.sources.folders import Folder
 from starmill.sources.tables import Sources
 from starmill.sources.warehouse import Warehouse
-from tests.support.compare import assert_matches_sql, assert_rows, rows_of
+from tests.support import files
+from tests.support.compare import assert_rows
+from tests.support.tables import deliver
+
+
+def integer(bits):
+    return lambda text: int.from_bytes(int(text).to_bytes(bits // 8, "big", signed=True), "big", signed=True)
+
+
+TYPES = {
+    "text": str,
+    "smallint": integer(16),
+    "int": integer(32),
+    "bigint": integer(64),
+    "money": lambda text: Decimal(text).quantize(Decimal("0.0001")),
+    "double": float,
+    "float": float,
+    "boolean": lambda text: bool("01".index(text)),
+    "date": datetime.date.fromisoformat,
+    "ntz": datetime.datetime.fromisoformat,
+    "hex": bytes.fromhex,
+}
+
+
+class PlainSnowflake:
+    """Each table's stored rows by their place in the files, and the fault of every other record."""
+
+    def __init__(self, data_dir):
+        self.layout, self.rows, self.faults = defaultdict(list), defaultdict(dict), {}
+        for *_, (table, _, *column) in files.records(data_dir, "layout", True, table="snowflake_files", delimiter="|"):
+            self.layout[table].append(column)
+        for table in self.layout:
+            self._read(table, files.records(data_dir, table, table="snowflake_files", delimiter="|"))
+        while orphans := [orphan for table in self.layout for orphan in self._orphans(table)]:
+            for table, place in orphans:
+                self.faults[(table, *place)] = "orphaned"
+                self.rows[table].pop(place, None)
+
+    def key(self, table, flag=4):
+        return [column[0] for column in self.layout[table] if column[flag] == "1"]
+
+    def members(self, table):
+        return defaultdict(dict, {row[self.key(table)[0]]: row for row in self.rows[table].values()})
+
+    def assortment(self):
+        subcategories, categories = self.members("dimproductsubcategory"), self.members("dimproductcategory")
+        below = {key: subcategories[row["productsubcategorykey"]] for key, row in self.members("dimproduct").items()}
+        return {
+            key: (
+                categories[row.get("productcategorykey")].get("englishproductcategoryname"),
+                row.get("englishproductsubcategoryname"),
+            )
+            for key, row in below.items()
+        }
+
+    def _read(self, table, records):
+        columns, seen = self.layout[table], set()
+        for file, number, fields in records:
+            place, values = (file["file_path"], number), files.typed(fields, *(TYPES[each[1]] for each in columns))
+            if not values or any(
+                (required == "1" and text is None) or (limit and len(text or "") > int(limit))
+                for text, (_, _, limit, required, *_) in zip(fields, columns, strict=True)
+            ):
+                self.faults[(table, *place)] = "malformed"
+                continue
+            row = dict(zip((column[0] for column in columns), values, strict=True))
+            keys = {(flag, *(row[name] for name in self.key(table, flag))) for flag in (4, 5)}
+            keys = {key for key in keys if len(key) > 1 and None not in key}
+            if keys & seen:
+                self.faults[(table, *place)] = "duplicate"
+            else:
+                self.rows[table][place] = row
+            seen |= keys
+
+    def _orphans(self, table):
+        for name, *_, parent in self.layout[table]:
+            if parent:
+                key = self.key(parent)
+                stored = {tuple(row[part] for part in key) for row in self.rows[parent].values()} | {(None,)}
+                for place, row in self.rows[table].items():
+                    if tuple(row[part] for part in (key if len(key) > 1 else [name])) not in stored:
+                        yield table, place
+
+
+@pytest.fixture(scope="module")
+def plain(odd_data):
+    return PlainSnowflake(odd_data)
 
 
 @pytest.fixture(scope="module")
 def installed(spark, odd_data):
     warehouse = Warehouse(spark)
-    return warehouse, rows_of(sales_warehouse_install(spark, odd_data, warehouse.folder.root, "snow"))
+    summary = snowflake.sales_warehouse_install(spark, odd_data, warehouse.folder.root, "snow")
+    return warehouse, {row[0]: row[1:] for row in summary.collect()}
+
 
+def test_every_record_is_stored_or_quarantined_with_its_fault(spark, plain, installed):
+    warehouse, summary = installed
+    rejects = warehouse.read(REJECTS)
+    assert_rows(rejects.select("feed", "file_path", "record_no", "fault"), [(*at, f) for at, f in plain.faults.items()])
+    assert rejects.where("record IS NULL OR reject_reason IS NULL").isEmpty()
+    faults = Counter((table, fault) for (table, *_), fault in plain.faults.items())
+    assert len(plain.layout) == 28 and len(summary) == 33
+    for table, columns in plain.layout.items():
+        rows = plain.rows[table].values()
+        nulls = sum(value is None for row in rows for value in row.values())
+        money = sum(row[name] or 0 for row in rows for name, kind, *_ in columns if kind == "money")
+        rejected = (faults[table, fault] for fault in ("malformed", "duplicate", "orphaned"))
+        assert summary[table] == (len(rows), *rejected, nulls, money)
+    for table in ("dimaccount", "dimemployee", "dimproduct", "factresellersales"):
+        assert_rows(spark.table(f"snow.{table}"), [tuple(row.values()) for row in plain.rows[table].values()])
 
-@pytest.mark.parametrize(
-    ("view", "sql"),
-    {
-        "mining_prep": sales_sql.FLAT_INTERNET_SALES,
-        "model_time_series": sales_sql.MODEL_TIME_SERIES,
-        "target_mail": sales_sql.MAILING_TARGETS,
-        "basket_orders": sales_sql.BASKET_ORDERS,
-        "basket_lines": sales_sql.BASKET_LINES,
-    }.items(),
-    ids=lambda value: value if value.isidentifier() else "sql",
-)
-def test_snowflake_views_agree_with_the_operational_tables(spark, odd_data, installed, view, sql):
-    assert_matches_sql(spark.table(f"snow.{view}"), sql, odd_data)
 
+def test_views_follow_the_stored_tables(spark, plain, installed):
+    assortment, products, days = plain.assortment(), plain.members("dimproduct"), plain.members("dimdate")
+    customers, places, areas = map(plain.members, ("dimcustomer", "dimgeography", "dimsalesterritory"))
+    sales, series = [], Counter()
+    for sale in plain.rows["factinternetsales"].values():
+        area = areas[places[customers[sale["customerkey"]]["geographykey"]].get("salesterritorykey")]
+        item, day = products[sale["productkey"]], days[sale["orderdatekey"]]
+        if area and assortment[sale["productkey"]][0]:
+            sales.append((sale["salesordernumber"], sale["customerkey"], day["fiscalyear"]))
+            if code := MODEL_CODES.get(item["modelname"] or item["englishproductname"]):
+                name = area["salesterritorygroup"] and f"{code} {area['salesterritorygroup']}"
+                series[name, day["calendaryear"] * 100 + day["monthnumberofyear"]] += sale["orderquantity"]
+    of_year = [sale for sale in sales if sale[2] == 2013]
+    views = {"vdmprep": sales, "vtargetmail": {sale[1] for sale in sales}, "vtimeseries": series}
+    for view, rows in (views | {"vassocseqlineitems": of_year, "vassocseqorders": set(of_year)}).items():
+        assert rows and installed[1][view] == (len(rows), None, None, None, None, None)
+    monthly = spark.table("snow.vtimeseries").select("modelregion", "timeindex", "quantity")
+    assert_rows(monthly, [(*month, quantity) for month, quantity in series.items()])
+    assert [len(spark.table(f"snow.{view}").columns) for view in ("vdmprep", "vtargetmail")] == [13, 32]
 
-def test_snowflake_accounts_for_every_order_line(spark, odd_data, installed):
-    warehouse, summary = installed
-    assert all(spark.table(f"snow.{name}").count() == rows > 0 for name, _, _, rows in summary)
-    homes = ("fact_internet_sales", "fact_reseller_sales", "rejected_order_lines")
-    lines = sum(warehouse.read(table).count() for table in homes)
-    assert lines == Sources(spark, odd_data)["order_details"].count()
-
-
-def test_snowflake_installs_again_from_its_own_bulk_files(spark, small_data, warehouse, tmp_path):
-    first = Warehouse(spark)
-    summary = sales_warehouse_install(spark, small_data, first.folder.root, "first").collect()
-    for table in TABLES:
-        options = {"sep": "|", "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-        first.read(table.name).write.options(**options).csv(f"{tmp_path}/{table.name}")
-    again = sales_warehouse_install(spark, str(tmp_path), warehouse.folder.root, "second", from_bulk_files=True)
-    assert_rows(again, summary)
-    assert_rows(spark.table("second.mining_prep"), spark.table("first.mining_prep").collect())
-    tables = tables_from_files(spark, str(tmp_path), multiline=True)
-    with pytest.raises(ConstraintViolation, match=r"foreign_key\(productkey\)"):
-        install({**tables, "dim_product": tables["dim_product"].limit(1)}, warehouse, "second")
-
-
-def test_basket_views_read_one_fiscal_year(spark, installed, configure, capsys):
+
+def test_sales_cube_reads_one_fiscal_year_of_the_stored_facts(spark, plain, installed, configure, capsys):
+    assortment, days, areas = plain.assortment(), plain.members("dimdate"), plain.members("dimsalesterritory")
+    cells = defaultdict(list)
+    for channel, i, j in product(("internet", "reseller"), range(3), range(3)):
+        for sale in plain.rows[f"fact{channel}sales"].values():
+            area = [areas[sale["salesterritorykey"]][f"salesterritory{level}"] for level in ("group", "country")]
+            if days[sale["orderdatekey"]]["fiscalyear"] == 2012:
+                members = (*assortment[sale["productkey"]][:i], *[None] * (2 - i), *area[:j], *[None] * (2 - j))
+                cells[(channel, i, j, *members)].append(sale)
+    expected = []
+    for cell, sales in cells.items():
+        measures = ("orderquantity", "salesamount", "totalproductcost", "taxamt", "freight")
+        sums = [sum(sale[name] or 0 for sale in sales) for name in measures]
+        expected.append((*cell, *sums, sums[1] - sums[2], len({sale["salesordernumber"] for sale in sales})))
+    result = snowflake.warehouse_sales_cube(spark, "unused", installed[0].folder.root, fiscal_year=2012)
     configure({"spark.sql.maxMetadataStringLength": "5000"})
-    spark.table("snow.basket_lines").explain()
-    assert re.search(r"PartitionFilters: \[[^]]*orderfiscalyear#\d+ = 2013", capsys.readouterr().out)
-
-
-def test_foreign_keys_follow_from_column_names():
-    links = {table.name: {(link.parent, *link.on) for link in table.foreign_keys} for table in TABLES}
-    assert dict(links["dim_employee"]) == {
-        "dim_employee": "parentemployeekey",
-        "dim_sales_territory": "salesterritorykey",
-    }
-    assert {("dim_date", f"{role}datekey") for role in ("order", "due", "ship")} < links["fact_internet_sales"]
-    assert links["dim_date"] == set()
+    result.explain()
+    assert len(re.findall(r"PartitionFilters: \[[^]]*orderyear#\d+ >= 2011", capsys.readouterr().out)) == 2
+    assert_rows(result, expected)
+
+
+def test_finance_entries_climb_the_chart_of_accounts(spark, plain, installed):
+    accounts, days, scenarios = map(plain.members, ("dimaccount", "dimdate", "dimscenario"))
+
+    def on_ring(start):
+        key = start
+        for _ in range(len(accounts)):
+            key = accounts[key].get("parentaccountkey")
+            if key in (start, None):
+                return key == start
+
+    totals = defaultdict(lambda: (0, 0, 0))
+    for entry in plain.rows["factfinance"].values():
+        key, amount = entry["accountkey"], Decimal(f"{entry['amount']:.4f}")
+        book = (entry["organizationkey"], entry["scenariokey"], days[entry["datekey"]]["fiscalyear"])
+        while key is not None:
+            cell = (*book, key, scenarios[book[1]]["scenarioname"], accounts[key]["accountdescription"])
+            reached, own, entries = totals[cell]
+            totals[cell] = (reached + amount, own + amount * (key == entry["accountkey"]), entries + 1)
+            sign = {"+": 1, "-": -1}.get(accounts[key]["operator"], 0)
+            key, amount = accounts[key]["parentaccountkey"] if sign and not on_ring(key) else None, amount * sign
+    result = snowflake.finance_account_rollup(spark, "unused", installed[0].folder.root)
+    assert_rows(result, [(*cell, *sums) for cell, sums in totals.items()])
+
+
+def test_closing_stock_carries_over_idle_months(spark, odd_data, plain, installed):
+    assortment, by_product, expected = plain.assortment(), defaultdict(list), []
+    movements = sorted(plain.rows["factproductinventory"].values(), key=lambda movement: movement["datekey"])
+    for movement in movements:
+        by_product[movement["productkey"]].append(movement)
+    months = [month for month in range(200001, movements[-1]["datekey"] // 100 + 1) if 1 <= month % 100 <= 12]
+    for (key, moved), month in product(by_product.items(), months):
+        if so_far := [each for each in moved if each["datekey"] // 100 <= month]:
+            within = [each for each in so_far if each["datekey"] // 100 == month]
+            flows = (sum(each[flow] for each in within) for flow in ("unitsin", "unitsout"))
+            units = so_far[-1]["unitsbalance"]
+            expected.append((key, month, assortment[key][0], *flows, units, units * so_far[-1]["unitcost"]))
+    assert_rows(snowflake.inventory_month_end(spark, "unused", installed[0].folder.root), expected)
+    assert_rows(snowflake.inventory_month_end(spark, odd_data), expected)
+
+
+def test_a_stopped_install_changes_nothing_and_a_rerun_doubles_nothing(spark, odd_data, installed, monkeypatch):
+    warehouse, summary = installed
+    before = warehouse.folders("factinternetsales")
+
+    def stop(folder, marker):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "touch", stop)
+        snowflake.sales_warehouse_install(spark, odd_data, warehouse.folder.root, "snow")
+    assert warehouse.folders("factinternetsales") == before
+    again = snowflake.sales_warehouse_install(spark, odd_data, warehouse.folder.root, "snow")
+    assert {row[0]: row[1:] for row in again.collect()} == summary
+
+
+def test_keys_are_enforced_in_order_and_orphaning_cascades(spark, tmp_path):
+    fields = [Field("id", "int", required=True), Field("up", "int"), Field("code")]
+    parents = Table("node", fields, ["id"], [["code"]], [ForeignKey("node", {"up": "id"})])
+    children = Table("leaf", fields[:2], foreign_keys=[ForeignKey("node", {"up": "id"})])
+    chain = "".join(f"{n}|{n - 1}|\n" for n in range(100, 140))
+    nodes = '1||"two\nlines"\nx||a\n01||b\n2||b\n3|4|\n4|3|\n5|3|a\n6|2|\n'
+    deliver(tmp_path, "node", {"a": nodes, "b": chain})
+    delivered = Sources(spark, deliver(tmp_path, "leaf", {"a": "1|5\n2|139\n3|\n1|5"}))["export_files"]
+    taken, rejects = screen_files(delivered, [children, parents], BULK_DIALECT)
+    assert_rows(taken["node"], [(1, None, "two\nlines"), (3, 4, None), (4, 3, None), (5, 3, "a")])
+    assert_rows(taken["leaf"], [(1, 5), (1, 5), (3, None)])
+    expected = [("x||a", "malformed"), ("01||b", "duplicate"), ("2||b", "duplicate")]
+    expected += [(record, "orphaned") for record in ["6|2|", "2|139", *chain.split()]]
+    assert_rows(rejects.select("record", "fault"), expected)

@@ -119,3 +119,21 @@ def test_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context)
     assert shared_folder(named) == "hdfs:///shared"
+
+
+def test_records_that_are_no_utf8_are_quarantined(spark, tmp_path):
+    # Deliberately corrupted: two names in Latin-1. The other file has a real replacement character.
+    (tmp_path / "a").write_bytes(b"Jos\xe9\nJos\xe8\nJos\xc3\xa9\n")
+    (tmp_path / "b").write_text("\ufffd\n")
+    fields, dialect = text_fields("name"), delimited.Dialect()
+    whole = delimited.read_records(delimited.read_folder(spark, str(tmp_path)), fields, dialect)
+    for records in (whole, delimited.read_large_files(spark, str(tmp_path), fields, dialect)):
+        assert_rows(delimited.accepted(records).select("name"), [("José",), ("\ufffd",)])
+        reasons = delimited.rejected(records).select("record_no", "reject_reason")
+        assert_rows(reasons, [(1, "invalid UTF-8"), (2, "invalid UTF-8")])
+
+
+def test_numbers_beyond_the_range_of_their_type_are_unparsable(spark):
+    fields = [Field("wide", "double"), Field("narrow", "float")]
+    records = delimited.read_records(as_files(spark, "1e400,1\n1,-1e39\n1e300,2"), fields, delimited.Dialect())
+    assert_rows(records.select("reject_reason"), [("unparsable wide",), ("unparsable narrow",), (None,)])

@@ -4,7 +4,7 @@ import pytest
 
 from starmill import streaming
 from starmill.cli import jobs
-from starmill.plans import currency, insights, medals, operational, people, products, quality, sales, snowflake
+from starmill.plans import currency, insights, medals, operational, people, products, quality, retail, sales, snowflake
 from starmill.plans.currency import sql as currency_sql
 from starmill.plans.insights import sql as insights_sql
 from starmill.plans.medals import sql as medals_sql
@@ -14,7 +14,7 @@ from starmill.plans.products import sql as products_sql
 from starmill.plans.quality import sql as quality_sql
 from starmill.plans.sales import sql as sales_sql
 from starmill.streaming import sql as streaming_sql
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, assert_rows
 
 STATED_IN_SQL = {
     medals.cube_level_catalog: medals_sql.LEVEL_MEMBERS,
@@ -32,6 +32,7 @@ STATED_IN_SQL = {
     medals.medal_star_build: medals_sql.MEDAL_FACT,
     medals.medal_star_export: medals_sql.WIDE_WINS,
     medals.medal_star_increment: medals_sql.MEDAL_FACT_AFTER_TWO_LOADS,
+    medals.medal_table_refresh: medals_sql.MEDAL_TABLE,
     medals.most_versatile_athlete: medals_sql.MOST_VERSATILE_ATHLETE,
     medals.region_leaders: medals_sql.REGION_LEADERS,
     medals.region_trend: medals_sql.REGION_TREND,
@@ -99,8 +100,11 @@ STATED_IN_SQL = {
     streaming.stream_sales_reason_load: streaming_sql.SALES_REASONS,
 }
 
+# The jobs that have something to say about empty tables, with their number of rows.
+ROWS_WITHOUT_DATA = {snowflake.sales_warehouse_install: 33, retail.retail_margin_report: 2}
 
-@pytest.mark.parametrize("data", ["medium_data", "odd_data", "empty_data"])
+
+@pytest.mark.parametrize("data", ["medium_data", "odd_data", "given_odd_data", "empty_data"])
 @pytest.mark.parametrize("job", STATED_IN_SQL, ids=lambda job: job.__name__)
 def test_job_matches_its_sql(spark, request, job, data):
     data_dir = request.getfixturevalue(data)
@@ -108,11 +112,19 @@ def test_job_matches_its_sql(spark, request, job, data):
 
 
 @pytest.mark.parametrize(
-    "job",
-    [job for job in jobs().values() if job not in STATED_IN_SQL and job is not insights.bike_buyer_model],
-    ids=lambda job: job.__name__,
+    "job", [job for job in jobs().values() if job not in STATED_IN_SQL], ids=lambda job: job.__name__
 )
 def test_job_without_sql_accepts_empty_tables(spark, empty_data, job):
-    result = job(spark, empty_data)
-    describes_tables = job in (quality.table_profile, snowflake.sales_warehouse_install)
-    assert result.isEmpty() != describes_tables
+    rows = job(spark, empty_data).collect()
+    if job is quality.table_profile:
+        assert rows and all(row.row_count == 0 for row in rows)
+    else:
+        assert len(rows) == ROWS_WITHOUT_DATA.get(job, 0)
+
+
+def test_grand_totals_are_there_without_facts(spark, empty_data):
+    scenarios = ("Base", "Lower actual cost")
+    assert_rows(sales.sales_breakdown(spark, empty_data), [("total", None, None, None, None)])
+    assert_rows(sales.cube_store_rollup(spark, empty_data), [(0, None, None, None, None, None, None, 0, 0)])
+    assert_rows(sales.cube_margin_scenarios(spark, empty_data), [(name, 0, None, None, 0, 0, 0) for name in scenarios])
+    assert_rows(retail.retail_margin_report(spark, empty_data), [(name, None, None, None, None) for name in scenarios])

@@ -86,3 +86,58 @@ def test_stream_with_an_interval_keeps_running(spark, tmp_path, warehouse):
             assert warehouse.read("t").count() == count
     finally:
         query.stop()
+
+
+# Made-up rows for each stream, by a serial number ``id``, and the stored table that grows with them.
+_DAY = "timestamp_ntz'2001-01-01' + make_dt_interval(id div 50)"
+_LINES = "transform(sequence(id, id + 99), n -> concat('1|20130101|7|SO', n, '|1|2|3.0'))"
+SERIAL_ROWS = {
+    "order_headers": {"salesorderid": "id", "salesreasons": "array(1)"},
+    "order_details": {"salesorderid": "id", "salesorderdetailid": "id"},
+    "medal_results": {
+        **dict.fromkeys(["discipline_title", "event_title", "medal_type", "slug_game", "country_name"], "'x'"),
+        "medal_id": "id",
+        "athlete_full_name": "concat('Athlete ', id)",
+    },
+    "currency_rates": {
+        **dict.fromkeys(["currencyratedate", "modifieddate"], _DAY),
+        "currencyrateid": "id",
+        "fromcurrencycode": "'x'",
+        "tocurrencycode": "string(id % 50)",
+    },
+    "export_files": {
+        "feed": "if(id % 100 = 0, 'warehouse', NULL)",
+        "file_path": "string(id)",
+        "delivered_at": _DAY,
+        "file_bytes": f"if(id % 100 = 0, binary(array_join({_LINES}, '\\n')), NULL)",
+    },
+}
+
+
+def rows_scanned(spark, action):
+    """The rows that Spark's tasks read from files while ``action`` runs."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = (stage for stage in range(first, context.dagScheduler().nextStageId()))
+    known = (stage for stage in stages if spark.sparkContext.statusTracker().getStageInfo(stage))
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
+
+
+@pytest.mark.parametrize("job", STREAMED_TABLES, ids=lambda job: job.__name__)
+def test_small_batch_with_a_late_row_reads_a_small_share_of_a_backfill(spark, tmp_path, warehouse, job):
+    history, late, data_dir = 400_000, 150_000, str(tmp_path)
+    add_rows(tmp_path, "games_hosts", [{"game_slug": "x", "game_location": "x", "game_year": 2000}])
+    add_rows(tmp_path, "country_sources", [{"country_name": "x", "source_name": "list"}])
+
+    def arrive(table, condition):
+        columns = (f"{value} AS {name}" for name, value in SERIAL_ROWS[table].items())
+        rows = spark.range(history + 100).where(condition).selectExpr(*columns)
+        rows.write.option("parquet.page.row.count.limit", 2000).parquet(f"{data_dir}/{table}.parquet", mode="append")
+
+    arrive("order_details", "true")
+    arrive(STREAMED_TABLES[job], f"id < {history} AND id != {late}")
+    job(spark, data_dir, warehouse.folder.root)
+    arrive(STREAMED_TABLES[job], f"id >= {history} OR id = {late}")
+    assert 0 < rows_scanned(spark, lambda: job(spark, data_dir, warehouse.folder.root)) < history / 20

@@ -4,7 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmill.operators.constraints import ConstraintViolation
-from starmill.operators.loading import KeyedTable, MaterializedView, append_new, extend_dimension, spanned_by
+from starmill.operators.loading import KeyedTable, MaterializedView, append_new, extend_dimension
+from starmill.operators.pruning import MAX_RANGES, spanned_by
+from starmill.schema import Field, Table
+from starmill.sources import catalog
+from starmill.sources import warehouse as warehouses
+from starmill.sources.folders import Folder
 from starmill.sources.warehouse import Warehouse
 from tests.support.compare import assert_rows
 
@@ -52,20 +57,22 @@ def test_failed_load_leaves_every_table_as_it_was(spark, warehouse):
 def test_append_new_skips_stored_keys(spark, warehouse):
     append_new(warehouse, "t", spark.range(5), ["id"])
     batch = spark.range(3, 7)
-    assert_rows(append_new(warehouse, "t", batch, ["id"], among=spanned_by(batch, "id")), [(5,), (6,)])
+    assert_rows(append_new(warehouse, "t", batch, ["id"], cluster_by="id"), [(5,), (6,)])
     assert warehouse.read("t").count() == 7
 
 
 def test_dimension_keys_continue_and_never_change(spark, warehouse):
     for names in (["m", None, "m"], ["z", "a", "m", None], ["a"]):
         members = spark.createDataFrame([(name,) for name in names], "name string")
-        dimension = extend_dimension(warehouse, "dim", members, "key")
-    assert_rows(dimension, [(1, "m"), (2, None), (3, "a"), (4, "z")])
+        with_keys = extend_dimension(warehouse, "dim", members, "key")
+    assert_rows(with_keys, [(3, "a")])
+    assert_rows(warehouse.read("dim"), [(1, "m"), (2, None), (3, "a"), (4, "z")])
 
 
-@pytest.mark.parametrize(("merge_share", "max_batches", "folders"), [(0, 9, 1), (99, 9, 4), (99, 1, 2)])
-def test_greatest_version_wins_whenever_batches_are_merged(spark, warehouse, merge_share, max_batches, folders):
-    table = KeyedTable(warehouse, "t", ["key"], ["version"], merge_share, max_batches)
+@pytest.mark.parametrize(("merge_share", "per_merge", "folders"), [(0, 9, 1), (99, 9, 4), (99, 3, 2)])
+def test_greatest_version_wins_however_batches_merge(spark, warehouse, monkeypatch, merge_share, per_merge, folders):
+    monkeypatch.setattr(warehouses, "FOLDERS_PER_MERGE", per_merge)
+    table = KeyedTable(warehouse, "t", ["key"], ["version"], merge_share, cluster_by="key")
     for batch in ([("a", 2), ("a", 1), ("b", 1)], [("a", 1), ("c", 1)], [("b", 3)], [("b", 3), ("b", 2)]):
         table.upsert(spark.createDataFrame(batch, "key string, version int"))
     assert_rows(table.read(), [("a", 2), ("b", 3), ("c", 1)])
@@ -90,3 +97,44 @@ def test_partitioned_table_takes_appends(spark, warehouse):
     warehouse.replace("t", spark.sql("SELECT 2013 AS year, 'a' AS name"), partition_by=["year"])
     reopened(warehouse).append("t", spark.sql("SELECT 2014 AS year, 'b' AS name"))
     assert_rows(reopened(warehouse).read("t"), [("a", 2013), ("b", 2014)])
+
+
+def test_table_of_several_loads_is_published_and_follows_later_ones(spark, warehouse):
+    table = Table("t", [Field("name"), Field("year", "int")], partition_by=["year"])
+    catalog.create_schema(warehouse, "grown", "Holds a table of several loads.")
+    warehouse.replace("t", spark.sql("SELECT 2013 AS year, 'a' AS name"), partition_by=["year"])
+    warehouse.append("t", spark.sql("SELECT 2014 AS year, 'b' AS name"))
+    assert_rows(spark.table(catalog.register_table(warehouse, "grown", table)), [("a", 2013), ("b", 2014)])
+    warehouse.replace("t", warehouse.read("t").limit(0), partition_by=["year"])
+    assert_rows(spark.table(catalog.register_table(reopened(warehouse), "grown", table)), [])
+    assert spark.sql("SHOW TABLES IN grown_parts").where("NOT isTemporary").count() == 1
+
+
+def test_many_small_appends_leave_few_folders_and_short_listings(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouses, "FOLDERS_PER_MERGE", 3)
+    monkeypatch.setattr(warehouses, "WRITES_PER_SHELF", 4)
+    warehouse.append("t", spark.range(100, 50_000))
+    (backfill,) = warehouse.folders("t")
+    for number in range(30):
+        warehouse.append("t", spark.range(number, number + 1, numPartitions=1))
+        assert len(warehouse.folders("t")) <= 2 + (number + 1).bit_length()
+    assert warehouse.folders("t")[0] == backfill
+    assert_rows(reopened(warehouse).read("t").where("id < 100"), [(number,) for number in range(30)])
+
+    listed, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda *given, **more: listed.append(names(*given, **more)) or listed[-1])
+    reopened(warehouse).folders("t")
+    assert sum(name[0].isdigit() for listing in listed for name in listing) <= 4 * len(warehouse.folders("t")) < 30
+
+
+@pytest.mark.parametrize(
+    "value",
+    ["id", "id * 0.5", "concat('it''s \\\\é', 100000 + id)", "date'1990-01-01' + int(id)", "timestamp_seconds(id)"],
+)
+def test_a_late_row_does_not_widen_the_span_of_a_batch(spark, value):
+    table = spark.range(-1, 30_000).selectExpr("id", f"if(id < 0, NULL, {value}) AS value")
+    batch = table.where("id IN (-1, 7) OR id >= 29900")
+    assert_rows(table.where(spanned_by(batch, "value")), batch.collect())
+    scattered = table.where(f"id % {30_000 // (3 * MAX_RANGES)} = 0")
+    assert scattered.where(spanned_by(scattered, "value")).count() == scattered.count()
+    assert table.where(spanned_by(batch.limit(0), "value")).isEmpty()
