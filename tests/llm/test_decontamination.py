@@ -57,7 +57,8 @@ def test_removal_cuts_hits_and_drops_what_cannot_be_cleaned(spark):
     docs = frame(spark, [*enumerate(texts), (3, "clean")])
     cleaned = Benchmark(items).remove_from(docs)
     assert cleaned.columns == docs.columns
-    assert_rows(cleaned.select("doc_id", "text"), [(0, "Keep. . Keep."), (3, "clean"), (3, "clean"), (4, ""), (5, None)])
+    expected = [(0, "Keep. . Keep."), (3, "clean"), (3, "clean"), (4, ""), (5, None)]
+    assert_rows(cleaned.select("doc_id", "text"), expected)
 
 
 def test_an_empty_benchmark_matches_nothing(spark):

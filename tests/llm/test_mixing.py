@@ -69,7 +69,8 @@ def test_each_leaf_takes_a_prefix_of_its_seeded_epochs(spark):
     for leaf, line in lines.items():
         members, offset = sorted(row[0] for row in rows if row[2:] == leaf), 0
         for place, row in enumerate(line):
-            assert (row.epoch, row.token_offset, row.n_tokens) == (place // len(members), offset, len(words_of(row.text)))
+            assert (row.epoch, row.token_offset) == (place // len(members), offset)
+            assert row.n_tokens == len(words_of(row.text))
             offset += row.n_taken
         assert offset == line[0].leaf_budget and len({(row.doc_id, row.epoch) for row in line}) == len(line)
     first, second = ([row.doc_id for row in lines["en", "b"] if row.epoch == epoch] for epoch in (0, 1))

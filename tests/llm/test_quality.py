@@ -24,7 +24,7 @@ def test_a_hosts_boilerplate_goes_and_depleted_documents_are_rejected(spark):
     rows += [(n, f"{footer(n - 10)}\n{body[n]}", None, "b") for n in range(10, 15)]
     rows += [(n, f"{footer(1)}\n{body[n]}", None, None) for n in range(20, 26)]
     result = by_id(apply_quality_rules(frame(spark, rows)))
-    assert [(result[n].clean_text, result[n].removed_lines) for n in range(6)] == [(f"{body[n]}\n", [2]) for n in range(6)]
+    assert all((result[n].clean_text, result[n].removed_lines) == (f"{body[n]}\n", [2]) for n in range(6))
     assert (result[6].base_failed, result[6].depleted, result[6].n_removed_words) == (False, True, 5)
     assert all(result[n].clean_text == result[n].text for n in range(10, 15))
     assert all(result[n].clean_text == body[n] for n in range(20, 26))

@@ -57,9 +57,10 @@ def test_a_hot_group_stays_whole_and_the_rest_is_even(spark, many_partitions):
 
 
 def test_own_groups_and_sizes_keep_their_order(spark):
-    docs = frame(spark, [(n, None, None, source, size) for n, (source, size) in enumerate(zip("ddcbba", [1, 4, 5, 2, None, 2]))])
+    docs = frame(spark, [(n, None, None, "ddcbba"[n], size) for n, size in enumerate([1, 4, 5, 2, None, 2])])
     placed = assign_shards(docs, 3, group=F.col("source"), size=F.col("n_chars"))
-    assert_rows(placed.select("doc_id", "shard", "slot"), [(5, 0, 0), (3, 0, 1), (4, 0, 2), (2, 1, 0), (0, 2, 0), (1, 2, 1)])
+    expected = [(5, 0, 0), (3, 0, 1), (4, 0, 2), (2, 1, 0), (0, 2, 0), (1, 2, 1)]
+    assert_rows(placed.select("doc_id", "shard", "slot"), expected)
 
 
 def test_written_shards_read_back(spark, tmp_path):

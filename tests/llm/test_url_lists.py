@@ -46,7 +46,7 @@ def test_verdicts_match_a_replay_of_the_lists(spark, period_days):
     for _ in range(70):
         since = chance.randrange(60)
         until = chance.choice([None, day(since + chance.randrange(-1, 20))])
-        entries.append((chance.choice("pq"), chance.choice(["test", *addresses]), chance.choice(ACTIONS), day(since), until))
+        entries.append((*map(chance.choice, ["pq", ["test", *addresses], ACTIONS]), day(since), until))
     captures = [(n, chance.choice(addresses), day(chance.randrange(-5, 90))) for n in range(500)]
     judged = judge_captures(
         frame(spark, [(n, f"https://{address}", time) for n, address, time in captures], CAPTURES),

@@ -32,7 +32,8 @@ def test_words_and_phrases_match_a_regular_expression(texts):
 def test_normalised_words_drop_punctuation_and_ascii_case(texts):
     words = Words(pa.array(texts, pa.string()), ALPHANUMERIC, LOWER_CASE)
     joined = " ".join(text or "" for text in texts).replace("B", "b")
-    assert [word.decode() for word in words.array().to_pylist()] == re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", joined)
+    expected = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", joined)
+    assert [word.decode() for word in words.array().to_pylist()] == expected
 
 
 @thorough
