@@ -93,11 +93,14 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[Level], budget: int) -> Dat
     paths = [key_of(F.lit(0), *parts[:depth]) for depth in range(len(levels) + 1)]
     for weight in weights:
         leaves = leaves.where(weight > 0)
-    budgets = leaves.sparkSession.range(1).select(paths[0].alias("node"), F.lit(budget).cast("long").alias("budget"))
+    budgets = None
     for depth, weight in enumerate(weights):
         nodes = leaves.groupBy(paths[depth].alias("parent"), paths[depth + 1].alias("node"), weight.alias("weight"))
         children = nodes.agg(F.sum("capacity").alias("capacity"))
-        budgets = _divided(children.join(budgets.toDF("parent", "budget"), "parent"))
+        if budgets is None:
+            budgets = _divided(children.withColumn("budget", F.lit(budget).cast("long")))
+        else:
+            budgets = _divided(children.join(budgets.toDF("parent", "budget"), "parent"))
     named = leaves.select("leaf", paths[-1].alias("node"))
     return named.join(budgets, "node").select("leaf", F.col("budget").alias("leaf_budget"))
 
