@@ -1,3 +1,3 @@
 """Starmill: build, check and analyse dimensional warehouses with PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

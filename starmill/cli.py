@@ -20,15 +20,17 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     return {name: getattr(subject, name) for subject in SUBJECTS for name in subject.__all__}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = _parser()
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Callable[..., DataFrame]] | None = None) -> None:
+    """Run the command line over the ``offered`` jobs, by default those of the warehouse."""
+    offered = offered or jobs()
+    parser = _parser(list(offered))
     options = parser.parse_args(arguments)
     if options.command == "list":
-        for name, job in jobs().items():
+        for name, job in offered.items():
             print(f"{name:<30}{inspect.getdoc(job).splitlines()[0]}")
         return
 
-    job = jobs()[options.job]
+    job = offered[options.job]
     given = dict(options.set) | ({"warehouse_dir": options.warehouse} if options.warehouse else {})
     try:
         parameters = _parameters(job, given)
@@ -41,12 +43,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(names: Sequence[str]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starmill", description="Build and analyse dimensional warehouses.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="describe the jobs")
     run = commands.add_parser("run", help="run one job")
-    run.add_argument("job", choices=jobs(), metavar="JOB")
+    run.add_argument("job", choices=names, metavar="JOB")
     run.add_argument("--data", required=True, help="folder of the source tables")
     run.add_argument("--warehouse", help="folder of the stored tables, for a job that stores any")
     run.add_argument("--output", help="new folder for the result as Parquet; without it, the first rows are shown")
