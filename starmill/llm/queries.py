@@ -14,6 +14,18 @@ from starmill.llm.sharding import assign_shards, record_size
 from starmill.llm.simhash import near_duplicate_classes
 from starmill.llm.substrings import remove_repeated_spans
 
+__all__ = [
+    "chat_samples",
+    "contamination_report",
+    "license_report",
+    "near_duplicate_report",
+    "quality_rule_report",
+    "quality_scores",
+    "repeated_span_report",
+    "shard_manifest",
+    "source_mixture",
+]
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table in the file or folder ``<name>.parquet``."""
