@@ -5,6 +5,8 @@ these are called; the last adds ``shard`` and ``slot``. A stage that changes a t
 No documents give no documents.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +15,10 @@ from starmill.llm.mixing import mix
 from starmill.llm.quality_rules import apply_quality_rules
 from starmill.llm.queries import read_table
 from starmill.llm.recipe import SHARDS, domain_of_source, mixture_levels
-from starmill.llm.sharding import assign_shards
+from starmill.llm.sharding import assign_shards, write_shards
 from starmill.llm.simhash import drop_near_duplicates
 from starmill.scratch import stash
+from starmill.session import build_session
 
 # The share of the cleaned corpus's tokens to train on. What is left out is the room for reweighting.
 BUDGET_SHARE = 0.8
@@ -77,3 +80,11 @@ def _unboxed(rows: DataFrame, columns: list[str]) -> DataFrame:
         shortened = F.octet_length("text") < F.col("bytes_before")
         values["n_chars"] = F.when(shortened, F.length("text")).otherwise(values["n_chars"])
     return rows.select(*(value.alias(name) for name, value in values.items()))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("data", help="folder with the tables documents and benchmark")
+    parser.add_argument("output", help="new folder for the shards")
+    options = parser.parse_args()
+    write_shards(run(build_session(), options.data), options.output)
