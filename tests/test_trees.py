@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmill.functions.hierarchy_ids import hierarchy_path, path_depth
-from starmill.operators.trees import find_roots, roll_up_prefix_tree
+from starmill.operators.trees import ancestry, find_roots, ring_members, roll_up_prefix_tree
 from starmill.plans import people
 from starmill.sources.tables import Sources
 from tests.support.compare import assert_rows
@@ -96,3 +96,15 @@ def test_prefix_tree_rolls_up_past_missing_levels(spark, many_partitions, roots)
         below = sum(values[other] for other in codes if other != code and other.startswith(code))
         expected.append((code, f"#{max(above)}" if above else None, below))
     assert_rows(roll_up_prefix_tree(rows, "code", "name", {"below": "v"}), expected)
+
+
+def test_rings_are_told_from_the_chains_that_lead_to_them(spark):
+    ring = [(n, (n + 1) % 5) for n in range(5)]
+    links = [*ring, (7, 7), *((n, n - 1) for n in range(8, 40)), *((n, n + 1) for n in range(50, 70))]
+    assert_rows(ring_members(spark.createDataFrame(links, "node int, ancestor int")), [(n,) for n in [*range(5), 7]])
+
+
+def test_ancestry_multiplies_factors_along_every_path(spark):
+    links = spark.range(1, 12).selectExpr("id AS node", "id - 1 AS ancestor", "-1 AS factor")
+    paths = ancestry(spark.sql("SELECT explode(array(11L, 2L)) AS node"), links)
+    assert_rows(paths, [(node, above, (-1) ** (node - above)) for node in (11, 2) for above in range(node + 1)])
