@@ -5,6 +5,9 @@ A text is a walk along edges. Between two junctions, where walks meet, part, beg
 nonbranching path that every walk follows whole or not at all. It is therefore enough to find the first
 occurrence of each path, instead of that of each window. Cutting walks at junctions follows Minkin, Pham
 and Medvedev (Bioinformatics, 2017).
+
+Edges travel as source coordinates: a doc_id, the ``version`` that tells texts with one id apart, the ``start``
+of a stretch and its number of ``edges``. Every join back to the texts is on one key, so these are shuffled once.
 """
 
 import hashlib
@@ -12,7 +15,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.llm.frames import join_in_lanes, key_of, lanes_used, private_name, with_fields
@@ -21,6 +25,12 @@ from starmill.llm.words import Words, hash_pairs, repetitions, sliding
 
 _RESULT = "n_words long, n_removed long, removed_spans array<struct<start long, stop long>>, clean_text binary"
 
+# Seeds and nodes are shuffled as 48 bits of their hash. A collision only adds a candidate or a cut.
+_SHORT_HASH = (1 << 48) - 1
+
+# No Spark string has this many words, so a start and a number of edges pack into one long.
+_MOST_WORDS = 1 << 30
+
 
 def remove_repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
     """Remove every word that lies in ``window`` consecutive words which also occur earlier.
@@ -34,62 +44,76 @@ def remove_repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
     """
     if window < 2:
         raise ValueError("A window has at least two words")
-    key, stretches, firsts = (private_name(docs, stem) for stem in ("key", "stretches", "firsts"))
-    doc_id, version = F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text")
-
-    # Both joins use one key, so that the texts are shuffled once.
-    candidates = _shared_stretches(docs.select(doc_id, "text"), window).toDF(key, stretches)
-    marked = docs.withColumn(key, key_of(doc_id)).join(candidates, key, "left")
-    sources = marked.select(doc_id, version.alias("version"), "text", F.col(stretches).alias("stretches"))
-    paths = _compacted_paths(_distinct_walks(sources.where(F.isnotnull("stretches")), window), window)
-    by_document = paths.groupBy(key_of("doc_id").alias(key)).agg(
-        F.collect_list(F.struct("version", "start", "edges")).alias(firsts)
-    )
-
-    own_firsts = F.filter(firsts, lambda path: path["version"] == version)
-    result = per_text(partial(_without_repeats, window=window), _RESULT, stretches=F.col(stretches), firsts=own_firsts)
-    cleaned = with_fields(marked.join(by_document, key, "left"), result).drop(key, stretches, firsts)
+    texts = docs.select("doc_id", "text")
+    candidates = _shared_stretches(texts, window)
+    paths = compacted_paths(texts, _first_occurrences(_at(texts, stretches=candidates), window), window)
+
+    key, shared, firsts = (private_name(docs, stem) for stem in ("key", "shared", "firsts"))
+    marked = docs.withColumn(key, _document())
+    marked = marked.join(candidates.toDF(key, shared), key, "left").join(paths.toDF(key, firsts), key, "left")
+    given = {"version": F.xxhash64("text"), "shared": F.col(shared), "firsts": F.col(firsts)}
+    result = per_text(partial(_without_repeats, window=window), _RESULT, **given)
+    cleaned = with_fields(marked, result).drop(key, shared, firsts)
     return cleaned.withColumn("clean_text", F.coalesce(F.col("clean_text").cast("string"), "text"))
 
 
-def _shared_stretches(docs: DataFrame, window: int) -> DataFrame:
-    """Per document id, the stretches of edges that may be repeated; all other edges occur once.
+def compacted_paths(texts: DataFrame, walks: DataFrame, window: int) -> DataFrame:
+    """Per document ``key``, the stretches at which the nonbranching paths of its ``walks`` first occur.
+
+    A node is a junction unless all walks enter it by the same edge and leave it by the same edge. Joining
+    the junctions back to the visits gives the coordinates at which walks fall apart into paths.
+    """
+    schema = "node long, passage long, returns boolean, doc_id long, version long, step long"
+    visits = from_texts(_at(texts, stretches=walks), partial(_visits, window=window), schema)
+    branches = (F.min("passage") != F.max("passage")) | F.bool_or("returns")
+    junctions = visits.groupBy("node").agg(branches.alias("branches"), lanes_used("version")).where("branches")
+    cuts = _per_document(join_in_lanes(visits, junctions, ["node"], "version", "left_semi"), "step")
+    return _first_occurrences(_at(texts, stretches=walks, cuts=cuts), window)
+
+
+def _shared_stretches(texts: DataFrame, window: int) -> DataFrame:
+    """Per document, the stretches of edges that may be repeated; all other edges occur once.
 
     Equal windows have equal minimizers, and a stretch of neighbouring windows shares one. So counting a
     seventh as many minimizers rules out most edges before they are shuffled.
     """
-    seeds = from_texts(docs, partial(_seeds, window=window), "seed long, doc_id long, stretch long, repeated boolean")
+    # Seeds are merged within slices, so a task that is run again must meet its texts in the same order.
+    ordered = texts.withColumn("doc_id", F.col("doc_id").cast("long")).sortWithinPartitions("doc_id", "text")
+    seeds = from_texts(ordered, partial(_seeds, window=window), "seed long, doc_id long, packed long, known boolean")
     counted = seeds.withColumn("uses", F.count("*").over(Window.partitionBy("seed")))
-    shared = counted.where(F.col("repeated") | (F.col("uses") > 1))
-    return shared.groupBy(key_of("doc_id").alias("key")).agg(F.collect_set("stretch"))
+    shared = counted.where("known OR uses > 1").selectExpr(
+        "doc_id", "bigint(NULL) AS version", f"packed % {_MOST_WORDS} AS start", f"packed div {_MOST_WORDS} AS edges"
+    )
+    return _per_document(shared, "start", "edges")
 
 
-def _distinct_walks(sources: DataFrame, window: int) -> DataFrame:
-    """The distinct runs of such edges, as ``text``, each with the coordinates of its first occurrence."""
-    schema = "walks array<struct<start long, text binary>>"
-    found = per_text(partial(_walks, window=window), schema, stretches=F.col("stretches"))
-    walks = sources.select("doc_id", "version", F.inline(found["walks"]))
-    distinct = walks.groupBy(F.xxhash64("text").alias("walk"), "text")
-    return distinct.agg(F.min(F.struct("doc_id", "version", "start")).alias("first")).select("walk", "text", "first.*")
+def _first_occurrences(sources: DataFrame, window: int) -> DataFrame:
+    """Per document, those pieces of the given stretches whose words no earlier piece has.
 
+    Hashes have only said where to look and where to cut. That two pieces are the same is verified here,
+    by reading the words at their coordinates and comparing a 128-bit cryptographic digest.
+    """
+    schema = "digest binary, doc_id long, version long, start long, edges long"
+    pieces = from_texts(sources, partial(_pieces, window=window), schema)
+    firsts = pieces.groupBy("digest").agg(F.min(F.struct("doc_id", "version", "start", "edges")).alias("first"))
+    return _per_document(firsts.select("first.*"), "start", "edges")
 
-def _compacted_paths(walks: DataFrame, window: int) -> DataFrame:
-    """Each nonbranching path's number of ``edges`` and the coordinates of its first occurrence.
 
-    Node hashes only say where to cut. Whether two occurrences are the same path is verified by reading
-    the words at their coordinates and comparing a 128-bit cryptographic digest.
-    """
-    schema = "node long, passage long, walk long, step long"
-    visits = from_texts(walks.select("walk", "text"), partial(_visits, window=window), schema)
-    branches = F.min("passage") != F.max("passage")
-    junctions = visits.groupBy("node").agg(branches.alias("branches"), lanes_used("walk")).where("branches")
-    at_junctions = join_in_lanes(visits, junctions, ["node"], "walk", "left_semi")
-    cuts = at_junctions.groupBy("walk").agg(F.collect_list("step").alias("cuts"))
+def _document() -> Column:
+    return key_of(F.col("doc_id").cast("long"))
+
 
-    schema = "path binary, doc_id long, version long, start long, edges long"
-    occurrences = from_texts(walks.join(cuts, "walk", "left").drop("walk"), partial(_paths, window=window), schema)
-    first = F.min(F.struct("doc_id", "version", "start", "edges"))
-    return occurrences.groupBy("path").agg(first.alias("first")).select("first.*")
+def _per_document(rows: DataFrame, *columns: str) -> DataFrame:
+    """The coordinates in each document, of which it has at most as many as words."""
+    return rows.groupBy(_document().alias("key")).agg(F.collect_set(F.struct("version", *columns)))
+
+
+def _at(texts: DataFrame, stretches: DataFrame, cuts: DataFrame | None = None) -> DataFrame:
+    """The texts that have ``stretches``, with these and any ``cuts``."""
+    joined = texts.withColumn("key", _document()).join(stretches.toDF("key", "stretches"), "key")
+    if cuts is not None:
+        joined = joined.join(cuts.toDF("key", "cuts"), "key", "left")
+    return joined.withColumns({"doc_id": F.col("doc_id").cast("long"), "version": F.xxhash64("text")}).drop("key")
 
 
 def _seeds(doc_id: pa.Array, text: pa.Array, window: int) -> dict:
@@ -103,73 +127,95 @@ def _seeds(doc_id: pa.Array, text: pa.Array, window: int) -> dict:
     firsts = np.flatnonzero(np.append(True, ends)[: len(edges)])
     starts, lengths, seeds = edges[firsts], np.diff(firsts, append=len(edges)), least[firsts]
     repeated, surplus = repetitions(seeds)
-    # A slice reports a seed once. Its further uses are known repeats, and are salted away from the hot key.
-    seeds[surplus] = hash_pairs(seeds[surplus], starts[surplus])
+    # A slice reports a seed once. Its further uses are known repeats, so they are joined up and need no seed.
+    # Their position stands in for one, which keeps them away from a hot key.
+    known, known_stops = words.runs(words.covered(starts[surplus], (starts + lengths)[surplus]))
+    starts, lengths = np.append(starts[~surplus], known), np.append(lengths[~surplus], known_stops - known)
     return {
-        "seed": seeds.view(np.int64),
+        "seed": np.append(seeds[~surplus].view(np.int64) & _SHORT_HASH, known),
         "doc_id": doc_id.take(words.text_of[starts]),
-        "stretch": words.place(starts) * window + lengths - 1,
-        "repeated": repeated,
+        "packed": words.place(starts) + lengths * _MOST_WORDS,
+        "known": np.append(repeated[~surplus], np.ones(len(known), bool)),
     }
 
 
-def _edges_in(words: Words, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray, window: int) -> np.ndarray:
-    """Mark the first word of each edge in these ranges, as far as the text of each row has them."""
+def _own(coordinates: pa.Array, version: pa.Array) -> tuple[np.ndarray, pa.StructArray]:
+    """Those of each id's coordinates that are meant for the row's text. A null version means any text."""
+    rows, listed = flattened(coordinates)
+    meant = pc.fill_null(pc.equal(listed.field("version"), version.take(rows)), True)
+    return rows[meant.to_numpy(zero_copy_only=False)], listed.filter(meant)
+
+
+def _edges(words: Words, version: pa.Array, stretches: pa.Array, window: int) -> np.ndarray:
+    """Mark the first word of each edge in the stretches, as far as the text has them."""
+    rows, stretch = _own(stretches, version)
+    starts, lengths = stretch.field("start").to_numpy(), stretch.field("edges").to_numpy()
     base, limit = words.bounds[rows], np.maximum(words.counts[rows] - window + 1, 0)
     return words.covered(base + np.minimum(starts, limit), base + np.minimum(starts + lengths, limit))
 
 
-def _candidate_edges(words: Words, stretches: pa.Array, window: int) -> np.ndarray:
-    rows, packed = flattened(stretches)
-    starts, further = np.divmod(packed.to_numpy(), window)
-    return _edges_in(words, rows, starts, further + 1, window)
-
+def _nodes_per_text(words: Words, hashes: np.ndarray, window: int) -> np.ndarray:
+    """For the node that begins at each word, its short hash, with the number of its text in the bits above."""
+    nodes = sliding(hashes, window - 1).view(np.int64) & _SHORT_HASH
+    return nodes + words.text_of[: len(nodes)] * (_SHORT_HASH + 1)
 
-def _walks(text: pa.Array, stretches: pa.Array, window: int) -> dict:
-    words = Words(text)
-    starts, stops = words.runs(_candidate_edges(words, stretches, window))
-    phrases = pa.array(words.phrases(starts, stops + window - 1), pa.binary())
-    return {"walks": words.per_text(starts, start=words.place(starts), text=phrases)}
 
+def _visits(doc_id: pa.Array, version: pa.Array, text: pa.Array, stretches: pa.Array, window: int) -> dict:
+    """The distinct nodes on each text's walks, with one ``step`` at which the text is there.
 
-def _visits(walk: pa.Array, text: pa.Array, window: int) -> dict:
-    """Each node on each walk, with its ``passage``: the edges by which the walk enters and leaves it."""
+    ``passage`` stands for the edges by which it then enters and leaves the node, and ``returns`` tells
+    whether it also passes in another way.
+    """
     words = Words(text)
-    hashes, nodes = words.hashes(), words.window_starts(window - 1)
-    edges = words.window_starts(window)
+    hashes, walked = words.hashes(), _edges(words, version, stretches, window)
+    edges, steps = np.flatnonzero(walked), np.flatnonzero(walked | np.roll(walked, 1))
     entering, leaving = np.zeros((2, len(words)), np.uint64)
     entering[edges + 1] = leaving[edges] = sliding(hashes, window)[edges]
+    passages = hash_pairs(entering[steps], leaving[steps]).view(np.int64)
+    visited = _nodes_per_text(words, hashes, window)[steps]
+    nodes, first, node_of = np.unique(visited, return_index=True, return_inverse=True)
+    owners = words.text_of[steps[first]]
     return {
-        "node": sliding(hashes, window - 1)[nodes].view(np.int64),
-        "passage": hash_pairs(entering[nodes], leaving[nodes]).view(np.int64),
-        "walk": walk.take(words.text_of[nodes]),
-        "step": words.place(nodes),
+        "node": nodes & _SHORT_HASH,
+        "passage": passages[first],
+        "returns": np.bincount(node_of[passages != passages[first][node_of]], minlength=len(nodes)) > 0,
+        "doc_id": doc_id.take(owners),
+        "version": version.take(owners),
+        "step": words.place(steps[first]),
     }
 
 
-def _paths(text: pa.Array, doc_id: pa.Array, version: pa.Array, start: pa.Array, cuts: pa.Array, window: int) -> dict:
+def _pieces(
+    doc_id: pa.Array, version: pa.Array, text: pa.Array, stretches: pa.Array, window: int, cuts: pa.Array | None = None
+) -> dict:
+    """The runs of edges in the stretches, cut wherever the text passes a node that it has at one of ``cuts``."""
     words = Words(text)
-    rows, steps = flattened(cuts)
-    first_nodes, last_nodes = words.bounds[:-1], words.bounds[1:] - window + 1
-    inner = np.minimum(first_nodes[rows] + steps.to_numpy(), last_nodes[rows])
-    junctions = np.unique(np.concatenate([first_nodes, inner, last_nodes]))
-    same_walk = np.diff(words.text_of[junctions]) == 0
-    tails, heads = junctions[:-1][same_walk], junctions[1:][same_walk]
-    owners = words.text_of[tails]
+    edges = np.flatnonzero(_edges(words, version, stretches, window))
+    begins = np.diff(edges, prepend=-2) > 1
+    if cuts is not None:
+        rows, cut = _own(cuts, version)
+        nodes = _nodes_per_text(words, words.hashes(), window)
+        junctions = pa.array(nodes[words.bounds[rows] + cut.field("step").to_numpy()])
+        begins |= pc.is_in(pa.array(nodes[edges]), junctions).to_numpy(zero_copy_only=False)
+    starts, lengths = edges[begins], np.diff(np.flatnonzero(begins), append=len(edges))
+    phrases, owners = words.phrases(starts, starts + lengths + window - 1), words.text_of[starts]
+    # Only a text's first use of a piece can be the first of all, and a text that goes in circles has many.
+    first_uses = {}
+    for number, use in enumerate(zip(owners.tolist(), phrases, strict=True)):
+        first_uses.setdefault(use, number)
+    kept = np.fromiter(first_uses.values(), np.int64)
     return {
-        "path": [hashlib.blake2b(path, digest_size=16).digest() for path in words.phrases(tails, heads + window - 1)],
-        "doc_id": doc_id.take(owners),
-        "version": version.take(owners),
-        "start": start.to_numpy()[owners] + words.place(tails),
-        "edges": heads - tails,
+        "digest": [hashlib.blake2b(phrase, digest_size=16).digest() for _, phrase in first_uses],
+        "doc_id": doc_id.take(owners[kept]),
+        "version": version.take(owners[kept]),
+        "start": words.place(starts[kept]),
+        "edges": lengths[kept],
     }
 
 
-def _without_repeats(text: pa.Array, stretches: pa.Array, firsts: pa.Array, window: int) -> dict:
+def _without_repeats(text: pa.Array, version: pa.Array, shared: pa.Array, firsts: pa.Array, window: int) -> dict:
     words = Words(text)
-    rows, paths = flattened(firsts)
-    original = _edges_in(words, rows, paths.field("start").to_numpy(), paths.field("edges").to_numpy(), window)
-    repeats = np.flatnonzero(_candidate_edges(words, stretches, window) & ~original)
+    repeats = np.flatnonzero(_edges(words, version, shared, window) & ~_edges(words, version, firsts, window))
     removed = words.covered(repeats, repeats + window)
     return {
         "n_words": words.counts,

@@ -45,7 +45,7 @@ OPERATORS = {
     "rules": apply_quality_rules,
     "spans": remove_repeated_spans,
 }
-CLASHING = """key _key _found _fields _findings _stretches _firsts lane lanes size start stop label terms lines content
+CLASHING = """key _key _found _fields _findings _shared _firsts lane lanes size start stop label terms lines content
     host leaf block box bytes_before domain a.b SCORE Shard slot epoch fingerprint n_words kept clean_text licenses
     part name header body turns participant""".split()
 

@@ -4,7 +4,8 @@ import random
 
 import pytest
 
-from starmill.llm.substrings import _compacted_paths, remove_repeated_spans
+from starmill.llm.queries import repeated_span_report
+from starmill.llm.substrings import compacted_paths, remove_repeated_spans
 from tests.llm.corpus import ODD_TEXTS, by_id, edited, frame, prose, words_of
 from tests.support.compare import assert_rows
 
@@ -50,12 +51,17 @@ def test_copies_passages_loops_and_odd_texts(spark):
 
 
 def test_nonbranching_edges_compact_into_paths(spark):
-    walks = spark.createDataFrame(
-        [(1, "a b c d e f g", 1, 0, 10), (2, "x y c d e f z", 2, 0, 0)],
-        "walk long, text string, doc_id long, version long, start long",
-    )
-    paths = _compacted_paths(walks, 3).select("doc_id", "start", "edges")
-    assert_rows(paths, [(1, 10, 2), (1, 12, 2), (1, 14, 1), (2, 0, 2), (2, 4, 1)])
+    texts = frame(spark, [(1, "a b c d e f g"), (2, "x y c d e f z")]).select("doc_id", "text")
+    whole = "array(named_struct('version', xxhash64(text), 'start', 0L, 'edges', 5L))"
+    paths = compacted_paths(texts, texts.selectExpr("named_struct('part0', doc_id)", whole), 3).toDF("key", "paths")
+    found = paths.selectExpr("key.part0", "inline(paths)").drop("version")
+    assert_rows(found, [(1, 0, 2), (1, 2, 2), (1, 4, 1), (2, 0, 2), (2, 4, 1)])
+
+
+def test_texts_are_scanned_for_seeds_and_shuffled_once(spark, small_data, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    repeated_span_report(spark, small_data).explain()
+    assert capsys.readouterr().out.count("FileScan") == 2
 
 
 def test_null_and_repeated_ids(spark):
