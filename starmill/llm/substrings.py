@@ -7,7 +7,8 @@ occurrence of each path, instead of that of each window. Cutting walks at juncti
 and Medvedev (Bioinformatics, 2017).
 
 Edges travel as source coordinates: a doc_id, the ``version`` that tells texts with one id apart, the ``start``
-of a stretch and its number of ``edges``. Every join back to the texts is on one key, so these are shuffled once.
+of a stretch and its number of ``edges``. Every join back to the texts is on one key, so these are shuffled once,
+and a second time only to bring along any other columns.
 """
 
 import hashlib
@@ -25,9 +26,14 @@ from starmill.llm.words import Words, hash_pairs, repetitions, sliding
 
 _RESULT = "n_words long, n_removed long, removed_spans array<struct<start long, stop long>>, clean_text binary"
 
-# Seeds and nodes are shuffled as 48 bits of their hash. A collision only adds a candidate or a cut.
+# Hashes are shuffled as 48 bits. Seeds or nodes that collide only add a candidate or a cut, and a passage
+# is compared with nothing but the other passages through its node.
 _SHORT_HASH = (1 << 48) - 1
 
+# One node in this many, picked by its hash, counts as a junction in any case. Near copies then fall into mostly
+# equal pieces, and only one of each enters the graph.
+_ANCHOR_EVERY = 32
+
 # No Spark string has this many words, so a start and a number of edges pack into one long.
 _MOST_WORDS = 1 << 30
 
@@ -63,9 +69,9 @@ def compacted_paths(texts: DataFrame, walks: DataFrame, window: int) -> DataFram
     A node is a junction unless all walks enter it by the same edge and leave it by the same edge. Joining
     the junctions back to the visits gives the coordinates at which walks fall apart into paths.
     """
-    schema = "node long, passage long, returns boolean, doc_id long, version long, step long"
+    schema = "node long, passage long, doc_id long, version long, step long"
     visits = from_texts(_at(texts, stretches=walks), partial(_visits, window=window), schema)
-    branches = (F.min("passage") != F.max("passage")) | F.bool_or("returns")
+    branches = F.min("passage") != F.max("passage")
     junctions = visits.groupBy("node").agg(branches.alias("branches"), lanes_used("version")).where("branches")
     cuts = _per_document(join_in_lanes(visits, junctions, ["node"], "version", "left_semi"), "step")
     return _first_occurrences(_at(texts, stretches=walks, cuts=cuts), window)
@@ -161,40 +167,39 @@ def _nodes_per_text(words: Words, hashes: np.ndarray, window: int) -> np.ndarray
 
 
 def _visits(doc_id: pa.Array, version: pa.Array, text: pa.Array, stretches: pa.Array, window: int) -> dict:
-    """The distinct nodes on each text's walks, with one ``step`` at which the text is there.
+    """Each distinct way in which a text's walks pass a node that is no anchor, with one ``step`` at which they do.
 
-    ``passage`` stands for the edges by which it then enters and leaves the node, and ``returns`` tells
-    whether it also passes in another way.
+    ``passage`` stands for the edges by which the walk enters and leaves the node.
     """
     words = Words(text)
     hashes, walked = words.hashes(), _edges(words, version, stretches, window)
+    nodes = _nodes_per_text(words, hashes, window)
     edges, steps = np.flatnonzero(walked), np.flatnonzero(walked | np.roll(walked, 1))
+    steps = steps[nodes[steps] % _ANCHOR_EVERY > 0]
     entering, leaving = np.zeros((2, len(words)), np.uint64)
     entering[edges + 1] = leaving[edges] = sliding(hashes, window)[edges]
-    passages = hash_pairs(entering[steps], leaving[steps]).view(np.int64)
-    visited = _nodes_per_text(words, hashes, window)[steps]
-    nodes, first, node_of = np.unique(visited, return_index=True, return_inverse=True)
-    owners = words.text_of[steps[first]]
+    passages = hash_pairs(entering[steps], leaving[steps])
+    distinct = ~repetitions(hash_pairs(passages, words.text_of[steps]))[1]
+    steps, owners = steps[distinct], words.text_of[steps[distinct]]
     return {
-        "node": nodes & _SHORT_HASH,
-        "passage": passages[first],
-        "returns": np.bincount(node_of[passages != passages[first][node_of]], minlength=len(nodes)) > 0,
+        "node": nodes[steps] & _SHORT_HASH,
+        "passage": passages[distinct].view(np.int64) & _SHORT_HASH,
         "doc_id": doc_id.take(owners),
         "version": version.take(owners),
-        "step": words.place(steps[first]),
+        "step": words.place(steps),
     }
 
 
 def _pieces(
     doc_id: pa.Array, version: pa.Array, text: pa.Array, stretches: pa.Array, window: int, cuts: pa.Array | None = None
 ) -> dict:
-    """The runs of edges in the stretches, cut wherever the text passes a node that it has at one of ``cuts``."""
+    """The runs of edges in the stretches, cut at anchors and at every node that the text has at one of ``cuts``."""
     words = Words(text)
+    nodes = _nodes_per_text(words, words.hashes(), window)
     edges = np.flatnonzero(_edges(words, version, stretches, window))
-    begins = np.diff(edges, prepend=-2) > 1
+    begins = (np.diff(edges, prepend=-2) > 1) | (nodes[edges] % _ANCHOR_EVERY == 0)
     if cuts is not None:
         rows, cut = _own(cuts, version)
-        nodes = _nodes_per_text(words, words.hashes(), window)
         junctions = pa.array(nodes[words.bounds[rows] + cut.field("step").to_numpy()])
         begins |= pc.is_in(pa.array(nodes[edges]), junctions).to_numpy(zero_copy_only=False)
     starts, lengths = edges[begins], np.diff(np.flatnonzero(begins), append=len(edges))
