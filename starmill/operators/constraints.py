@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from starmill.operators.joins import union_all
 from starmill.schema import Table, quoted, sql_text
-from starmill.session import in_parallel
 
 EXAMPLES_SHOWN = 5
 
@@ -55,9 +54,9 @@ def key_text(columns: Iterable[str]) -> str:
     return "concat(" + "".join(f"length({text}), ':', {text}, " for text in leading) + f"{last})"
 
 
-def key_values(rows: DataFrame, keys: Mapping[str, Iterable[str]], *kept: str) -> DataFrame:
-    """``rule`` and ``value`` for each of the named ``keys`` that a row fills, so one scan serves them all."""
-    entries = ", ".join(f"{sql_text(name)}, {key_text(columns)}" for name, columns in keys.items())
+def key_values(rows: DataFrame, keys: Mapping[int, Iterable[str]], *kept: str) -> DataFrame:
+    """``rule`` and ``value`` for each of the numbered ``keys`` that a row fills, so one scan serves them all."""
+    entries = ", ".join(f"{rule}, {key_text(columns)}" for rule, columns in keys.items())
     return rows.selectExpr(*kept, f"stack({len(keys)}, {entries}) AS (rule, value)").where("value IS NOT NULL")
 
 
@@ -74,37 +73,46 @@ def broken_constraints(table: Table, tables: Mapping[str, DataFrame]) -> DataFra
 
     ``tables`` holds the rows of that table and of its parents, by name.
     """
-    totals = union_all(_findings(table, tables)).groupBy("constraint_name")
-    return totals.agg(F.sum("violations").alias("violations")).where("violations > 0")
+    return _violations([table], tables).drop("table_name")
 
 
 def enforce(declared: Sequence[Table], tables: Mapping[str, DataFrame]) -> None:
-    """Check all declared tables side by side, and raise ``ConstraintViolation`` if one breaks a rule."""
-    constrained = {table.name: table for table in declared if table.has_constraints}
-
-    def check(name: str) -> None:
-        require_none(broken_constraints(constrained[name], tables), f"{name} breaks its constraints")
-
-    in_parallel(tables[declared[0].name].sparkSession, check, constrained)
-
-
-def _findings(table: Table, tables: Mapping[str, DataFrame]) -> Iterable[DataFrame]:
-    """For each constraint of ``table``, rows of ``constraint_name`` and a number of ``violations``."""
-    rows = tables[table.name]
-    if table.required or table.max_lengths:
-        yield domain_violations(rows, table.required, table.max_lengths).selectExpr(
-            "concat(rule_name, '(', column_name, ')') AS constraint_name", "violations"
+    """Check all declared tables in one query, and raise ``ConstraintViolation`` if one breaks a rule."""
+    if constrained := [table for table in declared if table.has_constraints]:
+        require_none(_violations(constrained, tables), "Constraints are broken")
+
+
+def _violations(declared: Sequence[Table], tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rules on single rows are filters. All keys of all tables meet in one aggregation."""
+    findings, values, rules = [], [], []
+    for table in declared:
+        rows, keys = tables[table.name], {}
+        checks = {f"not_null({column})": f"{quoted(column)} IS NOT NULL" for column in table.required}
+        for column, limit in table.max_lengths.items():
+            checks[f"max_length({column})"] = f"length({quoted(column)}) <= {limit}"
+        if checks := {**checks, **table.checks}:
+            named = [f"{sql_text(table.name)} AS table_name", "rule_name AS constraint_name", "1L AS violations"]
+            findings.append(failed_checks(rows, checks).selectExpr(*named))
+        for key in filter(None, [table.primary_key, *table.unique]):
+            keys[len(rules)] = key
+            rules.append((table.name, f"unique({', '.join(key)})", False))
+        for link in table.foreign_keys:
+            keys[len(rules)] = link.on
+            values.append(key_values(tables[link.parent], {len(rules): link.on.values()}, "true AS is_parent"))
+            rules.append((table.name, f"foreign_key({', '.join(link.on)})", True))
+        if keys:
+            values.append(key_values(rows, keys, "false AS is_parent"))
+    if rules:
+        entries = ", ".join(
+            f"struct({sql_text(table)} AS table_name, {sql_text(name)} AS constraint_name, {is_link} AS is_link)"
+            for table, name, is_link in rules
         )
-    for key in filter(None, [table.primary_key, *table.unique]):
-        name = sql_text(f"unique({', '.join(key)})")
-        yield duplicate_keys(rows, key).selectExpr(f"{name} AS constraint_name", "occurrences AS violations")
-    if links := {f"foreign_key({', '.join(link.on)})": link for link in table.foreign_keys}:
-        used = key_values(rows, {name: link.on for name, link in links.items()}).groupBy("rule", "value").count()
-        known = union_all(key_values(tables[link.parent], {name: link.on.values()}) for name, link in links.items())
-        missing = used.join(known, ["rule", "value"], "left_anti")
-        yield missing.selectExpr("rule AS constraint_name", "count AS violations")
-    if table.checks:
-        yield failed_checks(rows, table.checks).selectExpr("rule_name AS constraint_name", "1L AS violations")
+        uses = [F.count_if(~F.col("is_parent")).alias("violations"), F.bool_or("is_parent").alias("has_parent")]
+        counted = union_all(values).groupBy("rule", "value").agg(*uses)
+        described = counted.withColumn("rule", F.expr(f"array({entries})[rule]"))
+        broken = described.where("if(rule.is_link, NOT has_parent, violations > 1)")
+        findings.append(broken.select("rule.table_name", "rule.constraint_name", "violations"))
+    return union_all(findings).groupBy("table_name", "constraint_name").agg(F.sum("violations").alias("violations"))
 
 
 def _filled(rows: DataFrame, columns: Iterable[str]) -> DataFrame:

@@ -1,6 +1,6 @@
 """Bulk-loading many related tables from delimited files, under their primary, unique and foreign keys."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starmill.operators.constraints import key_text, key_values
 from starmill.operators.joins import union_all
 from starmill.operators.trees import find_roots
-from starmill.schema import Table, sql_text
+from starmill.schema import ForeignKey, Table
 from starmill.scratch import scratch_path, stash
 from starmill.session import in_parallel
 from starmill.sources.delimited import FILE_ORDER, Dialect, accepted, parse_fields, read_fields, rejected
@@ -18,6 +18,9 @@ MALFORMED, DUPLICATE, ORPHANED = FAULTS = ("malformed", "duplicate", "orphaned")
 
 Tables = Mapping[str, DataFrame]
 
+# Gives the place and the broken ``rule`` of each offending row, and appends the rules' reasons to a list.
+_Finder = Callable[[Sequence[Table], Tables, list[str]], DataFrame]
+
 _PLACE = list(FILE_ORDER)
 _KEY = ["rule", "value"]
 
@@ -47,10 +50,12 @@ def screen_files(files: DataFrame, declared: Sequence[Table], dialect: Dialect)
     faults = [malformed.withColumn("fault", F.lit(MALFORMED))]
     taken = {name: accepted(rows) for name, rows in parsed.items()}
 
-    def sift(find, fault: str, suspects: Sequence[Table]) -> None:
+    def sift(find: _Finder, fault: str, suspects: Sequence[Table]) -> None:
         if suspects:
-            found = stash(find(suspects, taken).groupBy(*_PLACE).agg(F.min("rule").alias("reject_reason")))
-            faults.append(found.withColumn("fault", F.lit(fault)))
+            reasons = []
+            found = stash(find(suspects, taken, reasons).groupBy(*_PLACE).agg(F.min("rule").alias("rule")))
+            reason = F.lit(reasons)[F.col("rule")]
+            faults.append(found.select(*_PLACE, reason.alias("reject_reason"), F.lit(fault).alias("fault")))
             taken.update({table.name: taken[table.name].join(found, _PLACE, "left_anti") for table in suspects})
 
     sift(_duplicates, DUPLICATE, [table for table in declared if table.primary_key or table.unique])
@@ -78,44 +83,45 @@ def _parents_first(tables: Mapping[str, Table]) -> Iterator[list[Table]]:
         order.done(*ready)
 
 
-def _links(table: Table, to_itself: bool) -> dict:
-    """The table's foreign keys of one kind, by the reason for which they reject a record."""
-    return {
-        f"{table.name}({', '.join(link.on)}) is not in {link.parent}": link
-        for link in table.foreign_keys
-        if (link.parent == table.name) == to_itself
-    }
+def _links(table: Table, to_itself: bool) -> list[ForeignKey]:
+    return [link for link in table.foreign_keys if (link.parent == table.name) == to_itself]
+
 
+def _numbered(links: Sequence[ForeignKey], reasons: list[str]) -> dict[int, ForeignKey]:
+    rules = dict(enumerate(links, len(reasons)))
+    reasons.extend(f"{', '.join(link.on)} not in {link.parent}" for link in links)
+    return rules
 
-def _duplicates(tables: Sequence[Table], rows: Tables) -> DataFrame:
-    def keys(table: Table) -> dict[str, Sequence[str]]:
-        declared = filter(None, [table.primary_key, *table.unique])
-        return {f"{table.name}({', '.join(key)}) came earlier": key for key in declared}
 
-    uses = union_all(key_values(rows[table.name], keys(table), *_PLACE) for table in tables)
-    place = F.struct(*_PLACE)
-    repeated = uses.groupBy(*_KEY).agg(F.min(place).alias("first"), F.count("*").alias("uses")).where("uses > 1")
-    return uses.join(stash(repeated), _KEY).where(place > F.col("first"))
+def _duplicates(tables: Sequence[Table], rows: Tables, reasons: list[str]) -> DataFrame:
+    uses = []
+    for table in tables:
+        keys = dict(enumerate(filter(None, [table.primary_key, *table.unique]), len(reasons)))
+        reasons.extend(f"repeated {', '.join(key)}" for key in keys.values())
+        uses.append(key_values(rows[table.name], keys, *_PLACE))
+    used, place = union_all(uses), F.struct(*_PLACE)
+    repeated = used.groupBy(*_KEY).agg(F.min(place).alias("first"), F.count("*").alias("uses")).where("uses > 1")
+    return used.join(stash(repeated), _KEY).where(place > F.col("first"))
 
 
-def _orphans(tables: Sequence[Table], rows: Tables) -> DataFrame:
+def _orphans(tables: Sequence[Table], rows: Tables, reasons: list[str]) -> DataFrame:
     """Values are reduced to the distinct missing ones first, so a popular member costs nothing extra."""
     uses, known = [], []
     for table in tables:
-        links = _links(table, to_itself=False)
+        links = _numbered(_links(table, to_itself=False), reasons)
         uses.append(key_values(rows[table.name], {rule: link.on for rule, link in links.items()}, *_PLACE))
         known += [key_values(rows[link.parent], {rule: link.on.values()}) for rule, link in links.items()]
     used = union_all(uses)
     return used.join(stash(used.select(*_KEY).distinct().join(union_all(known), _KEY, "left_anti")), _KEY)
 
 
-def _cut_off(tables: Sequence[Table], rows: Tables) -> DataFrame:
+def _cut_off(tables: Sequence[Table], rows: Tables, reasons: list[str]) -> DataFrame:
     """The rows whose chain of parents in their own table leads to one that is missing."""
     forests = []
     for table in tables:
-        ((rule, link),) = _links(table, to_itself=True).items()
-        node, parent = (f"concat({sql_text(rule)}, ':', {key_text(key)})" for key in (link.on.values(), link.on))
-        columns = [f"{sql_text(rule)} AS rule", f"{node} AS node", f"{parent} AS parent", "1 AS weight"]
+        ((rule, link),) = _numbered(_links(table, to_itself=True), reasons).items()
+        node, parent = (f"concat('{rule}:', {key_text(key)})" for key in (link.on.values(), link.on))
+        columns = [f"{rule} AS rule", f"{node} AS node", f"{parent} AS parent", "1 AS weight"]
         forests.append(rows[table.name].selectExpr(*_PLACE, *columns))
     nodes = stash(union_all(forests))
     return nodes.join(find_roots(nodes, "node", "parent", "weight").where("outcome = 'orphan'"), "node", "left_semi")
