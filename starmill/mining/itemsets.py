@@ -11,19 +11,21 @@ from starmill.mining.thresholds import reaches, smallest_count, wide
 from starmill.scratch import materialize, stash
 
 
-def frequent_items(contents: DataFrame, basket: str, min_support: float) -> DataFrame:
+def frequent_items(contents: DataFrame, basket: str, min_support: float, total: int | None = None) -> DataFrame:
     """``item``, ``baskets`` and ``total`` for the frequent items of distinct (``basket``, ``item``) rows."""
     counts = contents.groupBy("item").agg(F.count("*").alias("baskets"))
-    counts = counts.withColumn("total", contents.select(F.count_distinct(basket)).scalar())
+    all_baskets = contents.select(F.count_distinct(basket)).scalar() if total is None else F.lit(total).cast("long")
+    counts = counts.withColumn("total", all_baskets)
     return counts.where(reaches(wide("baskets"), wide("total"), min_support))
 
 
-def frequent_itemsets(baskets: DataFrame, min_support: float) -> DataFrame:
+def frequent_itemsets(baskets: DataFrame, min_support: float, total: int | None = None) -> DataFrame:
     """``items``, ``baskets`` and ``total`` for the frequent itemsets of every size, by parallel FP-growth.
 
-    The baskets are read several times, so materialize them first if they are costly to compute.
+    The baskets are read several times, so materialize them first if they are costly to compute. Giving
+    their ``total`` saves counting them.
     """
-    total = baskets.count()
+    total = baskets.count() if total is None else total
     # MLlib takes the ceiling of a floating-point product; half a basket less lands on the exact count.
     share = (smallest_count(total, min_support) - 0.5) / max(total, 1)
     found = FPGrowth(itemsCol="items", minSupport=share).fit(baskets.select("items")).freqItemsets

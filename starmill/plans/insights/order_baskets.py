@@ -33,8 +33,7 @@ def frequent_models(spark: SparkSession, data_dir: str, min_support: float = MIN
 
 def candidate_itemsets(spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT) -> DataFrame:
     """List the sets of models whose smaller subsets are all frequent, and whether they are frequent too."""
-    baskets = _baskets(_contents(spark, data_dir), min_support)
-    frequent = itemsets.frequent_itemsets(baskets, min_support)
+    baskets, frequent = _mined(_contents(spark, data_dir), min_support)
     uncounted = stash(itemsets.candidate_itemsets(frequent).join(frequent, "items", "left_anti"))
     counted = itemsets.itemset_support(baskets, uncounted).unionByName(frequent.where("size(items) > 1"))
     return counted.select(
@@ -53,7 +52,7 @@ def itemset_support(
 ) -> DataFrame:
     """Measure how well the sets of models that were frequent in earlier orders hold in later ones."""
     contents, is_later = _contents(spark, data_dir), F.col("orderdate") >= start_of(later_from)
-    listed = itemsets.frequent_itemsets(_baskets(contents.where(~is_later), min_support), min_support)
+    _, listed = _mined(contents.where(~is_later), min_support)
     models = listed.where("size(items) = 1").selectExpr("items[0] AS item")
     counts = itemsets.itemset_support(pack_baskets(contents.where(is_later), [ORDER], models), listed)
     return counts.select(
@@ -67,7 +66,7 @@ def order_basket_rules(
     spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
     """Mine the confident rules between models that are bought together."""
-    frequent = itemsets.frequent_itemsets(_baskets(_contents(spark, data_dir), min_support), min_support)
+    _, frequent = _mined(_contents(spark, data_dir), min_support)
     return as_report(association_rules(frequent, min_confidence), ITEM_SEPARATOR)
 
 
@@ -75,35 +74,34 @@ def basket_recommendations(
     spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
     """Suggest, for each order that a mined rule applies to, the best model that it lacks."""
-    baskets = _baskets(_contents(spark, data_dir), min_support)
-    rules = materialize(association_rules(itemsets.frequent_itemsets(baskets, min_support), min_confidence))
+    baskets, frequent = _mined(_contents(spark, data_dir), min_support)
+    rules = materialize(association_rules(frequent, min_confidence))
     return recommend(baskets, ORDER, rules).withColumnRenamed("item", "recommended_model")
 
 
 def order_sequence_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count which model follows which within orders, and how likely each successor is."""
-    sources = Sources(spark, data_dir)
-    lines = _lines(sources).join(_internet_orders(sources), ORDER).withColumnRenamed("item", "model")
+    lines = _internet_lines(Sources(spark, data_dir)).withColumnRenamed("item", "model")
     steps = consecutive_pairs(lines, ORDER, "salesorderdetailid", "model", "next_model")
     pairs = steps.groupBy("model", "next_model").agg(F.count("*").alias("transitions"))
     totals = pairs.groupBy("model").agg(F.sum("transitions").alias("total"))
     return pairs.join(stash(totals), "model").selectExpr(*pairs.columns, "transitions / total AS probability")
 
 
-def _lines(sources: Sources) -> DataFrame:
-    return sources["order_details"].join(sources["products"].selectExpr("productid", f"{MODEL} AS item"), "productid")
-
-
-def _internet_orders(sources: Sources) -> DataFrame:
-    return sources["order_headers"].where("onlineorderflag").select(ORDER, "orderdate")
+def _internet_lines(sources: Sources) -> DataFrame:
+    """Headers are joined first, so that store lines, and with them the huge orders, go no further."""
+    orders = sources["order_headers"].where("onlineorderflag").select(ORDER, "orderdate")
+    models = sources["products"].selectExpr("productid", f"{MODEL} AS item")
+    return sources["order_details"].join(orders, ORDER).join(models, "productid")
 
 
 def _contents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per order and model. Repeats go before the headers are joined, which tames huge orders."""
-    sources = Sources(spark, data_dir)
-    return materialize(_lines(sources).select(ORDER, "item").distinct().join(_internet_orders(sources), ORDER))
+    """One row per internet order and model."""
+    return materialize(_internet_lines(Sources(spark, data_dir)).select(ORDER, "orderdate", "item").distinct())
 
 
-def _baskets(contents: DataFrame, min_support: float) -> DataFrame:
-    """The baskets without their infrequent models, which no frequent set can hold."""
-    return materialize(pack_baskets(contents, [ORDER], itemsets.frequent_items(contents, ORDER, min_support)))
+def _mined(contents: DataFrame, min_support: float) -> tuple[DataFrame, DataFrame]:
+    """The baskets without their infrequent models, which no frequent set can hold, and the frequent sets."""
+    total = contents.select(ORDER).distinct().count()
+    baskets = materialize(pack_baskets(contents, [ORDER], itemsets.frequent_items(contents, ORDER, min_support, total)))
+    return baskets, itemsets.frequent_itemsets(baskets, min_support, total)
