@@ -70,8 +70,9 @@ def number_lines(
     """Join lines to their header on ``group`` and number each group's lines from 1 by ``serial``.
 
     ``serial`` is a unique integer, so a run of ``block_rows`` ids holds at most that many lines.
-    Each such block is given its header and the number of lines before it, and lines are numbered
-    within their block. A group of any size is therefore spread over the cluster.
+    Lines are numbered within such blocks, and each block is given its header and the number of
+    lines before it. A group of any size is therefore spread over the cluster, and one sort serves
+    both the numbering and the join.
 
     Each non-null column of ``summed`` gets ``<column>_so_far``, its sum over the group up to and
     including the line, and ``<column>_total``.
@@ -82,13 +83,16 @@ def number_lines(
     whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     so_far = Window.partitionBy(group, "_block").orderBy(serial).rowsBetween(Window.unboundedPreceding, 0)
     offsets = [F.sum(F.count("*")).over(earlier).alias("_before")]
-    running = {name: (F.zeroifnull("_before") + F.row_number().over(so_far)).cast("int")}
+    in_block = {name: F.row_number().over(so_far)}
+    in_group = {name: (F.zeroifnull("_before") + F.col(name)).cast("int")}
     for column in summed:
-        offsets.append(F.sum(F.sum(column)).over(earlier).alias(f"{column}_so_far"))
+        offsets.append(F.sum(F.sum(column)).over(earlier).alias(f"_before_{column}"))
         offsets.append(F.sum(F.sum(column)).over(whole).alias(f"{column}_total"))
-        running[f"{column}_so_far"] = F.zeroifnull(f"{column}_so_far") + F.sum(column).over(so_far)
+        in_block[f"{column}_so_far"] = F.sum(column).over(so_far)
+        in_group[f"{column}_so_far"] = F.zeroifnull(f"_before_{column}") + F.col(f"{column}_so_far")
     blocks = blocked.groupBy(group, "_block").agg(*offsets).join(headers, group)
-    return blocked.join(blocks, [group, "_block"]).withColumns(running).drop("_block", "_before")
+    numbered = blocked.repartition(group, "_block").withColumns(in_block).join(blocks, [group, "_block"])
+    return numbered.withColumns(in_group).drop("_block", "_before", *(f"_before_{column}" for column in summed))
 
 
 def consecutive_pairs(
