@@ -5,6 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmill.llm.frames import join_in_lanes, key_of, lanes_used
+from starmill.operators.numbering import nulls_last, with_serial_key
+from starmill.scratch import stash
+
+_ORDER = ("turn", "name", "body")
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -34,23 +40,23 @@ def rotate_perspectives(
 ) -> DataFrame:
     """Render each conversation once per participant, who becomes the assistant among named users.
 
-    ``turns`` has ``conv_id``, ``turn`` (a serial number), ``speaker`` and ``text``; other columns are ignored.
+    ``turns`` has ``conv_id``, ``turn``, ``speaker`` and ``text``; other columns are ignored.
     The result has ``conv_id``, ``part``, ``participant``, ``n_turns``, the rendered ``text``, ``loss_spans`` and
     ``n_loss_chars``. The spans mask all but the participant's own words and the end marker after them. They
     count characters from 0, with ``stop`` excluded. The speaker ``system`` keeps that role and is no participant.
 
-    So that no sample outgrows a task, a conversation continues in a new ``part`` every ``turns_per_part`` turn
-    numbers. A part is rendered for those who speak in it, or once with a null participant if nobody does.
+    So that no sample outgrows a task, a conversation continues in a new ``part``, from 0, after every
+    ``turns_per_part`` turns. A part is rendered for those who speak in it, or once with a null participant if
+    nobody does.
 
     A null speaker is called ``unnamed``, a null text is empty, and a null conv_id is one conversation. Turns
-    without a number close part 0. Ties are ordered by speaker and text, and a repeated row is a further turn.
+    without a number come last. Ties are ordered by speaker and text, and a repeated row is a further turn.
     """
     name = F.coalesce(F.col(speaker).cast("string"), F.lit(unnamed))
     label = template.defused(F.regexp_replace(name, r"\s+", "_"))
     header = F.when(name == system, F.lit(template.system)).otherwise(F.format_string(template.user, label))
     spoken = turns.select(
         "conv_id",
-        F.zeroifnull(F.expr(f"turn div {int(turns_per_part)}")).alias("part"),
         "turn",
         name.alias("name"),
         header.alias("header"),
@@ -58,11 +64,12 @@ def rotate_perspectives(
     )
 
     # Offsets are first taken with everyone a user, and later corrected for the participant's own headers.
-    in_order = Window.partitionBy("conv_id", "part").orderBy(F.asc_nulls_last("turn"), "name", "body")
+    in_order = Window.partitionBy("conv_id", "part").orderBy(*nulls_last(_ORDER))
     length = F.length("header") + F.length("body") + len(template.separator)
     stop = F.sum(length).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - len(template.separator)
     dialogues = (
-        spoken.withColumn("stop", stop)
+        _with_parts(spoken, turns_per_part)
+        .withColumn("stop", stop)
         .groupBy("conv_id", "part")
         .agg(
             F.sort_array(F.collect_list(F.struct("stop", "name", "header", "body"))).alias("turns"),
@@ -92,3 +99,16 @@ def rotate_perspectives(
     )
     learned = F.aggregate("loss_spans", F.lit(0).cast("long"), lambda total, span: total + span.stop - span.start)
     return samples.withColumn("n_loss_chars", learned)
+
+
+def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add ``part``. Only conversations of several parts need their turns counted off, by a sort over all tasks."""
+    turns = turns.withColumn("key", key_of("conv_id"))
+    long = stash(turns.groupBy("key").count().where(F.col("count") > turns_per_part).select("key"))
+    # Equal rows can stand in for each other, so any tie-break that spreads them over the tasks will do.
+    spread = turns.join(long, "key").withColumn("copy", F.monotonically_increasing_id())
+    numbered = with_serial_key(stash(spread), "serial", ["key", *_ORDER, "copy"])
+    firsts = numbered.groupBy("key").agg(F.min("serial").alias("first"), lanes_used("serial"))
+    part = F.expr(f"(serial - first) div {int(turns_per_part)}").alias("part")
+    divided = join_in_lanes(numbered, firsts, ["key"], "serial").select(*turns.columns, part)
+    return turns.join(long, "key", "left_anti").withColumn("part", F.lit(0)).unionByName(divided).drop("key")

@@ -62,3 +62,11 @@ def test_a_long_conversation_continues_in_parts_without_losing_a_turn(spark):
         (1, "z", "me: 3. me: 4. ", [4, 11], [6, 13]),
     ]
     assert_rows(samples.select("part", "participant", "text", "loss_spans.start", "loss_spans.stop"), expected)
+
+
+def test_parts_are_bounded_whatever_the_turn_numbers(spark, many_partitions):
+    hot = [(None, [None, 7, 10**15][n % 3], "bo", "Again.") for n in range(250)]
+    sparse = [(2, n * 10**9, "bo", "Later.") for n in range(40)]
+    samples = rotate_perspectives(frame(spark, hot + sparse, CONVERSATIONS), turns_per_part=40)
+    expected = [*((None, part, 40) for part in range(6)), (None, 6, 10), (2, 0, 40)]
+    assert_rows(samples.select("conv_id", "part", "n_turns"), expected)
