@@ -15,6 +15,7 @@ RECORD_OVERHEAD_BYTES = 8
 
 # Group boundaries are fetched for this many units of size at a time, which bounds how many a fetch returns.
 PAGE_SIZE = 1 << 18
+_RANGES_PER_FETCH = 32
 
 T = TypeVar("T")
 
@@ -57,7 +58,7 @@ def assign_shards(
         )
     )
     extents = line.groupBy("key.part0").agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
-    cuts = minimax_cuts(stash(extents.select("start", "stop")), shards, page_size)
+    cuts = minimax_cuts(stash(extents.select("start", "stop").orderBy("start")), shards, page_size)
 
     passed = F.filter(F.lit(cuts).cast("array<long>"), lambda cut: cut <= F.col("start"))
     line = line.withColumn("shard", F.size(passed))
@@ -138,7 +139,11 @@ class _Boundaries:
     def _fetch(self, pages: list[int]) -> None:
         first, last = (F.expr(f"{edge} div {self._page_size}") for edge in ("start", "stop"))
         crosses = (last > first) & F.exists(F.lit(pages), lambda page: page.between(first, last))
-        touching = self._groups.where(first.isin(pages) | crosses).collect()
+        # Plain ranges around the pages are what lets a scan of sorted groups skip all others.
+        step = -(-len(pages) // _RANGES_PER_FETCH)
+        runs = (pages[index : index + step] for index in range(0, len(pages), step))
+        ranges = (f"stop >= {run[0] * self._page_size} AND start < {(run[-1] + 1) * self._page_size}" for run in runs)
+        touching = self._groups.where(" OR ".join(ranges)).where(first.isin(pages) | crosses).collect()
         offsets = sorted({offset for group in touching for offset in group})
         for page in pages:
             low, high = page * self._page_size, (page + 1) * self._page_size
