@@ -8,9 +8,9 @@ from starmill.llm.mixing import Level
 SHARDS = 24
 
 # The curated sources of each domain. All other sources are web text.
-DOMAIN_SOURCES = {"reference": ["src1", "src2", "src3"], "news": ["src4", "src5", "src6", "src7"]}
+DOMAIN_SOURCES = {"books": ["src1", "src2", "src3"], "news": ["src4", "src5", "src6", "src7"]}
 
-DOMAIN_WEIGHTS = {"web": 0.55, "reference": 0.25, "news": 0.2}
+DOMAIN_WEIGHTS = {"web": 0.55, "books": 0.25, "news": 0.2}
 LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
 OTHER_LANGUAGE_WEIGHT = 0.05
 
