@@ -71,7 +71,7 @@ def remove_frequent_lines(
 
     per_text_uses = lines.groupBy("host", "line", "content").agg(lanes_used("key"))
     uses = per_text_uses.groupBy("host", "line").agg(F.count("*").alias("documents"), F.bit_or("lanes").alias("used"))
-    common = uses.where(F.col("documents") > max_documents)
+    common = stash(uses.where(F.col("documents") > max_documents))
     sizes = pages.where(F.size("lines") > 0).groupBy("host").agg(F.count_distinct("content").alias("host_documents"))
     hosts = common.groupBy("host").agg(lanes_used("line")).join(sizes, "host")
     frequent = stash(
