@@ -27,7 +27,7 @@ _DOCTYPE = rf"""<!DOCTYPE(?:[^>\["']++|{_QUOTED}|\[(?:{_REMARK}|{_QUOTED}|[^\]])
 _PROLOG = rf"(?s)\A\uFEFF?({_NOT_CONTENT})(?:{_DOCTYPE}{_NOT_CONTENT})?+"
 _ROOT_WITH_CONTENT = rf"{_PROLOG}<([^\s/>!]++)(.*)</\2\s*>{_NOT_CONTENT}\z"
 _EMPTY_ROOT = rf"""{_PROLOG}(<(?:[^<>"'/]++|{_QUOTED})++/>){_NOT_CONTENT}\z"""
-_CDATA = r"(<!\[CDATA\[.*?\]\]>)"
+_CDATA = r"!\[CDATA\[.*?\]\]>"
 
 
 @dataclass(frozen=True)
@@ -109,12 +109,13 @@ def _without_lookalikes(document: Column, names: set[str]) -> Column:
         choices = "|".join(map(re.escape, sorted(wanted)))
         return rf"(?!(?:{choices}){ending})((?iu:{choices}))(?={ending})"
 
-    prefix, value = r"(?:[^\s<>/:=]++:)?", rf"\s*=\s*{_QUOTED}"
+    prefix, value = r"(?:[^\s<>/:=]++:)?+", rf"\s*=\s*{_QUOTED}"
     elements = lookalike((name for name in names if not name.startswith("@")), r"[\s/>]")
-    document = F.regexp_replace(document, rf"(?s)(?=<)(?:{_CDATA}|(</?{prefix}){elements})", "$1$2$3$3")
+    document = F.regexp_replace(document, rf"(?s)<(?:({_CDATA})|(/?+{prefix}){elements})", "<$1$2$3$3")
     if attributes := [name[1:] for name in names if name.startswith("@")]:
         in_tag = rf"(?:<[^\s<>/!?]++|\G(?!\A){value})(?:\s++[^\s<>=]++{value})*?\s++{prefix}"
-        document = F.regexp_replace(document, rf"(?s){_CDATA}|({in_tag})" + lookalike(attributes, r"\s*="), "$1$2$3$3")
+        pattern = rf"(?s)(<{_CDATA})|({in_tag})" + lookalike(attributes, r"\s*=")
+        document = F.regexp_replace(document, pattern, "$1$2$3$3")
     return document
 
 

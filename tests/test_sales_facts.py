@@ -76,7 +76,7 @@ def test_every_line_is_in_a_fact_or_in_quarantine(data_dir, loaded):
     assert loaded[0].read(REJECTS).where("reject_reason IS NULL").isEmpty()
 
 
-def test_dimensions_have_every_address_and_the_names_and_survey_fields(spark, data_dir, loaded):
+def test_dimensions_have_every_address_and_the_names_and_store_answers(spark, data_dir, loaded):
     warehouse, parts = loaded[0], ("country", "stateprovince", "city", "postalcode")
     persons, partners = by_key(data_dir, "persons"), by_key(data_dir, "partners")
     addresses = [each for row in [*persons.values(), *partners.values()] for each in row["addresses"] or [] if each]
@@ -85,5 +85,5 @@ def test_dimensions_have_every_address_and_the_names_and_survey_fields(spark, da
     names = [(key, persons.get(key, {}).get("lastname")) for key in by_key(data_dir, "employees")]
     assert_rows(warehouse.read("dim_employee").select("employeekey", "lastname"), names)
     stores = warehouse.read("dim_reseller").where("partnertype = 'store' AND annualsales IS NOT NULL")
-    surveys = people.store_demographics(spark, data_dir).where("annualsales IS NOT NULL")
-    assert_rows(stores.select("resellerkey", "annualsales"), surveys.select("partnerid", "annualsales").collect())
+    answers = people.store_demographics(spark, data_dir).where("annualsales IS NOT NULL")
+    assert_rows(stores.select("resellerkey", "annualsales"), answers.select("partnerid", "annualsales").collect())
