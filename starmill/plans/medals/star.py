@@ -101,10 +101,13 @@ def build_star(staging: MedalStaging, store: Store) -> dict[str, DataFrame]:
 def load_star(staging: MedalStaging, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Build the star and quarantine the other medals. Nothing is published unless all keys hold."""
     dimensions = [Table(table, [], primary_key=[dimension.key]) for table, dimension in DIMENSIONS.items()]
+    steps = {
+        FACT.name: lambda: build_star(staging, warehouse.replace),
+        REJECTS: lambda: warehouse.replace(REJECTS, staging.rejects()),
+    }
     with warehouse.load():
-        star = build_star(staging, warehouse.replace)
+        star = in_parallel(warehouse.spark, lambda step: steps[step](), steps)[FACT.name]
         enforce([FACT, *dimensions], star)
-        warehouse.replace(REJECTS, staging.rejects())
     return star
 
 
