@@ -78,3 +78,9 @@ def test_null_and_repeated_ids(spark):
     classes = near_duplicate_classes(docs).select("doc_id", "component_id")
     assert_rows(classes, [(None, 7), (7, 7), (7, 7), (7, 3), (3, 3), (None, None)])
     assert_rows(drop_near_duplicates(docs).select("doc_id", "text"), [(7, a), (3, b.upper()), (None, c)])
+
+
+def test_kept_texts_are_not_shuffled_again_after_their_join(spark, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    drop_near_duplicates(frame(spark, [(1, "some text")])).explain()
+    assert "Exchange" not in capsys.readouterr().out.partition("SortMergeJoin")[0]
