@@ -63,7 +63,8 @@ def mix(
     leaves = stash(units.groupBy("leaf").agg(F.sum("n_tokens").alias("n_tokens")))
     if budget is None:
         budget = round(budget_share * (leaves.agg(F.sum("n_tokens")).first()[0] or 0))
-    budgets = leaf_budgets(leaves.select("leaf", (F.col("n_tokens") * max_epochs).alias("capacity")), levels, budget)
+    capacities = leaves.select("leaf", (F.col("n_tokens") * max_epochs).alias("capacity"))
+    budgets = stash(leaf_budgets(capacities, levels, budget))
 
     block = ["leaf", "epoch", "block"]
     draws = (
