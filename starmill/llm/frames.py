@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmill.scratch import stash
+
 # The rows of one key are salted over this many lanes: one for each bit of a long.
 LANES = 64
 
@@ -43,9 +45,31 @@ def attach(rows: DataFrame, key: Column, findings: DataFrame, how: str = "left")
     return _unpacked(rows.withColumn(on, key).join(packed, on, how).drop(on), found)
 
 
+def flag_crowded_ids(docs: DataFrame, flag: str, limit: int) -> DataFrame:
+    """Add ``flag``: whether over ``limit`` rows have the row's doc_id. Null is an id like any other."""
+    uses = docs.groupBy(key_of("doc_id").alias("key")).agg((F.count("*") > limit).alias(flag))
+    crowded = stash(uses.where(F.col(flag)))
+    if crowded.isEmpty():
+        return docs.withColumn(flag, F.lit(False))
+    return attach(docs, key_of("doc_id"), crowded).withColumn(flag, F.isnotnull(flag))
+
+
+def lane_of(salt: Column | str) -> Column:
+    """The lane in which ``salt`` puts a row."""
+    return F.pmod(F.xxhash64(salt), F.lit(LANES)).cast("int")
+
+
 def lanes_used(salt: Column | str) -> Column:
     """An aggregate named ``lanes``: the lanes in which ``salt`` puts a group's rows."""
-    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), _lane(salt))).alias("lanes")
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), lane_of(salt))).alias("lanes")
+
+
+def copied_into_lanes(groups: DataFrame) -> DataFrame:
+    """Each row once for every ``lane`` among its ``lanes``."""
+    used = F.filter(F.lit(list(range(LANES))), lambda lane: F.bit_get("lanes", lane) == 1)
+    single = F.array(F.bit_count(F.col("lanes") - 1))
+    lanes = F.when((F.bit_count("lanes") == 1) & (F.col("lanes") > 0), single).otherwise(used)
+    return groups.withColumn("lane", F.explode(lanes)).drop("lanes")
 
 
 def join_in_lanes(
@@ -55,15 +79,7 @@ def join_in_lanes(
 
     A group is copied only into the lanes that its rows use, so a rare key costs nothing extra.
     """
-    used = F.filter(F.lit(list(range(LANES))), lambda lane: F.bit_get("lanes", lane) == 1)
-    single = F.array(F.bit_count(F.col("lanes") - 1))
-    lanes = F.when((F.bit_count("lanes") == 1) & (F.col("lanes") > 0), single).otherwise(used)
-    copies = groups.withColumn("lane", F.explode(lanes)).drop("lanes")
-    return rows.withColumn("lane", _lane(salt)).join(copies, [*on, "lane"], how).drop("lane")
-
-
-def _lane(salt: Column | str) -> Column:
-    return F.pmod(F.xxhash64(salt), F.lit(LANES)).cast("int")
+    return rows.withColumn("lane", lane_of(salt)).join(copied_into_lanes(groups), [*on, "lane"], how).drop("lane")
 
 
 def _unpacked(rows: DataFrame, struct: str) -> DataFrame:

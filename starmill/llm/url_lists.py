@@ -3,24 +3,27 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmill.llm.frames import attach, join_in_lanes, key_of, lanes_used
+from starmill.llm.frames import attach, copied_into_lanes, join_in_lanes, key_of, lane_of, lanes_used
 from starmill.scratch import stash
 
 # What a list can say of a pattern. Of two statements at one instant, the later one here holds.
 ACTIONS = ["remove", "allow", "block"]
 
+_ENTRY = ["action", "list_name", "pattern", "valid_from", "valid_to"]
+_CELL = ["pattern", "period"]
+
 _SCHEME_AND_USER = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?"
 _HOST_AND_PATH = _SCHEME_AND_USER + r"(\[[^\]/]*\]|[^/?#:\s]*)(?::\d*)?([^?#\s]*)"
 
 
-def validity_intervals(entries: DataFrame) -> DataFrame:
+def validity_intervals(entries: DataFrame, period_days: int = 7) -> DataFrame:
     """Turn dated entries into ``list_name``, ``pattern``, ``action``, ``valid_from`` and ``valid_to``.
 
     ``entries`` has ``list_name``, ``pattern``, ``action`` (one of ``ACTIONS``), ``effective_at`` and perhaps
     ``expires_at``. A pattern is a host, which includes its subdomains, and perhaps leading path segments. An
     entry holds from its date until it expires or its list next speaks of the pattern; ``valid_to`` is that
     instant, excluded, or null. One without a date has always held. Repeated entries count once, and those
-    without a host or a known action are ignored.
+    without a host or a known action are ignored. ``period_days`` only divides long histories among tasks.
     """
     expires = F.col("expires_at") if "expires_at" in entries.columns else F.lit(None)
     stated = entries.select(
@@ -32,13 +35,12 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     ).where((F.col("strictness") > 0) & F.col("pattern").rlike("^[^/]"))
     strictest = F.max(F.struct("strictness", F.isnull("expires_at"), "expires_at"))
     changes = stated.groupBy("list_name", "pattern", "valid_from").agg(strictest.alias("entry"))
-    replaced = F.lead("valid_from").over(Window.partitionBy("list_name", "pattern").orderBy("valid_from"))
-    intervals = changes.select(
+    intervals = _with_next_change(changes, period_days).select(
         "list_name",
         "pattern",
         F.element_at(F.lit(ACTIONS), F.col("entry.strictness")).alias("action"),
         "valid_from",
-        F.least(replaced, "entry.expires_at").alias("valid_to"),
+        F.least("next_change", "entry.expires_at").alias("valid_to"),
     )
     return intervals.where((F.col("action") != "remove") & _unless_open(F.col("valid_from") < F.col("valid_to")))
 
@@ -55,10 +57,10 @@ def judge_captures(
     A null or hostless URL matches nothing. A capture without a time is judged by the entries that never
     end. Every row comes back, repeated or not.
 
-    Captures meet entries in an equality join on pattern and period of ``period_days``, salted by capture.
-    So a hot host is spread over many tasks, and a capture never meets its pattern's whole history.
+    The as-of join sorts captures and entries together, by pattern and period of ``period_days``, salted by
+    capture. So a hot host is spread over many tasks, and its captures are never paired with all its entries.
     """
-    intervals = stash(validity_intervals(entries))
+    intervals = stash(validity_intervals(entries, period_days))
     depths = [F.size(_labels("pattern")), F.size(_segments("pattern"))]
     fewest_labels, most_labels, most_segments = intervals.agg(F.min(depths[0]), *map(F.max, depths)).first()
 
@@ -78,19 +80,52 @@ def judge_captures(
         )
     )
 
-    period, at = F.col("period"), F.col("at")
-    cells = probes.groupBy("pattern", "period").agg(lanes_used("key"))
-    current = cells.join(intervals, "pattern").where(
-        _unless_open(_period("valid_from", period_days) <= period)
-        & _unless_open(period <= _period("valid_to", period_days))
+    cells = probes.groupBy(*_CELL).agg(lanes_used("key"))
+    active = _as_of(probes, stash(_overlapping(cells, intervals, period_days)))
+    deciding = active.groupBy("key").agg(F.max(F.struct(*depths, *_ENTRY)).alias("entry"))
+    judged = attach(captures, key, deciding.select("key", *(f"entry.{name}" for name in _ENTRY)))
+    return judged.withColumn("blocked", F.col("action").eqNullSafe("block"))
+
+
+def _with_next_change(changes: DataFrame, period_days: int) -> DataFrame:
+    """Add ``next_change``. It is found within each period, and for a period's last change in the next period."""
+    history = ["list_name", "pattern"]
+    in_period = Window.partitionBy(*history, "period").orderBy("valid_from")
+    linked = changes.withColumn("period", _period("valid_from", period_days)).withColumns(
+        {"next_change": F.lead("valid_from").over(in_period), "opening": F.first("valid_from").over(in_period)}
     )
-    active = join_in_lanes(probes, current, ["pattern", "period"], "key").where(
-        _unless_open(F.col("valid_from") <= at) & _unless_open(at < F.col("valid_to"))
+    is_last = F.isnull("next_change")
+    next_opening = F.lead("opening").over(Window.partitionBy(*history).orderBy("period"))
+    return linked.where(~is_last).unionByName(linked.where(is_last).withColumn("next_change", next_opening))
+
+
+def _overlapping(cells: DataFrame, intervals: DataFrame, period_days: int) -> DataFrame:
+    """Each cell with the intervals of its pattern that reach into its period.
+
+    Only intervals that outlast a period are compared with all cells of their pattern. A list has at most
+    one of those for each period, however often it changes.
+    """
+    first, last, period = _period("valid_from", period_days), _period("valid_to", period_days), F.col("period")
+    outlasts = _unless_open(first < last)
+    brief = cells.join(intervals.where(~outlasts).withColumn("period", first), _CELL)
+    lasting = cells.join(intervals.where(outlasts), "pattern")
+    return brief.unionByName(lasting.where(_unless_open(first <= period) & _unless_open(period <= last)))
+
+
+def _as_of(probes: DataFrame, overlapping: DataFrame) -> DataFrame:
+    """Each probe's ``key`` with every list's entry at its time: the last one begun, unless that has ended."""
+    lists = overlapping.select(*_CELL, "list_name", "lanes").distinct()
+    asked = join_in_lanes(probes, lists, _CELL, "key").withColumn("lane", lane_of("key"))
+    begun = copied_into_lanes(overlapping).select(
+        *_CELL, "list_name", "lane", F.col("valid_from").alias("at"), F.struct(*_ENTRY).alias("entry")
     )
-    fields = ["action", "list_name", "pattern", "valid_from", "valid_to"]
-    deciding = active.groupBy("key").agg(F.max(F.struct(*depths, *fields)).alias("entry"))
-    judged = attach(captures, key, deciding.select("key", *(f"entry.{name}" for name in fields)))
-    return judged.withColumn("blocked", F.col("action").eqNullSafe("block"))
+    # Undated entries come first and undated probes last. At one instant, the entry precedes the probes.
+    is_probe = F.isnull("entry")
+    timeline = Window.partitionBy(*_CELL, "list_name", "lane").orderBy(is_probe & F.isnull("at"), "at", is_probe)
+    latest = F.last("entry", ignorenulls=True).over(timeline.rowsBetween(Window.unboundedPreceding, 0))
+    merged = asked.unionByName(begun, allowMissingColumns=True).withColumn("latest", latest)
+    holds = F.isnotnull("latest") & _unless_open(F.col("at") < F.col("latest.valid_to"))
+    return merged.where(is_probe & holds).select("key", "latest.*")
 
 
 def _labels(url: str) -> Column:

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta, timezone
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from starmill.llm.url_lists import ACTIONS, judge_captures, validity_intervals
 from tests.llm.corpus import frame
@@ -58,6 +59,20 @@ def test_verdicts_match_a_replay_of_the_lists(spark, period_days):
     assert_rows(judged.select("page_id", "action", "list_name", "pattern", "blocked"), expected)
 
 
+def test_a_busy_host_whose_listing_changes_every_minute(spark):
+    entries = spark.range(200_000).selectExpr(
+        "'p' AS list_name",
+        "'busy.test' AS pattern",
+        "if(id % 2 = 0, 'block', 'remove') AS action",
+        "timestamp_seconds(id * 60) AS effective_at",
+    )
+    captures = spark.range(300_000).selectExpr(
+        "id AS page_id", "'https://www.busy.test/' AS url", "timestamp_seconds(id * 40) AS fetched_at"
+    )
+    judged = judge_captures(captures, entries, period_days=30)
+    assert_rows(judged.groupBy(F.expr("blocked = (page_id * 40 DIV 60 % 2 = 0)")).count(), [(True, 300_000)])
+
+
 def test_spellings_of_an_address(spark):
     entries = frame(spark, [("p", "HTTP://Bad.Test./ads/", " Block "), ("p", "[::1]", "block")], ENTRIES)
     blocked = ["bad.test/ads", " https://u:p@WWW.BAD.test.:8080//ads/1?q#f", "//bad.test/ads?x", "http://[::1]:80/"]
