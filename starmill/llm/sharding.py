@@ -7,8 +7,8 @@ from typing import TypeVar
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmill.llm.frames import key_of, private_name
-from starmill.operators.numbering import with_running_totals
+from starmill.llm.frames import flag_crowded_ids, key_of, private_name
+from starmill.operators.numbering import BLOCK_ROWS, with_running_totals
 from starmill.scratch import stash
 
 RECORD_OVERHEAD_BYTES = 8
@@ -26,7 +26,12 @@ def record_size() -> Column:
 
 
 def assign_shards(
-    docs: DataFrame, shards: int, group: Column | None = None, size: Column | None = None, page_size: int = PAGE_SIZE
+    docs: DataFrame,
+    shards: int,
+    group: Column | None = None,
+    size: Column | None = None,
+    page_size: int = PAGE_SIZE,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Add ``shard``, from 0, and ``slot``, which counts each shard's rows from 0 without gaps.
 
@@ -36,22 +41,22 @@ def assign_shards(
 
     By default a group is the digest of the text, so equal texts stay together (null with empty) and the
     order is a shuffle; the size is ``record_size``. Null is a group and an id like any other, a null size
-    or one below 1 counts as 1, and repeated rows get a slot each. A large group is numbered by many tasks.
+    or one below 1 counts as 1, and repeated rows get a slot each. A large group is numbered by many tasks,
+    and so is a row that is repeated over ``block_rows`` times.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
     group = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)) if group is None else group
     size = F.greatest((record_size() if size is None else size).cast("long"), F.lit(1))
     key, found = private_name(docs, "key"), private_name(docs, "found")
-    keyed = docs.withColumn(key, key_of(group, "doc_id"))
+    keyed = _with_tie_break(docs, key, block_rows).withColumn(key, key_of(group, "doc_id", key))
+    order = keyed.schema[key].dataType.names
 
     units = keyed.groupBy(F.col(key).alias("key")).agg(F.sum(size).alias("size"), F.count("*").alias("rows"))
-    lined_up = with_running_totals(
-        units.select("key.*", "size", "rows"), ["part0", "part1"], {"stop": "size", "last_row": "rows"}
-    )
+    lined_up = with_running_totals(units.select("key.*", "size", "rows"), order, {"stop": "size", "last_row": "rows"})
     line = stash(
         lined_up.select(
-            key_of("part0", "part1").alias("key"),
+            key_of(*order).alias("key"),
             (F.col("stop") - F.col("size")).alias("start"),
             "stop",
             (F.col("last_row") - F.col("rows")).alias("rows_before"),
@@ -97,6 +102,16 @@ def minimax_cuts(groups: DataFrame, shards: int, page_size: int = PAGE_SIZE) ->
     return line.settle(lambda: _even_cuts(line, shards, capacity, oversized))
 
 
+def _with_tie_break(docs: DataFrame, name: str, block_rows: int) -> DataFrame:
+    """Add ``name``: a number of its own for each row of an id that has over ``block_rows`` rows, else 0."""
+    flagged = flag_crowded_ids(docs, name, block_rows)
+    crowded, others = flagged.where(F.col(name)), flagged.where(~F.col(name)).withColumn(name, F.lit(0).cast("long"))
+    if crowded.isEmpty():
+        return others
+    # The numbers are stored, since a task that is run again might deal them out differently.
+    return others.union(stash(crowded.withColumn(name, F.monotonically_increasing_id())))
+
+
 class _Boundaries:
     """The offsets between groups. Only pages around the offsets asked for leave the cluster."""
 

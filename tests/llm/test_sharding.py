@@ -1,7 +1,7 @@
 """Minimax shards, against trying every way to cut."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from functools import cache
 from itertools import accumulate, pairwise
 
@@ -56,6 +56,15 @@ def test_a_hot_group_stays_whole_and_the_rest_is_even(spark, many_partitions):
     assert largest == 301 and len(others) == 7 and others[-1] < 2 * others[0]
 
 
+@pytest.mark.parametrize("repeated", [(5, "the same row"), (None, None)])
+def test_a_much_repeated_row_is_numbered_by_many_tasks(spark, many_partitions, repeated):
+    docs = frame(spark, [repeated] * 400 + [(n, prose(n, 20)) for n in range(200)])
+    placed = assign_shards(docs, 4, block_rows=50).withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in placed).values()) < 150
+    assert len(slots_by_shard(placed)) == 4
+    assert_rows(assign_shards(docs, 4), [row[:-1] for row in placed])
+
+
 def test_own_groups_and_sizes_keep_their_order(spark):
     docs = frame(spark, [(n, None, None, "ddcbba"[n], size) for n, size in enumerate([1, 4, 5, 2, None, 2])])
     placed = assign_shards(docs, 3, group=F.col("source"), size=F.col("n_chars"))
