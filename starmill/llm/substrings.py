@@ -6,9 +6,9 @@ nonbranching path that every walk follows whole or not at all. It is therefore e
 occurrence of each path, instead of that of each window. Cutting walks at junctions follows Minkin, Pham
 and Medvedev (Bioinformatics, 2017).
 
-Edges travel as source coordinates: a doc_id, the ``version`` that tells texts with one id apart, the ``start``
-of a stretch and its number of ``edges``. Every join back to the texts is on one key, so these are shuffled once,
-and a second time only to bring along any other columns.
+Edges travel as source coordinates: the ``address`` of a text, the ``version`` that tells texts at one address
+apart, the ``start`` of a stretch and its number of ``edges``. Every join back to the texts is on the address, so
+these are shuffled once, and a second time only to bring along any other columns.
 """
 
 import hashlib
@@ -17,10 +17,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmill.llm.frames import join_in_lanes, key_of, lanes_used, private_name, with_fields
+from starmill.llm.frames import flag_crowded_ids, join_in_lanes, key_of, lanes_used, private_name, with_fields
 from starmill.llm.tasks import flattened, from_texts, per_text
 from starmill.llm.words import Words, hash_pairs, repetitions, sliding
 
@@ -37,6 +37,10 @@ _ANCHOR_EVERY = 32
 # No Spark string has this many words, so a start and a number of edges pack into one long.
 _MOST_WORDS = 1 << 30
 
+# A text's address is its doc_id, which compresses well. Where more rows than this share an id, it is a hash
+# of id and text instead, so that their coordinates do not pile up in one row.
+_ROWS_PER_ID = 16
+
 
 def remove_repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
     """Remove every word that lies in ``window`` consecutive words which also occur earlier.
@@ -50,13 +54,14 @@ def remove_repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
     """
     if window < 2:
         raise ValueError("A window has at least two words")
-    texts = docs.select("doc_id", "text")
+    key, shared, firsts = (private_name(docs, stem) for stem in ("key", "shared", "firsts"))
+    address = F.when(F.col(key), F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id").cast("long"))
+    keyed = flag_crowded_ids(docs, key, _ROWS_PER_ID).withColumn(key, key_of(address))
+    texts = keyed.select("doc_id", "text", F.col(key).alias("key"))
     candidates = _shared_stretches(texts, window)
     paths = compacted_paths(texts, _first_occurrences(_at(texts, stretches=candidates), window), window)
 
-    key, shared, firsts = (private_name(docs, stem) for stem in ("key", "shared", "firsts"))
-    marked = docs.withColumn(key, _document())
-    marked = marked.join(candidates.toDF(key, shared), key, "left").join(paths.toDF(key, firsts), key, "left")
+    marked = keyed.join(candidates.toDF(key, shared), key, "left").join(paths.toDF(key, firsts), key, "left")
     given = {"version": F.xxhash64("text"), "shared": F.col(shared), "firsts": F.col(firsts)}
     result = per_text(partial(_without_repeats, window=window), _RESULT, **given)
     cleaned = with_fields(marked, result).drop(key, shared, firsts)
@@ -69,7 +74,7 @@ def compacted_paths(texts: DataFrame, walks: DataFrame, window: int) -> DataFram
     A node is a junction unless all walks enter it by the same edge and leave it by the same edge. Joining
     the junctions back to the visits gives the coordinates at which walks fall apart into paths.
     """
-    schema = "node long, passage long, doc_id long, version long, step long"
+    schema = "node long, passage long, address long, version long, step long"
     visits = from_texts(_at(texts, stretches=walks), partial(_visits, window=window), schema)
     branches = F.min("passage") != F.max("passage")
     junctions = visits.groupBy("node").agg(branches.alias("branches"), lanes_used("version")).where("branches")
@@ -84,11 +89,11 @@ def _shared_stretches(texts: DataFrame, window: int) -> DataFrame:
     seventh as many minimizers rules out most edges before they are shuffled.
     """
     # Seeds are merged within slices, so a task that is run again must meet its texts in the same order.
-    ordered = texts.withColumn("doc_id", F.col("doc_id").cast("long")).sortWithinPartitions("doc_id", "text")
-    seeds = from_texts(ordered, partial(_seeds, window=window), "seed long, doc_id long, packed long, known boolean")
+    ordered = texts.select(F.col("key.part0").alias("address"), "text").sortWithinPartitions("address", "text")
+    seeds = from_texts(ordered, partial(_seeds, window=window), "seed long, address long, packed long, known boolean")
     counted = seeds.withColumn("uses", F.count("*").over(Window.partitionBy("seed")))
     shared = counted.where("known OR uses > 1").selectExpr(
-        "doc_id", "bigint(NULL) AS version", f"packed % {_MOST_WORDS} AS start", f"packed div {_MOST_WORDS} AS edges"
+        "address", "bigint(NULL) AS version", f"packed % {_MOST_WORDS} AS start", f"packed div {_MOST_WORDS} AS edges"
     )
     return _per_document(shared, "start", "edges")
 
@@ -99,30 +104,27 @@ def _first_occurrences(sources: DataFrame, window: int) -> DataFrame:
     Hashes have only said where to look and where to cut. That two pieces are the same is verified here,
     by reading the words at their coordinates and comparing a 128-bit cryptographic digest.
     """
-    schema = "digest binary, doc_id long, version long, start long, edges long"
+    schema = "digest binary, doc_id long, version long, start long, edges long, address long"
     pieces = from_texts(sources, partial(_pieces, window=window), schema)
-    firsts = pieces.groupBy("digest").agg(F.min(F.struct("doc_id", "version", "start", "edges")).alias("first"))
+    firsts = pieces.groupBy("digest").agg(F.min(F.struct(*pieces.drop("digest").columns)).alias("first"))
     return _per_document(firsts.select("first.*"), "start", "edges")
 
 
-def _document() -> Column:
-    return key_of(F.col("doc_id").cast("long"))
-
-
 def _per_document(rows: DataFrame, *columns: str) -> DataFrame:
     """The coordinates in each document, of which it has at most as many as words."""
-    return rows.groupBy(_document().alias("key")).agg(F.collect_set(F.struct("version", *columns)))
+    return rows.groupBy(key_of("address").alias("key")).agg(F.collect_set(F.struct("version", *columns)))
 
 
 def _at(texts: DataFrame, stretches: DataFrame, cuts: DataFrame | None = None) -> DataFrame:
     """The texts that have ``stretches``, with these and any ``cuts``."""
-    joined = texts.withColumn("key", _document()).join(stretches.toDF("key", "stretches"), "key")
+    joined = texts.join(stretches.toDF("key", "stretches"), "key")
     if cuts is not None:
         joined = joined.join(cuts.toDF("key", "cuts"), "key", "left")
-    return joined.withColumns({"doc_id": F.col("doc_id").cast("long"), "version": F.xxhash64("text")}).drop("key")
+    source = {"doc_id": F.col("doc_id").cast("long"), "version": F.xxhash64("text"), "address": F.col("key.part0")}
+    return joined.withColumns(source).drop("key")
 
 
-def _seeds(doc_id: pa.Array, text: pa.Array, window: int) -> dict:
+def _seeds(address: pa.Array, text: pa.Array, window: int) -> dict:
     words = Words(text)
     seed_words = max(1, 2 * window // 5)
     edges = words.window_starts(window)
@@ -139,14 +141,14 @@ def _seeds(doc_id: pa.Array, text: pa.Array, window: int) -> dict:
     starts, lengths = np.append(starts[~surplus], known), np.append(lengths[~surplus], known_stops - known)
     return {
         "seed": np.append(seeds[~surplus].view(np.int64) & _SHORT_HASH, known),
-        "doc_id": doc_id.take(words.text_of[starts]),
+        "address": address.take(words.text_of[starts]),
         "packed": words.place(starts) + lengths * _MOST_WORDS,
         "known": np.append(repeated[~surplus], np.ones(len(known), bool)),
     }
 
 
 def _own(coordinates: pa.Array, version: pa.Array) -> tuple[np.ndarray, pa.StructArray]:
-    """Those of each id's coordinates that are meant for the row's text. A null version means any text."""
+    """Those of each address's coordinates that are meant for the row's text. A null version means any text."""
     rows, listed = flattened(coordinates)
     meant = pc.fill_null(pc.equal(listed.field("version"), version.take(rows)), True)
     return rows[meant.to_numpy(zero_copy_only=False)], listed.filter(meant)
@@ -166,13 +168,13 @@ def _nodes_per_text(words: Words, hashes: np.ndarray, window: int) -> np.ndarray
     return nodes + words.text_of[: len(nodes)] * (_SHORT_HASH + 1)
 
 
-def _visits(doc_id: pa.Array, version: pa.Array, text: pa.Array, stretches: pa.Array, window: int) -> dict:
+def _visits(text: pa.Array, stretches: pa.Array, window: int, **source: pa.Array) -> dict:
     """Each distinct way in which a text's walks pass a node that is no anchor, with one ``step`` at which they do.
 
     ``passage`` stands for the edges by which the walk enters and leaves the node.
     """
     words = Words(text)
-    hashes, walked = words.hashes(), _edges(words, version, stretches, window)
+    hashes, walked = words.hashes(), _edges(words, source["version"], stretches, window)
     nodes = _nodes_per_text(words, hashes, window)
     edges, steps = np.flatnonzero(walked), np.flatnonzero(walked | np.roll(walked, 1))
     steps = steps[nodes[steps] % _ANCHOR_EVERY > 0]
@@ -184,17 +186,15 @@ def _visits(doc_id: pa.Array, version: pa.Array, text: pa.Array, stretches: pa.A
     return {
         "node": nodes[steps] & _SHORT_HASH,
         "passage": passages[distinct].view(np.int64) & _SHORT_HASH,
-        "doc_id": doc_id.take(owners),
-        "version": version.take(owners),
+        "address": source["address"].take(owners),
+        "version": source["version"].take(owners),
         "step": words.place(steps),
     }
 
 
-def _pieces(
-    doc_id: pa.Array, version: pa.Array, text: pa.Array, stretches: pa.Array, window: int, cuts: pa.Array | None = None
-) -> dict:
+def _pieces(text: pa.Array, stretches: pa.Array, window: int, cuts: pa.Array | None = None, **source: pa.Array) -> dict:
     """The runs of edges in the stretches, cut at anchors and at every node that the text has at one of ``cuts``."""
-    words = Words(text)
+    words, version = Words(text), source["version"]
     nodes = _nodes_per_text(words, words.hashes(), window)
     edges = np.flatnonzero(_edges(words, version, stretches, window))
     begins = (np.diff(edges, prepend=-2) > 1) | (nodes[edges] % _ANCHOR_EVERY == 0)
@@ -211,8 +211,7 @@ def _pieces(
     kept = np.fromiter(first_uses.values(), np.int64)
     return {
         "digest": [hashlib.blake2b(phrase, digest_size=16).digest() for _, phrase in first_uses],
-        "doc_id": doc_id.take(owners[kept]),
-        "version": version.take(owners[kept]),
+        **{name: column.take(owners[kept]) for name, column in source.items()},
         "start": words.place(starts[kept]),
         "edges": lengths[kept],
     }

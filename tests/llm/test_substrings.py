@@ -1,9 +1,12 @@
 """Repeated-span removal, against remembering every window."""
 
 import random
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from starmill.llm.frames import key_of
 from starmill.llm.queries import repeated_span_report
 from starmill.llm.substrings import compacted_paths, remove_repeated_spans
 from tests.llm.corpus import ODD_TEXTS, by_id, edited, frame, prose, words_of
@@ -51,9 +54,10 @@ def test_copies_passages_loops_and_odd_texts(spark):
 
 
 def test_nonbranching_edges_compact_into_paths(spark):
-    texts = frame(spark, [(1, "a b c d e f g"), (2, "x y c d e f z")]).select("doc_id", "text")
+    texts = frame(spark, [(1, "a b c d e f g"), (2, "x y c d e f z")])
+    texts = texts.select("doc_id", "text", key_of("doc_id").alias("key"))
     whole = "array(named_struct('version', xxhash64(text), 'start', 0L, 'edges', 5L))"
-    paths = compacted_paths(texts, texts.selectExpr("named_struct('part0', doc_id)", whole), 3).toDF("key", "paths")
+    paths = compacted_paths(texts, texts.selectExpr("key", whole), 3).toDF("key", "paths")
     found = paths.selectExpr("key.part0", "inline(paths)").drop("version")
     assert_rows(found, [(1, 0, 2), (1, 2, 2), (1, 4, 1), (2, 0, 2), (2, 4, 1)])
 
@@ -70,3 +74,14 @@ def test_null_and_repeated_ids(spark):
     result = remove_repeated_spans(docs).select("doc_id", "n_words", "n_removed")
     expected = [(1, 30, 30), (None, 30, 0), (2, 50, 0), (2, 50, 0), (2, 25, 0), (3, 50, 50), (3, 1, 0), (3, 80, 0)]
     assert_rows(result, expected)
+
+
+@pytest.mark.parametrize("crowded_id", [None, 7])
+def test_texts_that_share_an_id_are_spread_over_the_tasks(spark, configure, many_partitions, crowded_id):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    passage = prose(0, 25)
+    rows = [(crowded_id, f"{prose(n, 30)} before{n} {passage}") for n in range(1, 400)] + [(8, passage)]
+    result = remove_repeated_spans(frame(spark, rows)).withColumn("task", F.spark_partition_id()).collect()
+    removals = Counter((row.doc_id, row.n_removed) for row in result)
+    assert removals == {(crowded_id, 0): 1, (crowded_id, 25): 398, (8, 25): 1}
+    assert max(Counter(row.task for row in result).values()) < 100
