@@ -4,7 +4,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.llm.frames import attach, document_key, join_in_lanes, key_of, lanes_used, with_fields
@@ -87,8 +87,7 @@ def remove_frequent_lines(
         F.col("gone.line_no").alias("removed_lines"),
         F.aggregate("gone.words", F.lit(0).cast("long"), lambda total, words: total + words).alias("n_removed_words"),
     )
-    all_lines = F.split("text", "\n")
-    kept_lines = F.filter(all_lines, lambda _, number: ~F.array_contains("removed_lines", number))
+    kept_lines = _without_positions(F.split("text", "\n"), F.col("removed_lines"))
     return attach(docs, document_key(host), removals).withColumns(
         {
             "removed_lines": F.coalesce("removed_lines", F.array().cast("array<int>")),
@@ -98,6 +97,17 @@ def remove_frequent_lines(
     )
 
 
+def _without_positions(values: Column, positions: Column) -> Column:
+    """The non-empty array ``values`` without the elements at ``positions``, in time linear in its length."""
+
+    def others(array: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.array_size(array) - 1), positions)
+        return F.transform(kept, lambda position: array[position])
+
+    # As the argument of a lambda, ``values`` is worked out once instead of once for each element.
+    return F.transform(F.array(values), others)[0]
+
+
 def _statistics(text: pa.Array, repeat_window: int) -> dict:
     words = Words(text)
     starts = words.window_starts(repeat_window)

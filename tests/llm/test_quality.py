@@ -46,6 +46,13 @@ def test_a_line_must_pass_both_limits(spark):
         assert judged.where("n_removed_words > 0").count() == removed
 
 
+def test_a_text_with_very_many_frequent_lines(spark):
+    own = [prose(n, 12) for n in range(8)]
+    rows = [(n, f"menu\n{own[n]}") for n in range(6)] + [(6, own[6] + "\nmenu" * 300_000 + f"\n{own[7]}\n")]
+    cleaned = apply_quality_rules(frame(spark, rows)).where("doc_id = 6")
+    assert_rows(cleaned.select("n_removed_words", "clean_text"), [(300_000, f"{own[6]}\n{own[7]}\n")])
+
+
 def test_held_out_accuracy(spark, large_data):
     labels = {row["doc_id"]: row["quality"] for row in stored(large_data, "labels")}
     result = by_id(quality_scores(spark, large_data))
