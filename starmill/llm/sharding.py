@@ -71,6 +71,8 @@ def assign_shards(
     place = F.struct("shard", (F.col("rows_before") - F.col("origin")).alias("slot"))
     places = line.join(F.broadcast(origins), "shard").select(F.col("key").alias(key), place.alias(found))
     repeat = F.row_number().over(Window.partitionBy(key).orderBy(key)) - 1
+    # With a key of exactly the stored type, one shuffle of the texts serves both the join and the numbering of repeats.
+    keyed = keyed.withColumn(key, F.col(key).cast(places.schema[key].dataType))
     placed = keyed.join(places, key).withColumns({"shard": F.col(found).shard, "slot": F.col(found).slot + repeat})
     return placed.drop(key, found)
 

@@ -8,7 +8,7 @@ from itertools import accumulate, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from starmill.llm.queries import shard_manifest
+from starmill.llm.queries import read_table, shard_manifest
 from starmill.llm.sharding import assign_shards, minimax_cuts, write_shards
 from tests.llm.corpus import ODD_TEXTS, frame, prose, stored
 from tests.support.compare import assert_rows
@@ -65,6 +65,13 @@ def test_a_much_repeated_row_is_numbered_by_many_tasks(spark, many_partitions, r
     assert_rows(assign_shards(docs, 4), [row[:-1] for row in placed])
 
 
+def test_texts_are_shuffled_once(spark, small_data, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assign_shards(read_table(spark, small_data, "documents"), 4).explain()
+    after_the_join, _ = capsys.readouterr().out.split("SortMergeJoin")
+    assert "Exchange" not in after_the_join
+
+
 def test_own_groups_and_sizes_keep_their_order(spark):
     docs = frame(spark, [(n, None, None, "ddcbba"[n], size) for n, size in enumerate([1, 4, 5, 2, None, 2])])
     placed = assign_shards(docs, 3, group=F.col("source"), size=F.col("n_chars"))
