@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.llm.frames import join_in_lanes, lanes_used
+from starmill.llm.frames import join_in_lanes, lanes_used, merge_join
 from starmill.llm.words import hash_pairs
 from starmill.scratch import stash
 
@@ -43,7 +43,7 @@ def connected_components(links: DataFrame, links_per_block: int = LINKS_PER_BLOC
 def _relabelled(labels: DataFrame, newer: DataFrame) -> DataFrame:
     """Replace each label by what ``newer`` says of that node, if anything."""
     used = labels.groupBy("label").agg(lanes_used("node"))
-    changes = used.join(newer.select(F.col("node").alias("label"), F.col("label").alias("newer")), "label")
+    changes = merge_join(used, newer.select(F.col("node").alias("label"), F.col("label").alias("newer")), "label")
     joined = join_in_lanes(labels, changes, ["label"], "node", "left")
     return joined.select("node", F.coalesce("newer", "label").alias("label"))
 

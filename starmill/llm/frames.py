@@ -54,6 +54,15 @@ def flag_crowded_ids(docs: DataFrame, flag: str, limit: int) -> DataFrame:
     return attach(docs, key_of("doc_id"), crowded).withColumn(flag, F.isnotnull(flag))
 
 
+def merge_join(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """A join that never gathers a side on the driver, for sides that both grow with the corpus.
+
+    Spark judges a side by its compressed files and overlooks the rows that an explode adds. Left to
+    itself, it would broadcast gigabytes that come from a few megabytes.
+    """
+    return left.join(right.hint("merge"), on, how)
+
+
 def lane_of(salt: Column | str) -> Column:
     """The lane in which ``salt`` puts a row."""
     return F.pmod(F.xxhash64(salt), F.lit(LANES)).cast("int")
@@ -78,8 +87,10 @@ def join_in_lanes(
     """A salted join of ``rows`` to ``groups``, which carries their ``lanes_used(salt)``.
 
     A group is copied only into the lanes that its rows use, so a rare key costs nothing extra.
+    Neither side is broadcast.
     """
-    return rows.withColumn("lane", lane_of(salt)).join(copied_into_lanes(groups), [*on, "lane"], how).drop("lane")
+    salted = rows.withColumn("lane", lane_of(salt))
+    return merge_join(salted, copied_into_lanes(groups), [*on, "lane"], how).drop("lane")
 
 
 def _unpacked(rows: DataFrame, struct: str) -> DataFrame:

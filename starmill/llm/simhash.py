@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.llm.components import connected_components
-from starmill.llm.frames import attach, document_key, join_in_lanes, lanes_used, private_name
+from starmill.llm.frames import attach, document_key, join_in_lanes, lanes_used, merge_join, private_name
 from starmill.llm.tasks import per_text
 from starmill.llm.words import LOWER_CASE, Words
 from starmill.scratch import stash
@@ -73,11 +73,11 @@ def close_pairs(prints: DataFrame, max_distance: int = 2, max_bucket: int = 64)
     shared = stash(join_in_lanes(variants, sizes.where(F.col("size") > 1), bucket, "fingerprint"))
 
     sparse = shared.where(F.col("size") <= max_bucket).select(*bucket, "fingerprint")
-    candidates = sparse.toDF(*bucket, "a").join(sparse.toDF(*bucket, "b"), bucket).select("a", "b")
+    candidates = merge_join(sparse.toDF(*bucket, "a"), sparse.toDF(*bucket, "b"), bucket).select("a", "b")
 
     crowded = shared.where(F.col("size") > max_bucket).select("fingerprint").distinct()
     near, far = _within(crowded, max_distance // 2, "a"), _within(crowded, (max_distance + 1) // 2, "b")
-    candidates = candidates.union(near.join(far, "midpoint").select("a", "b"))
+    candidates = candidates.union(merge_join(near, far, "midpoint").select("a", "b"))
     distance = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
     return candidates.where((F.col("a") < F.col("b")) & (distance <= max_distance))
 
@@ -88,10 +88,10 @@ def _classes(docs: DataFrame, shingle_words: int, max_distance: int, max_bucket:
     first = F.min(F.struct(F.isnull("key.part0").alias("nameless"), "key"))
     distinct = stash(prints.groupBy("fingerprint").agg(first.alias("own"), lanes_used("key")))
     labels = connected_components(close_pairs(distinct, max_distance, max_bucket).distinct())
-    linked = labels.withColumnRenamed("node", "fingerprint").join(distinct.drop("lanes"), "fingerprint")
+    linked = merge_join(labels.withColumnRenamed("node", "fingerprint"), distinct.drop("lanes"), "fingerprint")
     firsts = linked.groupBy("label").agg(F.min("own").alias("first"), lanes_used("fingerprint"))
     merged = join_in_lanes(linked, firsts, ["label"], "fingerprint").select("fingerprint", "first")
-    classes = distinct.join(merged, "fingerprint", "left").withColumn("first", F.coalesce("first", "own"))
+    classes = merge_join(distinct, merged, "fingerprint", "left").withColumn("first", F.coalesce("first", "own"))
     return prints, classes.withColumn("holds_first", F.col("first") == F.col("own"))
 
 

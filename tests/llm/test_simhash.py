@@ -9,6 +9,7 @@ import xxhash
 from starmill.llm.components import connected_components
 from starmill.llm.queries import near_duplicate_report
 from starmill.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_classes
+from starmill.scratch import stash
 from tests.llm.corpus import ODD_TEXTS, data_folder, edited, frame, prose, stored
 from tests.support.compare import assert_rows
 
@@ -84,3 +85,16 @@ def test_kept_texts_are_not_shuffled_again_after_their_join(spark, configure, ca
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     drop_near_duplicates(frame(spark, [(1, "some text")])).explain()
     assert "Exchange" not in capsys.readouterr().out.partition("SortMergeJoin")[0]
+
+
+def test_variants_of_a_small_file_of_fingerprints_are_not_broadcast(spark, explain_search, capsys):
+    pairs = close_pairs(stash(spark.createDataFrame([(0,), (3,), (-1,)], "fingerprint long")))
+    pairs.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert_rows(pairs.distinct(), [(0, 3)])
+
+
+def test_labels_are_not_broadcast_between_passes(spark, explain_search, capsys):
+    labels = connected_components(spark.createDataFrame([(1, 2), (2, 3), (3, 4)], "a long, b long"), 2).collect()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert len(labels) == 4 and len({row.label for row in labels}) == 1
