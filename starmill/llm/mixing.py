@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmill.llm.frames import attach, document_key, key_of
+from starmill.llm.frames import attach, document_key, key_of, merge_join
 from starmill.scratch import stash
 
 
@@ -76,7 +76,7 @@ def mix(
     blocks = blocks.select(*block, _tokens_before(["leaf"], ["epoch", "block"]).alias("block_offset"))
     wanted = blocks.join(budgets, "leaf").where(F.col("block_offset") < F.col("leaf_budget"))
     offset = F.col("block_offset") + _tokens_before(block, ["lot", "key"])
-    lined_up = draws.join(wanted, block).withColumn("token_offset", offset)
+    lined_up = merge_join(draws, wanted, block).withColumn("token_offset", offset)
     taken = lined_up.withColumn("n_taken", F.least("n_tokens", F.col("leaf_budget") - F.col("token_offset")))
     columns = ["key", "epoch", "n_tokens", "token_offset", "leaf_budget", "n_taken"]
     return attach(docs, document_key(path), taken.where(F.col("n_taken") > 0).select(columns), "inner")

@@ -51,7 +51,7 @@ def drop_near_duplicates(
     keepers = classes.where("holds_first").select(F.col("first.key").alias(key))
     # With a key of exactly the stored type, one shuffle of the texts serves both the join and the dropping of repeats.
     keyed = docs.withColumn(key, document_key().cast(keepers.schema[key].dataType))
-    return keyed.join(keepers, key).dropDuplicates([key]).drop(key)
+    return merge_join(keyed, keepers, key).dropDuplicates([key]).drop(key)
 
 
 def close_pairs(prints: DataFrame, max_distance: int = 2, max_bucket: int = 64) -> DataFrame:

@@ -148,6 +148,20 @@ def test_each_stage_takes_odd_rows_directly(spark, tmp_path, name, kept):
     assert len((result.where("lang = 'en'") if name == "mixing" else result).collect()) == kept
 
 
+def test_near_dedup_stage_broadcasts_nothing(spark, tmp_path, explain_search, capsys):
+    data_dir = data_folder(tmp_path, [(n, prose(n % 3, 30)) for n in range(6)])
+    kept = corpus_pipeline.near_dedup(spark, queries.read_table(spark, data_dir, "documents"), data_dir)
+    assert set(by_id(kept)) == {0, 1, 2}
+    kept.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_mixing_stage_does_not_broadcast_its_draws(spark, small_data, capsys):
+    corpus_pipeline.mixing(spark, queries.read_table(spark, small_data, "documents"), small_data).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line and "block#" in line]
+    assert joins and not any("Broadcast" in join for join in joins)
+
+
 def test_pipeline_on_the_given_documents(spark, small_data):
     result = by_id(corpus_pipeline.run(spark, small_data))
     assert 100 < len(result) == len({row.text for row in result.values()}) < 200
