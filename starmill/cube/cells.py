@@ -1,9 +1,9 @@
 """Aggregating a star's facts into the cells of a cube."""
 
 from collections.abc import Callable, Iterable, Sequence
-from itertools import chain
+from itertools import chain, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.cube.measures import Formula, Measure, Scoped, Summary
@@ -88,10 +88,12 @@ class Cells:
         keys = [*self._depths, *self._levels, *_aliases(scope)]
         scoped = [item for item in _inputs(measures) if isinstance(item, Scoped)]
         if not scoped:
-            return self._in_every_cell(scope).groupBy(*keys).agg(*self._merges)
-        parts = []
-        for finer in dict.fromkeys(scope | self._scopes[item] for item in scoped):
-            items = [item for item in scoped if scope | self._scopes[item] == finer]
+            return self._in_every_cell(self._summaries_by(scope)).groupBy(*keys).agg(*self._merges)
+        counted = [item for item in scoped if item.many_members and self._subtotals and self._paths]
+        reduced = [item for item in scoped if item not in counted]
+        parts = [self._count_members(item, scope, keys) for item in counted]
+        for finer in dict.fromkeys(scope | self._scopes[item] for item in reduced):
+            items = [item for item in reduced if scope | self._scopes[item] == finer]
             members = self._evaluate([item.inner for item in items], finer)
             parts.append(members.groupBy(*keys).agg(*self._merges, *map(self._reduce, items)))
         if len(parts) == 1:
@@ -103,21 +105,63 @@ class Cells:
         members = (F.col(path[-1].alias) for path in self._scope_paths(measure))
         return measure.reduce(self.value(measure.inner), *members).alias(self._names[measure])
 
-    def _in_every_cell(self, scope: Scope) -> DataFrame:
-        """The summaries, repeated for each cell that they count in."""
-        rows = self._finest
+    def _count_members(self, measure: Scoped, scope: Scope, keys: Sequence[str]) -> DataFrame:
+        """All summaries and an exact distinct count by ``keys``, without a row per subtotal and member.
+
+        In each cell, just one of a member's rows comes first. Counts of such rows add up like any summary.
+        """
+        name, member = self._names[measure], self._scopes[measure]
+        # Even a hot member brings only one row per finest cell to its task.
+        rows, firsts = _mark_firsts(self._summaries_by(scope | member), _aliases(scope | member), self._paths)
+        known = " AND ".join(f"{alias} IS NOT NULL" for alias in _aliases(member))
+        counts = {depths: f"firsts_{index}" for index, depths in enumerate(firsts)}
+        finest_cells = rows.groupBy(*_aliases(scope.union(*self._paths))).agg(
+            *self._merges, *(F.expr(f"count_if({known} AND {firsts[d]}) AS {count}") for d, count in counts.items())
+        )
+        by_depths = F.create_map(*chain.from_iterable((F.lit(list(d)), F.col(count)) for d, count in counts.items()))
+        total = F.zeroifnull(F.sum(by_depths[F.array(*self._depths)]))
+        return self._in_every_cell(finest_cells).groupBy(*keys).agg(*self._merges, total.alias(name))
+
+    def _summaries_by(self, scope: Scope) -> DataFrame:
+        """The summaries; for subtotals, merged into one row per finest cell and member of ``scope``."""
         if self._subtotals and scope:
-            rows = rows.groupBy(*_aliases(scope.union(*self._paths))).agg(*self._merges)
-            if any(item.many_members and own <= scope for item, own in self._scopes.items()):
-                # ROLLUP would shuffle every repeat. An explode keeps a member's repeats in its own task,
-                # and by now even a hot member has only one row per finest cell.
-                rows = rows.repartition(*_aliases(scope))
+            return self._finest.groupBy(*_aliases(scope.union(*self._paths))).agg(*self._merges)
+        return self._finest
+
+    def _in_every_cell(self, rows: DataFrame) -> DataFrame:
+        """``rows``, repeated for each cell that they count in."""
         for depth, path in zip(self._depths, self._paths, strict=True):
             depths = f"explode(sequence(0, {len(path)}))" if self._subtotals else len(path)
             rows = rows.selectExpr("*", f"{depths} AS {depth}")
         return rows.selectExpr("*", *(f"{level} AS {name}" for name, level in self._levels.items()))
 
 
+def _mark_firsts(
+    rows: DataFrame, owner: Sequence[str], paths: Sequence[Path]
+) -> tuple[DataFrame, dict[tuple[int, ...], str]]:
+    """``rows`` with marks, and by the depths of a cell the SQL test for an ``owner``'s first row in it.
+
+    One sort serves all depths of the longest path: a row comes first from the level at which it
+    differs from the row before. Each combination of the other paths' depths takes a sort of its own.
+    """
+    longest = max(range(len(paths)), key=lambda index: len(paths[index]))
+    levels, others = [attribute.alias for attribute in paths[longest]], [*paths[:longest], *paths[longest + 1 :]]
+    changes = " ".join(f"WHEN NOT (previous.{level} <=> {level}) THEN {j + 1}" for j, level in enumerate(levels))
+    first_depth = F.expr(f"CASE WHEN previous IS NULL THEN 0 {changes} END")
+    sorts = list(product(*(range(len(path) + 1) for path in others)))
+    # Spark would size the tasks by the compressed rows, however often they are sorted.
+    spark = rows.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), len(sorts) * spark.sparkContext.defaultParallelism)
+    rows, firsts = rows.repartition(tasks, *owner), {}
+    for index, depths in enumerate(sorts):
+        fixed = (attribute.alias for path, depth in zip(others, depths, strict=True) for attribute in path[:depth])
+        previous = F.lag(F.struct(*levels)).over(Window.partitionBy(*owner, *fixed).orderBy(*levels))
+        rows = rows.withColumn("previous", previous).withColumn(f"first_depth_{index}", first_depth).drop("previous")
+        for depth in range(len(levels) + 1):
+            firsts[(*depths[:longest], depth, *depths[longest:])] = f"first_depth_{index} <= {depth}"
+    return rows, firsts
+
+
 def _inputs(measures: Iterable[Measure]) -> list[Measure]:
     return list(dict.fromkeys(item for measure in measures for item in measure.inputs()))
 

@@ -130,7 +130,7 @@ def count_distinct(*columns: str, many_members: bool = False) -> Measure:
     """The exact number of distinct combinations of ``columns`` that have no null.
 
     Set ``many_members`` if there are enough combinations to keep the cluster busy, as with people.
-    Subtotals then shuffle each combination once, rather than once for every depth.
+    Subtotals then sort each combination's rows, rather than repeat them for every depth.
     """
 
     def count_members(_: Column, *members: Column) -> Column:

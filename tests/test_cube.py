@@ -1,5 +1,8 @@
 """The cube model on a small shop."""
 
+import random
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,6 +98,25 @@ def test_distinct_subtotals_are_the_same_however_members_are_spread(cube, many_p
     assert_rows(cube.query(["few"], ["state"], subtotals=True), [row[:3] for row in expected])
 
 
+def test_distinct_subtotals_across_three_hierarchies_with_null_members(spark, many_partitions):
+    chance = random.Random(3)
+    facts = [(n, *chance.choices([None, 1, 2], k=5), chance.choice([None, 0, n % 40])) for n in range(300)]
+    rows = spark.createDataFrame(facts, "id int, a int, b int, c int, d int, e int, who int")
+    cube = Cube(Star("fact", rows, ["id"]))
+    cube.hierarchies = {"A": ["a"], "B": ["b", "c"], "D": ["d", "e"]}
+    people = m.count_distinct("who", many_members=True)
+    cube.measures = {"facts": m.count(), "people": people, "by_e": m.sum_over(people, "fact.e")}
+    cells = {}
+    for (_, a, b, c, d, e, who), (i, j, k) in product(facts, product(range(2), range(3), range(3))):
+        levels = zip((a, b, c, d, e), (i > 0, j > 0, j > 1, k > 0, k > 1), strict=True)
+        cells.setdefault((i, j, k, *(level if shown else None for level, shown in levels)), []).append((who, e))
+    expected = []
+    for cell, members in cells.items():
+        known = {(who, e) for who, e in members if who is not None}
+        expected.append((*cell, len(members), len({who for who, _ in known}), len(known)))
+    assert_rows(cube.query(list(cube.measures), ["a", "c", "e"], subtotals=True), expected)
+
+
 def test_tie_goes_to_the_smallest_member(cube):
     cube.measures["best"] = m.top_member(m.total("units"), "Store.city")
     assert_rows(cube.query(["best"]), [("Ash",)])

@@ -86,6 +86,12 @@ def test_fact_is_scanned_once_for_all_grains_and_scenarios(spark, small_data, pl
     assert final_plan.count(f"{fact}.parquet") == 1
 
 
+def test_distinct_subtotals_hold_no_row_per_cell_and_member(spark, small_data, plan_of):
+    groupings = re.findall(r"Aggregate\(keys?=\[(.*?)\]", plan_of(medals.cube_medal_subtotals(spark, small_data)))
+    by_member = [keys for keys in groupings if "athlete_full_name" in keys]
+    assert by_member and not any("depth_" in keys for keys in by_member)
+
+
 def test_huge_order_is_numbered_by_many_tasks(spark, as_if_large):
     lines = spark.range(0, 90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id DIV 4) AS order", "id")
     headers = spark.range(30_000).selectExpr("id AS order")
