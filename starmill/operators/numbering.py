sales_fact_load: route each line to its table in one pass

Symptom: The load read 30.1 million rows to store 2.5 million order lines.
Evidence: Lines without a header took two scans of order_details and one of order_headers of their own, and both facts and the quarantine each read all staged lines.
Fix: The numbering join keeps headerless lines, and lines are staged in one folder per target table, so each table reads only its own. Tasks write their few partitions side by side, which needs no sort.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2047 -> 1972 s, shuffle 2.46 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 5.17 -> 2.80 GB, longest task 32 -> 52 s, peak JVM execution memory of a task 346 -> 422 MB; at 6 GB of input CPU 8854 -> 9328 s, shuffle 33.97 -> 29.13 GB, spill 0.61 -> 0.80 GB, read 31.56 -> 16.99 GB, longest task 31 -> 43 s, peak JVM execution memory of a task 806 -> 806 MB; with hot keys, at 1 GB of input CPU 1982 -> 1945 s, shuffle 2.40 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 2.89 GB, longest task 35 -> 41 s, peak JVM execution memory of a task 380 -> 422 MB.

@@ -17,6 +17,9 @@ _PLACE_MASK = (1 << 33) - 1
 
 _MAX_DECIMAL_DIGITS = 38
 
+# Sorts before every block of ids and, unlike null, matches itself in a join.
+_NO_BLOCK = -(1 << 63)
+
 
 def nulls_last(order_by: Sequence[str | Column]) -> list[Column]:
     """Ascending sort keys that, unlike Spark's default, put nulls at the end."""
@@ -66,6 +69,7 @@ def number_lines(
     name: str,
     block_rows: int = BLOCK_ROWS,
     summed: Sequence[str] = (),
+    keep_headerless: bool = False,
 ) -> DataFrame:
     """Join lines to their header on ``group`` and number each group's lines from 1 by ``serial``.
 
@@ -76,8 +80,11 @@ def number_lines(
 
     Each non-null column of ``summed`` gets ``<column>_so_far``, its sum over the group up to and
     including the line, and ``<column>_total``.
+
+    Lines with a null ``group`` are dropped. A null ``serial`` counts first in its group, but its line is not
+    joined to the header. ``keep_headerless`` keeps all lines of a group that has no header, with nulls for it.
     """
-    blocked = _with_block(lines, serial, block_rows)
+    blocked = _with_block(lines, serial, block_rows).withColumn("_block", F.coalesce("_block", F.lit(_NO_BLOCK)))
     across = Window.partitionBy(group).orderBy("_block")
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -90,8 +97,10 @@ def number_lines(
         offsets.append(F.sum(F.sum(column)).over(whole).alias(f"{column}_total"))
         in_block[f"{column}_so_far"] = F.sum(column).over(so_far)
         in_group[f"{column}_so_far"] = F.zeroifnull(f"_before_{column}") + F.col(f"{column}_so_far")
-    blocks = blocked.groupBy(group, "_block").agg(*offsets).join(headers, group)
+    headers = headers.withColumn("_header", F.lit(True))
+    blocks = blocked.groupBy(group, "_block").agg(*offsets).join(headers, group, "left" if keep_headerless else "inner")
     numbered = blocked.repartition(group, "_block").withColumns(in_block).join(blocks, [group, "_block"])
+    numbered = numbered.where(F.isnotnull(serial) | F.isnull("_header")).drop("_header")
     return numbered.withColumns(in_group).drop("_block", "_before", *(f"_before_{column}" for column in summed))
 
 

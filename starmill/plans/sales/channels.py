@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmill.functions.cleaning import first_match
 from starmill.functions.dates import date_key, fiscal_year
 from starmill.operators.constraints import enforce, require_none
-from starmill.operators.joins import look_up, union_all
+from starmill.operators.joins import look_up, union_all, update_where
 from starmill.operators.numbering import number_lines, with_serial_key
 from starmill.operators.profiling import reconcile
 from starmill.operators.xml import shred
@@ -19,6 +19,7 @@ from starmill.plans.sales.mining_views import MAILING_ATTRIBUTES
 from starmill.plans.sales.orders import LINE_AMOUNT, LINE_DISCOUNT, LINE_TOTAL, ORDER_NUMBER
 from starmill.schema import MONEY, MONEY_TOTAL, ForeignKey, Table
 from starmill.scratch import stash
+from starmill.session import unsorted_writes
 from starmill.sources.tables import Sources
 from starmill.sources.warehouse import Warehouse
 
@@ -74,14 +75,23 @@ def sales_dimensions(sources: Sources) -> dict[str, DataFrame]:
 
 
 def sales_lines(headers: DataFrame, details: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """Every line that has a header, with its keys and measures, and a ``reject_reason`` if a key is missing.
+    """Every line with its keys and measures, and a ``reject_reason`` if its header or a key is missing.
 
     Tax and freight are shared out by the lines' absolute amounts, or equally if these are all 0. A line gets
     the rounded share of all lines up to itself less that of the lines before, so the order adds up exactly.
+    A line without a header has no number, discount, cost or shares.
     """
     weighted = details.selectExpr("*", "CAST(abs(unitprice * orderqty) * 10000 AS decimal(28)) AS weight", "1 AS one")
     orders = _keyed_orders(headers, dimensions)
-    lines = number_lines(weighted, orders, "salesorderid", "salesorderdetailid", LINE_NUMBER, summed=["weight", "one"])
+    lines = number_lines(
+        weighted,
+        orders,
+        "salesorderid",
+        "salesorderdetailid",
+        LINE_NUMBER,
+        summed=["weight", "one"],
+        keep_headerless=True,
+    )
 
     def share(amount: str, by: str) -> str:
         units = f"CAST({amount} * 10000 AS decimal(19))"
@@ -92,7 +102,7 @@ def sales_lines(headers: DataFrame, details: DataFrame, dimensions: Mapping[str,
         for name in SHARED_AMOUNTS
     )
     costs = dimensions["dim_product"].select("productkey", "standardcost")
-    return lines.join(costs, F.expr("productid = productkey"), "left").selectExpr(
+    lines = lines.join(costs, F.expr("productid = productkey"), "left").selectExpr(
         f"{ORDER_NUMBER} AS salesordernumber",
         LINE_NUMBER,
         "salesorderdetailid",
@@ -107,6 +117,8 @@ def sales_lines(headers: DataFrame, details: DataFrame, dimensions: Mapping[str,
         *shares,
         "coalesce(order_fault, if(productkey IS NULL, 'unknown product', NULL)) AS reject_reason",
     )
+    blanks = dict.fromkeys([LINE_NUMBER, "discountamount", "totalproductcost"], F.lit(None))
+    return update_where(lines, F.isnull("channel"), {**blanks, "reject_reason": F.lit(NO_HEADER)})
 
 
 def sales_fact_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -116,23 +128,20 @@ def sales_fact_load(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     """
     sources, warehouse = Sources(spark, data_dir), Warehouse(spark, warehouse_dir)
     headers, details = sources["order_headers"], sources["order_details"]
-    unknown_orders = stash(details.select("salesorderid").distinct().join(headers, "salesorderid", "left_anti"))
     source = details.selectExpr("*", f"{LINE_AMOUNT} AS extendedamount", f"{LINE_TOTAL} AS salesamount")
-    headerless = source.join(unknown_orders, "salesorderid").selectExpr(
-        f"{ORDER_NUMBER} AS salesordernumber",
-        "productid AS productkey",
-        *("salesorderdetailid", "orderqty", "unitprice", "extendedamount", "salesamount"),
-        f"'{NO_HEADER}' AS reject_reason",
-    )
-    with warehouse.load():
+    target = first_match({REJECTS: F.isnotnull("reject_reason"), INTERNET: F.col("channel") == "internet"}, RESELLER)
+    with warehouse.load(), unsorted_writes(spark):
         tables = warehouse.replace_all(sales_dimensions(sources))
-        lines = stash(sales_lines(headers, details, tables))
-        loaded = lines.where("reject_reason IS NULL").drop("reject_reason")
+        lines = stash(sales_lines(headers, details, tables).withColumn("target", target), partition_by=["target"])
+
+        def lines_of(table: str) -> DataFrame:
+            return lines.where(F.col("target") == table).drop("target")
+
         facts = {
-            INTERNET: loaded.where("channel = 'internet'").drop("resellerkey", "employeekey"),
-            RESELLER: loaded.where("channel = 'reseller'").drop("customerkey"),
+            INTERNET: lines_of(INTERNET).drop("reject_reason", "resellerkey", "employeekey"),
+            RESELLER: lines_of(RESELLER).drop("reject_reason", "customerkey"),
         }
-        rejects = union_all([lines.where("reject_reason IS NOT NULL"), headerless])
+        rejects = lines_of(REJECTS)
         tables |= warehouse.replace_all({**facts, REJECTS: rejects}, dict.fromkeys(facts, ["orderfiscalyear"]))
         enforce([_keys_of(name, tables[name]) for name in facts], tables)
         stored = union_all(tables[name] for name in (*facts, REJECTS))

@@ -3,11 +3,15 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A task may buffer a row group for each partition that it writes, so these are a quarter of Parquet's usual size.
+PARTITIONED_ROW_GROUP_BYTES = 32 << 20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach.
@@ -37,12 +41,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stash(rows: DataFrame) -> DataFrame:
+def stash(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder.
 
     Use it for the side of a join whose size cannot be guessed. Spark then knows its true size, and
     broadcasts it only if that is below ``spark.sql.autoBroadcastJoinThreshold``.
+
+    A filter on the columns ``partition_by``, which come last, reads only the rows that it keeps.
     """
-    path = scratch_path(rows.sparkSession, "stash")
-    rows.write.parquet(path)
+    path, writer = scratch_path(rows.sparkSession, "stash"), rows.write
+    if partition_by:
+        writer = writer.partitionBy(*partition_by).option("parquet.block.size", PARTITIONED_ROW_GROUP_BYTES)
+    writer.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

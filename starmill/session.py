@@ -1,7 +1,8 @@
 """Session set-up, and side-by-side submission of independent Spark actions."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -24,6 +25,9 @@ RECOMMENDED_SETTINGS = {
 
 MAX_PARALLEL_ACTIONS = 8
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+MAX_OPEN_FILES = 8
+
 K = TypeVar("K")
 V = TypeVar("V")
 
@@ -36,6 +40,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a task writes a few partitions side by side instead of sorting its rows by partition.
+
+    A task that reaches ``MAX_OPEN_FILES`` partitions sorts the rest of its rows as usual.
+    """
+    earlier = spark.conf.get(OPEN_FILES_SETTING)
+    spark.conf.set(OPEN_FILES_SETTING, max(int(earlier), MAX_OPEN_FILES))
+    try:
+        yield
+    finally:
+        spark.conf.set(OPEN_FILES_SETTING, earlier)
+
+
 def in_parallel(spark: SparkSession, action: Callable[[K], V], keys: Iterable[K]) -> dict[K, V]:
     """Run ``action`` for every key at once, so that small tables do not leave the cluster idle.
 

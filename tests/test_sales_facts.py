@@ -6,10 +6,12 @@ from fractions import Fraction
 
 import pytest
 
+from starmill.operators.constraints import ConstraintViolation
 from starmill.plans import people, sales
 from starmill.plans.sales.channels import INTERNET, REJECTS, RESELLER
 from starmill.sources.warehouse import Warehouse
 from tests.support.compare import assert_rows
+from tests.support.counters import counting
 from tests.support.tables import copy_sources, read_source
 
 
@@ -76,6 +78,48 @@ def test_every_line_is_in_a_fact_or_in_quarantine(data_dir, loaded):
     assert loaded[0].read(REJECTS).where("reject_reason IS NULL").isEmpty()
 
 
+def with_lines(source_dir, folder, *changes):
+    """The tables, with further made-up lines that differ from the first line by ``changes``."""
+
+    def change(table, rows):
+        return rows + [rows[0] | each for each in changes] if table == "order_details" else rows
+
+    return copy_sources(source_dir, folder, change)
+
+
+def test_further_lines_are_not_read_again_for_each_table(spark, small_data, tmp_path):
+    further = [{"salesorderdetailid": 10**9 + n} for n in range(5000)]
+    rows_read = []
+    for folder in (small_data, with_lines(small_data, tmp_path, *further)):
+        with counting(spark) as counts:
+            sales.sales_fact_load(spark, folder)
+        rows_read.append(counts["rows_read"])
+    # Twice to number a line, once to store it, once for its keys, and once on each side of the reconciliation.
+    assert 0 < round((rows_read[1] - rows_read[0]) / len(further)) <= 6
+
+
+def test_lines_without_a_header_are_quarantined_as_they_came(spark, small_data, tmp_path, warehouse):
+    line = {"salesorderid": -7, "orderqty": 2, "unitprice": Decimal(5), "unitpricediscount": Decimal("0.1")}
+    ids = [-1, -1, None]
+    folder = with_lines(small_data, tmp_path / "data", *(line | {"salesorderdetailid": each} for each in ids))
+    assert sales.sales_fact_load(spark, folder, warehouse.folder.root).where("salesordernumber = 'SO-7'").isEmpty()
+    rejects = warehouse.read(REJECTS).where("salesordernumber = 'SO-7'").drop("salesordernumber")
+    filled = ["salesorderdetailid", "productkey", "orderqty", "unitprice", "extendedamount", "salesamount"]
+    product = read_source(small_data, "order_details")["productid"][0].as_py()
+    assert_rows(rejects.select(*filled), [(each, product, 2, 5, 10, 9) for each in ids])
+    assert [set(row) for row in rejects.drop(*filled).collect()] == [{None, "no header"}] * len(ids)
+
+
+@pytest.mark.parametrize("key", ["salesorderid", "salesorderdetailid"])
+def test_line_with_a_null_key_stops_the_load_and_leaves_the_session_as_it_was(
+    spark, small_data, tmp_path, warehouse, key
+):
+    with pytest.raises(ConstraintViolation, match="differ from the source"):
+        sales.sales_fact_load(spark, with_lines(small_data, tmp_path / "data", {key: None}), warehouse.folder.root)
+    assert not warehouse.exists(INTERNET)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_dimensions_have_every_address_and_the_names_and_store_answers(spark, data_dir, loaded):
     warehouse, parts = loaded[0], ("country", "stateprovince", "city", "postalcode")
     persons, partners = by_key(data_dir, "persons"), by_key(data_dir, "partners")
