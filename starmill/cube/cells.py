cube_medal_subtotals: let all distinct counts share their shuffles

Symptom: For 0.01 GB of medals the cube wrote 273 MB of shuffle and read 332 MB.
Evidence: Events and medal types were repeated for all 18 combinations of depths before a shuffle, 110 MB in one stage for events alone. Each of the three counts also read the finest summary again and shuffled its own cells.
Fix: Where hierarchies are crossed and one count has many members, all distinct counts add up first rows in one shared pass, with five sorts instead of six. A count of few members is split by the longest hierarchy, so it does not end up in a few tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 596 -> 508 s, shuffle 1.54 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 238 -> 204 MB; at 6 GB of input CPU 1237 -> 1029 s, shuffle 6.67 -> 4.43 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 436 -> 537 MB; with hot keys, at 1 GB of input CPU 583 -> 546 s, shuffle 1.53 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 238 -> 204 MB.

@@ -1,7 +1,8 @@
 """Aggregating a star's facts into the cells of a cube."""
 
 from collections.abc import Callable, Iterable, Sequence
-from itertools import chain, product
+from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,15 +14,29 @@ from starmill.schema import quoted
 
 Path = Sequence[Attribute]
 Scope = frozenset[Attribute]
+Depths = tuple[int, ...]
 Filters = Sequence[tuple[Attribute, Callable[[Column], Column]]]
 
 
+class _Tally(NamedTuple):
+    """The rows from which ``measure`` is counted in the cells that meet the SQL condition ``serves``.
+
+    There is one row per value of ``grain``, and those that agree in ``owner`` meet in one task.
+    """
+
+    measure: Scoped
+    owner: Scope
+    grain: Scope
+    serves: str
+
+
 class Cells:
     """The cells along ``paths``, one per hierarchy, with the values of ``measures``.
 
     The facts are summarized once, at the finest grain that any measure needs. Subtotals and scoped
-    measures are then merged from those summaries and never go back to the facts. In ``rows``,
-    level j of path i is ``level_i_j``, and ``depth_i`` counts the levels that are not rolled up.
+    measures are then merged from those summaries and never go back to the facts. Distinct counts
+    that are sorted together each have a grain of their own instead. In ``rows``, level j of path i
+    is ``level_i_j``, and ``depth_i`` counts the levels that are not rolled up.
     """
 
     def __init__(
@@ -44,7 +59,9 @@ class Cells:
             for i, path in enumerate(paths)
             for j, attribute in enumerate(path)
         }
-        self._finest = self._summarize_facts(star, filters)
+        grain = Scope(chain(*paths, *self._scopes.values()))
+        self._facts, self._starts = self._summarize_facts(star, grain, filters)
+        self._finest = self._facts.groupBy(*_aliases(grain)).agg(*self._starts)
         self.rows = self._evaluate(measures, Scope())
 
     def rows_with_total(self) -> DataFrame:
@@ -63,9 +80,9 @@ class Cells:
             return measure.combine(*map(self.value, measure.operands))
         return F.col(self._names[measure])
 
-    def _summarize_facts(self, star: Star, filters: Filters) -> DataFrame:
-        grain = set(chain(*self._paths, *self._scopes.values()))
-        attributes, summands, aggregates = grain | {attribute for attribute, _ in filters}, {}, []
+    def _summarize_facts(self, star: Star, grain: Scope, filters: Filters) -> tuple[DataFrame, list[Column]]:
+        """The facts that pass ``filters``, and the aggregates that summarize them by any part of ``grain``."""
+        attributes, summands, aggregates = {attribute for attribute, _ in filters} | grain, {}, []
         for summary, name in self._summaries.items():
             source = star.attribute(summary.column) if summary.column else Attribute(star.fact, "")
             if not summary.is_additive:
@@ -81,7 +98,7 @@ class Cells:
         facts = star.joined(attributes, summands)
         for attribute, condition in filters:
             facts = facts.where(condition(F.col(attribute.alias)))
-        return facts.groupBy(*_aliases(grain)).agg(*map(F.expr, aggregates))
+        return facts, list(map(F.expr, aggregates))
 
     def _evaluate(self, measures: Iterable[Measure], scope: Scope) -> DataFrame:
         """One row per cell and member of ``scope``, with all summaries and the scoped inputs of ``measures``."""
@@ -89,9 +106,12 @@ class Cells:
         scoped = [item for item in _inputs(measures) if isinstance(item, Scoped)]
         if not scoped:
             return self._in_every_cell(self._summaries_by(scope)).groupBy(*keys).agg(*self._merges)
-        counted = [item for item in scoped if item.many_members and self._subtotals and self._paths]
-        reduced = [item for item in scoped if item not in counted]
-        parts = [self._count_members(item, scope, keys) for item in counted]
+        counted = [[item] for item in scoped if item.many_members and self._subtotals and self._paths]
+        if counted and len(self._paths) > 1:
+            # Crossed hierarchies multiply the subtotals, so here no distinct count repeats its rows for them.
+            counted = [[item for item in scoped if item.counts_members]]
+        reduced = [item for item in scoped if item not in chain(*counted)]
+        parts = [self._count_members(items, scope, keys) for items in counted]
         for finer in dict.fromkeys(scope | self._scopes[item] for item in reduced):
             items = [item for item in reduced if scope | self._scopes[item] == finer]
             members = self._evaluate([item.inner for item in items], finer)
@@ -105,22 +125,69 @@ class Cells:
         members = (F.col(path[-1].alias) for path in self._scope_paths(measure))
         return measure.reduce(self.value(measure.inner), *members).alias(self._names[measure])
 
-    def _count_members(self, measure: Scoped, scope: Scope, keys: Sequence[str]) -> DataFrame:
-        """All summaries and an exact distinct count by ``keys``, without a row per subtotal and member.
+    def _count_members(self, measures: Sequence[Scoped], scope: Scope, keys: Sequence[str]) -> DataFrame:
+        """All summaries and exact distinct counts by ``keys``, without a row per subtotal and member.
 
         In each cell, just one of a member's rows comes first. Counts of such rows add up like any summary.
+        The rows of all ``measures`` share their shuffles, and the number in ``tally`` tells them apart.
         """
-        name, member = self._names[measure], self._scopes[measure]
+        tallies = [tally for measure in measures for tally in self._tallies(measure, scope)]
+        owner = [
+            F.expr(_only_in([attribute in tally.owner for tally in tallies], attribute.alias))
+            for attribute in sorted(scope.union(*(tally.owner for tally in tallies)))
+        ]
         # Even a hot member brings only one row per finest cell to its task.
-        rows, firsts = _mark_firsts(self._summaries_by(scope | member), _aliases(scope | member), self._paths)
-        known = " AND ".join(f"{alias} IS NOT NULL" for alias in _aliases(member))
+        rows, firsts = _mark_firsts(self._tally_rows(tallies), owner, self._paths, len(measures))
+        known = " OR ".join(
+            " AND ".join([f"tally = {n}", *(f"{alias} IS NOT NULL" for alias in _aliases(self._scopes[tally.measure]))])
+            for n, tally in enumerate(tallies)
+        )
         counts = {depths: f"firsts_{index}" for index, depths in enumerate(firsts)}
-        finest_cells = rows.groupBy(*_aliases(scope.union(*self._paths))).agg(
-            *self._merges, *(F.expr(f"count_if({known} AND {firsts[d]}) AS {count}") for d, count in counts.items())
+        finest_cells = (
+            rows.withColumn("known", F.expr(known))
+            .groupBy("tally", *_aliases(scope.union(*self._paths)))
+            .agg(*self._merges, *(F.expr(f"count_if(known AND {firsts[d]}) AS {name}") for d, name in counts.items()))
         )
-        by_depths = F.create_map(*chain.from_iterable((F.lit(list(d)), F.col(count)) for d, count in counts.items()))
-        total = F.zeroifnull(F.sum(by_depths[F.array(*self._depths)]))
-        return self._in_every_cell(finest_cells).groupBy(*keys).agg(*self._merges, total.alias(name))
+        at_depths = " ".join(f"WHEN {self._is_at(depths)} THEN {name}" for depths, name in counts.items())
+        serves = " OR ".join(f"tally = {n} AND {tally.serves}" for n, tally in enumerate(tallies))
+        cells = self._in_every_cell(finest_cells).where(serves).selectExpr("*", f"CASE {at_depths} END AS firsts")
+        # Each tally summarizes all facts, so the summaries are taken from those of a single measure.
+        of_first = [tally.measure == measures[0] for tally in tallies]
+        values = [f"{item.merge.format(_only_in(of_first, name))} AS {name}" for item, name in self._summaries.items()]
+        for measure in measures:
+            own = _only_in([tally.measure == measure for tally in tallies], "firsts")
+            values.append(f"zeroifnull(sum({own})) AS {self._names[measure]}")
+        return cells.groupBy(*keys).agg(*map(F.expr, values))
+
+    def _tallies(self, measure: Scoped, scope: Scope) -> list[_Tally]:
+        """Few members would leave a few tasks with all rows, so each depth of the longest path splits them further."""
+        member = scope | self._scopes[measure]
+        if measure.many_members:
+            return [_Tally(measure, member, member.union(*self._paths), "true")]
+        index, longest = max(enumerate(self._paths), key=lambda entry: len(entry[1]))
+        others = [*self._paths[:index], *self._paths[index + 1 :]]
+        owners = (member.union(longest[:depth]) for depth in range(len(longest) + 1))
+        return [_Tally(measure, owner, owner.union(*others), f"depth_{index} = {d}") for d, owner in enumerate(owners)]
+
+    def _tally_rows(self, tallies: Sequence[_Tally]) -> DataFrame:
+        """The summaries at each tally's grain, with null in the columns that only other tallies use."""
+        # Summarizing the facts first pays only if other measures share the result.
+        shared = self._scopes.keys() - {tally.measure for tally in tallies}
+        rows, summaries = (self._finest, self._merges) if shared else (self._facts, self._starts)
+        if len(tallies) > 1:
+            # Rather than hold every tally of a whole file, a task gets whole cells, unless they are too large.
+            rows = rows.hint("rebalance", *_aliases(Scope(chain(*self._paths))))
+        rows, keys = rows.selectExpr("*", f"explode(sequence(0, {len(tallies) - 1})) AS tally"), []
+        for attribute in sorted(Scope().union(*(tally.grain for tally in tallies))):
+            # The key is a copy, because a summary may need the column in every tally.
+            key = f"by_{attribute.table}__{attribute.column}"
+            value = _only_in([attribute in tally.grain for tally in tallies], attribute.alias)
+            rows = rows.withColumn(key, F.expr(value))
+            keys.append(F.expr(f"{quoted(key)} AS {attribute.alias}"))
+        return rows.groupBy("tally", *keys).agg(*summaries)
+
+    def _is_at(self, depths: Depths) -> str:
+        return " AND ".join(f"{name} = {depth}" for name, depth in zip(self._depths, depths, strict=True))
 
     def _summaries_by(self, scope: Scope) -> DataFrame:
         """The summaries; for subtotals, merged into one row per finest cell and member of ``scope``."""
@@ -137,31 +204,50 @@ class Cells:
 
 
 def _mark_firsts(
-    rows: DataFrame, owner: Sequence[str], paths: Sequence[Path]
-) -> tuple[DataFrame, dict[tuple[int, ...], str]]:
-    """``rows`` with marks, and by the depths of a cell the SQL test for an ``owner``'s first row in it.
+    rows: DataFrame, owner: Sequence[Column], paths: Sequence[Path], measures: int
+) -> tuple[DataFrame, dict[Depths, str]]:
+    """``rows`` with marks, and by the depths of a cell the SQL test for an ``owner``'s first row in it, per tally.
 
-    One sort serves all depths of the longest path: a row comes first from the level at which it
-    differs from the row before. Each combination of the other paths' depths takes a sort of its own.
+    One sort serves a whole drill-down: a row comes first from the level at which it differs from the row
+    before. The more ``measures`` the rows are for, the more tasks sort them.
     """
-    longest = max(range(len(paths)), key=lambda index: len(paths[index]))
-    levels, others = [attribute.alias for attribute in paths[longest]], [*paths[:longest], *paths[longest + 1 :]]
-    changes = " ".join(f"WHEN NOT (previous.{level} <=> {level}) THEN {j + 1}" for j, level in enumerate(levels))
-    first_depth = F.expr(f"CASE WHEN previous IS NULL THEN 0 {changes} END")
-    sorts = list(product(*(range(len(path) + 1) for path in others)))
+    sorts = _drill_downs(paths)
     # Spark would size the tasks by the compressed rows, however often they are sorted.
     spark = rows.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), len(sorts) * spark.sparkContext.defaultParallelism)
-    rows, firsts = rows.repartition(tasks, *owner), {}
-    for index, depths in enumerate(sorts):
-        fixed = (attribute.alias for path, depth in zip(others, depths, strict=True) for attribute in path[:depth])
-        previous = F.lag(F.struct(*levels)).over(Window.partitionBy(*owner, *fixed).orderBy(*levels))
+    rows, firsts = rows.repartition(tasks * measures, *owner), {}
+    for index, steps in enumerate(sorts):
+        shown = [Scope(chain(*(path[:depth] for path, depth in zip(paths, step, strict=True)))) for step in steps]
+        levels = list(dict.fromkeys(alias for each in shown for alias in _aliases(each - shown[0])))
+        in_cell, order = Window.partitionBy(*owner, "tally", *_aliases(shown[0])), levels or ["tally"]
+        previous = F.lag(F.struct(*order)).over(in_cell.orderBy(*order))
+        changes = " ".join(f"WHEN NOT (previous.{level} <=> {level}) THEN {j + 1}" for j, level in enumerate(levels))
+        first_depth = F.expr(f"CASE WHEN previous IS NULL THEN 0 {changes} END")
         rows = rows.withColumn("previous", previous).withColumn(f"first_depth_{index}", first_depth).drop("previous")
-        for depth in range(len(levels) + 1):
-            firsts[(*depths[:longest], depth, *depths[longest:])] = f"first_depth_{index} <= {depth}"
+        for depths, each in zip(steps, shown, strict=True):
+            firsts[depths] = f"first_depth_{index} <= {len(each - shown[0])}"
     return rows, firsts
 
 
+def _drill_downs(paths: Sequence[Path]) -> list[list[Depths]]:
+    """All combinations of depths, in the fewest sequences that open one more level with each step."""
+    found: list[list[Depths]] = [[()]]
+    for path in paths:
+        earlier, found, depths = found, [], range(len(path) + 1)
+        for steps in earlier:
+            # Each depth follows the earlier steps one less far than the depth above, and then opens this path.
+            for depth in depths[: len(steps)]:
+                *start, turn = steps[: len(steps) - depth]
+                found.append([(*step, depth) for step in start] + [(*turn, deeper) for deeper in depths[depth:]])
+    return found
+
+
+def _only_in(wanted: Sequence[bool], value: str) -> str:
+    """SQL for ``value`` in the rows of the ``wanted`` tallies, and null in all others."""
+    numbers = ", ".join(str(number) for number, is_wanted in enumerate(wanted) if is_wanted)
+    return value if all(wanted) else f"if(tally IN ({numbers}), {value}, NULL)"
+
+
 def _inputs(measures: Iterable[Measure]) -> list[Measure]:
     return list(dict.fromkeys(item for measure in measures for item in measure.inputs()))
 

@@ -64,7 +64,8 @@ class Summary(Measure):
 class Scoped(Measure):
     """``reduce(value, *members)`` aggregates ``inner`` over the members of ``scope`` in a cell.
 
-    With ``as_levels``, a name in ``scope`` that is a level brings the levels above it.
+    With ``as_levels``, a name in ``scope`` that is a level brings the levels above it. ``counts_members``
+    says that ``reduce`` only counts the members that have no null.
     """
 
     inner: Measure
@@ -73,6 +74,7 @@ class Scoped(Measure):
     as_levels: bool = True
     many_members: bool = False
     is_count: bool = False
+    counts_members: bool = False
 
 
 @dataclass(frozen=True)
@@ -136,7 +138,9 @@ def count_distinct(*columns: str, many_members: bool = False) -> Measure:
     def count_members(_: Column, *members: Column) -> Column:
         return F.count_if(F.least(F.lit(True), *(F.isnotnull(member) for member in members)))
 
-    return Scoped(count(), columns, count_members, as_levels=False, many_members=many_members, is_count=True)
+    return Scoped(
+        count(), columns, count_members, as_levels=False, many_members=many_members, is_count=True, counts_members=True
+    )
 
 
 def approximate_distinct(column: str, precision: int = 13) -> Measure:

@@ -26,7 +26,7 @@ _ATHLETE_NAMES = m.count_distinct("athlete_full_name", many_members=True)
 MEASURES = {
     "total_medals": _MEDALS,
     "athlete_names": _ATHLETE_NAMES,
-    "event_count": m.count_distinct(*EVENT),
+    "event_count": m.count_distinct(*EVENT, many_members=True),
     "medal_types": m.count_distinct("medal_type"),
     "games": m.count_distinct("game_slug"),
     "top_country": m.top_member(_MEDALS, "country_name"),

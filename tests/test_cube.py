@@ -117,6 +117,32 @@ def test_distinct_subtotals_across_three_hierarchies_with_null_members(spark, ma
     assert_rows(cube.query(list(cube.measures), ["a", "c", "e"], subtotals=True), expected)
 
 
+@pytest.mark.parametrize("paths", [["a", "bc", "de"], ["ab", "ca"]])
+@pytest.mark.parametrize("size", [0, 200])
+def test_distinct_counts_of_few_and_many_members_with_nulls_and_repeats(spark, paths, size):
+    chance = random.Random(5)
+    facts = [(*chance.choices([None, 1, 2], k=6), chance.choice([None, 0, n % 40])) for n in range(size)]
+    facts = [dict(zip([*"abcde", "kind", "who"], fact, strict=True)) for fact in facts + facts[::3]]
+    cube = Cube(Star("fact", spark.createDataFrame(facts, "a int, b int, c int, d int, e int, kind int, who int")))
+    cube.hierarchies = {path.upper(): list(path) for path in paths}
+    members = {("kind",): False, ("who",): True, ("a", "kind"): True, ("b",): False}
+    cube.measures = {"_".join(each): m.count_distinct(*each, many_members=many) for each, many in members.items()}
+    cube.measures |= {"facts": m.count(), "last": m.maximum("who"), "about": m.approximate_distinct("b")}
+    cells = {}
+    for fact, depths in product(facts, product(*(range(len(path) + 1) for path in paths))):
+        by_path = zip(paths, depths, strict=True)
+        levels = (fact[level] if j < depth else None for path, depth in by_path for j, level in enumerate(path))
+        cells.setdefault((*depths, *levels), []).append(fact)
+    expected = []
+    for cell, rows in cells.items():
+        values = [{tuple(row[column] for column in each) for row in rows} for each in members]
+        counts = [sum(None not in value for value in each) for each in values]
+        last = max((row["who"] for row in rows if row["who"] is not None), default=None)
+        expected.append((*cell, *counts, len(rows), last, counts[-1]))
+    levels = [f"{path.upper()}.{path[-1]}" for path in paths]
+    assert_rows(cube.query(list(cube.measures), levels, subtotals=True), expected)
+
+
 def test_tie_goes_to_the_smallest_member(cube):
     cube.measures["best"] = m.top_member(m.total("units"), "Store.city")
     assert_rows(cube.query(["best"]), [("Ash",)])

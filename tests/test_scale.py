@@ -92,6 +92,13 @@ def test_distinct_subtotals_hold_no_row_per_cell_and_member(spark, small_data, p
     assert by_member and not any("depth_" in keys for keys in by_member)
 
 
+def test_distinct_counts_share_their_shuffles_and_repeat_no_member_per_subtotal(spark, small_data, plan_of):
+    plan = plan_of(medals.cube_medal_subtotals(spark, small_data))
+    by_subtotal = [keys for keys in re.findall(r"Exchange hashpartitioning\((.*)", plan) if "depth_" in keys]
+    assert len(by_subtotal) == 1 and not re.search("event_title|medal_type", by_subtotal[0])
+    assert "Exchange" not in plan[plan.index("Window") : plan.rindex("Window")]
+
+
 def test_huge_order_is_numbered_by_many_tasks(spark, as_if_large):
     lines = spark.range(0, 90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id DIV 4) AS order", "id")
     headers = spark.range(30_000).selectExpr("id AS order")
