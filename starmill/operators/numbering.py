@@ -7,7 +7,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmill.scratch import materialize
+from starmill.schema import quoted
+from starmill.scratch import materialize, stash
 
 # The most rows of one group that a task has to sort or generate together.
 BLOCK_ROWS = 1 << 16
@@ -73,10 +74,10 @@ def number_lines(
 ) -> DataFrame:
     """Join lines to their header on ``group`` and number each group's lines from 1 by ``serial``.
 
-    ``serial`` is a unique integer, so a run of ``block_rows`` ids holds at most that many lines.
-    Lines are numbered within such blocks, and each block is given its header and the number of
-    lines before it. A group of any size is therefore spread over the cluster, and one sort serves
-    both the numbering and the join.
+    A group of up to ``block_rows`` lines meets its header in one task. Larger groups are found first, by
+    a count that runs at once, and are spread over the cluster: ``serial`` is a unique integer, so a run of
+    ``block_rows`` ids holds at most that many lines, and each such block is given its header and the
+    number of lines before it. One sort serves both the numbering and the join.
 
     Each non-null column of ``summed`` gets ``<column>_so_far``, its sum over the group up to and
     including the line, and ``<column>_total``.
@@ -84,24 +85,28 @@ def number_lines(
     Lines with a null ``group`` are dropped. A null ``serial`` counts first in its group, but its line is not
     joined to the header. ``keep_headerless`` keeps all lines of a group that has no header, with nulls for it.
     """
-    blocked = _with_block(lines, serial, block_rows).withColumn("_block", F.coalesce("_block", F.lit(_NO_BLOCK)))
-    across = Window.partitionBy(group).orderBy("_block")
-    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    so_far = Window.partitionBy(group, "_block").orderBy(serial).rowsBetween(Window.unboundedPreceding, 0)
-    offsets = [F.sum(F.count("*")).over(earlier).alias("_before")]
+    blocked = _with_block_if_large(lines.where(F.isnotnull(group)), group, serial, block_rows)
+    offsets = stash(_block_offsets(blocked.where("_large"), group, summed))
+    blocks = headers.join(offsets, group, "left")
+    blocks = blocks.withColumns({"_block": F.zeroifnull("_block"), "_header": F.lit(True)})
+    ordered = Window.partitionBy(group, "_block").orderBy(serial)
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     in_block = {name: F.row_number().over(so_far)}
     in_group = {name: (F.zeroifnull("_before") + F.col(name)).cast("int")}
     for column in summed:
-        offsets.append(F.sum(F.sum(column)).over(earlier).alias(f"_before_{column}"))
-        offsets.append(F.sum(F.sum(column)).over(whole).alias(f"{column}_total"))
         in_block[f"{column}_so_far"] = F.sum(column).over(so_far)
+        in_block[f"{column}_total"] = F.sum(column).over(whole)
         in_group[f"{column}_so_far"] = F.zeroifnull(f"_before_{column}") + F.col(f"{column}_so_far")
-    headers = headers.withColumn("_header", F.lit(True))
-    blocks = blocked.groupBy(group, "_block").agg(*offsets).join(headers, group, "left" if keep_headerless else "inner")
-    numbered = blocked.repartition(group, "_block").withColumns(in_block).join(blocks, [group, "_block"])
-    numbered = numbered.where(F.isnotnull(serial) | F.isnull("_header")).drop("_header")
-    return numbered.withColumns(in_group).drop("_block", "_before", *(f"_before_{column}" for column in summed))
+        in_group[f"{column}_total"] = F.coalesce(f"_total_{column}", f"{column}_total")
+    return (
+        blocked.repartition(group, "_block")
+        .withColumns(in_block)
+        .join(blocks, [group, "_block"], "left" if keep_headerless else "inner")
+        .where(F.isnotnull(serial) | F.isnull("_header"))
+        .withColumns(in_group)
+        .drop("_large", "_header", *offsets.drop(group).columns)
+    )
 
 
 def consecutive_pairs(
@@ -154,5 +159,28 @@ def _totals_before(rows: DataFrame, partition: Column, totals: Mapping[str, Colu
     return before
 
 
+def _block_offsets(blocked: DataFrame, group: str, summed: Sequence[str]) -> DataFrame:
+    """Per block, the number of its group's earlier lines, and the sums over those and over the whole group."""
+    across = Window.partitionBy(group).orderBy("_block")
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+    whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offsets = [F.sum(F.count("*")).over(earlier).alias("_before")]
+    for column in summed:
+        offsets.append(F.sum(F.sum(column)).over(earlier).alias(f"_before_{column}"))
+        offsets.append(F.sum(F.sum(column)).over(whole).alias(f"_total_{column}"))
+    return blocked.groupBy(group, "_block").agg(*offsets)
+
+
+def _with_block_if_large(rows: DataFrame, group: str, serial: str, block_rows: int) -> DataFrame:
+    """Cut only the ``_large`` groups, those of over ``block_rows`` rows, into blocks; any other is all block 0.
+
+    Large groups are rare. Once they are stashed, Spark sees whether it can join them without a shuffle.
+    """
+    sizes = rows.groupBy(group).agg((F.count("*") > block_rows).alias("_large"))
+    marked = _with_block(rows, serial, block_rows).join(stash(sizes.where("_large")), group, "left")
+    block = F.when(F.col("_large"), F.coalesce("_block", F.lit(_NO_BLOCK))).otherwise(0)
+    return marked.select(*map(quoted, rows.columns), block.alias("_block"), "_large")
+
+
 def _with_block(rows: DataFrame, serial: str, block_rows: int) -> DataFrame:
     return rows.withColumn("_block", F.col(serial) - F.pmod(serial, block_rows))

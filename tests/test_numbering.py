@@ -15,6 +15,7 @@ from starmill.operators.numbering import (
 )
 from starmill.operators.quantiles import exact_bin_limits
 from tests.support.compare import assert_rows
+from tests.support.counters import counting
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -59,6 +60,26 @@ def test_line_numbers_run_on_across_blocks(spark, lines, block_rows):
     assert_rows(numbered.select("order", "id", "value", "line", "note"), expected)
 
 
+@pytest.mark.parametrize("block_rows", [2, 4, 5])
+def test_lines_with_null_and_repeated_keys_are_numbered_alike_in_small_and_large_orders(spark, block_rows):
+    rows = [(1, None, 1), (1, 0, 2), (1, 9, 4), (1, 9, 4), (1, 70, 8), (2, -3, 5), (2, 80, 6), (3, 4, 1), (None, 5, 1)]
+    rows = spark.createDataFrame(rows, "order long, id long, x long")
+    headers = spark.createDataFrame([(1,), (2,), (2,), (4,), (None,)], "order long")
+    numbered = number_lines(rows, headers, "order", "id", "line", block_rows, summed=["x"])
+    first = [(1, 0, 2, 2, 3, 19), (1, 9, 4, 3, 7, 19), (1, 9, 4, 4, 11, 19), (1, 70, 8, 5, 19, 19)]
+    assert_rows(numbered, first + 2 * [(2, -3, 5, 1, 5, 11), (2, 80, 6, 2, 11, 11)])
+    assert number_lines(rows.limit(0), headers, "order", "id", "line", block_rows).isEmpty()
+
+
+def test_small_orders_are_shuffled_once_and_counted_once(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "8k"})
+    rows = spark.range(0, 20_000, numPartitions=4).selectExpr("id DIV 4 AS order", "id")
+    with counting(spark) as counts:
+        numbered = number_lines(rows, spark.range(5000).toDF("order"), "order", "id", "line").collect()
+    assert len(numbered) == 20_000
+    assert 20_000 <= counts["rows_shuffled"] <= 20_000 + 2 * 5000
+
+
 @pytest.mark.parametrize("block_rows", [1, 16, 65536])
 def test_neighbours_are_found_across_blocks(lines, block_rows):
     rows, orders = lines
