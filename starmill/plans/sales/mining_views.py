@@ -73,15 +73,13 @@ def monthly_bike_sales(sources: Sources, tracked_by: str = "model") -> DataFrame
 
 def mining_prep(spark: SparkSession, data_dir: str, as_of: datetime.date = REPORTING_DAY) -> DataFrame:
     """Flatten internet sales lines with their product, customer and calendar attributes."""
-    sources, ordered = Sources(spark, data_dir), F.col("orderdate")
-    derived = {
-        "age": age_on(F.col("birthdate"), as_of),
-        "calendaryear": F.year(ordered),
-        "fiscalyear": fiscal_year(ordered),
-        "calendarmonth": F.month(ordered),
-    }
+    sources, month = Sources(spark, data_dir), F.col("ordermonth")
+    derived = {"age": age_on(F.col("birthdate"), as_of), "ordermonth": F.trunc("orderdate", "month")}
     orders = _orders_with_customer(sources).withColumns(derived)
-    return _numbered_sales(sources, sources["order_details"], orders).selectExpr(
+    sales = _numbered_sales(sources, sources["order_details"], orders)
+    # The joins carry only the month, from which all three periods follow.
+    periods = {"calendaryear": F.year(month), "fiscalyear": fiscal_year(month), "calendarmonth": F.month(month)}
+    return sales.withColumns(periods).selectExpr(
         f"{ORDER_NUMBER} AS ordernumber",
         "linenumber",
         "categoryname",

@@ -99,6 +99,11 @@ def test_distinct_counts_share_their_shuffles_and_repeat_no_member_per_subtotal(
     assert "Exchange" not in plan[plan.index("Window") : plan.rindex("Window")]
 
 
+def test_calendar_periods_of_sales_cross_no_shuffle(spark, small_data, plan_of, as_if_large):
+    after, _, before = plan_of(sales.mining_prep(spark, small_data)).partition("Exchange")
+    assert "fiscalyear" in after and not re.search("calendaryear|fiscalyear|calendarmonth", before)
+
+
 def test_huge_order_is_numbered_by_many_tasks(spark, as_if_large):
     lines = spark.range(0, 90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id DIV 4) AS order", "id")
     headers = spark.range(30_000).selectExpr("id AS order")
